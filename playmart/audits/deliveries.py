@@ -5,23 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.json_values import value_at
+from playmart.functions.json_values import type_name
 from playmart.functions.times import utc_date
 from playmart.sources.feeds import Feed
-from playmart.sources.records import check_records, good_records, parse_records
+from playmart.sources.records import check_records, good_records, parse_objects
 
 # Log files are delivered under logs/YYYY/MM/DD/.
 _DELIVERY_FOLDER = r"\Alogs/((?!0000)[0-9]{4}/[0-9]{2}/[0-9]{2})/"
 
-# From the start of the name that Spark gives a variant's type, to JSON's name for it.
-_JSON_TYPE = """CASE substring_index(coalesce(schema_of_variant(value), 'VOID'), '<', 1)
-    WHEN 'STRING' THEN 'string'
-    WHEN 'BOOLEAN' THEN 'boolean'
-    WHEN 'VOID' THEN 'null'
-    WHEN 'OBJECT' THEN 'object'
-    WHEN 'ARRAY' THEN 'array'
-    ELSE 'number' END"""
-
 
 def field_drift(feed: Feed, raw: DataFrame) -> DataFrame:
     """Each top-level field and JSON type in the records, and whether the feed has it ``mapped``.
@@ -29,12 +20,12 @@ def field_drift(feed: Feed, raw: DataFrame) -> DataFrame:
     A load ignores unknown fields in silence, so this is where a renamed or new field shows up.
     Every well-formed object counts, whether or not its values fit staging.
     """
-    members = value_at("enclosed", "$", "map<string,variant>")
+    json_type = F.expr(type_name("value")).alias("json_type")
     return (
-        parse_records(raw)
-        .where("is_object")
-        .selectExpr("file_path", f"explode({members}) AS (field, value)")
-        .groupBy(F.lit(feed.name).alias("source"), "field", F.expr(_JSON_TYPE).alias("json_type"))
+        parse_objects(raw)
+        .select("file_path", F.explode_outer("object").alias("field", "value"))
+        .where(F.isnotnull("field"))
+        .groupBy(F.lit(feed.name).alias("source"), "field", json_type)
         .agg(F.count("*").alias("records"), F.count_distinct("file_path").alias("files"))
         .withColumn("mapped", F.col("field").isin(feed.mapped_fields))
     )

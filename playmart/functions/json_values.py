@@ -10,42 +10,69 @@ and text reaches the JVM in one call where ``Column`` objects take one per opera
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 # The grammar of a JSON number, and of one that is an integer written without an exponent.
 _NUMBER = r"r'\A-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z'"
 _PLAIN_INTEGER = r"r'\A-?(?:0|[1-9][0-9]*)(?:\.0+)?\z'"
 
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def enclose(raw: str) -> str:
-    """Parse text as the first of two array elements, the second being the text's own hash.
-
-    The hash comes out second only if the text was exactly one JSON value.
-    """
-    return f"try_parse_json(concat('[', {raw}, ',', xxhash64({raw}), ']'))"
+_STANDARD_JSON = """map(
+    'allowSingleQuotes', 'false',
+    'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', '__error__')"""
 
 
-def is_one_object(raw: str, enclosed: str) -> str:
-    """Whether ``raw``, parsed by ``enclose``, is one JSON object and nothing else."""
-    return (
-        rf"({raw} RLIKE r'\A\s*\{{'"
-        f" AND try_variant_get({enclosed}, '$[1]', 'bigint') <=> xxhash64({raw}))"
-    )
+def literal(text: str) -> str:
+    """``text`` as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def value_at(enclosed: str, path: str, sql_type: str = "variant") -> str:
-    """The value at a JSON path of the enclosed record; null if it is missing or JSON null."""
-    return f"try_variant_get({enclosed}, {_literal('$[0]' + path[1:])}, '{sql_type}')"
+def enclose(raw: str, members: Mapping[str, str] | None = None) -> str:
+    """Parse text as the first of two array elements; ``enclosed_object`` takes it out again.
 
+    The second element holds the text's own hash, and comes out second only if the text was
+    exactly one JSON value.
 
-def as_text(text: str, enclosed: str, path: str) -> str:
-    """``text``, the value at ``path``, unless that value is an object or an array."""
-    return (
-        f"IF((startswith({text}, '{{') OR startswith({text}, '['))"
-        f" AND schema_of_variant({value_at(enclosed, path)}) != 'STRING', NULL, {text})"
-    )
+    Args:
+        members: The SQL type of each field to keep, giving a struct that ends in one further
+            field. By default all fields are kept, as a map of variants.
+    """
+    if members is None:
+        element = "map<string, variant>"
+    else:
+        declared = (f"`{name.replace('`', '``')}` {kind}" for name, kind in members.items())
+        element = f"struct<{', '.join(declared)}, __end__ variant>"
+    text = f"""concat('{{"__pair__":[', {raw}, ',{{"__end__":', xxhash64({raw}), '}}]}}')"""
+    schema = literal(f"__pair__ array<{element}>, __error__ string")
+    return f"from_json({text}, {schema}, {_STANDARD_JSON})"
+
+
+def enclosed_object(raw: str, enclosed: str) -> str:
+    """What ``enclose`` parsed; null unless ``raw`` is one JSON object and nothing else."""
+    end = f"try_cast(get({enclosed}.__pair__, 1)['__end__'] AS bigint)"
+    whole = f"{enclosed}.__error__ IS NULL AND {end} = xxhash64({raw})"
+    return f"IF({whole}, {enclosed}.__pair__[0], NULL)"
+
+
+def type_name(variant: str) -> str:
+    """JSON's name for the type of a variant."""
+    return f"""CASE substring_index(coalesce(schema_of_variant({variant}), 'VOID'), '<', 1)
+        WHEN 'STRING' THEN 'string'
+        WHEN 'BOOLEAN' THEN 'boolean'
+        WHEN 'VOID' THEN 'null'
+        WHEN 'OBJECT' THEN 'object'
+        WHEN 'ARRAY' THEN 'array'
+        ELSE 'number' END"""
+
+
+def as_text(text: str, raw: str, path: str) -> str:
+    """``text``, the value at ``path`` in ``raw``, unless that value is an object or an array.
+
+    Only text that starts like one costs a second parse to find out.
+    """
+    suspect = f"IF(startswith({text}, '{{') OR startswith({text}, '['), {raw}, NULL)"
+    kind = f"schema_of_variant(try_variant_get(try_parse_json({suspect}), {literal(path)}))"
+    return f"IF({kind} != 'STRING', NULL, {text})"
 
 
 def as_number(text: str, sql_type: str) -> str:
@@ -60,14 +87,14 @@ def as_number(text: str, sql_type: str) -> str:
     if sql_type.startswith("decimal"):
         return f"IF({text} RLIKE {_NUMBER}, {_decimal(text, sql_type)}, NULL)"
     if sql_type in ("int", "bigint"):
-        exact = _decimal(text, "decimal(38,19)")
-        return f"""CASE
-            WHEN {text} RLIKE {_PLAIN_INTEGER}
-                THEN try_cast(substring_index({text}, '.', 1) AS {sql_type})
-            WHEN {text} RLIKE {_NUMBER} AND {text} RLIKE '[eE]'
-                AND try_cast({text} AS double) % 1 = 0 AND {exact} % 1 = 0
-                THEN try_cast({exact} AS {sql_type})
-            END"""
+        plain = f"try_cast(substring_index({text}, '.', 1) AS {sql_type})"
+        with_exponent = f"""IF(
+            t RLIKE {_NUMBER} AND t RLIKE '[eE]' AND try_cast(t AS double) % 1 = 0,
+            try_cast({_decimal("t", "decimal(38,0)")} AS {sql_type}), NULL)"""
+        # The rare case sits in a lambda to keep it out of the generated method for the whole
+        # record, which would otherwise grow too long for the JVM to compile.
+        rare = f"transform(array({text}), t -> {with_exponent})[0]"
+        return f"IF({text} RLIKE {_PLAIN_INTEGER}, {plain}, {rare})"
     raise ValueError(f"cannot load JSON into a column of type {sql_type}")
 
 

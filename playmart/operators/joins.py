@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.session import shuffle_partitions
 from playmart.storage.scratch import materialize
 
 # A key with more rows than this is spread over several join tasks.
@@ -33,8 +34,16 @@ def input_bytes(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= _broadcast_limit(rows)
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _fits_hash_tables(rows: DataFrame) -> bool:
+    """Whether each task's share of ``rows`` after a shuffle is within that same limit."""
+    return estimated_bytes(rows) <= _broadcast_limit(rows) * shuffle_partitions(rows.sparkSession)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -84,18 +93,20 @@ class SkewedRows:
             raise ValueError(f"a lookup join cannot be {how!r}")
         if fits_broadcast(lookup):
             return self._rows.join(F.broadcast(lookup), self._keys, how)
-        if self._hot is None:
-            return self._rows.join(lookup, self._keys, how)
 
-        # The salt is the task that read the row. That parts even identical rows and, unlike a
-        # random number, is the same when a lost task runs again.
-        rows = self._with_tasks(self._rows).withColumn(
-            "_salt", F.spark_partition_id() % F.col("_tasks")
-        )
-        copies = self._with_tasks(lookup).withColumn(
-            "_salt", F.explode(F.sequence(F.lit(0), F.col("_tasks") - 1))
-        )
-        return rows.join(copies, [*self._keys, "_salt"], how).drop("_tasks", "_salt")
+        rows, copies, keys = self._rows, lookup, self._keys
+        if self._hot is not None:
+            # The salt is the task that read the row. That parts even identical rows and, unlike
+            # a random number, is the same when a lost task runs again.
+            salt = F.spark_partition_id() % F.col("_tasks")
+            every_salt = F.explode(F.sequence(F.lit(0), F.col("_tasks") - 1))
+            rows = self._with_tasks(rows).withColumn("_salt", salt)
+            copies = self._with_tasks(lookup).withColumn("_salt", every_salt)
+            keys = [*keys, "_salt"]
+        if _fits_hash_tables(lookup):
+            # A hash join spares sorting the large side.
+            copies = copies.hint("shuffle_hash")
+        return rows.join(copies, keys, how).drop("_tasks", "_salt")
 
     def _with_tasks(self, side: DataFrame) -> DataFrame:
         types = self._rows.schema

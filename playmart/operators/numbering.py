@@ -14,10 +14,13 @@ _ROW_BITS = 33
 
 
 def with_unique_key(rows: DataFrame, name: str, after: int = 0) -> DataFrame:
-    """Add a unique key greater than ``after``, with gaps and without a shuffle.
+    """Add a unique key greater than ``after``, unless the rows have that column already.
 
-    A recomputed task may number its rows differently, so write the result before using the keys.
+    The keys have gaps and cost no shuffle. A recomputed task may number its rows differently, so
+    add them in the last step before the rows are written.
     """
+    if name in rows.columns:
+        return rows
     return rows.select((F.monotonically_increasing_id() + (after + 1)).alias(name), "*")
 
 

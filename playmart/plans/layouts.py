@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import find_hot_keys
-from playmart.operators.numbering import sort_across_tasks
+from playmart.operators.numbering import sort_across_tasks, with_unique_key
 from playmart.session import run_together, shuffle_partitions
 from playmart.star.model import Star
 from playmart.storage.catalog import Namespaces, create_namespaces, drop_table
@@ -32,7 +33,8 @@ def store_sorted(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFra
     """
     if table.sort_key is None:
         raise ValueError(f"{table.name} declares no sort key")
-    return warehouse.publish_table(sorted_copy(table), sort_across_tasks(rows, [table.sort_key]))
+    in_order = sort_across_tasks(rows, [table.sort_key])
+    return warehouse.publish_table(sorted_copy(table), _complete(table, in_order))
 
 
 def read_range(snapshot: Snapshot, table: Table, start: str | int, end: str | int) -> DataFrame:
@@ -59,11 +61,9 @@ def store_bucketed(
     name = namespaces.name_of(copy)
     create_namespaces(warehouse, namespaces)
     drop_table(warehouse.spark, namespaces, copy)
+    bucketed = rows.withColumn("_bucket", F.pmod(F.hash(key), F.lit(buckets)))
     (
-        table.conform(rows)
-        .withColumn("_bucket", F.pmod(F.hash(key), F.lit(buckets)))
-        .hint("rebalance", "_bucket")
-        .drop("_bucket")
+        _complete(table, bucketed.hint("rebalance", "_bucket"))
         .write.bucketBy(buckets, key)
         .sortBy(key)
         .option("path", warehouse.path(f"bucketed/{copy.name}-{uuid.uuid4().hex[:12]}"))
@@ -74,17 +74,15 @@ def store_bucketed(
 
 def colocate_songs_and_plays(
     warehouse: Warehouse, namespaces: Namespaces, star: Star, buckets: int | None = None
-) -> tuple[DataFrame, DataFrame]:
+) -> None:
     """Store the song dimension and the fact in equally many buckets of ``song_id``."""
     buckets = buckets or shuffle_partitions(warehouse.spark)
-
-    def store(table: Table) -> DataFrame:
-        return store_bucketed(warehouse, namespaces, table, star.table(table), "song_id", buckets)
-
-    songs, plays = run_together(
-        warehouse.spark, lambda: store(DIM_SONG), lambda: store(FACT_SONGPLAYS)
+    store = partial(store_bucketed, warehouse, namespaces, key="song_id", buckets=buckets)
+    run_together(
+        warehouse.spark,
+        partial(store, DIM_SONG, star.dim_song),
+        partial(store, FACT_SONGPLAYS, star.plays),
     )
-    return songs, plays
 
 
 def song_audiences(warehouse: Warehouse, namespaces: Namespaces) -> DataFrame:
@@ -111,6 +109,11 @@ def song_audiences(warehouse: Warehouse, namespaces: Namespaces) -> DataFrame:
     )
 
 
+def _complete(table: Table, rows: DataFrame) -> DataFrame:
+    """``rows`` with the table's columns. Plays that were never stored get their ids here."""
+    return table.conform(with_unique_key(rows, table.primary_key) if table.primary_key else rows)
+
+
 def _with_audience(songs: DataFrame, plays: DataFrame) -> DataFrame:
     audiences = plays.groupBy("song_id").agg(
         F.count("*").alias("plays"), F.count_distinct("user_id").alias("listeners")

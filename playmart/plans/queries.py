@@ -104,7 +104,7 @@ def sorted_fact_time_range(
 ) -> DataFrame:
     """Store the fact sorted on ``time_id``, and read the plays from ``start`` up to ``end``."""
     warehouse = Warehouse(spark, target)
-    layouts.store_sorted(warehouse, FACT_SONGPLAYS, Star.open(spark, folder).fact_songplays)
+    layouts.store_sorted(warehouse, FACT_SONGPLAYS, Star.open(spark, folder).plays)
     return layouts.read_range(warehouse.current(), FACT_SONGPLAYS, start, end)
 
 

@@ -12,9 +12,17 @@ from pyspark.sql import SparkSession
 from playmart.storage import files
 from playmart.tables import REJECTED_LOGS, REJECTED_SONGS, STAGE_LOGS, STAGE_SONGS, Table
 
-# One step of a JSON path: .name, ['name'], ["name"] or [0].
-_STEP = r"""(?:\.([^.\[\]*]+)|\['([^']*)'\]|\["([^"]*)"\]|\[[0-9]+\])"""
-_PATH = re.compile(rf"\${_STEP}{_STEP}*")
+# A JSON path is a field, written .name, ['name'] or ["name"], then further fields or [0] indexes.
+_FIELD = r"""(?:\.([^.\[\]*]+)|\['([^']*)'\]|\["([^"]*)"\])"""
+_PATH = re.compile(rf"\${_FIELD}((?:{_FIELD}|\[[0-9]+\])*)")
+
+
+def split_path(path: str) -> tuple[str, str]:
+    """A JSON path's top-level field and the rest: ``$.a.b[0]`` gives ``a`` and ``.b[0]``."""
+    match = _PATH.fullmatch(path)
+    if match is None:
+        raise ValueError(f"{path!r} is not a JSON path to a single value of an object")
+    return match[1] or match[2] or match[3] or "", match[4]
 
 
 @dataclass(frozen=True)
@@ -39,8 +47,7 @@ class Feed:
                 f" but {len(self.paths)} JSON paths were given"
             )
         for path in self.paths:
-            if not _PATH.fullmatch(path):
-                raise ValueError(f"{path!r} is not a JSON path to a single value")
+            split_path(path)
 
     @classmethod
     def by_name(cls, name: str, table: Table, quarantine: Table) -> Feed:
@@ -50,8 +57,7 @@ class Feed:
     @property
     def mapped_fields(self) -> list[str]:
         """The top-level fields that the paths start with."""
-        first_steps = (_PATH.fullmatch(path).group(1, 2, 3) for path in self.paths)
-        return sorted({name for step in first_steps for name in step if name is not None})
+        return sorted({split_path(path)[0] for path in self.paths})
 
 
 SONG_FEED = Feed.by_name("songs", STAGE_SONGS, REJECTED_SONGS)

@@ -1,27 +1,40 @@
 """Raw records: rows of ``file_path`` and ``raw_text``, read from every file under a folder.
 
-Nested folders are included and compressed files are unpacked. ``file_path`` is relative to the
-folder. As everywhere in Spark, empty files and names that start with ``_`` or ``.`` are passed
-over, so a sender can upload under such a name and rename the file when it is complete.
+Nested folders are included, and ``file_path`` is relative to the folder. As everywhere in Spark,
+empty files and names that start with ``_`` or ``.`` are passed over, so a sender can upload under
+such a name and rename the file when it is complete.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from playmart.storage import files
 
+FILES_PER_TASK = 2000
+
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """One record per line. Large files are split among tasks."""
+    """One record per line. Large files are split among tasks; compressed ones are unpacked."""
     return _records(spark.read.text(folder, lineSep="\n", recursiveFileLookup=True), folder)
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """One record per file, however many lines it has. Small files share a task."""
-    return _records(spark.read.text(folder, wholetext=True, recursiveFileLookup=True), folder)
+    """One record per UTF-8 file, however many lines it has.
+
+    Spark plans a task for every 32 tiny files. Here a task takes up to ``FILES_PER_TASK``, so
+    that the job isn't all scheduling and doesn't write as many tiny files as it read.
+    """
+    # The binary reader opens a file several times faster than the whole-text one.
+    documents = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    text = documents.select(F.col("content").cast("string").alias("value"), "_metadata")
+    file_count = len(documents._jdf.inputFiles())
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(file_count / FILES_PER_TASK))
+    return _records(text, folder).coalesce(tasks)
 
 
 def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:

@@ -2,21 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions import json_values
-from playmart.sources.feeds import Feed
-
-
-def _add_once(rows: DataFrame, expressions: dict[str, str]) -> DataFrame:
-    """Add named expressions through a one-row generator, so that each is computed once.
-
-    After a plain projection Spark copies an expression into every later filter that uses it,
-    which here would parse each record dozens of times.
-    """
-    named = ", ".join(f"{sql} AS `{name}`" for name, sql in expressions.items())
-    return rows.selectExpr("*", f"inline(array(struct({named})))")
+from playmart.sources.feeds import Feed, split_path
 
 
 def is_filled() -> Column:
@@ -24,14 +16,14 @@ def is_filled() -> Column:
     return F.col("raw_text").rlike(r"\S")
 
 
-def parse_records(raw: DataFrame) -> DataFrame:
-    """Parse the raw records that aren't blank.
-
-    Adds ``is_object`` and the variant ``enclosed``, which ``json_values.value_at`` reads.
-    """
-    filled = raw.where(is_filled()).select("file_path", "raw_text")
-    parsed = _add_once(filled, {"enclosed": json_values.enclose("raw_text")})
-    return parsed.withColumn("is_object", F.expr(json_values.is_one_object("raw_text", "enclosed")))
+def parse_objects(raw: DataFrame, members: Mapping[str, str] | None = None) -> DataFrame:
+    """The records that aren't blank, with their ``object``; see ``json_values.enclose``."""
+    return (
+        raw.where(is_filled())
+        .selectExpr("file_path", "raw_text", f"{json_values.enclose('raw_text', members)} AS pair")
+        .withColumn("object", F.expr(json_values.enclosed_object("raw_text", "pair")))
+        .drop("pair")
+    )
 
 
 def check_records(raw: DataFrame, feed: Feed) -> DataFrame:
@@ -46,42 +38,73 @@ def check_records(raw: DataFrame, feed: Feed) -> DataFrame:
 
     and ``column_name`` is the first column at fault. Missing fields and JSON nulls are nulls.
     """
-    mapping = list(zip(feed.table.fields, feed.paths, strict=True))
-    texts = _add_once(
-        parse_records(raw),
-        {f"_{f.name}": json_values.value_at("enclosed", path, "string") for f, path in mapping},
+    values = (
+        json_values.as_text(f"`_{field.name}`", "raw_text", path)
+        if field.type == "string"
+        else json_values.as_number(f"`_{field.name}`", field.type)
+        for field, path in zip(feed.table.fields, feed.paths)
+    )
+    names = feed.table.columns
+    typed = _with_texts(raw, feed).selectExpr(
+        "file_path",
+        "raw_text",
+        "is_object",
+        *(f"{sql} AS `{name}`" for name, sql in zip(names, values)),
+        *(f"`_{name}` IS NOT NULL AS `_has_{name}`" for name in names),
     )
-    values = {
-        f.name: json_values.as_text(f"`_{f.name}`", "enclosed", path)
-        if f.type == "string"
-        else json_values.as_number(f"`_{f.name}`", f.type)
-        for f, path in mapping
-    }
-    typed = _add_once(texts, values)
-    return _add_once(typed, {"fault": _first_fault(feed)}).selectExpr(
-        *(f"`{name}`" for name in feed.table.columns),
-        f"'{feed.name}' AS source",
+    return _select_fenced(
+        typed.selectExpr("*", f"{_first_fault(feed)} AS fault"),
+        *(f"`{name}`" for name in names),
+        f"{json_values.literal(feed.name)} AS source",
         "file_path",
         "IF(fault IS NULL, NULL, raw_text) AS raw_text",
-        "fault[0] AS reason",
-        "fault[1] AS column_name",
+        "substring_index(fault, ':', 1) AS reason",
+        "IF(is_object, substring_index(fault, ':', -1), NULL) AS column_name",
     )
 
 
-def _first_fault(feed: Feed) -> str:
-    """SQL for the array of reason and column name; null for a good record."""
-    cases = ["WHEN NOT is_object THEN array('malformed', NULL)"]
-    for name, _, width in feed.table.fields:
-        lost = f"`{name}` IS NULL AND `_{name}` IS NOT NULL"
-        cases.append(f"WHEN {lost} THEN array('bad_value', '{name}')")
-        if width is not None:
-            cases.append(f"WHEN octet_length(`{name}`) > {width} THEN array('too_long', '{name}')")
-    return f"CASE {' '.join(cases)} END"
-
-
 def good_records(checked: DataFrame) -> DataFrame:
-    return checked.where(F.col("reason").isNull())
+    return checked.where(F.isnull("reason"))
 
 
 def bad_records(checked: DataFrame) -> DataFrame:
-    return checked.where(F.col("reason").isNotNull())
+    return checked.where(F.isnotnull("reason"))
+
+
+def _select_fenced(rows: DataFrame, *columns: str) -> DataFrame:
+    """``selectExpr`` through a one-row generator, which Spark cannot move a filter across.
+
+    Otherwise it copies the expressions into any later filter and parses each record many times.
+    """
+    return rows.selectExpr(f"inline(array(struct({', '.join(columns)})))")
+
+
+def _with_texts(raw: DataFrame, feed: Feed) -> DataFrame:
+    """Parse each record once, adding ``is_object`` and the text of each column as ``_<column>``."""
+    mapping = [(field, *split_path(path)) for field, path in zip(feed.table.fields, feed.paths)]
+    # Text is the cheapest to read, but only a variant keeps a number's every digit, or a nesting.
+    members = dict.fromkeys(feed.mapped_fields, "string")
+    members |= {top: "variant" for field, top, rest in mapping if rest or field.type != "string"}
+    slots = {top: f"member_{number}" for number, top in enumerate(members)}
+    texts = (
+        f"try_variant_get({slots[top]}, {json_values.literal('$' + rest)}, 'string')"
+        if rest
+        else f"CAST({slots[top]} AS string)"
+        for _, top, rest in mapping
+    )
+    return (
+        parse_objects(raw, members)
+        .selectExpr("file_path", "raw_text", "object IS NOT NULL", "object.*")
+        .toDF("file_path", "raw_text", "is_object", *slots.values(), "end")
+        .selectExpr("*", *(f"{sql} AS `_{name}`" for name, sql in zip(feed.table.columns, texts)))
+    )
+
+
+def _first_fault(feed: Feed) -> str:
+    """SQL for ``malformed`` or ``<reason>:<column>``; null for a good record."""
+    cases = ["WHEN NOT is_object THEN 'malformed'"]
+    for name, _, width in feed.table.fields:
+        cases.append(f"WHEN `_has_{name}` AND `{name}` IS NULL THEN 'bad_value:{name}'")
+        if width is not None:
+            cases.append(f"WHEN octet_length(`{name}`) > {width} THEN 'too_long:{name}'")
+    return f"CASE {' '.join(cases)} END"

@@ -84,13 +84,14 @@ def with_likeliest_song(logs: DataFrame, dim_song: DataFrame, dim_artist: DataFr
 
 
 def with_play_ids(plays: DataFrame, after: int = 0) -> DataFrame:
-    """Add a unique ``songplay_id`` greater than ``after``. It is free, but has gaps."""
+    """Give plays that lack one a unique ``songplay_id`` above ``after``: free, but with gaps."""
     return with_unique_key(plays, "songplay_id", after)
 
 
 def with_dense_play_ids(plays: DataFrame) -> DataFrame:
     """Add a ``songplay_id`` from 1 without gaps, the same on every rebuild. It costs a sort."""
-    return with_dense_key(plays, "songplay_id", [F.asc_nulls_last(name) for name in PLAY_ORDER])
+    order = [F.asc_nulls_last(name) for name in PLAY_ORDER]
+    return with_dense_key(plays.drop("songplay_id"), "songplay_id", order)
 
 
 def _candidates(clues: DataFrame, dim_song: DataFrame, dim_artist: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from playmart.functions.times import calendar_parts, is_weekend
 from playmart.operators.joins import lookup_join
 from playmart.operators.sets import not_null
 from playmart.operators.versions import least_per_key
+from playmart.star.facts import with_play_ids
 from playmart.star.model import Star
 from playmart.tables import DIM_ARTIST, DIM_SONG, DIM_USER, JOIN_KEYS, Table, fields
 
@@ -42,12 +43,11 @@ def resolved_plays(star: Star) -> DataFrame:
     them: the time dimension alone would square the plays of each second.
     """
     keys = list(JOIN_KEYS.values())
-    fact = not_null(star.fact_songplays, *keys).select("songplay_id", *keys)
-    resolved = fact
+    resolved = plays = not_null(star.plays, *keys)
     for dimension, key in JOIN_KEYS.items():
         known = star.table(dimension).select(key).distinct()
-        resolved = lookup_join(resolved, known, key, "semi", counted_in=fact)
-    return resolved.select("songplay_id", *keys)
+        resolved = lookup_join(resolved, known, key, "semi", counted_in=plays)
+    return with_play_ids(resolved).select("songplay_id", *keys)
 
 
 def wide_plays(star: Star) -> DataFrame:
@@ -61,12 +61,11 @@ def wide_plays(star: Star) -> DataFrame:
         DIM_SONG: ["title", "duration"],
         DIM_ARTIST: [F.col("name").alias("artist_name")],
     }
-    fact = not_null(star.fact_songplays, *JOIN_KEYS.values())
-    wide = fact
+    wide = plays = not_null(star.plays, *JOIN_KEYS.values())
     for dimension, columns in attributes.items():
         key, *others = dimension.columns
         least = least_per_key(star.table(dimension), key, others).select(key, *columns)
-        wide = lookup_join(wide, least, key, counted_in=fact)
+        wide = lookup_join(wide, least, key, counted_in=plays)
     start = F.col("start_ts")
     dated = wide.select("*", *calendar_parts(start), is_weekend(start).alias("weekday"))
-    return WIDE_SONGPLAYS.conform(dated)
+    return WIDE_SONGPLAYS.conform(with_play_ids(dated))

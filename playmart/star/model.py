@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.sources.folders import DataFolder
 from playmart.star import dimensions, facts
-from playmart.storage.scratch import materialize
 from playmart.storage.warehouse import Snapshot, Warehouse
 from playmart.tables import (
     DIM_ARTIST,
@@ -78,17 +77,20 @@ class Star:
     def dim_time(self) -> DataFrame:
         return self._stored_or(DIM_TIME, lambda: dimensions.dim_time(self.plays))
 
-    @cached_property
-    def fact_songplays(self) -> DataFrame:
-        """The plays with their ids. Derived ids are written out once, which fixes their values."""
-        return self._stored_or(FACT_SONGPLAYS, lambda: materialize(facts.with_play_ids(self.plays)))
-
     @cached_property
     def plays(self) -> DataFrame:
-        """The fact without ``songplay_id``; all that most reports need."""
+        """The rows of the fact. They have a ``songplay_id`` only if the fact is stored."""
         return self._stored_or(
             FACT_SONGPLAYS, lambda: facts.plays_by_title(self.stage_logs, self.dim_song)
-        ).drop("songplay_id")
+        )
+
+    @cached_property
+    def fact_songplays(self) -> DataFrame:
+        """The plays with ids. Derived ids are unique, but fixed only once they are written.
+
+        So a job that shuffles the fact starts from ``plays`` and calls ``with_play_ids`` last.
+        """
+        return facts.with_play_ids(self.plays)
 
     def _stored_or(self, table: Table, derive: Callable[[], DataFrame]) -> DataFrame:
         return self._read(table) if table in self._stored else derive()

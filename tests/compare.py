@@ -24,7 +24,9 @@ def run_sql(folder: str | Path, sql: str) -> tuple[list[tuple[str, str]], list[t
     """The column names and Spark types, and the rows, of a statement over a data folder."""
     with duckdb.connect() as connection:
         for table in (*STAGING_TABLES, LOG_LINES, SONG_FILES, LOG_PATHS):
-            connection.read_parquet(f"{folder}/{table.name}.parquet").create_view(table.name)
+            path = Path(folder) / f"{table.name}.parquet"
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(table.name)
         result = connection.sql(sql)
         types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
         return list(zip(result.columns, types)), result.fetchall()
