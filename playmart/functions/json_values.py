@@ -70,9 +70,9 @@ def as_text(text: str, raw: str, path: str) -> str:
 
     Only text that starts like one costs a second parse to find out.
     """
-    suspect = f"IF(startswith({text}, '{{') OR startswith({text}, '['), {raw}, NULL)"
-    kind = f"schema_of_variant(try_variant_get(try_parse_json({suspect}), {literal(path)}))"
-    return f"IF({kind} != 'STRING', NULL, {text})"
+    starts_like_one = f"(startswith({text}, '{{') OR startswith({text}, '['))"
+    value = f"try_variant_get(try_parse_json(IF({starts_like_one}, {raw}, NULL)), {literal(path)})"
+    return f"IF({starts_like_one} AND NOT schema_of_variant({value}) <=> 'STRING', NULL, {text})"
 
 
 def as_number(text: str, sql_type: str) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playmart.operators.joins import SkewedRows, lookup_join
 from playmart.storage.scratch import materialize
 
-_WALK_STEPS_PER_PASS = 5
+_WALK_STEPS_PER_PASS = 4
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -78,49 +78,57 @@ def page_rank(
             edges the walk always jumps.
         tolerance: The greatest relative error of any score.
     """
-    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    links = materialize(
-        lookup_join(edges, totals, "source").select(
-            F.col("source").alias("node"),
-            "target",
-            (F.col("weight") / F.col("total") * damping).alias("share"),
-        )
-    )
-    outgoing = SkewedRows(links, "node")
-    scores = materialize(
-        nodes.toDF("node")
-        .join(totals.withColumnRenamed("source", "node"), "node", "left")
-        .selectExpr("node", "total IS NULL AS dead_end", "1D AS score", "0D AS before")
-    )
+    degrees = materialize(_degrees(nodes, edges))
+    size, weight = degrees.agg(F.count("*"), F.sum("inflow")).first()
+    if not weight:
+        return degrees.select("node", F.lit(1 / max(size, 1)).alias("score"))
+
+    outgoing = SkewedRows(materialize(_links(edges, degrees, damping)), "node")
+    # Where flows nearly balance, a node's share of them is already close to its score.
+    guess = F.col("inflow") * (damping / weight) + (1 - damping) / size
+    scores = degrees.withColumns({"score": guess, "before": F.lit(float("inf"))})
     for _ in range(max_passes):
-        state = scores.agg(
-            F.avg("score").alias("mean"),
-            F.avg(F.col("score") * F.col("dead_end").cast("int")).alias("stranded"),
-            F.sum("score").alias("total"),
-            F.max(F.abs(F.col("score") - F.col("before"))).alias("change"),
+        total, stranded, change = scores.selectExpr(
+            "sum(score)", "sum(IF(outflow = 0, score, 0))", "max(abs(score - before))"
         ).first()
-        if state.total is None:
-            return scores.select("node", "score")
-        # Scores are kept in units of the jump, so ``change`` is already that fraction.
-        if state.change <= tolerance / (2 + tolerance):
-            return scores.select("node", (F.col("score") / state.total).alias("score"))
-        jump = (1 - damping) * state.mean + damping * state.stranded
-        start = scores.select("node", "dead_end", (F.col("score") / jump).alias("before"))
-        scores = materialize(_walk(start, outgoing))
+        # A pass measures scores in units of the jump, so ``change`` is already that fraction.
+        if change <= tolerance / (2 + tolerance):
+            return scores.select("node", (F.col("score") / total).alias("score"))
+        jump = ((1 - damping) * total + damping * stranded) / size
+        start = scores.select("node", "outflow", (F.col("score") / jump).alias("before"))
+        scores = materialize(_walk(start, outgoing).join(start, "node"))
     raise RuntimeError(f"PageRank did not settle within {max_passes} passes")
 
 
+def _degrees(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each ``node`` with the total weight of its edges: ``outflow`` and ``inflow``."""
+    return (
+        edges.selectExpr("stack(2, source, weight, NULL, target, NULL, weight) AS (node, sent, got)")
+        .unionByName(nodes.toDF("node"), allowMissingColumns=True)
+        .groupBy("node")
+        .agg(F.sum("sent").alias("outflow"), F.sum("got").alias("inflow"))
+        .fillna(0, ["outflow", "inflow"])
+    )
+
+
+def _links(edges: DataFrame, degrees: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of a ``node``'s score that one step passes to a ``target``.
+
+    Each node also passes nothing to itself, which keeps it in the result of every step.
+    """
+    weighted = lookup_join(edges.withColumnRenamed("source", "node"), degrees, "node")
+    share = (F.col("weight") / F.col("outflow") * damping).alias("share")
+    stays = degrees.selectExpr("node", "node AS target", "0D AS share")
+    return weighted.select("node", "target", share).unionByName(stays)
+
+
 def _walk(start: DataFrame, outgoing: SkewedRows) -> DataFrame:
     """Take several steps from the scores ``before``; in each, every node gets 1 from the jump."""
-    jumps = start.withColumn("score", F.lit(1.0))
-    scores = start.withColumn("score", F.col("before"))
+    scores = start.selectExpr("node", "before AS score")
     for _ in range(_WALK_STEPS_PER_PASS):
-        passed_on = outgoing.join(scores.select("node", "score")).selectExpr(
-            "target AS node", "score * share AS score"
-        )
         scores = (
-            jumps.unionByName(passed_on, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(*map(F.expr, ("max(dead_end) dead_end", "sum(score) score", "max(before) before")))
+            outgoing.join(scores, sized_like=start)
+            .groupBy(F.col("target").alias("node"))
+            .agg(F.expr("1 + sum(score * share) AS score"))
         )
     return scores

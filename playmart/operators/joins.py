@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.session import shuffle_partitions
+from playmart.operators.sizes import fits_broadcast, fits_hash_tables, input_bytes
 from playmart.storage.scratch import materialize
 
 # A key with more rows than this is spread over several join tasks.
@@ -21,31 +21,6 @@ MAX_HOT_KEYS = 10_000
 _PROBES_PER_TASK = 100
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of the size of ``rows``; it assumes that filters remove nothing."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def input_bytes(rows: DataFrame) -> int:
-    """The size of the files that ``rows`` is computed from."""
-    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(scans.apply(i).stats().sizeInBytes()) for i in range(scans.size()))
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= _broadcast_limit(rows)
-
-
-def _broadcast_limit(rows: DataFrame) -> int:
-    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def _fits_hash_tables(rows: DataFrame) -> bool:
-    """Whether each task's share of ``rows`` after a shuffle is within that same limit."""
-    return estimated_bytes(rows) <= _broadcast_limit(rows) * shuffle_partitions(rows.sparkSession)
-
-
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys with too many rows for one task, or None if there are none.
 
@@ -87,11 +62,19 @@ class SkewedRows:
     def _hot(self) -> DataFrame | None:
         return find_hot_keys(self._counted_in, self._keys)
 
-    def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """Join to ``lookup``, which has few rows per key and keys of the same names and types."""
+    def join(
+        self, lookup: DataFrame, how: str = "inner", sized_like: DataFrame | None = None
+    ) -> DataFrame:
+        """Join to ``lookup``, which has few rows per key and keys of the same names.
+
+        Args:
+            sized_like: A stored frame with the rows and columns of ``lookup``, or more, for when
+                Spark cannot estimate the size of ``lookup`` itself.
+        """
         if how not in ("inner", "left", "semi", "anti"):
             raise ValueError(f"a lookup join cannot be {how!r}")
-        if fits_broadcast(lookup):
+        measured = lookup if sized_like is None else sized_like
+        if fits_broadcast(measured):
             return self._rows.join(F.broadcast(lookup), self._keys, how)
 
         rows, copies, keys = self._rows, lookup, self._keys
@@ -103,7 +86,7 @@ class SkewedRows:
             rows = self._with_tasks(rows).withColumn("_salt", salt)
             copies = self._with_tasks(lookup).withColumn("_salt", every_salt)
             keys = [*keys, "_salt"]
-        if _fits_hash_tables(lookup):
+        if fits_hash_tables(measured):
             # A hash join spares sorting the large side.
             copies = copies.hint("shuffle_hash")
         return rows.join(copies, keys, how).drop("_tasks", "_salt")

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import fits_broadcast
+from playmart.operators.sizes import fits_broadcast
 
 
 def not_null(rows: DataFrame, *columns: str) -> DataFrame:

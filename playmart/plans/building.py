@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.text import user_number
-from playmart.operators.joins import lookup_join
 from playmart.session import run_together
 from playmart.star import dimensions, facts
 from playmart.storage.warehouse import Draft, Snapshot, Warehouse
@@ -36,19 +35,29 @@ def write_dim_time(draft: Draft, plays: DataFrame) -> DataFrame:
 
 def write_dim_user(draft: Draft, logs: DataFrame, strict: bool = False) -> DataFrame:
     """Write the user dimension and report the ids it skipped; ``''`` only means logged out."""
-    skipped = _unusable(logs).where(F.col("user_id") != "")
-    _report(draft, SKIPPED_USER_IDS, skipped.groupBy("user_id").count(), strict)
-    return draft.replace(DIM_USER, dimensions.dim_user(logs))
+    skipped = _unusable(logs).where(F.col("user_id") != "").groupBy("user_id").count()
+    return run_together(
+        draft.spark,
+        lambda: draft.replace(DIM_USER, dimensions.dim_user(logs)),
+        lambda: _report(draft, SKIPPED_USER_IDS, skipped, strict),
+    )[0]
 
 
 def write_fact(
     draft: Draft, logs: DataFrame, dim_song: DataFrame, strict: bool = False
 ) -> DataFrame:
     """Write the fact and report the user ids that its plays lost; unmatched events never count."""
-    suspects = _unusable(logs).groupBy("song", "user_id").count()
-    lost = lookup_join(suspects, facts.by_title(dim_song), "song", "semi")
-    _report(draft, LOST_PLAY_USER_IDS, lost.groupBy("user_id").sum("count"), strict)
-    return draft.replace(FACT_SONGPLAYS, facts.with_play_ids(facts.plays_by_title(logs, dim_song)))
+
+    def write_plays() -> DataFrame:
+        plays = facts.plays_by_title(logs, dim_song)
+        return draft.replace(FACT_SONGPLAYS, facts.with_play_ids(plays))
+
+    def report_lost_users() -> None:
+        suspects = _unusable(logs).groupBy("song", "user_id").count()
+        lost = suspects.join(facts.by_title(dim_song), "song", "semi")
+        _report(draft, LOST_PLAY_USER_IDS, lost.groupBy("user_id").sum("count"), strict)
+
+    return run_together(draft.spark, write_plays, report_lost_users)[0]
 
 
 def write_star(draft: Draft, logs: DataFrame, songs: DataFrame, strict: bool = False) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions import json_values
+from playmart.operators.sizes import on_all_cores
 from playmart.sources.feeds import Feed, split_path
 
 
@@ -19,7 +20,7 @@ def is_filled() -> Column:
 def parse_objects(raw: DataFrame, members: Mapping[str, str] | None = None) -> DataFrame:
     """The records that aren't blank, with their ``object``; see ``json_values.enclose``."""
     return (
-        raw.where(is_filled())
+        on_all_cores(raw.where(is_filled()))
         .selectExpr("file_path", "raw_text", f"{json_values.enclose('raw_text', members)} AS pair")
         .withColumn("object", F.expr(json_values.enclosed_object("raw_text", "pair")))
         .drop("pair")
@@ -27,7 +28,7 @@ def parse_objects(raw: DataFrame, members: Mapping[str, str] | None = None) -> D
 
 
 def check_records(raw: DataFrame, feed: Feed) -> DataFrame:
-    """Type and judge every raw record that isn't blank, without a shuffle.
+    """Type and judge every raw record that isn't blank.
 
     The result has the columns of the feed's staging table and of its quarantine. A good record
     has a null ``reason`` and no ``raw_text``. For a bad one ``reason`` is

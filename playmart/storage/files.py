@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
 
+# Some file systems let a rename overwrite, so threads take turns to look and then rename.
+_RENAMING = threading.Lock()
+
 
 def _resolve(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path as Hadoop's own type."""
@@ -66,6 +70,8 @@ def create_once(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
-    if system.exists(final) or not system.rename(pending, final):
+    with _RENAMING:
+        created = not system.exists(final) and system.rename(pending, final)
+    if not created:
         system.delete(pending, False)
         raise FileExistsError(path)

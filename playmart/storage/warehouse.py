@@ -23,9 +23,12 @@ from playmart.tables import Table
 
 _PART = "part"
 
+# What a version file holds: by table name, the table's "folders" and "notes".
+Listing = dict[str, dict[str, Any]]
+
 
 class StaleDraftError(RuntimeError):
-    """Another job published after this one had read the warehouse."""
+    """Another job published a table that this one was changing too."""
 
 
 def _day_label(day: Column) -> Column:
@@ -36,6 +39,10 @@ def _part_of(folder: str) -> str:
     return folder.partition(f"/{_PART}=")[2]
 
 
+def _differences(before: Listing, after: Listing) -> set[str]:
+    return {name for name in before | after if before.get(name) != after.get(name)}
+
+
 def days_of(rows: DataFrame, day: str) -> list[str]:
     """Labels of the dates in column ``day``: the parts of a split table that ``rows`` touch."""
     return [label for (label,) in rows.select(_day_label(F.col(day))).distinct().collect()]
@@ -44,7 +51,7 @@ def days_of(rows: DataFrame, day: str) -> list[str]:
 class Snapshot:
     """The tables of one version. It keeps showing them whatever is published later."""
 
-    def __init__(self, warehouse: Warehouse, version: int, tables: dict[str, dict[str, Any]]):
+    def __init__(self, warehouse: Warehouse, version: int, tables: Listing):
         self.warehouse = warehouse
         self.spark = warehouse.spark
         self.version = version
@@ -73,7 +80,11 @@ class Snapshot:
 
 
 class Draft(Snapshot):
-    """The next version. It reads its own writes; nobody else does until it is published."""
+    """Changes to a version. It reads its own writes; nobody else does until it is published."""
+
+    def __init__(self, warehouse: Warehouse, version: int, tables: Listing):
+        super().__init__(warehouse, version, deepcopy(tables))
+        self._base = tables
 
     def set_note(self, table: Table, name: str, value: Any) -> None:
         self._entry(table)["notes"][name] = value
@@ -135,8 +146,23 @@ class Draft(Snapshot):
         )
 
     def publish(self) -> Snapshot:
-        """Make every change of this draft visible at once."""
-        return self.warehouse.commit(self.version, self._tables)
+        """Make every change of this draft visible at once, on top of the newest version.
+
+        Raises:
+            StaleDraftError: If another job has changed one of the same tables meanwhile.
+        """
+        changed = _differences(self._base, self._tables)
+        ours = {name: entry for name, entry in self._tables.items() if name in changed}
+        version, others = self.version, self._base
+        while True:
+            kept = {name: entry for name, entry in others.items() if name not in changed}
+            try:
+                return self.warehouse.commit(version + 1, kept | ours)
+            except FileExistsError:
+                newest = self.warehouse.current()
+                version, others = newest.version, newest._tables
+            if clashes := changed & _differences(self._base, others):
+                raise StaleDraftError(f"another job has changed {', '.join(sorted(clashes))}")
 
     def _entry(self, table: Table) -> dict[str, Any]:
         return self._tables.setdefault(table.name, {"folders": [], "notes": {}})
@@ -146,7 +172,7 @@ class Draft(Snapshot):
         return self._load(table, [self.warehouse.path(folder) for folder in folders])
 
     def _new_folder(self, table: Table) -> str:
-        return f"data/{table.name}-v{self.version}-{uuid.uuid4().hex[:12]}"
+        return f"data/{table.name}-{uuid.uuid4().hex}"
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         if table.split_by:
@@ -165,9 +191,11 @@ class Draft(Snapshot):
 
 
 class Warehouse:
-    """The tables under one folder, on any Hadoop file system, changed by one job at a time.
+    """The tables under one folder, on any Hadoop file system.
 
-    Without a ``root`` it is a new warehouse in the cluster's scratch space.
+    Without a ``root`` it is a new warehouse in the cluster's scratch space. Jobs that change
+    different tables may run at once: within one application anywhere, and across applications
+    where a rename refuses to overwrite, as on HDFS.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
@@ -193,7 +221,7 @@ class Warehouse:
     def draft(self) -> Draft:
         """Start the next version from the newest one."""
         newest = max(self.versions(), default=0)
-        return Draft(self, newest + 1, self._listing(newest))
+        return Draft(self, newest, self._listing(newest))
 
     def publish_table(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace one table in a version of its own, and return it as stored."""
@@ -222,18 +250,15 @@ class Warehouse:
         """Write rows of ``table`` to a folder that doesn't exist yet."""
         rows.write.save(self.path(folder), format=table.format, partitionBy=partition_by)
 
-    def commit(self, version: int, tables: dict[str, dict[str, Any]]) -> Snapshot:
-        """Create the file that makes ``version`` the current one."""
-        try:
-            files.create_once(self.spark, self._version_path(version), json.dumps(tables, indent=1))
-        except FileExistsError as error:
-            raise StaleDraftError(f"version {version} of {self.root} already exists") from error
+    def commit(self, version: int, tables: Listing) -> Snapshot:
+        """Create the file that makes ``version`` the current one, unless it exists already."""
+        files.create_once(self.spark, self._version_path(version), json.dumps(tables, indent=1))
         return Snapshot(self, version, deepcopy(tables))
 
     def _version_path(self, version: int) -> str:
         return self.path(f"versions/{version:012d}.json")
 
-    def _listing(self, version: int) -> dict[str, dict[str, Any]]:
+    def _listing(self, version: int) -> Listing:
         if version == 0:
             return {}
         return json.loads(files.read_text(self.spark, self._version_path(version)))

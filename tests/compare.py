@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -74,3 +76,9 @@ def assert_matches_sql(result: DataFrame, folder: str | Path, sql: str) -> None:
         types, rows = types[1:], [row[1:] for row in rows]
     assert types == columns
     assert_same_rows(rows, expected)
+
+
+def physical_plan(frame: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
