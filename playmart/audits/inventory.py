@@ -37,9 +37,9 @@ def warehouse_summary(snapshot: Snapshot) -> DataFrame:
     quarantines = {STAGE_LOGS: REJECTED_LOGS, STAGE_SONGS: REJECTED_SONGS}
 
     def summary(table: Table) -> DataFrame:
-        rejected = snapshot.read(quarantines[table]).count() if table in quarantines else 0
-        key = keys.get(table, table.columns[0])
-        return _size(table, snapshot.read(table), key, F.lit(rejected).cast("bigint").alias("rejected"))
+        count = snapshot.read(quarantines[table]).count() if table in quarantines else 0
+        rejected = F.lit(count).cast("bigint").alias("rejected")
+        return _size(table, snapshot.read(table), keys.get(table, table.columns[0]), rejected)
 
     return union_all(summary(table) for table in WAREHOUSE_TABLES)
 

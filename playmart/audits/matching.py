@@ -14,6 +14,7 @@ from playmart.operators.edit_distance import edit_distance_join
 from playmart.operators.joins import lookup_join
 from playmart.operators.sets import not_null
 from playmart.star.facts import by_title
+from playmart.storage.scratch import materialize
 
 
 def title_fanout(logs: DataFrame, dim_song: DataFrame) -> DataFrame:
@@ -79,7 +80,7 @@ def near_misses(logs: DataFrame, songs: DataFrame, max_distance: int = 2) -> Dat
     Names and titles are compared without case and outer spaces. Ties go to the least song id.
     """
     catalog = not_null(songs, "song_id", "title")
-    logged = not_null(logs, "artist", "song").select("artist", "song").distinct()
+    logged = materialize(not_null(logs, "artist", "song").select("artist", "song").distinct())
     wanted = _unmatched(logged, catalog).select(
         "artist", "song", fold(F.col("artist")).alias("act"), fold(F.col("song")).alias("heard")
     )

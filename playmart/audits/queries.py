@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.audits import deliveries, inventory, keys, matching
+from playmart.audits import deliveries, inventory, keys, matching, volumes
 from playmart.operators.frequent import heavy_hitters
 from playmart.operators.sets import union_all
 from playmart.session import run_together
@@ -33,6 +33,17 @@ def staging_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     return union_all(inventory.column_profile(t.name, star.table(t)) for t in STAGING_TABLES)
 
 
+def daily_volume_check(spark: SparkSession, folder: str, factor: float = 2.0) -> DataFrame:
+    """Each day's events against the same weekday's, to catch lost and doubled deliveries."""
+    return volumes.daily_volumes(Star.open(spark, folder).stage_logs, factor)
+
+
+def resent_event_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's events that were staged more than once, and the extra plays they cause."""
+    star = Star.open(spark, folder)
+    return volumes.resent_events(star.stage_logs, star.dim_song)
+
+
 def primary_key_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The null and repeated primary keys of the star, and the columns that disagree."""
     star = Star.open(spark, folder)

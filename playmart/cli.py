@@ -10,7 +10,7 @@ from typing import get_args, get_type_hints
 
 from pyspark.sql import DataFrame
 
-from playmart.audits import inventory, sanity
+from playmart.audits import inventory, sanity, volumes
 from playmart.audits import queries as audit_queries
 from playmart.models import queries as model_queries
 from playmart.plans import building, compaction, deliveries, refresh, staging, summaries, upserts
@@ -49,6 +49,8 @@ _OPTIONS = {
     "paths": {"required": True, "help": 'file with the log\'s {"jsonpaths": [...]}'},
     "events": {"required": True, "help": "folder that receives Parquet files of staged events"},
     "strict": {"action": "store_true", "help": "fail on bad input instead of reporting it"},
+    "dense-ids": {"action": "store_true", "help": "number the plays 1, 2, 3, ... in time order"},
+    "since": {"type": int, "help": "a version number; by default the last but one"},
     "every": {"help": "keep running, like '5 minutes'; by default stop when caught up"},
     "files-per-batch": {"type": int, "help": "the most files to publish at once"},
 }
@@ -56,9 +58,15 @@ _OPTIONS = {
 
 def _refresh(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Rebuild the warehouse from raw JSON and check it."""
-    paths = read_path_file(warehouse.spark, args.paths)
     result = refresh.refresh(
-        warehouse.spark, args.logs, args.songs, paths, warehouse.root, _names(args), args.strict
+        warehouse.spark,
+        args.logs,
+        args.songs,
+        read_path_file(warehouse.spark, args.paths),
+        warehouse.root,
+        _names(args),
+        args.strict,
+        args.dense_ids,
     )
     for check in result.checks:
         print(check.kind, check.subject, check.row_json or check.row_count)
@@ -91,7 +99,9 @@ def _pack_songs(warehouse: Warehouse, args: Namespace) -> DataFrame:
 def _build(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Rebuild the star from staging."""
     staged = Star.from_snapshot(warehouse.current())
-    built = building.publish_star(warehouse, staged.stage_logs, staged.stage_songs, args.strict)
+    built = building.publish_star(
+        warehouse, staged.stage_logs, staged.stage_songs, args.strict, args.dense_ids
+    )
     return inventory.star_summary(Star.from_snapshot(built))
 
 
@@ -100,6 +110,13 @@ def _check(warehouse: Warehouse, _: Namespace) -> DataFrame:
     return sanity.sanity_suite(Star.from_snapshot(warehouse.current()))
 
 
+def _diff(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Count the star rows added and removed since an earlier version."""
+    current = warehouse.current()
+    since = max(current.version - 1, 0) if args.since is None else args.since
+    return volumes.version_changes(warehouse.snapshot(since), current)
+
+
 def _add_logs(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Add a log delivery to the star, the current users and the daily summaries."""
     feed, lines = _feed(warehouse, args), raw.read_lines(warehouse.spark, args.logs)
@@ -171,13 +188,14 @@ def build_parser() -> ArgumentParser:
             added.add_argument(f"--{option}", **_OPTIONS[option])
         return added
 
-    command("refresh", _refresh, "logs", "songs", "paths", "strict")
+    command("refresh", _refresh, "logs", "songs", "paths", "strict", "dense-ids")
     command("reset", _reset)
     command("load-logs", _load_logs, "logs", "paths", "strict")
     command("load-songs", _load_songs, "songs", "strict")
     command("pack-songs", _pack_songs, "songs")
-    command("build", _build, "strict")
+    command("build", _build, "strict", "dense-ids")
     command("check", _check)
+    command("diff", _diff, "since")
     command("add-logs", _add_logs, "logs", "paths")
     command("add-songs", _add_songs, "songs")
     watching = command("watch-logs", _watch_logs, "logs", "paths", "every", "files-per-batch")

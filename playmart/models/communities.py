@@ -18,7 +18,8 @@ _RANK_RANGE = (4, 48)
 
 def plays_per_user_and_artist(plays: DataFrame) -> DataFrame:
     """The stored ``count`` of plays for each user and artist."""
-    return materialize(not_null(plays, "user_id", "artist_id").groupBy("user_id", "artist_id").count())
+    pair = ["user_id", "artist_id"]
+    return materialize(not_null(plays, *pair).groupBy(*pair).count())
 
 
 def assign_communities(
@@ -44,7 +45,7 @@ def assign_communities(
         "user_id AS row", "index AS column", "count"
     )
     rank = min(max(communities, _RANK_RANGE[0]), _RANK_RANGE[1])
-    vectors = with_unit_length(factorize(counts, rank, 5, seed).itemFactors, "features")
+    vectors = with_unit_length(factorize(counts, rank, seed).itemFactors, "features")
     directions = vectors.withColumn("features", array_to_vector("features"))
     grouping = KMeans(k=communities, maxIter=15, seed=seed, predictionCol="community")
     grouped = grouping.fit(directions).transform(directions).withColumnRenamed("id", "index")
@@ -64,6 +65,7 @@ def describe_communities(
         F.count("*").alias("community_size"), lead.alias("lead_artist_id")
     )
     names = dim_artist.groupBy("artist_id").agg(F.min("name").alias("name"))
+    # ``outlines`` has at most MAX_COMMUNITIES rows.
     return (
         members.join(F.broadcast(outlines), "community")
         .join(names, "artist_id", "left")

@@ -24,16 +24,20 @@ def lapse_risk(logs: DataFrame, as_of: date, horizon_days: int = 21) -> DataFram
     """
     setbacks = [0, *(horizon_days + 7 * weeks for weeks in range(TRAINING_DATES))]
     histories = materialize(_histories(logs, as_of, setbacks, horizon_days))
-    histories = histories.withColumn("features", array_to_vector(F.array(*_features())))
-    training = histories.where(F.col("setback") > 0).withColumn("label", F.col("lapsed").cast("int"))
+    histories = histories.withColumns(
+        {"features": array_to_vector(F.array(*_features())), "label": F.col("lapsed").cast("int")}
+    )
+    training = histories.where(F.col("setback") > 0)
     current = histories.where(F.col("setback") == 0)
 
     examples, lapses = training.agg(F.count("*"), F.count_if("lapsed")).first()
     if lapses in (0, examples):
         # With one outcome or none there is nothing to tell apart, only a base rate to smooth.
-        return current.select("user_id", F.lit((lapses + 1) / (examples + 2)).alias("risk"), "lapsed")
-    scored = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(training).transform(current)
-    return scored.select("user_id", vector_to_array("probability")[1].alias("risk"), "lapsed")
+        base_rate = (lapses + 1) / (examples + 2)
+        return current.select("user_id", F.lit(base_rate).alias("risk"), "lapsed")
+    model = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(training)
+    risk = vector_to_array("probability")[1].alias("risk")
+    return model.transform(current).select("user_id", risk, "lapsed")
 
 
 def _histories(logs: DataFrame, as_of: date, setbacks: list[int], horizon_days: int) -> DataFrame:

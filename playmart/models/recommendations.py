@@ -36,7 +36,8 @@ def recommend(plays: DataFrame, before: date, places: int = 10) -> DataFrame:
         "chart", F.explode(F.array("community", F.lit(_OVERALL)))
     )
     # All charts end to end, so that a stretch of one chart is a range of lines.
-    lines = materialize(with_dense_key(on_charts, "line", ["chart", F.desc("listeners"), "artist_id"]))
+    order = ["chart", F.desc("listeners"), "artist_id"]
+    lines = materialize(with_dense_key(on_charts, "line", order))
     charts = lines.groupBy("chart").agg(
         F.min("line").alias("top"), F.max("line").alias("bottom"), F.sum("listeners").alias("picks")
     )
@@ -72,6 +73,7 @@ def _lines_to_read(tastes: DataFrame, charts: DataFrame, places: int) -> DataFra
         .withColumn("weight", own_share + PRIOR_ARTISTS / all_picks)
         .withColumn("last", F.least("bottom", F.col("top") + F.col("played") + (places - 1)))
         .withColumn("page", F.explode(F.sequence("top", "last", F.lit(_PAGE))))
-        .withColumn("line", F.explode(F.sequence("page", F.least("last", F.col("page") + _PAGE - 1))))
+        .withColumn("page_end", F.least("last", F.col("page") + (_PAGE - 1)))
+        .withColumn("line", F.explode(F.sequence("page", "page_end")))
         .select("user_id", "line", "weight")
     )

@@ -49,9 +49,7 @@ def segment_listeners(plays: DataFrame, segments: int = 5, restarts: int = 6) ->
         return habits.withColumn("segment", F.lit(0))
 
     points = habits.withColumn("features", array_to_vector(F.array(*scaled)))
-    fits = (
-        partial(KMeans(k=segments, maxIter=30, tol=0.01, seed=seed, predictionCol="segment").fit, points)
-        for seed in range(restarts)
-    )
+    grouping = partial(KMeans, k=segments, maxIter=30, tol=0.01, predictionCol="segment")
+    fits = (partial(grouping(seed=seed).fit, points) for seed in range(restarts))
     best = min(run_together(plays.sparkSession, *fits), key=lambda fit: fit.summary.trainingCost)
     return best.transform(points).drop("features")

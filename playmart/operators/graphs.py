@@ -102,8 +102,9 @@ def page_rank(
 
 def _degrees(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Each ``node`` with the total weight of its edges: ``outflow`` and ``inflow``."""
+    both_ends = "stack(2, source, weight, NULL, target, NULL, weight) AS (node, sent, got)"
     return (
-        edges.selectExpr("stack(2, source, weight, NULL, target, NULL, weight) AS (node, sent, got)")
+        edges.selectExpr(both_ends)
         .unionByName(nodes.toDF("node"), allowMissingColumns=True)
         .groupBy("node")
         .agg(F.sum("sent").alias("outflow"), F.sum("got").alias("inflow"))

@@ -1,4 +1,4 @@
-"""Surrogate keys and ranks, without sorting everything in one task."""
+"""Surrogate keys, neighbours and ranks, without sorting everything in one task."""
 
 from __future__ import annotations
 
@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from playmart.storage.scratch import materialize
 
+# A window that looks ahead runs over this many rows, whatever groups they belong to.
+ROWS_PER_BLOCK = 20_000
+
 # monotonically_increasing_id holds the task number above this many bits of row number.
 _ROW_BITS = 33
 
@@ -62,6 +65,31 @@ def with_dense_key(
     )
 
 
+def with_following(
+    rows: DataFrame, group: str, order: Sequence[Column | str], column: str, names: Sequence[str]
+) -> DataFrame:
+    """Add ``column`` of the group's next row, of the one after that and so on, under ``names``.
+
+    It equals ``lead`` over a window per group, but no group has to fit a task. All rows are
+    numbered in order and cut into equal blocks, and a block borrows the first rows of the next.
+    """
+    own, borrower = (f"(_place - {back}) div {ROWS_PER_BLOCK}" for back in (0, len(names)))
+    blocks = with_dense_key(rows, "_place", [group, *order], seed=0).withColumn(
+        "_block", F.expr(f"explode(sequence({borrower}, {own}))")
+    )
+    window = Window.partitionBy("_block").orderBy("_place")
+
+    def ahead(step: int) -> Column:
+        same_group = F.lead(group, step).over(window) == F.col(group)
+        return F.when(same_group, F.lead(column, step).over(window))
+
+    return (
+        blocks.withColumns({name: ahead(step) for step, name in enumerate(names, start=1)})
+        .where(f"_block = {own}")
+        .drop("_place", "_block")
+    )
+
+
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], places: int
 ) -> DataFrame:

@@ -8,7 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.sizes import fits_broadcast
+from playmart.operators.sizes import fits_broadcast, input_bytes
+from playmart.storage.scratch import materialize
 
 
 def not_null(rows: DataFrame, *columns: str) -> DataFrame:
@@ -24,15 +25,21 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def unseen(batch: DataFrame, history: DataFrame) -> DataFrame:
     """The distinct rows of ``batch`` that ``history`` lacks; nulls equal each other.
 
-    When the batch's hashes pass the broadcast check they sift the history where it is read, and
-    only likely copies are shuffled. The verdict itself always compares whole rows. It is an
-    aggregation, so any number of copies of one row shrinks to one per task before the shuffle.
+    Row hashes sift the history where it is read, so that only likely copies are shuffled: the
+    hashes of the whole batch if it passes the broadcast check, or else those that both sides have
+    if they do. The verdict itself always compares whole rows. It is an aggregation, so any number
+    of copies of one row shrinks to one per task before the shuffle.
     """
     columns = batch.columns
     history = history.select(*columns)
-    hashes = batch.select(F.xxhash64(*columns).alias("_hash"))
-    if fits_broadcast(hashes):
-        history = history.join(F.broadcast(hashes), F.xxhash64(*columns) == F.col("_hash"), "semi")
+    row_hash = F.xxhash64(*columns)
+    hashes = batch.select(row_hash.alias("_hash")).distinct()
+    can_sift = fits_broadcast(batch)
+    if not can_sift and input_bytes(history) > input_bytes(batch):
+        hashes = materialize(hashes.intersect(history.select(row_hash).distinct()))
+        can_sift = fits_broadcast(hashes)
+    if can_sift:
+        history = history.join(F.broadcast(hashes), row_hash == F.col("_hash"), "semi")
     return (
         batch.withColumn("_seen", F.lit(False))
         .unionByName(history.withColumn("_seen", F.lit(True)))

@@ -1,17 +1,18 @@
 """Window functions over groups that may be too long for one task.
 
-``Window.partitionBy("session_id")`` sends a whole session to one task, and a stuck client or a
-shared account can make one session a large part of the log. A timeline cuts each group into
-slices of time, runs the window inside every slice, and carries one summary row per slice across
-the cuts. The window over those summaries is bounded by the calendar, not by the number of rows.
+``Window.partitionBy("user_id")`` sends all of a user's rows to one task, and a stuck client or a
+shared account can be a large part of the log. A timeline cuts each group into slices of time, runs
+the window inside every slice, and carries one summary row per slice across the cuts. With one row
+per instant, a slice is no longer than its milliseconds, and the window over the summaries is no
+longer than the calendar, however many events there are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from playmart.functions.times import HOUR_MS, period_number
@@ -19,73 +20,60 @@ from playmart.functions.times import HOUR_MS, period_number
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows in time order within groups. Neither the group nor the time may be null.
+    """Rows in time order within groups: one row per group and time, neither of them null.
 
     Attributes:
         group: The columns that form a group; none for one timeline over all rows.
         time: A column of epoch milliseconds.
-        slice_ms: One group's rows in this much time must fit one task.
     """
 
     group: Sequence[str]
     time: str
     slice_ms: int = HOUR_MS
 
-    def with_next(self, rows: DataFrame, position: str, name: str) -> DataFrame:
-        """Add the group's least ``position`` that is greater than the row's; null for the last.
+    def with_next(self, rows: DataFrame, column: str, name: str) -> DataFrame:
+        """Add the non-null ``column`` of the group's next row; null for the last."""
+        return self._with_adjacent(rows, column, name, F.lead, F.min_by)
 
-        ``position`` is the time column, or a struct that sorts by time first.
-        """
-        return self._with_adjacent(rows, position, name, F.desc, F.min)
-
-    def with_previous(self, rows: DataFrame, position: str, name: str) -> DataFrame:
-        """Add the group's greatest ``position`` that is less than the row's; null for the first."""
-        return self._with_adjacent(rows, position, name, F.asc, F.max)
+    def with_previous(self, rows: DataFrame, column: str, name: str) -> DataFrame:
+        """Add the non-null ``column`` of the group's previous row; null for the first."""
+        return self._with_adjacent(rows, column, name, F.lag, F.max_by)
 
     def with_running_total(self, rows: DataFrame, amount: Column, name: str) -> DataFrame:
-        """Add the sum of ``amount`` over the group's rows up to and including the row's time."""
-        sliced = self._sliced(rows)
-        so_far = F.sum("_amount").over(Window.partitionBy(*self.group).orderBy("_slice"))
-        carried = (
-            sliced.groupBy(*self._slice_keys)
-            .agg(F.sum(amount).alias("_amount"))
-            .select(*self._slice_keys, (so_far - F.col("_amount")).alias("_carried"))
-        )
-        inside = F.sum(amount).over(Window.partitionBy(*self._slice_keys).orderBy(self.time))
-        return (
-            sliced.withColumn(name, inside)
-            .join(carried, self._slice_keys)
-            .withColumn(name, F.col(name) + F.col("_carried"))
-            .drop("_slice", "_carried")
+        """Add the sum of ``amount`` over the group's rows up to and including this one."""
+        earlier_slices = F.sum("_summary").over(self._across) - F.col("_summary")
+        both = self._combine(rows, F.sum(amount).over(self._inside), F.sum(amount), earlier_slices)
+        return both.select(*rows.columns, (F.col("_inside") + F.col("_carried")).alias(name))
+
+    def _with_adjacent(
+        self,
+        rows: DataFrame,
+        column: str,
+        name: str,
+        shift: Callable[[str], Column],
+        at_edge: Callable[[str, str], Column],
+    ) -> DataFrame:
+        inside, carried = shift(column).over(self._inside), shift("_summary").over(self._across)
+        both = self._combine(rows, inside, at_edge(column, self.time), carried)
+        return both.select(*rows.columns, F.coalesce("_inside", "_carried").alias(name))
+
+    def _combine(
+        self, rows: DataFrame, inside: Column, summary: Column, carried: Column
+    ) -> DataFrame:
+        """Add ``_inside``, from the row's own slice, and ``_carried``, from the summaries."""
+        keys = [*self.group, "_slice"]
+        sliced = rows.withColumn("_slice", period_number(F.col(self.time), self.slice_ms))
+        carries = (
+            sliced.groupBy(*keys)
+            .agg(summary.alias("_summary"))
+            .select(*keys, carried.alias("_carried"))
         )
+        return sliced.withColumn("_inside", inside).join(carries, keys)
 
     @property
-    def _slice_keys(self) -> list[str]:
-        return [*self.group, "_slice"]
-
-    def _sliced(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_slice", period_number(F.col(self.time), self.slice_ms))
-
-    def _with_adjacent(self, rows, position, name, direction, nearest) -> DataFrame:
-        """Walking each group in ``direction``, add the last different position passed."""
-        sliced = self._sliced(rows)
-        across = Window.partitionBy(*self.group).orderBy(direction("_slice"))
-        carried = (
-            sliced.groupBy(*self._slice_keys)
-            .agg(nearest(position).alias("_edge"))
-            .select(*self._slice_keys, F.lag("_edge").over(across).alias("_carried"))
-            .where(F.col("_carried").isNotNull())
-        )
-        inside = Window.partitionBy(*self._slice_keys).orderBy(direction(position))
-        before = F.lag(position).over(inside)
-        # Of rows that tie, only the first sees a different position; it hands that to the others.
-        handed_on = F.last("_step", ignorenulls=True).over(
-            inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        )
-        return (
-            sliced.withColumn("_step", F.when(before != F.col(position), before))
-            .withColumn(name, handed_on)
-            .join(carried, self._slice_keys, "left")
-            .withColumn(name, F.coalesce(name, "_carried"))
-            .drop("_slice", "_step", "_carried")
-        )
+    def _inside(self) -> WindowSpec:
+        return Window.partitionBy(*self.group, "_slice").orderBy(self.time)
+
+    @property
+    def _across(self) -> WindowSpec:
+        return Window.partitionBy(*self.group).orderBy("_slice")

@@ -44,13 +44,22 @@ def write_dim_user(draft: Draft, logs: DataFrame, strict: bool = False) -> DataF
 
 
 def write_fact(
-    draft: Draft, logs: DataFrame, dim_song: DataFrame, strict: bool = False
+    draft: Draft,
+    logs: DataFrame,
+    dim_song: DataFrame,
+    strict: bool = False,
+    dense_ids: bool = False,
 ) -> DataFrame:
-    """Write the fact and report the user ids that its plays lost; unmatched events never count."""
+    """Write the fact and report the user ids that its plays lost; unmatched events never count.
+
+    Args:
+        strict: Fail if a play lost its user id.
+        dense_ids: Number the plays 1, 2, 3, ... in time order, at the cost of a sort.
+    """
+    with_ids = facts.with_dense_play_ids if dense_ids else facts.with_play_ids
 
     def write_plays() -> DataFrame:
-        plays = facts.plays_by_title(logs, dim_song)
-        return draft.replace(FACT_SONGPLAYS, facts.with_play_ids(plays))
+        return draft.replace(FACT_SONGPLAYS, with_ids(facts.plays_by_title(logs, dim_song)))
 
     def report_lost_users() -> None:
         suspects = _unusable(logs).groupBy("song", "user_id").count()
@@ -60,7 +69,9 @@ def write_fact(
     return run_together(draft.spark, write_plays, report_lost_users)[0]
 
 
-def write_star(draft: Draft, logs: DataFrame, songs: DataFrame, strict: bool = False) -> None:
+def write_star(
+    draft: Draft, logs: DataFrame, songs: DataFrame, strict: bool = False, dense_ids: bool = False
+) -> None:
     """Write all five tables into ``draft``.
 
     The fact reads the song dimension as just stored and the time dimension reads the stored
@@ -69,7 +80,7 @@ def write_star(draft: Draft, logs: DataFrame, songs: DataFrame, strict: bool = F
 
     def write_songs_plays_and_times() -> None:
         dim_song = write_dim_song(draft, songs)
-        write_dim_time(draft, write_fact(draft, logs, dim_song, strict))
+        write_dim_time(draft, write_fact(draft, logs, dim_song, strict, dense_ids))
 
     run_together(
         draft.spark,
@@ -80,11 +91,15 @@ def write_star(draft: Draft, logs: DataFrame, songs: DataFrame, strict: bool = F
 
 
 def publish_star(
-    warehouse: Warehouse, logs: DataFrame, songs: DataFrame, strict: bool = False
+    warehouse: Warehouse,
+    logs: DataFrame,
+    songs: DataFrame,
+    strict: bool = False,
+    dense_ids: bool = False,
 ) -> Snapshot:
     """Replace the star. Until all five tables are written, readers keep seeing the earlier one."""
     draft = warehouse.draft()
-    write_star(draft, logs, songs, strict)
+    write_star(draft, logs, songs, strict, dense_ids)
     return draft.publish()
 
 

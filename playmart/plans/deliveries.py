@@ -60,22 +60,27 @@ def extend_star(draft: Draft, events: DataFrame) -> DataFrame:
     users = unseen(dimensions.dim_user(events), draft.read(DIM_USER))
     added, _ = run_together(
         draft.spark,
-        lambda: append_plays(draft, facts.plays_by_title(events, draft.read(DIM_SONG))),
+        lambda: append_plays(draft, facts.plays_by_title(events, draft.require(DIM_SONG))),
         lambda: draft.append(DIM_USER, users),
     )
     return added
 
 
-def append_log_delivery(warehouse: Warehouse, feed: Feed, raw: DataFrame) -> DataFrame:
+def add_log_delivery(draft: Draft, feed: Feed, raw: DataFrame) -> DataFrame:
     """Add a log delivery's new events to staging and the star, and return their plays.
 
     An event is new if no staged event equals it in every column, however late it is. Copies
     within the delivery count once.
     """
-    draft = warehouse.draft()
     delivered = accept_delivery(draft, feed, raw)
-    history = draft.read(STAGE_LOGS).where(_around_times_of(delivered))
-    added = extend_star(draft, draft.append(STAGE_LOGS, unseen(delivered, history)))
+    history = draft.require(STAGE_LOGS).where(_around_times_of(delivered))
+    return extend_star(draft, draft.append(STAGE_LOGS, unseen(delivered, history)))
+
+
+def append_log_delivery(warehouse: Warehouse, feed: Feed, raw: DataFrame) -> DataFrame:
+    """Publish ``add_log_delivery`` as one version. Earlier plays and their ids don't change."""
+    draft = warehouse.draft()
+    added = add_log_delivery(draft, feed, raw)
     draft.publish()
     return added
 
@@ -88,13 +93,13 @@ def backfill_song_delivery(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """
     draft = warehouse.draft()
     delivered = not_null(accept_delivery(draft, SONG_FEED, raw), "song_id")
-    late_ids = unseen(delivered.select("song_id"), draft.read(STAGE_SONGS))
+    late_ids = unseen(delivered.select("song_id"), draft.require(STAGE_SONGS))
     records = draft.append(STAGE_SONGS, lookup_join(delivered, late_ids, "song_id", "semi"))
     songs = draft.append(DIM_SONG, dimensions.dim_song(records))
     artists = unseen(dimensions.artist_records(records), draft.read(DIM_ARTIST))
     added, _ = run_together(
         draft.spark,
-        lambda: append_plays(draft, facts.plays_by_title(draft.read(STAGE_LOGS), songs)),
+        lambda: append_plays(draft, facts.plays_by_title(draft.require(STAGE_LOGS), songs)),
         lambda: draft.append(DIM_ARTIST, artists),
     )
     draft.publish()

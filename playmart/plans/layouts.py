@@ -38,7 +38,7 @@ def store_sorted(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFra
 
 
 def read_range(snapshot: Snapshot, table: Table, start: str | int, end: str | int) -> DataFrame:
-    """The rows of the table's sorted copy with a key from ``start`` up to, not including, ``end``."""
+    """The rows of the table's sorted copy with a key of at least ``start`` and below ``end``."""
     key = F.col(table.sort_key)
     return snapshot.read(sorted_copy(table)).where((key >= start) & (key < end))
 
@@ -89,23 +89,24 @@ def song_audiences(warehouse: Warehouse, namespaces: Namespaces) -> DataFrame:
     """Each row of the co-located song table with its song's ``plays`` and ``listeners``.
 
     One task reads a bucket, which is what saves the shuffle and is too slow for a hit. So hits,
-    if there are any, are counted from the same files without their bucketing, split by size.
+    if there are any, are counted from the same files split by size.
     """
-    spark = warehouse.spark
-    plays_name = namespaces.name_of(bucketed_copy(FACT_SONGPLAYS, "song_id"))
-    plays = spark.table(plays_name)
-    songs = spark.table(namespaces.name_of(bucketed_copy(DIM_SONG, "song_id")))
+    songs, plays = (
+        warehouse.spark.table(namespaces.name_of(bucketed_copy(table, "song_id")))
+        for table in (DIM_SONG, FACT_SONGPLAYS)
+    )
     hot = find_hot_keys(plays, ["song_id"])
     if hot is None:
         return _with_audience(songs, plays)
 
+    # The list of hot keys is bounded. As a literal filter it reaches the files' statistics.
     hits = songs.join(F.broadcast(hot), F.xxhash64("song_id") == F.col("key_hash"), "semi")
-    is_hit = F.col("song_id").isin([row.song_id for row in hits.select("song_id").distinct().collect()])
-    details = spark.sql(f"DESCRIBE TABLE EXTENDED {plays_name}")
-    location = details.where(F.col("col_name") == "Location").first().data_type
-    unbucketed = spark.read.schema(plays.schema).parquet(location)
+    hit_ids = [song_id for (song_id,) in hits.select("song_id").distinct().collect()]
+    is_hit = F.col("song_id").isin(hit_ids)
+    # Grouping on a computed copy of the key makes Spark scan without regard to the buckets.
+    unbucketed = plays.where(is_hit).withColumn("song_id", F.concat("song_id", F.lit("")))
     return _with_audience(songs.where(~is_hit), plays.where(~is_hit)).unionByName(
-        _with_audience(songs.where(is_hit), unbucketed.where(is_hit))
+        _with_audience(songs.where(is_hit), unbucketed)
     )
 
 

@@ -10,12 +10,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.audits import inventory, sanity
-from playmart.plans import building, deliveries, layouts, refresh, staging, summaries, upserts
+from playmart.audits import inventory, sanity, volumes
+from playmart.plans import building, deliveries, layouts, staging, summaries, upserts
 from playmart.sources.folders import LOG_LINES, SONG_FILES, DataFolder
 from playmart.star import facts, joins
 from playmart.star.model import Star
-from playmart.storage.catalog import Namespaces, register
+from playmart.storage.catalog import Namespaces
 from playmart.storage.warehouse import Draft, Warehouse
 from playmart.tables import FACT_SONGPLAYS, STAGE_LOGS, STAGE_SONGS, STAGING_TABLES, STAR_TABLES
 
@@ -67,26 +67,13 @@ def run_sanity_suite(spark: SparkSession, folder: str, target: str | None = None
     return sanity.sanity_suite(_published_star(spark, folder, target))
 
 
-def reset_warehouse(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Empty a warehouse that holds the folder's history; returns its columns from the catalog."""
-    warehouse = _with_history(DataFolder(spark, folder), target)
-    namespaces = _namespaces(target)
-    register(warehouse.current(), namespaces, STAGING_TABLES)
-    refresh.reset(warehouse, namespaces)
-    return inventory.catalog_columns(spark, namespaces)
-
-
 def songplays_by_title_and_artist(
     spark: SparkSession, folder: str, target: str | None = None
 ) -> DataFrame:
-    """Write the fact, and its time dimension, matching on the artist's name as well as the title."""
+    """Write a second fact, in which the artist's name must agree as well as the title."""
     star = Star.open(spark, folder)
     plays = facts.plays_by_title_and_artist(star.stage_logs, star.dim_song, star.dim_artist)
-    draft = Warehouse(spark, target).draft()
-    fact = draft.replace(FACT_SONGPLAYS, facts.with_play_ids(plays))
-    building.write_dim_time(draft, fact)
-    draft.publish()
-    return fact
+    return Warehouse(spark, target).publish_table(facts.FACT_BY_ARTIST, facts.with_play_ids(plays))
 
 
 def star_join_export(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -112,7 +99,9 @@ def distributed_song_tables(
     spark: SparkSession, folder: str, target: str | None = None, buckets: int | None = None
 ) -> DataFrame:
     """Store songs and plays bucketed on ``song_id``; returns each song's plays and listeners."""
-    warehouse, namespaces = Warehouse(spark, target), _namespaces(target)
+    warehouse = Warehouse(spark, target)
+    # A trial run must not take over the catalog names of the real warehouse.
+    namespaces = Namespaces() if target else Namespaces.unique()
     layouts.colocate_songs_and_plays(warehouse, namespaces, Star.open(spark, folder), buckets)
     return layouts.song_audiences(warehouse, namespaces)
 
@@ -136,6 +125,15 @@ def append_new_songplays(spark: SparkSession, folder: str, target: str | None =
     return deliveries.append_log_delivery(warehouse, data.log_feed(), data.read(LOG_LINES))
 
 
+def delivery_impact(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """A dry run of ``append_new_songplays``: the rows that each star table would gain or lose."""
+    data = DataFolder(spark, folder)
+    warehouse = _with_star(data, target)
+    draft = warehouse.draft()
+    deliveries.add_log_delivery(draft, data.log_feed(), data.read(LOG_LINES))
+    return volumes.version_changes(warehouse.snapshot(draft.version), draft)
+
+
 def backfill_late_songs(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Add the catalog delivery's unknown songs, and return the past plays they recover."""
     data = DataFolder(spark, folder)
@@ -194,11 +192,6 @@ def _published_star(
     return Star.from_snapshot(snapshot)
 
 
-def _namespaces(target: str | None) -> Namespaces:
-    """A trial run must not take over the catalog names of the real warehouse."""
-    return Namespaces() if target else Namespaces.unique()
-
-
 def _with_history(data: DataFolder, target: str | None) -> Warehouse:
     """The warehouse at ``target``. If it has no staging yet, it adopts the folder's history."""
     warehouse = Warehouse(data.spark, target)

@@ -46,6 +46,7 @@ def refresh(
     target: str,
     namespaces: Namespaces = Namespaces(),
     strict: bool = False,
+    dense_ids: bool = False,
 ) -> Refreshed:
     """Rebuild the warehouse at ``target`` from raw JSON alone.
 
@@ -57,6 +58,7 @@ def refresh(
         song_folder: Files of one song object each, at any depth.
         json_paths: The path in a log event of each ``stage_logs`` column, in column order.
         strict: Fail on a bad record or an unusable user id instead of reporting it.
+        dense_ids: Number the plays 1, 2, 3, ... in time order, at the cost of a sort.
     """
     logs = log_feed(json_paths)
     draft = _emptied(Warehouse(spark, target))
@@ -65,7 +67,7 @@ def refresh(
         lambda: stage_records(draft, logs, read_lines(spark, log_folder), strict),
         lambda: stage_records(draft, SONG_FEED, read_documents(spark, song_folder), strict),
     )
-    write_star(draft, draft.read(logs.table), draft.read(SONG_FEED.table), strict)
+    write_star(draft, draft.read(logs.table), draft.read(SONG_FEED.table), strict, dense_ids)
     snapshot = draft.publish()
     register(snapshot, namespaces)
     return Refreshed(snapshot, sanity_suite(Star.from_snapshot(snapshot)).collect())

@@ -1,8 +1,7 @@
 """Summary tables that follow the fact, rewriting only the days that received plays.
 
 Appended plays always have greater ids than earlier ones, so a summary needs to remember just the
-last id it has seen. That note is kept with the fact: rebuilding the fact discards it, and the next
-merge then starts the summary afresh.
+last id it has seen. A rebuilt fact has other ids, so the next merge starts the summary afresh.
 """
 
 from __future__ import annotations
@@ -81,14 +80,16 @@ def _catch_up(
     draft: Draft, table: Table, summarise: Callable[[DataFrame], DataFrame], combine: Column
 ) -> DataFrame:
     """Merge the plays that ``table`` hasn't seen into it, and return their summary."""
-    note = f"last_id_in_{table.name}"
-    seen = draft.note(FACT_SONGPLAYS, note, 0)
-    plays = draft.read(FACT_SONGPLAYS).where(F.col("songplay_id") > seen)
+    fact = draft.require(FACT_SONGPLAYS)
+    fact_id = draft.identity(FACT_SONGPLAYS)
+    seen = draft.note(table, "last_id") if draft.note(table, "fact_id") == fact_id else 0
+    plays = fact.where(F.col("songplay_id") > seen)
     if seen:
         added = materialize(summarise(plays))
         reopened = draft.read(table, days_of(added, "play_date"))
         draft.replace_days(table, reopened.unionByName(added).groupBy(*_GRAIN).agg(combine))
     else:
         added = draft.replace(table, summarise(plays))
-    draft.set_note(FACT_SONGPLAYS, note, max(seen, greatest_play_id(plays)))
+    draft.set_note(table, "fact_id", fact_id)
+    draft.set_note(table, "last_id", max(seen, greatest_play_id(plays)))
     return added

@@ -23,7 +23,7 @@ def merge_user_delivery(warehouse: Warehouse, feed: Feed, raw: DataFrame) -> Dat
     The later event wins, whichever arrived first. A newer ``last_ts`` alone is not an update.
     """
     draft = warehouse.draft()
-    before = _stored_or_started(draft, CURRENT_USERS, latest_users(draft.read(STAGE_LOGS)))
+    before = _stored_or_started(draft, CURRENT_USERS, latest_users(draft.require(STAGE_LOGS)))
     delivered = CURRENT_USERS.conform(latest_users(accept_delivery(draft, feed, raw)))
     merged = merge_by_key(
         before, delivered, "user_id", lambda both: greatest_per_key(both, "user_id", USER_RECENCY)
@@ -39,7 +39,7 @@ def merge_song_delivery(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     A delivered song replaces the stored one whole, nulls included. Other songs stay.
     """
     draft = warehouse.draft()
-    before = _stored_or_started(draft, CURRENT_SONGS, preferred_songs(draft.read(STAGE_SONGS)))
+    before = _stored_or_started(draft, CURRENT_SONGS, preferred_songs(draft.require(STAGE_SONGS)))
     delivered = preferred_songs(accept_delivery(draft, SONG_FEED, raw))
     kept = before.join(delivered, "song_id", "anti")
     after = draft.replace(CURRENT_SONGS, kept.unionByName(delivered))

@@ -1,6 +1,6 @@
 """Who listens, how often they return and whether they pay.
 
-Events shrink to one row per user and day, or week, before any window runs over a user. So even
+Events shrink to one row per user and day, or week, before a window runs over a whole user. So even
 an account that holds a third of the log is no longer than the calendar.
 """
 
@@ -9,12 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.times import week_start
+from playmart.functions.times import utc_date, week_start
 from playmart.operators.joins import lookup_join
 from playmart.operators.sets import not_null
+from playmart.operators.timelines import Timeline
 from playmart.star.events import (
     CONFIRM_UPGRADE_PAGE,
     FREE_LEVEL,
+    PAID_LEVEL,
     UPGRADE_PAGE,
     dated_user_events,
     is_listen,
@@ -146,3 +148,49 @@ def upgrade_steps(logs: DataFrame) -> DataFrame:
         .groupBy(*funnel.columns)
         .agg(F.count_if(in_time).alias("free_listens"))
     )
+
+
+def paying_user_changes(periods: DataFrame) -> DataFrame:
+    """Per week with any: users first seen paying, upgrades, downgrades and the net change.
+
+    ``periods`` comes from ``canonical.level_periods``. Each paid period is one gain at its start
+    and, once it has ended, one loss.
+    """
+    start = "IF(version = 1, 'joined_paying', 'upgrades')"
+    moves = periods.where(F.col("level") == PAID_LEVEL).selectExpr(
+        f"stack(2, valid_from, {start}, valid_to, 'downgrades') AS (ts, kind)"
+    )
+    kinds = ("joined_paying", "upgrades", "downgrades")
+    return (
+        not_null(moves.withColumn("week_start", week_start(utc_date(F.col("ts")))), "week_start")
+        .groupBy("week_start")
+        .agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds))
+        .withColumn("net_change", F.expr("joined_paying + upgrades - downgrades"))
+    )
+
+
+def overlapping_sessions(logs: DataFrame) -> DataFrame:
+    """The users who had several sessions open at once, each from its first event to its last.
+
+    ``overlapping_starts`` counts the sessions begun while another was open, and ``peak_sessions``
+    is the most ever open. High numbers mean that several people share the account.
+    """
+    changes = materialize(
+        not_null(dated_user_events(logs), "session_id")
+        .groupBy("user_id", "session_id")
+        .agg(F.min("ts").alias("opened"), (F.max("ts") + 1).alias("closed"))
+        .selectExpr("user_id", "stack(2, opened, 1, closed, -1) AS (ts, change)")
+        .groupBy("user_id", "ts")
+        .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("starts"))
+    )
+    return (
+        Timeline(["user_id"], "ts")
+        .with_running_total(changes, F.col("change"), "open")
+        .groupBy("user_id")
+        .agg(
+            F.sum("starts").alias("sessions"),
+            F.sum(F.when(F.col("open") > 1, F.col("starts"))).alias("overlapping_starts"),
+            F.max("open").alias("peak_sessions"),
+        )
+        .where(F.col("peak_sessions") > 1)
+    )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.reports import catalog, charts, listeners, sessions, usage
+from playmart.star.canonical import level_periods
 from playmart.star.model import Star
 
 
@@ -88,6 +89,16 @@ def upgrade_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return listeners.upgrade_steps(Star.open(spark, folder).stage_logs)
 
 
+def subscription_movements(spark: SparkSession, folder: str) -> DataFrame:
+    """Each week's new paying users, upgrades and downgrades."""
+    return listeners.paying_user_changes(level_periods(Star.open(spark, folder).stage_logs))
+
+
+def shared_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """The accounts with several sessions open at once, which distort every per-user figure."""
+    return listeners.overlapping_sessions(Star.open(spark, folder).stage_logs)
+
+
 def session_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Each session's user, length, listens, last page and missing events."""
     return sessions.summaries(Star.open(spark, folder).stage_logs)

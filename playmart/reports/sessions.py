@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from playmart.functions.text import user_number
 from playmart.functions.times import in_calendar, utc_date, week_start
+from playmart.operators.joins import lookup_join
 from playmart.operators.numbering import top_per_group
 from playmart.operators.sets import not_null
-from playmart.star.events import SESSION_TIMELINE, has_length, is_listen, transitions
+from playmart.operators.timelines import Timeline
+from playmart.star.events import has_length, is_listen, transitions
 from playmart.storage.scratch import materialize
 
 # A listen was skipped if the next one began before this share of its song had played.
@@ -76,11 +78,11 @@ def skip_rates(logs: DataFrame) -> DataFrame:
         .distinct()
         .select("session_id", "ts", "artist", "song", "length")
     )
-    gap = F.try_subtract("next_ts", "ts")
-    cut_short = gap < F.col("length").cast("double") * (1000 * SKIP_SHARE)
+    starts = listens.select("session_id", "ts").distinct()
+    followed = not_null(Timeline(["session_id"], "ts").with_next(starts, "ts", "next"), "next")
+    cut_short = F.try_subtract("next", "ts") < F.col("length").cast("double") * (1000 * SKIP_SHARE)
     return (
-        not_null(SESSION_TIMELINE.with_next(listens, "ts", "next_ts"), "next_ts", "song")
-        .where(has_length())
+        lookup_join(not_null(listens, "song").where(has_length()), followed, ["session_id", "ts"])
         .groupBy("artist", "song")
         .agg(F.count("*").alias("judged"), F.count_if(cut_short).alias("skipped"))
         .withColumn("skip_rate", F.col("skipped") / F.col("judged"))

@@ -36,9 +36,7 @@ def canonical_artists(songs: DataFrame) -> DataFrame:
 
     Ties go to the least name, location and coordinates.
     """
-    votes = (
-        artist_records(songs).groupBy(*DIM_ARTIST.columns).agg((-F.count("*")).alias("rarity"))
-    )
+    votes = artist_records(songs).groupBy(*DIM_ARTIST.columns).agg((-F.count("*")).alias("rarity"))
     order = ["rarity", *DIM_ARTIST.columns[1:]]
     return least_per_key(votes, "artist_id", order, F.count("*").alias("versions")).drop("rarity")
 
@@ -53,12 +51,11 @@ def level_periods(logs: DataFrame) -> DataFrame:
         not_null(user_events(logs), "ts", "level")
         .groupBy("user_id", "ts")
         .agg(F.max("level").alias("level"))
-        .withColumn("state", F.struct("ts", "level"))
     )
     timeline = Timeline(["user_id"], "ts")
     changes = materialize(
-        timeline.with_previous(instants, "state", "before")
-        .where(~F.col("before.level").eqNullSafe(F.col("level")))
+        timeline.with_previous(instants, "level", "before")
+        .where(~F.col("before").eqNullSafe(F.col("level")))
         .select("user_id", "ts", "level")
     )
     numbered = timeline.with_running_total(changes, F.lit(1), "version")

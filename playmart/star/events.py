@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.ordering import nulls_last
 from playmart.functions.text import user_number
 from playmart.functions.times import in_calendar, whole_second
+from playmart.operators.numbering import with_following
 from playmart.operators.sets import not_null
-from playmart.operators.timelines import Timeline
 
 # Values of the log's page and level columns.
 LISTEN_PAGE = "NextSong"
@@ -18,8 +17,6 @@ CONFIRM_UPGRADE_PAGE = "Confirm Upgrade"
 FREE_LEVEL = "free"
 PAID_LEVEL = "paid"
 
-SESSION_TIMELINE = Timeline(["session_id"], "ts")
-
 
 def is_listen() -> Column:
     """Whether the event is the start of a song. Other pages can name a song too."""
@@ -46,24 +43,29 @@ def dated_user_events(logs: DataFrame) -> DataFrame:
     )
 
 
-def transitions(logs: DataFrame, column: str) -> DataFrame:
-    """How often a listen with one value of ``column`` is directly followed by one with another.
+def listens_in_sequence(logs: DataFrame, column: str, *following: str) -> DataFrame:
+    """Each listen's ``column``, and that of its session's next listens under the names given.
 
-    Returns ``source``, ``target`` and ``weight``. A session's listens are ordered by time, item
-    number and value, and those without a value are passed over. Listens that tie on all three are
-    neighbours with no transition between them, so they can be merged first.
+    A session's listens are ordered by time, item number and value, and those without a value are
+    passed over. Listens that tie on all three count once.
     """
     order = ["ts", "item_in_session", column]
-    listens = (
-        not_null(logs, "session_id", "ts", column)
-        .where(is_listen())
-        .select("session_id", *order)
-        .distinct()
-        .withColumn("position", nulls_last(*order))
+    listens = not_null(logs, "session_id", "ts", column).where(is_listen())
+    once = listens.select("session_id", *order).distinct()
+    sequenced = with_following(
+        once, "session_id", [F.asc_nulls_last(name) for name in order], column, following
     )
+    return sequenced.select(column, *following)
+
+
+def transitions(logs: DataFrame, column: str) -> DataFrame:
+    """How often a listen with one value of ``column`` is directly followed by one with another.
+
+    Returns ``source``, ``target`` and ``weight``.
+    """
     return (
-        SESSION_TIMELINE.with_next(listens, "position", "next")
-        .select(F.col(column).alias("source"), F.col("next")[column].alias("target"))
+        listens_in_sequence(logs, column, "target")
+        .withColumnRenamed(column, "source")
         .where(F.col("source") != F.col("target"))
         .groupBy("source", "target")
         .agg(F.count("*").alias("weight"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,9 @@ from playmart.operators.numbering import with_dense_key, with_unique_key
 from playmart.operators.sets import not_null
 from playmart.operators.versions import least_per_key
 from playmart.storage.scratch import materialize
+from playmart.tables import FACT_SONGPLAYS
+
+FACT_BY_ARTIST = replace(FACT_SONGPLAYS, name="fact_songplays_by_artist")
 
 _EVENT_COLUMNS = ("ts", "user_id", "level", "session_id", "location", "user_agent")
 
@@ -103,7 +108,7 @@ def _candidates(clues: DataFrame, dim_song: DataFrame, dim_artist: DataFrame) ->
     names = dim_artist.select(
         "artist_id", F.col("name").alias("artist"), F.lit(True).alias("artist_agrees")
     ).distinct()
-    paired = lookup_join(clues, songs, "song")
+    paired = lookup_join(materialize(clues), songs, "song")
     named = lookup_join(paired, names, ["artist_id", "artist"], "left")
     return named.fillna(False, "artist_agrees")
 

@@ -40,7 +40,7 @@ class Star:
 
     @classmethod
     def from_snapshot(cls, snapshot: Snapshot) -> Star:
-        return cls(snapshot.read, [table for table in STAR_TABLES if snapshot.has(table)])
+        return cls(snapshot.require, [table for table in STAR_TABLES if snapshot.has(table)])
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Star:

@@ -42,13 +42,18 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(resolved)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Create a uniquely named folder in ``parent`` that is removed when the application ends."""
-    folder = f"{parent}/{uuid.uuid4().hex}"
-    system, resolved = _resolve(spark, folder)
-    system.mkdirs(resolved)
-    system.deleteOnExit(resolved)
-    return folder
+class TemporaryFolder:
+    """A new, uniquely named folder in ``parent`` that doesn't outlast the application."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/{uuid.uuid4().hex}"
+        self._system, self._created = _resolve(spark, self.path)
+        self._system.mkdirs(self._created)
+        self._system.deleteOnExit(self._created)
+
+    def remove(self) -> None:
+        self._system.delete(self._created, True)
+        self._system.cancelDeleteOnExit(self._created)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.storage import files
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("intermediates", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may go without one."""
@@ -34,9 +39,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     The result has no lineage, survives the loss of any executor and keeps one value for
     expressions that could differ between evaluations. Unlike a checkpoint it is columnar and has
     a known size, so later steps can prune it and decide whether to broadcast it. It lasts until
-    the application ends.
+    the application ends, or the enclosing ``short_lived_intermediates`` does.
     """
     spark = rows.sparkSession
-    folder = files.make_temporary_folder(spark, f"{shared_folder(spark)}/playmart/steps")
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = files.TemporaryFolder(spark, f"{shared_folder(spark)}/playmart/steps")
+    if (scope := _SCOPE.get()) is not None:
+        scope.callback(folder.remove)
+    rows.write.mode("append").parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def short_lived_intermediates() -> Iterator[None]:
+    """Remove what this thread materializes in the block when it ends, for jobs that never do."""
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield

@@ -23,7 +23,7 @@ from playmart.tables import Table
 
 _PART = "part"
 
-# What a version file holds: by table name, the table's "folders" and "notes".
+# What a version file holds: by table name, the table's "id", "folders" and "notes".
 Listing = dict[str, dict[str, Any]]
 
 
@@ -60,6 +60,10 @@ class Snapshot:
     def has(self, table: Table) -> bool:
         return table.name in self._tables
 
+    def identity(self, table: Table) -> str:
+        """A value that appends and compaction keep, and that changes when ``table`` is replaced."""
+        return self._tables[table.name]["id"]
+
     def note(self, table: Table, name: str, default: Any = None) -> Any:
         """A value that a job published with ``table``, such as the last batch it applied."""
         return self._tables[table.name]["notes"].get(name, default) if self.has(table) else default
@@ -73,6 +77,16 @@ class Snapshot:
         """The rows of ``table``, or only the given days of it; none if it was never written."""
         return self._load(table, self.paths(table, days))
 
+    def read_unshared(self, table: Table, other: Snapshot) -> DataFrame:
+        """The rows of ``table`` in folders that the ``other`` version doesn't list."""
+        return self._load(table, sorted(set(self.paths(table)) - set(other.paths(table))))
+
+    def require(self, table: Table) -> DataFrame:
+        """The rows of a table that an earlier job must have written."""
+        if not self.has(table):
+            raise LookupError(f"{self.warehouse.root} has no table {table.name}")
+        return self.read(table)
+
     def _load(self, table: Table, paths: list[str]) -> DataFrame:
         if not paths:
             return table.conform(self.spark.range(0).limit(0).select(), columns=[])
@@ -165,7 +179,8 @@ class Draft(Snapshot):
                 raise StaleDraftError(f"another job has changed {', '.join(sorted(clashes))}")
 
     def _entry(self, table: Table) -> dict[str, Any]:
-        return self._tables.setdefault(table.name, {"folders": [], "notes": {}})
+        new = {"id": uuid.uuid4().hex, "folders": [], "notes": {}}
+        return self._tables.setdefault(table.name, new)
 
     def _add(self, table: Table, folders: list[str]) -> DataFrame:
         self._entry(table)["folders"] += folders

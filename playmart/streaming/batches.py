@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.sources.raw import folder_watcher
+from playmart.storage.scratch import short_lived_intermediates
 from playmart.storage.warehouse import Draft, Warehouse
 from playmart.tables import STAGE_LOGS, Table
 
@@ -48,7 +49,8 @@ def publish_batches(
             # Stateful operators upstream must still see the batch to bring their state up to date.
             batch.write.format("noop").mode("append").save()
             return
-        apply(draft, batch)
+        with short_lived_intermediates():
+            apply(draft, batch)
         draft.set_note(table, "stream_id", query_id)
         draft.set_note(table, "last_batch", batch_id)
         draft.publish()

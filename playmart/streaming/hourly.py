@@ -38,7 +38,7 @@ def count_hourly_plays(
 
 def _add_batch(draft: Draft, batch: DataFrame) -> None:
     tallies = materialize(
-        not_null(plays_by_title(batch, draft.read(DIM_SONG)), "start_ts")
+        not_null(plays_by_title(batch, draft.require(DIM_SONG)), "start_ts")
         .groupBy(hour_start(F.col("start_ts")).alias("hour_start"), "level", "user_id")
         .agg(F.count("*").alias("plays"))
     ).withColumn("play_date", F.col("hour_start").cast("date"))

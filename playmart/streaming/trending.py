@@ -50,7 +50,8 @@ def rank_trending_titles(
     counts = (
         listens.groupBy(F.window("time", window, slide), "song")
         .agg(F.count("*").alias("listens"))
-        .select(whole_second(F.unix_millis("window.start")).alias("window_start"), "song", "listens")
+        .withColumn("window_start", whole_second(F.unix_millis("window.start")))
+        .drop("window")
     )
 
     def top(rows: DataFrame) -> DataFrame:

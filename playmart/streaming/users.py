@@ -18,7 +18,9 @@ LIVE_USERS = Table(
 )
 
 
-def track_users(warehouse: Warehouse, events: DataFrame, every: str | None = None) -> StreamingQuery:
+def track_users(
+    warehouse: Warehouse, events: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Keep each user's latest attributes and number of events in ``live_users``.
 
     Event time decides what is latest, so a late event is counted but overwrites nothing.

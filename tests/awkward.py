@@ -15,7 +15,7 @@ from playmart.sources.folders import LOG_LINES, LOG_PATHS, SONG_FILES
 from playmart.tables import STAGE_LOGS, STAGE_SONGS
 from tests.samples import JSON_PATHS, log_line, millis, write_parquet
 
-TITLES = ["Hit"] * 8 + ["hit", "Hit ", "", "é", "é", "😀", "～", 'a"b\\', None, None]
+TITLES = ["Hit"] * 8 + ["hit", "Hit ", "", "\xe9", "e\u0301", "😀", "～", 'a"b\\', None, None]
 TITLES += [f"Tune {number}" for number in range(24)]
 NAMES = ["Ann", "ANN", " ann", "Bo", "Cy", "Dé", "DÉ", "", None] + [f"Act {n}" for n in range(30)]
 USERS = ["42"] * 10 + ["0042", "", None, "x", "-1", " 7", "7\n", "٧", "2147483647", "2147483648"]
@@ -23,8 +23,9 @@ USERS += [str(number) for number in range(14)]
 PAGES = ["NextSong"] * 12 + ["Home", "Like", "Upgrade", "Confirm Upgrade", "nextsong", None]
 LENGTHS = [100.5, 200.0, 240.25, 3600.0, 86400.0] * 3 + [0.0, -1.0, 0.5, math.nan, math.inf, None]
 AGENTS = ['"P/1 (Desk 1)"', "P/1 (DESK)", "P/1 (9) (Desk)", "P/1 (", "P/1", "\n(Tab)", "", None]
-DAYS = [millis(f"{day}T00:00:00") for day in ("2024-12-29", "2025-01-04", "2025-02-27", "2025-03-08")]
+DAYS = [millis(day) for day in ("2024-12-29", "2025-01-04", "2025-02-27", "2025-03-08")]
 ODD_TIMES = [None, 0, -1, -1500, 1741500000, EARLIEST_MS - 1, LATEST_MS, LATEST_MS + 1, -(10**13)]
+JITTER_MS = [0, 0, 1, -1, 50_250, 10**5]
 PLACES = [(None, None), (59.91, 10.75), (-0.1, -180.0), (90.0, None), (91.0, 0.0), (math.nan, 1.0)]
 
 LOG_FILES = [
@@ -40,7 +41,8 @@ LOG_FILES = [
 def event(random: Random) -> dict:
     """Times cluster on half hours, so that they tie and fall on the edges of windows and days."""
     pick = random.choice
-    time = pick(DAYS) + random.randrange(3) * DAY_MS + pick([-3, -2, -1, 0, 1, 2, 5]) * 30 * MINUTE_MS
+    midnight = pick(DAYS) + random.randrange(3) * DAY_MS
+    time = midnight + pick([-3, -2, -1, 0, 1, 2, 5]) * 30 * MINUTE_MS
     return {
         "artist": pick(NAMES[:14]),
         "auth": pick(["Logged In", "Logged Out"]),
@@ -56,7 +58,7 @@ def event(random: Random) -> dict:
         "session_id": pick([1] * 10 + [2**40, -5, None, *range(2, 30)]),
         "song": pick(TITLES + ["Tuen 1", "Unknown"]),
         "status": 200,
-        "ts": pick(ODD_TIMES) if random.random() < 0.06 else time + pick([0, 0, 1, -1, 50_250, 10**5]),
+        "ts": pick(ODD_TIMES) if random.random() < 0.06 else time + pick(JITTER_MS),
         "user_agent": pick(AGENTS),
         "user_id": pick(USERS),
     }
@@ -89,7 +91,7 @@ def damaged(random: Random, text: str) -> str:
         f"[{text}]",
         text.replace('"PUT"', '"PÜTTT"').replace('"Oslo"', '{"town": "Oslo"}'),
         text.replace('"PUT"', '"PÜTTT"').replace('"num_songs": 1', '"num_songs": 2147483648'),
-        text.replace('"status": 200', '"status": 1.7').replace('"num_songs": 1', '"num_songs": true'),
+        text.replace('status": 200', 'status": 1.7').replace('num_songs": 1', 'num_songs": true'),
     ]
     return random.choice(variants) if random.random() < 0.3 else text
 
@@ -144,5 +146,5 @@ def write_folder(folder: Path, events: int = 900, seed: int = 1) -> str:
     }
     for table, rows in contents.items():
         for part in range(3):
-            write_parquet(folder / f"{table.name}.parquet" / f"{part}.parquet", table, rows[part::3])
+            write_parquet(folder / f"{table.name}.parquet/{part}.parquet", table, rows[part::3])
     return str(folder)

@@ -40,7 +40,7 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 
 
 def in_order(rows: Iterable[Iterable]) -> list[tuple]:
-    """Rows sorted with nulls first, then NaN. Floats decide last, since they may differ a little."""
+    """Rows sorted with nulls first, then NaN. Floats decide last, as they may differ a bit."""
 
     def rank(value) -> tuple:
         if value is None:
@@ -50,7 +50,7 @@ def in_order(rows: Iterable[Iterable]) -> list[tuple]:
     rows = [tuple(row) for row in rows]
     inexact = {i for row in rows for i, value in enumerate(row) if isinstance(value, float)}
     return sorted(
-        rows, key=lambda row: [rank(row[i]) for i in sorted(range(len(row)), key=inexact.__contains__)]
+        rows, key=lambda row: sorted((i in inexact, i, rank(value)) for i, value in enumerate(row))
     )
 
 
@@ -67,7 +67,7 @@ def assert_same_rows(actual: Iterable[Iterable], expected: Iterable[Iterable]) -
 
 
 def assert_matches_sql(result: DataFrame, folder: str | Path, sql: str) -> None:
-    """Same columns, types and rows. Play ids that the SQL leaves out must be unique and positive."""
+    """Same columns, types and rows. Play ids left out of the SQL must be unique and above 0."""
     columns, expected = run_sql(folder, sql)
     types, rows = result.dtypes, result.collect()
     if types[0] == ("songplay_id", "bigint") and columns[0] != types[0]:

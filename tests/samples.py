@@ -1,4 +1,4 @@
-"""Builders for small inputs. All people, songs and damaged records here are made up for the tests."""
+"""Builders for small inputs. All people and songs here are made up for the tests."""
 
 from __future__ import annotations
 
@@ -51,7 +51,7 @@ def write_parquet(path: Path, table: Table, rows: Iterable[Mapping]) -> None:
 
 
 def frame(spark: SparkSession, rows: Iterable[tuple], **types: str) -> DataFrame:
-    """Tuples as a frame of several partitions."""
+    """Tuples as a frame with the given column names and types."""
     table = arrow_table(Table("rows", fields(**types)), (dict(zip(types, row)) for row in rows))
     return spark.createDataFrame(table)
 
@@ -70,7 +70,8 @@ def raw_frame(spark: SparkSession, texts: Iterable[str], path: str = "in/a.json"
 
 
 def listen(user_id: str | None, song: str | None, ts: int | None, **others) -> dict:
-    return {"user_id": user_id, "song": song, "ts": ts, "page": "NextSong", "level": "free"} | others
+    usual = {"page": "NextSong", "level": "free"}
+    return {"user_id": user_id, "song": song, "ts": ts} | usual | others
 
 
 def song(song_id: str | None, title: str | None, artist_id: str | None = "A1", **others) -> dict:

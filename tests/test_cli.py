@@ -45,9 +45,11 @@ def test_refresh_then_deliveries_then_reports(spark, tmp_path, warehouse, playma
     printed = playmart("refresh", "--logs", logs, "--songs", songs, "--paths", paths)
     assert "|fact_songplays|6|6|0|" in printed
 
-    logs, songs = write_raw_folders(tmp_path / "next", [listen("9", "Beta", 0)], [song("S5", "Gamma")])
+    delivered = [listen("9", "Beta", 0)], [song("S5", "Gamma")]
+    logs, songs = write_raw_folders(tmp_path / "next", *delivered)
     assert "|1|" in playmart("add-logs", "--logs", logs, "--paths", paths)
     assert "|1|" in playmart("add-songs", "--songs", songs)
+    assert "|fact_songplays|2|0|" in playmart("diff", "--since", "1")
     playmart("compact")
     assert len(warehouse.current().paths(FACT_SONGPLAYS)) == 1
     assert "|count|dim_time|8|" in playmart("check")
@@ -67,7 +69,8 @@ def test_step_by_step(tmp_path, playmart, paths):
 def test_sql_finds_the_tables_under_their_default_names(tmp_path, warehouse, paths, capsys):
     logs, _ = write_raw_folders(tmp_path)
     main(["watch-logs", warehouse.root, "--logs", logs, "--paths", paths, "--into", "staging"])
-    main(["sql", warehouse.root, "select count(*) from stage.logs union all select count(*) from data.dim_user"])
+    counts = "SELECT count(ts) FROM stage.logs UNION ALL SELECT count(level) FROM data.dim_user"
+    main(["sql", warehouse.root, counts])
     assert "|8|\n|0|" in capsys.readouterr().out.replace(" ", "")
 
 

@@ -5,6 +5,7 @@ from datetime import date
 
 import pytest
 
+from playmart.audits.volumes import version_changes
 from playmart.functions.times import DAY_MS
 from playmart.plans import building, deliveries, summaries, upserts
 from playmart.star.model import Star
@@ -111,8 +112,9 @@ def test_summaries_count_each_play_once_and_leave_quiet_days_untouched(built, lo
     summaries.merge_daily_plays(built)
     quiet_day = built.current().paths(table, [str(second)])
     deliveries.append_log_delivery(built, LOG_FEED, log_delivery)
-    assert rows_of(summaries.merge_daily_plays(built)) == [(first, "A1", 2, 1), (second, "A1", 1, 0)]
-    assert rows_of(summaries.merge_daily_plays(built)) == [(first, "A1", 2, 0), (second, "A1", 1, 0)]
+    for added in (1, 0):
+        merged = rows_of(summaries.merge_daily_plays(built))
+        assert merged == [(first, "A1", 2, added), (second, "A1", 1, 0)]
     assert built.current().paths(table, [str(second)]) == quiet_day
 
 
@@ -122,6 +124,19 @@ def test_a_rebuilt_fact_starts_its_summary_afresh(spark, built):
     assert rows_of(summaries.merge_daily_plays(built)) == [(date(1970, 1, 1), "A1", 1, 1)]
 
 
+def test_versions_are_compared_by_their_rows_and_not_their_ids(spark, built):
+    before = built.current()
+    logs = logs_frame(spark, [HISTORY[0], LATE, LATE])
+    after = building.publish_star(built, logs, before.read(STAGE_SONGS), dense_ids=True)
+    assert rows_of(version_changes(before, after)) == [
+        ("dim_artist", 0, 0),
+        ("dim_song", 0, 0),
+        ("dim_time", 2, 1),
+        ("dim_user", 1, 0),
+        ("fact_songplays", 2, 1),
+    ]
+
+
 def test_listener_sketches_merge_without_counting_a_user_twice(spark, built):
     summaries.merge_daily_sketches(built)
     events = [LATE, listen("2", "a", 9000), listen("3", "a", 40 * DAY_MS)]

@@ -64,7 +64,8 @@ def test_artist_flow_rank(spark, folder):
     flows = select(folder, plain_sql.statement("artist_flows"))
     weights = Counter((a, b) for a, b in flows if b is not None and a != b)
     expected = brute_force.page_rank({artist for artist, _ in flows}, weights)
-    assert dict(models.artist_flow_rank(spark, folder).collect()) == pytest.approx(expected, rel=1e-3)
+    scores = dict(models.artist_flow_rank(spark, folder).collect())
+    assert scores == pytest.approx(expected, rel=1e-3)
 
 
 def test_heavy_titles(spark, folder):
@@ -90,7 +91,8 @@ def test_session_quantiles(spark, folder):
 
 
 def test_artist_listeners(spark, folder):
-    exact = {row[:2]: row[2] for row in select(folder, plain_sql.statement("exact_artist_listeners"))}
+    sql = plain_sql.statement("exact_artist_listeners")
+    exact = {row[:2]: row[2] for row in select(folder, sql)}
     found = {row[:2]: row[2] for row in jobs.approx_artist_listeners(spark, folder).collect()}
     assert found == pytest.approx(exact, rel=0.05, abs=2)
 

@@ -1,5 +1,6 @@
 """Sorted and bucketed copies really have their layout."""
 
+import re
 from itertools import pairwise
 
 import pyarrow.parquet as pq
@@ -19,8 +20,8 @@ def test_sorted_files_hold_ranges_that_share_at_most_their_ends(
 ):
     rows = Star.open(spark, awkward_folder).table(table)
     stored = layouts.store_sorted(warehouse, table, rows)
-    files = [pq.read_table(path)[table.sort_key].to_pylist() for path in sorted(stored.inputFiles())]
-    keys = [key for file in files for key in file]
+    files = sorted(stored.inputFiles())
+    keys = [key for path in files for key in pq.read_table(path)[table.sort_key].to_pylist()]
     assert len(files) > 1 and len(keys) == rows.count()
     assert all(a is None or a <= b for a, b in pairwise(keys))
 
@@ -47,3 +48,11 @@ def test_bucketed_tables_join_without_a_shuffle_whatever_the_buckets(
         assert "hashpartitioning" not in physical_plan(audiences)
         results.append(rows_of(audiences))
     assert results[0] == results[1]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_hits_are_not_read_by_one_task_per_bucket(spark, awkward_folder, warehouse):
+    names = Namespaces.unique()
+    layouts.colocate_songs_and_plays(warehouse, names, Star.open(spark, awkward_folder))
+    scans = re.findall(r"Bucketed: (\w+)", physical_plan(layouts.song_audiences(warehouse, names)))
+    assert scans == ["true", "true", "true", "false"]

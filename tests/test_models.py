@@ -32,7 +32,7 @@ def planted(spark):
             genre = GENRES[user % 3] if random.random() < 0.95 else random.choice(GENRES)
             time = user * DAY_MS + item * 20 * MINUTE_MS
             events.append(listen(str(user), random.choice(names[genre]), time, session_id=user))
-    events += [listen(None, "x0", None), listen("", None, 0), listen("1", "unknown", 0, session_id=1)]
+    events += [listen(None, "x0", None), listen("", None, 0), listen("1", "?", 0, session_id=1)]
     songs = [song(name, name, name) for members in names.values() for name in members]
     return Star.from_staging(materialize(logs_frame(spark, events)), songs_frame(spark, songs))
 
@@ -103,7 +103,8 @@ def test_recommendations_beat_the_chart_without_seeing_later_plays(spark, sample
 
 
 def test_a_user_gets_all_unplayed_artists_if_there_are_few(spark):
-    events = [listen("1", title, 0) for title in "abc"] + [listen("2", "a", 0), listen("3", "a", None)]
+    events = [listen("1", title, 0) for title in "abc"]
+    events += [listen("2", "a", 0), listen("3", "a", None)]
     songs = songs_frame(spark, [song(name, name, name) for name in "abcd"])
     plays = Star.from_staging(logs_frame(spark, events), songs).plays
     found = recommendations.recommend(plays, MARCH)
@@ -158,7 +159,8 @@ def test_the_forecast_beats_repeating_last_week_without_seeing_ahead(spark, samp
     )
     counts = Counter(rows)
     found = queries.forecast_location_listens(spark, sample_folder).collect()
-    grid = {(place, start + timedelta(n)) for place, day in counts if day < start for n in range(14)}
+    known = {location for location, day in counts if day < start}
+    grid = [(location, start + timedelta(days)) for location in known for days in range(14)]
     assert_same_rows([(*row[:2], row.actual) for row in found], [(*k, counts[k]) for k in grid])
 
     def last_week(row):

@@ -5,13 +5,14 @@ from itertools import combinations, pairwise, product
 from random import Random
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from playmart.operators import joins
 from playmart.operators.edit_distance import edit_distance_join
 from playmart.operators.frequent import heavy_hitters
 from playmart.operators.graphs import connected_components, page_rank
-from playmart.operators.numbering import sort_across_tasks, with_dense_key
+from playmart.operators.numbering import sort_across_tasks, with_dense_key, with_following
 from playmart.operators.overlaps import nearest_sets, similar_sets
 from playmart.operators.sets import unseen
 from playmart.operators.timelines import Timeline
@@ -75,9 +76,20 @@ def test_equal_rows_are_sorted_by_several_tasks(spark):
     assert max(rows_per_task(sort_across_tasks(copies, ["value"])).values()) <= 1600 / 4
 
 
+@pytest.mark.usefixtures("as_if_large", "many_tasks")
+def test_following_rows_equal_a_window_per_group(spark):
+    groups = Random(0).choices([1] * 20 + list(range(30)), k=200)
+    rows = frame(spark, enumerate(groups), id="int", group="int")
+    window = Window.partitionBy("group").orderBy(F.desc("id"))
+    names = [f"next_{step}" for step in range(1, 10)]
+    expected = rows.select("*", *(F.lead("id", step).over(window) for step in range(1, 10)))
+    assert rows_of(with_following(rows, "group", [F.desc("id")], "id", names)) == rows_of(expected)
+
+
 def test_timelines_carry_values_across_slices(spark):
     random = Random(0)
-    rows = [(random.randrange(3), random.randrange(-60, 60), random.randrange(-3, 9)) for _ in range(150)]
+    instants = random.sample(list(product(range(3), range(-60, 60))), 90)
+    rows = [(group, time, random.randrange(-3, 9)) for group, time in instants]
     timeline = Timeline(["group"], "time", slice_ms=7)
     result = materialize(frame(spark, rows, group="int", time="bigint", amount="int"))
     result = timeline.with_next(result, "time", "next")
@@ -98,11 +110,15 @@ def test_timelines_carry_values_across_slices(spark):
     )
 
 
-@pytest.mark.usefixtures("either_size")
-def test_unseen_compares_whole_rows_even_when_their_hashes_agree(spark):
-    batch = frame(spark, [("a", None), (None, "a"), (None, "a"), (None, None)], x="string", y="string")
-    history = frame(spark, [("a", None), (None, None), ("b", "")], x="string", y="string")
-    assert rows_of(unseen(batch, history)) == [(None, "a")]
+@pytest.mark.parametrize("verdicts", [[True], [False, True], [False, False]])
+def test_unseen_compares_whole_rows_whichever_hashes_fit_a_broadcast(spark, monkeypatch, verdicts):
+    answers = iter(verdicts)
+    monkeypatch.setattr("playmart.operators.sets.fits_broadcast", lambda _: next(answers))
+    # Spark's hash skips nulls, so the first two of these rows have the same one.
+    batch = [("a", None), (None, "a"), (None, "a"), (None, None)]
+    history = [("a", None), (None, None), *((str(number), "") for number in range(50))]
+    new = unseen(*(frame(spark, rows, x="string", y="string") for rows in (batch, history)))
+    assert rows_of(new) == [(None, "a")] and next(answers, None) is None
 
 
 @pytest.mark.parametrize("limit", [0, 1, 2, 3])
@@ -116,8 +132,8 @@ def test_the_edit_distance_join_misses_no_pair(spark, limit):
 
 
 def test_heavy_hitters_among_far_more_values_than_the_sketch_holds(spark):
-    value = """CASE WHEN id % 3 = 0 THEN 'hit 😀' WHEN id % 300 = 1 THEN '' WHEN id % 1200 = 2 THEN 'rare'
-        ELSE string(id) END AS value"""
+    value = """CASE WHEN id % 3 = 0 THEN 'hit 😀' WHEN id % 300 = 1 THEN ''
+        WHEN id % 1200 = 2 THEN 'rare' ELSE string(id) END AS value"""
     rows = spark.range(0, 600_000, numPartitions=6).selectExpr(value)
     found = dict(heavy_hitters(rows, "value", share=0.002, error=0.0005).collect())
     assert found == {"hit 😀": pytest.approx(200_000, abs=300), "": pytest.approx(2000, abs=300)}
@@ -135,9 +151,11 @@ def test_components_of_a_long_chain_a_hub_and_scattered_links(spark):
 
 def test_page_rank_is_accurate_for_hubs_traps_and_dead_ends(spark):
     random = Random(0)
-    weights = Counter((random.randrange(40), random.choice([0, random.randrange(60)])) for _ in range(150))
+    targets = [random.choice([0, random.randrange(60)]) for _ in range(150)]
+    weights = Counter((random.randrange(40), target) for target in targets)
     weights.update({(0, 70): 3, (70, 71): 1, (71, 70): 1})
-    edges = frame(spark, ((*edge, n) for edge, n in weights.items()), source="int", target="int", weight="int")
+    rows = [(*edge, weight) for edge, weight in weights.items()]
+    edges = frame(spark, rows, source="int", target="int", weight="int")
     scores = dict(page_rank(frame(spark, zip(range(80)), node="int"), edges).collect())
     assert scores == pytest.approx(brute_force.page_rank(range(80), weights), rel=0.001)
     assert sum(scores.values()) == pytest.approx(1)

@@ -119,8 +119,9 @@ def test_the_sanity_suite_counts_and_previews(refreshed):
     counts = {c.subject: c.row_count for c in refreshed.checks if c.kind == "count"}
     assert counts == {name: rows for name, rows, _, _ in SUMMARY[:5]}
     for table in STAR_TABLES:
-        shown = [json.loads(c.row_json) for c in refreshed.checks if c[:2] == ("preview", table.name)]
-        assert [list(row) for row in shown] == [table.columns] * min(5, counts[table.name])
+        previews = [c.row_json for c in refreshed.checks if c[:2] == ("preview", table.name)]
+        shown = [list(json.loads(preview)) for preview in previews]
+        assert shown == [table.columns] * min(5, counts[table.name])
     assert len({c.row_json for c in refreshed.checks if c.subject == "star_join"}) == 4
 
 
@@ -183,12 +184,28 @@ def test_reset_empties_the_seven_tables_and_no_other(spark, warehouse):
     assert spark.table(f"{names.star}.bystander").count() == 3
 
 
-def test_reset_leaves_the_files_of_an_adopted_history_alone(spark, awkward_folder):
+def test_reset_leaves_the_files_of_an_adopted_history_alone(awkward_folder, warehouse):
     before = sorted(Path(awkward_folder).rglob("*"))
-    assert rows_of(queries.reset_warehouse(spark, awkward_folder), "row_count") == [(0,)] * 60
+    draft = warehouse.draft()
+    draft.attach(STAGE_LOGS, f"{awkward_folder}/stage_logs.parquet")
+    assert not draft.publish().read(STAGE_LOGS).isEmpty()
+    assert reset(warehouse, Namespaces.unique()).read(STAGE_LOGS).isEmpty()
     assert sorted(Path(awkward_folder).rglob("*")) == before
 
 
+def test_a_build_can_number_the_plays_without_gaps(refreshed, warehouse):
+    staged = (refreshed.snapshot.read(table) for table in (STAGE_LOGS, STAGE_SONGS))
+    fact = building.publish_star(warehouse, *staged, dense_ids=True).read(FACT_SONGPLAYS)
+    ids, times = zip(*rows_of(fact, "songplay_id", "time_id"))
+    assert ids == (1, 2, 3, 4, 5, 6) and list(times) == sorted(times)
+
+
+def test_a_report_refuses_a_warehouse_that_lacks_its_input(spark, warehouse):
+    load_staging(warehouse, LOG_FEED, raw_frame(spark, ["{}"]))
+    with pytest.raises(LookupError, match="no table stage_songs"):
+        top_songs(spark, warehouse.root)
+
+
 def test_a_load_quarantines_bad_lines_or_in_strict_mode_stages_nothing(spark, warehouse):
     raw = raw_frame(spark, ['{"ts": 1}', '{"ts": 1}', "", '{"status": 1.7}', '{"status": 1.7}'])
     with pytest.raises(BadRecordsError, match="2 bad logs record.*bad_value in status"):
@@ -201,7 +218,8 @@ def test_a_load_quarantines_bad_lines_or_in_strict_mode_stages_nothing(spark, wa
 
 
 def test_one_bad_record_fails_only_its_own_folder(spark, tmp_path, warehouse):
-    texts = {"a/1": "{}\n{}\n", "a/2": "\n", "b/1": "{}\n", "b/2": '{"method": "toolong"}', "3": "{}"}
+    texts = {"a/1": "{}\n{}\n", "a/2": "\n", "3": "{}"}
+    texts |= {"b/1": "{}\n", "b/2": '{"method": "toolong"}'}
     lines = read_lines(spark, write_files(tmp_path / "logs", texts))
     assert rows_of(load_clean_folders(warehouse, {LOG_FEED: lines})) == [
         ("logs", "", 1, 1, "loaded", 1),

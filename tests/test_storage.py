@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from playmart.plans.compaction import compact_table
 from playmart.session import run_together
 from playmart.storage.catalog import Namespaces, register
-from playmart.storage.scratch import materialize, shared_folder
+from playmart.storage.scratch import materialize, shared_folder, short_lived_intermediates
 from playmart.storage.warehouse import StaleDraftError, days_of
 from playmart.tables import Table, fields
 from tests.compare import rows_of
@@ -109,6 +109,17 @@ def test_intermediate_results_go_to_the_sessions_shared_folder(spark):
     assert stored.inputFiles() and all(path.startswith(shared) for path in stored.inputFiles())
 
 
+def test_short_lived_intermediates_are_removed_and_no_others(spark):
+    def exists(rows):
+        return Path(rows.inputFiles()[0].removeprefix("file://")).exists()
+
+    before = materialize(spark.range(1))
+    with short_lived_intermediates():
+        during = materialize(spark.range(1))
+    after = materialize(spark.range(1))
+    assert [exists(before), exists(during), exists(after)] == [True, False, True]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_on_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

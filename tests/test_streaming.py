@@ -187,5 +187,6 @@ def test_a_stream_that_lost_its_checkpoint_refuses_to_count_again(spark, tmp_pat
     draft.set_note(users.LIVE_USERS, "stream_id", "an earlier stream")
     draft.publish()
     write_parquet(tmp_path / "inbox" / "0.parquet", STAGE_LOGS, EVENTS[:5])
+    events = watch_events(spark, str(tmp_path / "inbox"))
     with pytest.raises(StreamingQueryException, match="LostCheckpointError"):
-        users.track_users(warehouse, watch_events(spark, str(tmp_path / "inbox"))).awaitTermination()
+        users.track_users(warehouse, events).awaitTermination()
