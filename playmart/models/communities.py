@@ -46,7 +46,7 @@ def assign_communities(
     )
     rank = min(max(communities, _RANK_RANGE[0]), _RANK_RANGE[1])
     vectors = with_unit_length(factorize(counts, rank, seed).itemFactors, "features")
-    directions = vectors.withColumn("features", array_to_vector("features"))
+    directions = vectors.withColumn("features", array_to_vector("features")).checkpoint()
     grouping = KMeans(k=communities, maxIter=15, seed=seed, predictionCol="community")
     grouped = grouping.fit(directions).transform(directions).withColumnRenamed("id", "index")
     return materialize(artists.join(grouped, "index").select("artist_id", "listeners", "community"))

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,9 +35,11 @@ def lapse_risk(logs: DataFrame, as_of: date, horizon_days: int = 21) -> DataFram
         # With one outcome or none there is nothing to tell apart, only a base rate to smooth.
         base_rate = (lapses + 1) / (examples + 2)
         return current.select("user_id", F.lit(base_rate).alias("risk"), "lapsed")
-    model = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(training)
-    risk = vector_to_array("probability")[1].alias("risk")
-    return model.transform(current).select("user_id", risk, "lapsed")
+    # With so few features, reweighted least squares needs a handful of passes over the users.
+    regression = GeneralizedLinearRegression(
+        family="binomial", regParam=0.01, maxIter=10, tol=0.01, predictionCol="risk"
+    )
+    return regression.fit(training).transform(current).select("user_id", "risk", "lapsed")
 
 
 def _histories(logs: DataFrame, as_of: date, setbacks: list[int], horizon_days: int) -> DataFrame:

@@ -8,13 +8,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.sizes import fits_broadcast, fits_hash_tables, input_bytes
+from playmart.operators.sizes import fits_broadcast, fits_hash_tables, is_small
 from playmart.storage.scratch import materialize
 
 # A key with more rows than this is spread over several join tasks.
 ROWS_PER_TASK = 500_000
-# Input this small is one task's work whatever its keys, so nobody looks for hot ones.
-SMALL_INPUT_BYTES = 64 * 1024 * 1024
 # Bounds the broadcast list of hot keys. A key beyond it has under 0.01% of the rows.
 MAX_HOT_KEYS = 10_000
 
@@ -28,7 +26,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     ``tasks``. Counts are estimated from a random probe. They only steer where rows go, so an
     error costs time and never changes a result.
     """
-    if input_bytes(rows) <= SMALL_INPUT_BYTES:
+    if is_small(rows):
         return None
     probes_per_task = min(_PROBES_PER_TASK, ROWS_PER_TASK)
     hot = materialize(

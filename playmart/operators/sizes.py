@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 
 from playmart.session import shuffle_partitions
 
+# Input this small is one task's work whatever its keys, so it needs no care for hot ones.
+SMALL_INPUT_BYTES = 32 * 1024 * 1024
 # Less compressed input than this isn't worth a task of its own, even for costly rows.
 _FEWEST_BYTES_PER_TASK = 192 * 1024
 
@@ -21,6 +23,10 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(scans.apply(i).stats().sizeInBytes()) for i in range(scans.size()))
 
 
+def is_small(rows: DataFrame) -> bool:
+    return input_bytes(rows) <= SMALL_INPUT_BYTES
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     return estimated_bytes(rows) <= _broadcast_limit(rows)
@@ -43,3 +49,14 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, input_bytes(rows) // _FEWEST_BYTES_PER_TASK)
     return rows.repartition(tasks) if 1 < tasks and rows.rdd.getNumPartitions() < tasks else rows
+
+
+def gathered_by(rows: DataFrame, column: str) -> DataFrame:
+    """Bring equal values of ``column`` together, ahead of a write that gives each its own files.
+
+    Rebalancing spreads a huge value over many tasks. It would leave all the files of a small
+    input to one task, so that is dealt out over the cores instead.
+    """
+    if is_small(rows):
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
+    return rows.hint("rebalance", column)

@@ -62,7 +62,9 @@ class Timeline:
     ) -> DataFrame:
         """Add ``_inside``, from the row's own slice, and ``_carried``, from the summaries."""
         keys = [*self.group, "_slice"]
-        sliced = rows.withColumn("_slice", period_number(F.col(self.time), self.slice_ms))
+        # A key that cannot be null gets no filter from the join, so both sides share their input.
+        number = F.coalesce(period_number(F.col(self.time), self.slice_ms), F.lit(0))
+        sliced = rows.withColumn("_slice", number)
         carries = (
             sliced.groupBy(*keys)
             .agg(summary.alias("_summary"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from playmart.operators.joins import find_hot_keys
 from playmart.operators.numbering import sort_across_tasks, with_unique_key
+from playmart.operators.sizes import gathered_by
 from playmart.session import run_together, shuffle_partitions
 from playmart.star.model import Star
 from playmart.storage.catalog import Namespaces, create_namespaces, drop_table
@@ -54,7 +55,7 @@ def store_bucketed(
     """Store ``rows`` as a catalog table, a copy of ``table`` that is hashed on ``key``.
 
     The catalog records the bucketing, so any later join or grouping on ``key`` needs no shuffle.
-    Rebalancing on the bucket number gives one file per ordinary bucket, while several tasks
+    Gathering rows by bucket number gives one file per ordinary bucket, while several tasks
     share the writing of a bucket that holds a hot key.
     """
     copy = bucketed_copy(table, key)
@@ -63,7 +64,7 @@ def store_bucketed(
     drop_table(warehouse.spark, namespaces, copy)
     bucketed = rows.withColumn("_bucket", F.pmod(F.hash(key), F.lit(buckets)))
     (
-        _complete(table, bucketed.hint("rebalance", "_bucket"))
+        _complete(table, gathered_by(bucketed, "_bucket"))
         .write.bucketBy(buckets, key)
         .sortBy(key)
         .option("path", warehouse.path(f"bucketed/{copy.name}-{uuid.uuid4().hex[:12]}"))

@@ -17,6 +17,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.operators.sizes import gathered_by
 from playmart.storage import files
 from playmart.storage.scratch import scratch_path
 from playmart.tables import Table
@@ -191,9 +192,8 @@ class Draft(Snapshot):
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         if table.split_by:
-            # Rebalancing gathers a small day into one file and spreads a huge one over many tasks.
             labelled = rows.withColumn(_PART, _day_label(F.col(table.split_by)))
-            return self._write_parts(table, labelled.hint("rebalance", _PART))
+            return self._write_parts(table, gathered_by(labelled, _PART))
         folder = self._new_folder(table)
         self.warehouse.write(table, rows, folder)
         return [folder]
