@@ -25,7 +25,7 @@ from playmart.storage.catalog import Namespaces, register
 from playmart.storage.warehouse import Warehouse
 from playmart.streaming import dedupe, hourly, ingest, trending, upgrades, users, visits
 from playmart.streaming.batches import watch_events
-from playmart.tables import STAGING_TABLES, STAR_TABLES
+from playmart.tables import REJECTED_LOGS, REJECTED_SONGS, STAGING_TABLES, STAR_TABLES
 
 QUERIES = {
     name: function
@@ -42,6 +42,17 @@ EVENT_STREAMS = {
     "visits": visits.track_visits,
     "upgrades": upgrades.pair_listens_with_upgrades,
 }
+APPENDED_TABLES = (
+    *map(staging.with_origin, STAGING_TABLES),
+    *STAR_TABLES,
+    REJECTED_LOGS,
+    REJECTED_SONGS,
+    ingest.LOADED_FILES,
+    dedupe.DISTINCT_EVENTS,
+    hourly.HOURLY_LISTENERS,
+    upgrades.LISTENS_AND_UPGRADES,
+    upgrades.LISTENS_BEFORE_UPGRADE,
+)
 
 _OPTIONS = {
     "logs": {"required": True, "help": "folder of JSON Lines log files"},
@@ -96,6 +107,12 @@ def _pack_songs(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return compaction.pack_song_files(warehouse, documents).selectExpr("count(*) AS packed_files")
 
 
+def _load_packed_songs(warehouse: Warehouse, args: Namespace) -> None:
+    """Replace the staged catalog from the packed files."""
+    packed = warehouse.current().require(compaction.PACKED_SONG_FILES)
+    staging.load_staging(warehouse, SONG_FEED, compaction.unpack(packed), args.strict)
+
+
 def _build(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Rebuild the star from staging."""
     staged = Star.from_snapshot(warehouse.current())
@@ -148,10 +165,8 @@ def _watch_events(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def _compact(warehouse: Warehouse, _: Namespace) -> None:
-    """Rewrite the tables that appends have scattered, and list the folders no longer in use."""
-    for table in (*map(staging.with_origin, STAGING_TABLES), *STAR_TABLES):
-        if len(warehouse.current().paths(table)) > 1:
-            compaction.compact_table(warehouse, table)
+    """Gather the small folders that appends have left, and list the folders no longer in use."""
+    compaction.compact_tables(warehouse, APPENDED_TABLES)
     print(*warehouse.unused_paths(), sep="\n")
 
 
@@ -193,6 +208,7 @@ def build_parser() -> ArgumentParser:
     command("load-logs", _load_logs, "logs", "paths", "strict")
     command("load-songs", _load_songs, "songs", "strict")
     command("pack-songs", _pack_songs, "songs")
+    command("load-packed-songs", _load_packed_songs, "strict")
     command("build", _build, "strict", "dense-ids")
     command("check", _check)
     command("diff", _diff, "since")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,8 +33,11 @@ def unpack(packed: DataFrame) -> DataFrame:
     return packed.withColumnRenamed("record", "raw_text")
 
 
-def compact_table(warehouse: Warehouse, table: Table) -> Snapshot:
-    """Rewrite a table that many appends have scattered. Its rows and notes don't change."""
+def compact_tables(
+    warehouse: Warehouse, tables: Iterable[Table], below_bytes: int = 1024**3
+) -> Snapshot:
+    """Gather the small folders that appends have left. Large ones, the bulk, are not rewritten."""
     draft = warehouse.draft()
-    draft.rewrite(table, draft.read(table).hint("rebalance"))
+    for table in filter(draft.has, tables):
+        draft.compact(table, below_bytes)
     return draft.publish()

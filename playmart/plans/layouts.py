@@ -11,13 +11,17 @@ from pyspark.sql import functions as F
 
 from playmart.operators.joins import find_hot_keys
 from playmart.operators.numbering import sort_across_tasks, with_unique_key
-from playmart.operators.sizes import gathered_by
-from playmart.session import run_together, shuffle_partitions
+from playmart.operators.sizes import gathered_by, input_bytes
+from playmart.session import run_together
 from playmart.star.model import Star
 from playmart.storage.catalog import Namespaces, create_namespaces, drop_table
 from playmart.storage.warehouse import Snapshot, Warehouse
 from playmart.tables import DIM_SONG, FACT_SONGPLAYS, Table
 
+BYTES_PER_BUCKET = 256 * 1024 * 1024
+# The most that Spark allows by default.
+MAX_BUCKETS = 100_000
+
 
 def sorted_copy(table: Table) -> Table:
     return replace(table, name=f"{table.name}_sorted")
@@ -76,8 +80,12 @@ def store_bucketed(
 def colocate_songs_and_plays(
     warehouse: Warehouse, namespaces: Namespaces, star: Star, buckets: int | None = None
 ) -> None:
-    """Store the song dimension and the fact in equally many buckets of ``song_id``."""
-    buckets = buckets or shuffle_partitions(warehouse.spark)
+    """Store the song dimension and the fact in equally many buckets of ``song_id``.
+
+    By default there is a bucket per core, or more if the plays' size calls for it.
+    """
+    by_size = min(input_bytes(star.plays) // BYTES_PER_BUCKET, MAX_BUCKETS)
+    buckets = buckets or max(by_size, warehouse.spark.sparkContext.defaultParallelism)
     store = partial(store_bucketed, warehouse, namespaces, key="song_id", buckets=buckets)
     run_together(
         warehouse.spark,

@@ -22,23 +22,22 @@ def most_played_songs(
     for those ``places`` songs alone.
     """
     order = [F.desc("plays"), "song_id"]
+    credited = materialize(plays.groupBy("song_id", "artist_id").agg(measures.plays()))
     chart = materialize(
-        plays.groupBy("song_id")
-        .agg(measures.plays())
+        credited.groupBy("song_id")
+        .agg(F.sum("plays").alias("plays"))
         .orderBy(*order)
         .limit(places)
         .withColumn("place", F.row_number().over(Window.orderBy(*order)))
     )
-    charted = lookup_join(plays, chart, "song_id", "semi")
-    audiences = charted.groupBy("song_id").agg(measures.listeners())
-    titles = (
-        lookup_join(dim_song, chart, "song_id", "semi")
-        .groupBy("song_id")
-        .agg(F.min("title").alias("title"))
-    )
+
+    def charted(rows: DataFrame) -> DataFrame:
+        return lookup_join(rows, chart, "song_id", "semi")
+
+    audiences = charted(plays).groupBy("song_id").agg(measures.listeners())
+    titles = charted(dim_song).groupBy("song_id").agg(F.min("title").alias("title"))
     names = (
-        charted.select("song_id", "artist_id")
-        .distinct()
+        charted(credited)
         .join(dim_artist.groupBy("artist_id").agg(F.min("name").alias("name")), "artist_id")
         .groupBy("song_id")
         .agg(F.min("name").alias("artist_name"))

@@ -37,6 +37,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(resolved))
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    system, resolved = _resolve(spark, folder)
+    return system.getContentSummary(resolved).getLength()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     system, resolved = _resolve(spark, folder)
     system.mkdirs(resolved)

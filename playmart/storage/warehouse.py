@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection, Sequence
 from copy import deepcopy
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -145,6 +147,18 @@ class Draft(Snapshot):
         entry = self._entry(table)
         entry["folders"] = [f for f in entry["folders"] if _part_of(f) not in days] + written
 
+    def compact(self, table: Table, below_bytes: int) -> None:
+        """Write the table's small folders again as one, or as one per day. No row changes."""
+        entry = self._entry(table)
+        size = partial(files.total_bytes, self.spark)
+        small = [f for f in entry["folders"] if size(self.warehouse.path(f)) < below_bytes]
+        day_of = _part_of if table.split_by else lambda _: None
+        per_day = Counter(map(day_of, small))
+        if merged := {folder for folder in small if per_day[day_of(folder)] > 1}:
+            entry["folders"] = [folder for folder in entry["folders"] if folder not in merged]
+            rows = self._load(table, [self.warehouse.path(folder) for folder in sorted(merged)])
+            self.append(table, rows if table.split_by else rows.hint("rebalance"))
+
     def append_either(
         self, rows: DataFrame, condition: Column, then: Table, other: Table
     ) -> tuple[DataFrame, DataFrame]:

@@ -1,7 +1,7 @@
 """The command line, from a first refresh to reports."""
 
-import json
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -10,28 +10,16 @@ from playmart.storage.catalog import Namespaces
 from playmart.streaming.users import LIVE_USERS
 from playmart.tables import FACT_SONGPLAYS, STAGE_LOGS
 from tests.compare import rows_of
-from tests.samples import (
-    EVENTS,
-    JSON_PATHS,
-    listen,
-    song,
-    write_files,
-    write_parquet,
-    write_raw_folders,
-)
+from tests.samples import EVENTS, listen, song, write_parquet, write_raw_folders
 
-
-@pytest.fixture
-def paths(tmp_path):
-    write_files(tmp_path, {"paths.json": json.dumps({"jsonpaths": JSON_PATHS})})
-    return str(tmp_path / "paths.json")
+NAMES = Namespaces.unique()
+PATHS = str(Path(__file__).parent.parent / "examples" / "log_paths.json")
 
 
 @pytest.fixture
 def playmart(warehouse, capsys):
     """Runs a command on the test's warehouse and returns what it printed, without spaces."""
-    names = Namespaces.unique()
-    located = ["--staging-namespace", names.staging, "--star-namespace", names.star]
+    located = ["--staging-namespace", NAMES.staging, "--star-namespace", NAMES.star]
 
     def run(command, *options):
         main([command, warehouse.root, *options, *located])
@@ -40,14 +28,14 @@ def playmart(warehouse, capsys):
     return run
 
 
-def test_refresh_then_deliveries_then_reports(spark, tmp_path, warehouse, playmart, paths):
+def test_refresh_then_deliveries_then_reports(spark, tmp_path, warehouse, playmart):
     logs, songs = write_raw_folders(tmp_path / "first")
-    printed = playmart("refresh", "--logs", logs, "--songs", songs, "--paths", paths)
+    printed = playmart("refresh", "--logs", logs, "--songs", songs, "--paths", PATHS)
     assert "|fact_songplays|6|6|0|" in printed
 
     delivered = [listen("9", "Beta", 0)], [song("S5", "Gamma")]
     logs, songs = write_raw_folders(tmp_path / "next", *delivered)
-    assert "|1|" in playmart("add-logs", "--logs", logs, "--paths", paths)
+    assert "|1|" in playmart("add-logs", "--logs", logs, "--paths", PATHS)
     assert "|1|" in playmart("add-songs", "--songs", songs)
     assert "|fact_songplays|2|0|" in playmart("diff", "--since", "1")
     playmart("compact")
@@ -58,17 +46,21 @@ def test_refresh_then_deliveries_then_reports(spark, tmp_path, warehouse, playma
     assert rows_of(spark.read.parquet(str(tmp_path / "top")), "song_id", "plays") == [("S3", 4)]
 
 
-def test_step_by_step(tmp_path, playmart, paths):
+def test_step_by_step(tmp_path, playmart):
     logs, songs = write_raw_folders(tmp_path)
     assert "|stage_logs|0|0|0|" in playmart("reset")
-    playmart("load-logs", "--logs", logs, "--paths", paths, "--strict")
+    playmart("load-logs", "--logs", logs, "--paths", PATHS, "--strict")
     playmart("load-songs", "--songs", songs)
     assert "|fact_songplays|6|6|" in playmart("build")
+    assert "|6|" in playmart("pack-songs", "--songs", songs)
+    playmart("reset")
+    playmart("load-packed-songs")
+    assert "|6|" in playmart("sql", f"SELECT count(*) FROM {NAMES.staging}.songs")
 
 
-def test_sql_finds_the_tables_under_their_default_names(tmp_path, warehouse, paths, capsys):
+def test_sql_finds_the_tables_under_their_default_names(tmp_path, warehouse, capsys):
     logs, _ = write_raw_folders(tmp_path)
-    main(["watch-logs", warehouse.root, "--logs", logs, "--paths", paths, "--into", "staging"])
+    main(["watch-logs", warehouse.root, "--logs", logs, "--paths", PATHS, "--into", "staging"])
     counts = "SELECT count(ts) FROM stage.logs UNION ALL SELECT count(level) FROM data.dim_user"
     main(["sql", warehouse.root, counts])
     assert "|8|\n|0|" in capsys.readouterr().out.replace(" ", "")

@@ -4,9 +4,8 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
-from playmart.plans.compaction import compact_table
+from playmart.plans.compaction import compact_tables
 from playmart.session import run_together
 from playmart.storage.catalog import Namespaces, register
 from playmart.storage.scratch import materialize, shared_folder, short_lived_intermediates
@@ -67,10 +66,12 @@ def test_inserts_match_by_name_or_by_column_list_and_cast(spark, warehouse):
         draft.append(PAIRS, spark.range(1), ["day"])
 
 
-def test_days_are_read_and_replaced_on_their_own(spark, warehouse):
-    def rows(*pairs):
-        return DAILY.conform(frame(spark, pairs, day="string", value="int"))
+@pytest.fixture
+def rows(spark):
+    return lambda *pairs: DAILY.conform(frame(spark, pairs, day="string", value="int"))
 
+
+def test_days_are_read_and_replaced_on_their_own(warehouse, rows):
     draft = warehouse.draft()
     draft.append(DAILY, rows(("2025-01-01", 1), ("2025-01-02", 2), (None, 3)))
     untouched = draft.paths(DAILY, ["2025-01-01"])
@@ -97,16 +98,29 @@ def test_compaction_keeps_rows_and_notes(spark, warehouse):
         draft.append(NUMBERS, spark.range(start, start + 10))
     draft.set_note(NUMBERS, "last_batch", 7)
     draft.publish()
-    compacted = compact_table(warehouse, NUMBERS)
+    compacted = compact_tables(warehouse, [NUMBERS, OTHERS])
     assert rows_of(compacted.read(NUMBERS)) == [(number,) for number in range(20)]
     assert len(compacted.read(NUMBERS).inputFiles()) == 1
     assert compacted.note(NUMBERS, "last_batch") == 7
 
 
+def test_compaction_leaves_large_folders_and_tidy_days_alone(warehouse, rows):
+    draft = warehouse.draft()
+    draft.append(DAILY, rows(("2025-01-01", 0), *(("2025-01-02", n * n) for n in range(9000))))
+    kept = draft.paths(DAILY)
+    for _ in range(2):
+        draft.append(DAILY, rows(("2025-01-02", 0)))
+    before = draft.publish()
+    after = compact_tables(warehouse, [DAILY], below_bytes=10_000)
+    assert after.paths(DAILY)[:-1] == kept
+    assert rows_of(after.read(DAILY)) == rows_of(before.read(DAILY))
+
+
 def test_intermediate_results_go_to_the_sessions_shared_folder(spark):
-    stored = materialize(spark.range(5).select(F.expr("uuid()").alias("id")))
-    shared = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
-    assert stored.inputFiles() and all(path.startswith(shared) for path in stored.inputFiles())
+    stored = materialize(spark.range(5))
+    shared = spark.conf.get("spark.checkpoint.dir", None) or shared_folder(spark)
+    assert stored.inputFiles()
+    assert all(shared.removeprefix("file:") in path for path in stored.inputFiles())
 
 
 def test_short_lived_intermediates_are_removed_and_no_others(spark):
