@@ -33,7 +33,10 @@ def reset(warehouse: Warehouse, namespaces: Namespaces = Namespaces()) -> Snapsh
     Other tables in the namespaces stay. The dropped rows' files belong to no current table any
     more, and ``Warehouse.unused_paths`` lists them.
     """
-    snapshot = _emptied(warehouse).publish()
+    draft = _without_tables(warehouse)
+    for table in WAREHOUSE_TABLES:
+        draft.create(table)
+    snapshot = draft.publish()
     register(snapshot, namespaces)
     return snapshot
 
@@ -61,7 +64,7 @@ def refresh(
         dense_ids: Number the plays 1, 2, 3, ... in time order, at the cost of a sort.
     """
     logs = log_feed(json_paths)
-    draft = _emptied(Warehouse(spark, target))
+    draft = _without_tables(Warehouse(spark, target))
     run_together(
         spark,
         lambda: stage_records(draft, logs, read_lines(spark, log_folder), strict),
@@ -73,9 +76,9 @@ def refresh(
     return Refreshed(snapshot, sanity_suite(Star.from_snapshot(snapshot)).collect())
 
 
-def _emptied(warehouse: Warehouse) -> Draft:
+def _without_tables(warehouse: Warehouse) -> Draft:
+    """A draft without the seven tables and the reports that their loads left."""
     draft = warehouse.draft()
     draft.drop(REJECTED_LOGS, REJECTED_SONGS, SKIPPED_USER_IDS, LOST_PLAY_USER_IDS)
-    for table in WAREHOUSE_TABLES:
-        draft.create(table)
+    draft.drop(*WAREHOUSE_TABLES)
     return draft

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from playmart.functions.times import EARLIEST_MS, HOUR_MS, LATEST_MS, MINUTE_MS
 from playmart.plans.building import write_dim_song
 from playmart.sources.raw import watch_lines
+from playmart.storage.warehouse import Warehouse
 from playmart.streaming import dedupe, hourly, ingest, trending, upgrades, users, visits
 from playmart.streaming.batches import watch_events
 from playmart.tables import DIM_TIME, FACT_SONGPLAYS, REJECTED_LOGS, STAGE_LOGS
@@ -190,3 +191,45 @@ def test_a_stream_that_lost_its_checkpoint_refuses_to_count_again(spark, tmp_pat
     events = watch_events(spark, str(tmp_path / "inbox"))
     with pytest.raises(StreamingQueryException, match="LostCheckpointError"):
         users.track_users(warehouse, events).awaitTermination()
+
+
+def test_running_streams_share_a_warehouse(spark, tmp_path, warehouse):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    events = watch_events(spark, str(inbox))
+    jobs = (users.track_users, visits.track_visits)
+    running = [job(warehouse, events, every="200 milliseconds") for job in jobs]
+    try:
+        for number, minute in enumerate([0, 20]):
+            write_parquet(inbox / "_upload", STAGE_LOGS, [listen("1", "a", minute * MINUTE_MS)])
+            (inbox / "_upload").rename(inbox / f"{number}.parquet")
+            for query in running:
+                query.processAllAvailable()
+    finally:
+        for query in running:
+            query.stop()
+    assert rows_of(warehouse.current().read(users.LIVE_USERS), "events") == [(2,)]
+    assert rows_of(visits.read_visits(warehouse.current())) == [(1, 0, 20 * MINUTE_MS, 2, 2)]
+
+
+def test_trending_titles_can_forget_old_windows(spark, tmp_path, warehouse):
+    for number, (title, day) in enumerate([("new", 30), ("new", 30), ("too late", 1)]):
+        path = tmp_path / "inbox" / f"{number}.parquet"
+        write_parquet(path, STAGE_LOGS, [listen("1", title, day * 24 * HOUR_MS)])
+        events = watch_events(spark, str(path.parent))
+        trending.rank_trending_titles(warehouse, events, max_lateness="7 days").awaitTermination()
+    charts = warehouse.current().read(trending.TRENDING_TITLES)
+    assert rows_of(charts, "song", "listens") == [("new", 2)] * 4
+
+
+def test_a_batch_whose_stored_rows_fall_short_is_not_published(spark, warehouse, log_lines):
+    class LosesRows(Warehouse):
+        def write(self, table, rows, *args, **kwargs):
+            kept = rows.where("ts IS NOT NULL") if table.name == STAGE_LOGS.name else rows
+            super().write(table, kept, *args, **kwargs)
+
+    with pytest.raises(StreamingQueryException, match="IncompleteLoadError"):
+        lossy = LosesRows(spark, warehouse.root)
+        ingest.stage_log_files(lossy, LOG_FEED, log_lines).awaitTermination()
+    loaded = rows_of(warehouse.current().read(ingest.LOADED_FILES), "file_path")
+    assert ("a/2.json",) not in loaded
