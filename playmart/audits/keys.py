@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import mul
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,7 +44,7 @@ def join_effects(star: Star) -> DataFrame:
     """How many plays each dimension join drops, keeps or multiplies; ``all`` is the star join.
 
     ``joined_rows`` is the size that the plain inner join would have. It comes from each key's
-    number of dimension rows, so that join is never built.
+    number of dimension rows, so that join is never built; it is null beyond a bigint.
     """
     plays = star.plays.select(*JOIN_KEYS.values())
     counted = plays
@@ -55,7 +52,8 @@ def join_effects(star: Star) -> DataFrame:
         rows_per_key = star.table(dimension).groupBy(key).agg(F.count("*").alias(dimension.name))
         counted = lookup_join(counted, rows_per_key, key, "left", counted_in=plays).drop(key)
     names = [dimension.name for dimension in JOIN_KEYS]
-    matches = counted.fillna(0).withColumn("all", reduce(mul, map(F.col, names)))
+    product = F.expr(" * ".join(["CAST(1 AS decimal(38,0))", *names]))
+    matches = counted.fillna(0).withColumn("all", product)
 
     def effect(name: str) -> Column:
         count = F.col(name)
@@ -64,7 +62,7 @@ def join_effects(star: Star) -> DataFrame:
             F.count_if(count == 0).alias("unresolved"),
             F.count_if(count == 1).alias("matched_once"),
             F.count_if(count > 1).alias("matched_many"),
-            F.coalesce(F.sum(count), F.lit(0)).alias("joined_rows"),
+            F.coalesce(F.sum(count), F.lit(0)).try_cast("bigint").alias("joined_rows"),
         )
 
     effects = F.array(*map(effect, [*names, "all"])).alias("effects")

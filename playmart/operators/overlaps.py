@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup_join
-from playmart.operators.numbering import top_per_group
+from playmart.operators.numbering import top_per_group, with_dense_key
 from playmart.session import shuffle_partitions
 from playmart.storage.scratch import materialize
 
@@ -35,41 +35,36 @@ def nearest_sets(members: DataFrame, min_shared: int, places: int) -> DataFrame:
     pairing only when a pair shares nothing else, and then only the rarest of them: one that has
     ``min_shared - 1`` commoner ones beside it in both sets.
     """
-    members = materialize(members)
-    frequencies = members.groupBy("item").agg(F.count("*").alias("frequency"))
-    commonest_first = [F.desc("frequency"), "item"]
-    number = F.row_number().over(Window.orderBy(*commonest_first))
-    bits = (
-        frequencies.orderBy(*commonest_first)
-        .limit(MASKED_ITEMS)
-        .select("item", F.call_function("shiftleft", F.expr("1L"), number - 1).alias("bit"))
-    )
-    marked = materialize(
-        lookup_join(members, frequencies, "item").join(F.broadcast(bits), "item", "left")
-    )
+    marked = _with_mask_bits(materialize(members))
     sets = (
         marked.groupBy("set_id")
         .agg(F.count("*").alias("size"), F.expr("coalesce(bit_or(bit), 0)").alias("mask"))
         .where(F.col("size") >= min_shared)
     )
-    entries = lookup_join(marked, sets, "set_id").where(
-        f"frequency > 1 AND (bit IS NULL OR bit_count(mask & (bit - 1)) >= {min_shared - 1})"
+    # Pairs are by far the most rows, so they carry small numbers that sort like the ids.
+    sets = materialize(with_dense_key(sets, "number", ["set_id"]))
+    entries = (
+        lookup_join(marked, sets, "set_id")
+        .withColumn("set_id", F.col("number"))
+        .where(F.col("frequency") > 1)
+        .where(f"bit IS NULL OR bit_count(mask & (bit - 1)) >= {min_shared - 1}")
     )
-    pairs = (
+    both_ways = (
         _meetings(entries, entries, ["size", "mask"])
         .withColumn("masked", F.expr("bit_count(mask & other_mask)"))
         .where(f"set_id < other_id AND (bit IS NULL OR masked >= {min_shared})")
         .groupBy("set_id", "other_id", F.expr("size + other_size AS sizes"), "masked")
         .agg(F.expr("masked + count_if(bit IS NULL) AS shared"))
         .where(F.col("shared") >= min_shared)
+        .withColumn("jaccard", _jaccard())
+        .selectExpr("stack(2, set_id, other_id, other_id, set_id) AS (a, b)", "shared", "jaccard")
     )
-    both_ways = pairs.select(
-        F.expr("stack(2, set_id, other_id, other_id, set_id) AS (set_id, other_id)"),
-        "shared",
-        _jaccard(),
-    )
-    ranked = top_per_group(both_ways, ["set_id"], [F.desc("jaccard"), "other_id"], places)
-    return ranked.select("set_id", "place", "other_id", "shared", "jaccard")
+    ranked = materialize(top_per_group(both_ways, ["a"], [F.desc("jaccard"), "b"], places))
+    named = ranked
+    for key, name in (("a", "set_id"), ("b", "other_id")):
+        ids = sets.select("number", "set_id").toDF(key, name)
+        named = lookup_join(named, ids, key, counted_in=ranked)
+    return named.select("set_id", "place", "other_id", "shared", "jaccard")
 
 
 def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> DataFrame:
@@ -124,6 +119,20 @@ def _jaccard() -> Column:
     return (F.col("shared") / (F.col("sizes") - F.col("shared"))).alias("jaccard")
 
 
+def _with_mask_bits(members: DataFrame) -> DataFrame:
+    """Add the item's ``frequency`` and, for the commonest, its ``bit``; 1 is the very commonest."""
+    frequencies = members.groupBy("item").agg(F.count("*").alias("frequency"))
+    commonest_first = [F.desc("frequency"), "item"]
+    number = F.row_number().over(Window.orderBy(*commonest_first))
+    bits = (
+        frequencies.orderBy(*commonest_first)
+        .limit(MASKED_ITEMS)
+        .select("item", F.call_function("shiftleft", F.expr("1L"), number - 1).alias("bit"))
+    )
+    rated = lookup_join(members, frequencies, "item")
+    return materialize(rated.join(F.broadcast(bits), "item", "left"))
+
+
 def _by_rarity(members: DataFrame) -> DataFrame:
     """Add the item's ``frequency``, the set's ``size`` and how many of its items are ``rarer``.
 
