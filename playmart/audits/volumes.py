@@ -74,7 +74,7 @@ def version_changes(before: Snapshot, after: Snapshot) -> DataFrame:
     """Per star table, the rows that ``after`` has ``added`` and ``removed``, repeats included.
 
     Play ids are ignored, since a rebuild changes them. Files that both versions share cancel out
-    unread, so judging an append costs only as much as the append.
+    unread, so checking an append costs only as much as the append.
     """
 
     def changes(table: Table) -> DataFrame:

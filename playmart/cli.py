@@ -241,7 +241,8 @@ def _add_parameters(parser: ArgumentParser, query: Callable) -> None:
             parser.add_argument(flag, action="store_true")
         else:
             convert = date.fromisoformat if kind is date else kind
-            parser.add_argument(flag, type=convert, default=parameter.default, help="%(default)s")
+            shown = None if parameter.default is None else "default: %(default)s"
+            parser.add_argument(flag, type=convert, default=parameter.default, help=shown)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

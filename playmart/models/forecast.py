@@ -64,7 +64,7 @@ class _Rhythm:
 def forecast_listens(logs: DataFrame, start: date, days: int = 14) -> DataFrame:
     """Each known location's ``forecast`` for the dates from ``start``, learned from earlier ones.
 
-    ``actual`` is the number of listens that the log has for that date, to judge the forecast by.
+    ``actual`` is the number of listens that the log has for that date, for comparison.
     """
     age = F.date_diff(F.lit(start), utc_date(F.col("ts"))).alias("age")
     daily = materialize(

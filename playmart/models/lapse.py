@@ -20,7 +20,7 @@ def lapse_risk(logs: DataFrame, as_of: date, horizon_days: int = 21) -> DataFram
     """For each user seen before ``as_of``, the ``risk`` of no event in the horizon starting then.
 
     A logistic regression learns from how users looked at earlier dates whose horizon ended before
-    ``as_of``. Later events give only ``lapsed``, the true outcome to judge the risk against.
+    ``as_of``. Later events give only ``lapsed``, the true outcome to compare the risk with.
     """
     setbacks = [0, *(horizon_days + 7 * weeks for weeks in range(TRAINING_DATES))]
     histories = materialize(_histories(logs, as_of, setbacks, horizon_days))

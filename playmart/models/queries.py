@@ -1,7 +1,7 @@
 """The models by name. ``folder`` is a warehouse or a data folder; see ``Star.open``.
 
 The three that predict learn only from events before their date. Pass today's date to look ahead,
-or an earlier one to judge them against what followed.
+or an earlier one to compare them with what followed.
 """
 
 from __future__ import annotations

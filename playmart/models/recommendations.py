@@ -29,7 +29,7 @@ def recommend(plays: DataFrame, before: date, places: int = 10) -> DataFrame:
     """For each user with plays before the date, the likeliest artists among their unplayed ones.
 
     ``score`` is the model's probability that the user's next pick is that artist. Later plays
-    take no part, so they can be used to judge the result.
+    take no part, so they can be used to score the result.
     """
     listening = plays_per_user_and_artist(plays.where(F.col("start_ts").cast("date") < before))
     on_charts = assign_communities(listening).withColumn(

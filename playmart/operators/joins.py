@@ -84,8 +84,8 @@ class SkewedRows:
             rows = self._with_tasks(rows).withColumn("_salt", salt)
             copies = self._with_tasks(lookup).withColumn("_salt", every_salt)
             keys = [*keys, "_salt"]
-        if fits_hash_tables(measured):
-            # A hash join spares sorting the large side.
+        if fits_hash_tables(measured) and not is_small(self._rows):
+            # A hash join spares sorting the rows. If they are few, Spark can do better unaided.
             copies = copies.hint("shuffle_hash")
         return rows.join(copies, keys, how).drop("_tasks", "_salt")
 

@@ -80,16 +80,22 @@ def _catch_up(
     draft: Draft, table: Table, summarise: Callable[[DataFrame], DataFrame], combine: Column
 ) -> DataFrame:
     """Merge the plays that ``table`` hasn't seen into it, and return their summary."""
-    fact = draft.require(FACT_SONGPLAYS)
-    fact_id = draft.identity(FACT_SONGPLAYS)
-    seen = draft.note(table, "last_id") if draft.note(table, "fact_id") == fact_id else 0
-    plays = fact.where(F.col("songplay_id") > seen)
-    if seen:
+    plays, last_id = draft.require(FACT_SONGPLAYS), 0
+    seen = draft.note(table, "seen", {})
+    if seen.get("fact") == draft.identity(FACT_SONGPLAYS):
+        # Folders that were there last time aren't opened. Compaction moves old plays to new ones.
+        last_id, last_version = seen["last_id"], draft.warehouse.snapshot(seen["version"])
+        newer = draft.read_unshared(FACT_SONGPLAYS, last_version)
+        plays = newer.where(F.col("songplay_id") > last_id)
         added = materialize(summarise(plays))
         reopened = draft.read(table, days_of(added, "play_date"))
         draft.replace_days(table, reopened.unionByName(added).groupBy(*_GRAIN).agg(combine))
     else:
         added = draft.replace(table, summarise(plays))
-    draft.set_note(table, "fact_id", fact_id)
-    draft.set_note(table, "last_id", max(seen, greatest_play_id(plays)))
+    seen = {
+        "fact": draft.identity(FACT_SONGPLAYS),
+        "version": draft.version,
+        "last_id": max(last_id, greatest_play_id(plays)),
+    }
+    draft.set_note(table, "seen", seen)
     return added

@@ -28,7 +28,7 @@ def parse_objects(raw: DataFrame, members: Mapping[str, str] | None = None) -> D
 
 
 def check_records(raw: DataFrame, feed: Feed) -> DataFrame:
-    """Type and judge every raw record that isn't blank.
+    """Type and validate every raw record that isn't blank.
 
     The result has the columns of the feed's staging table and of its quarantine. A good record
     has a null ``reason`` and no ``raw_text``. For a bad one ``reason`` is

@@ -46,9 +46,9 @@ def _differences(before: Listing, after: Listing) -> set[str]:
     return {name for name in before | after if before.get(name) != after.get(name)}
 
 
-def days_of(rows: DataFrame, day: str) -> list[str]:
+def days_of(rows: DataFrame, day: str) -> set[str]:
     """Labels of the dates in column ``day``: the parts of a split table that ``rows`` touch."""
-    return [label for (label,) in rows.select(_day_label(F.col(day))).distinct().collect()]
+    return {label for (label,) in rows.select(_day_label(F.col(day))).distinct().collect()}
 
 
 class Snapshot:

@@ -7,7 +7,7 @@ import pytest
 
 from playmart.audits.volumes import version_changes
 from playmart.functions.times import DAY_MS
-from playmart.plans import building, deliveries, summaries, upserts
+from playmart.plans import building, compaction, deliveries, summaries, upserts
 from playmart.star.model import Star
 from playmart.tables import (
     FACT_SONGPLAYS,
@@ -115,6 +115,7 @@ def test_summaries_count_each_play_once_and_leave_quiet_days_untouched(built, lo
     for added in (1, 0):
         merged = rows_of(summaries.merge_daily_plays(built))
         assert merged == [(first, "A1", 2, added), (second, "A1", 1, 0)]
+        compaction.compact_tables(built, [FACT_SONGPLAYS])
     assert built.current().paths(table, [str(second)]) == quiet_day
 
 

@@ -1,4 +1,4 @@
-"""Learned models, judged on held-out events and on planted structure."""
+"""Learned models, scored on held-out events and on planted structure."""
 
 from collections import Counter, defaultdict
 from datetime import date, timedelta

@@ -76,7 +76,7 @@ def test_only_exactly_one_object_is_a_record(spark):
     assert verdicts == dict.fromkeys(texts, ("malformed", None))
 
 
-def test_randomly_damaged_lines_are_judged_like_pythons_parser_does(spark):
+def test_randomly_damaged_lines_are_malformed_exactly_when_python_says_so(spark):
     random = Random(0)
     whole = '{"song": "a\\"b", "ts": 12.0, "x": [1, {"y": null}], "artist": "[c]"}'
     texts = set()
