@@ -9,10 +9,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from playmart.operators import joins, numbering, overlaps, sizes
 from playmart.session import session_builder
 from playmart.storage.warehouse import Warehouse
 from tests import awkward
+from tests.scale import large_data_paths
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -58,16 +58,9 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
 
 
 @pytest.fixture
-def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Send small data down the paths of large data: no broadcasts, hot keys and many blocks."""
-    monkeypatch.setattr(sizes, "SMALL_INPUT_BYTES", 0)
-    monkeypatch.setattr(joins, "ROWS_PER_TASK", 20)
-    monkeypatch.setattr(numbering, "ROWS_PER_BLOCK", 7)
-    monkeypatch.setattr(overlaps, "TILE_SIZE", 4)
-    monkeypatch.setattr(overlaps, "MASKED_ITEMS", 5)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    with large_data_paths(spark):
+        yield
 
 
 @pytest.fixture
