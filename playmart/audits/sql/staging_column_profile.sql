@@ -2,14 +2,16 @@ WITH cells AS (
     SELECT 'stage_logs' AS table_name, *
     FROM (
         UNPIVOT (
-            SELECT {'text': COLUMNS(*)::VARCHAR, 'type': typeof(COLUMNS(*))} AS '\0' FROM stage_logs
+            SELECT {'text': COLUMNS(*)::VARCHAR, 'type': typeof(COLUMNS(*))} AS '\0'
+            FROM stage_logs
         ) ON COLUMNS(*) INTO NAME column_name VALUE cell
     )
     UNION ALL
     SELECT 'stage_songs', *
     FROM (
         UNPIVOT (
-            SELECT {'text': COLUMNS(*)::VARCHAR, 'type': typeof(COLUMNS(*))} AS '\0' FROM stage_songs
+            SELECT {'text': COLUMNS(*)::VARCHAR, 'type': typeof(COLUMNS(*))} AS '\0'
+            FROM stage_songs
         ) ON COLUMNS(*) INTO NAME column_name VALUE cell
     )
 )

@@ -7,7 +7,8 @@ WITH audiences AS (
     )
 )
 SELECT artist_id,
-    (row_number() OVER (PARTITION BY artist_id ORDER BY jaccard DESC, related_id))::INTEGER AS place,
+    (row_number() OVER (PARTITION BY artist_id ORDER BY jaccard DESC, related_id))::INTEGER
+        AS place,
     related_id, shared, jaccard
 FROM (
     SELECT a.artist_id, b.artist_id AS related_id, count(*) AS shared,

@@ -6,7 +6,8 @@ FROM (
         count(DISTINCT file_path) AS files,
         count(*) FILTER (NOT is_blank) AS records,
         bool_or(EXISTS (
-            SELECT 1 FROM load_error_report e WHERE e.source = r.source AND e.file_path = r.file_path
+            SELECT 1 FROM load_error_report e
+            WHERE e.source = r.source AND e.file_path = r.file_path
         )) AS failed
     FROM raw_records r
     GROUP BY 1, 2

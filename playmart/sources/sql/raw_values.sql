@@ -8,7 +8,8 @@ SELECT *,
         WHEN NOT regexp_full_match(text, '-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?')
             THEN 'bad_value'
         WHEN data_type = 'float' AND isfinite(try_cast(text AS FLOAT)) THEN NULL
-        WHEN data_type = 'decimal(18,0)' AND try_cast(number AS DECIMAL(18, 0)) IS NOT NULL THEN NULL
+        WHEN data_type = 'decimal(18,0)' AND try_cast(number AS DECIMAL(18, 0)) IS NOT NULL
+            THEN NULL
         WHEN data_type = 'int' AND try_cast(number AS INTEGER) = number THEN NULL
         WHEN data_type = 'bigint' AND try_cast(number AS BIGINT) = number THEN NULL
         ELSE 'bad_value'
