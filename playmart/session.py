@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -39,8 +40,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that one's last tasks don't idle the cluster.
 
-    Waits for all of them, then returns their results in order or raises the first failure.
+    Waits for all of them, then returns their results in order or raises the first failure. Each
+    step runs in a copy of the caller's context, and so within its scope for intermediates.
     """
+    targets = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, target) for target in targets]
     return [step.result() for step in running]

@@ -31,25 +31,33 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/playmart/{label}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession) -> str:
+    """A new, empty folder that all executors share.
+
+    It lasts until the application ends, or the enclosing ``short_lived_intermediates`` does.
+    """
+    folder = files.TemporaryFolder(spark, f"{shared_folder(spark)}/playmart/steps")
+    if (scope := _SCOPE.get()) is not None:
+        scope.callback(folder.remove)
+    return folder.path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into shared storage, and return them as stored.
 
     The result has no lineage, survives the loss of any executor and keeps one value for
     expressions that could differ between evaluations. Unlike a checkpoint it is columnar and has
-    a known size, so later steps can prune it and decide whether to broadcast it. It lasts until
-    the application ends, or the enclosing ``short_lived_intermediates`` does.
+    a known size, so later steps can prune it and decide whether to broadcast it. It lasts as long
+    as any ``temporary_folder``.
     """
-    spark = rows.sparkSession
-    folder = files.TemporaryFolder(spark, f"{shared_folder(spark)}/playmart/steps")
-    if (scope := _SCOPE.get()) is not None:
-        scope.callback(folder.remove)
-    rows.write.mode("append").parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    folder = temporary_folder(rows.sparkSession)
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
 def short_lived_intermediates() -> Iterator[None]:
-    """Remove what this thread materializes in the block when it ends, for jobs that never do."""
+    """Remove what the block materializes when it ends, for jobs that never do."""
     with ExitStack() as scope:
         scope.callback(_SCOPE.reset, _SCOPE.set(scope))
         yield
