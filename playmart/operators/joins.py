@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.sets import unused_name
 from playmart.operators.sizes import fits_broadcast, fits_hash_tables, is_small
 from playmart.storage.scratch import materialize
 
@@ -76,28 +77,28 @@ class SkewedRows:
             return self._rows.join(F.broadcast(lookup), self._keys, how)
 
         rows, copies, keys = self._rows, lookup, self._keys
+        tasks, salt = (unused_name(rows, name, lookup) for name in ("_tasks", "_salt"))
         if self._hot is not None:
             # The salt is the task that read the row. That parts even identical rows and, unlike
             # a random number, is the same when a lost task runs again.
-            salt = F.spark_partition_id() % F.col("_tasks")
-            every_salt = F.explode(F.sequence(F.lit(0), F.col("_tasks") - 1))
-            rows = self._with_tasks(rows).withColumn("_salt", salt)
-            copies = self._with_tasks(lookup).withColumn("_salt", every_salt)
-            keys = [*keys, "_salt"]
+            own_salt = F.spark_partition_id() % F.col(tasks)
+            every_salt = F.explode(F.sequence(F.lit(0), F.col(tasks) - 1))
+            rows = self._with_tasks(rows, tasks).withColumn(salt, own_salt)
+            copies = self._with_tasks(lookup, tasks).withColumn(salt, every_salt)
+            keys = [*keys, salt]
         if fits_hash_tables(measured) and not is_small(self._rows):
             # A hash join spares sorting the rows. If they are few, Spark can do better unaided.
             copies = copies.hint("shuffle_hash")
-        return rows.join(copies, keys, how).drop("_tasks", "_salt")
+        return rows.join(copies, keys, how).drop(tasks, salt)
 
-    def _with_tasks(self, side: DataFrame) -> DataFrame:
-        types = self._rows.schema
+    def _with_tasks(self, side: DataFrame, tasks: str) -> DataFrame:
+        types, hashed = self._rows.schema, unused_name(side, "_hash")
         key_hash = F.xxhash64(*(F.col(key).cast(types[key].dataType) for key in self._keys))
-        hot = F.broadcast(self._hot.toDF("_hash", "_tasks"))
         return (
-            side.withColumn("_hash", key_hash)
-            .join(hot, "_hash", "left")
-            .fillna(1, "_tasks")
-            .drop("_hash")
+            side.withColumn(hashed, key_hash)
+            .join(F.broadcast(self._hot.toDF(hashed, tasks)), hashed, "left")
+            .withColumn(tasks, F.coalesce(tasks, F.lit(1)))
+            .drop(hashed)
         )
 
 

@@ -17,6 +17,14 @@ def not_null(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
 
 
+def unused_name(rows: DataFrame, name: str, *others: DataFrame) -> str:
+    """A name like ``name`` for a working column, which none of the frames has."""
+    taken = {column.lower() for frame in (rows, *others) for column in frame.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames that have the same column names."""
     return reduce(DataFrame.unionByName, frames)
