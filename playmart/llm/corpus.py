@@ -58,14 +58,6 @@ def computed_once(value: Column) -> Column:
     return F.explode_outer(F.array(value))
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A name like ``name`` for a working column, which no column of ``rows`` has."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name = f"_{name}"
-    return name
-
-
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a few small files out over the cores. Anything larger has splits enough already."""
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows)

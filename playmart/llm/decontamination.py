@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from playmart.llm import corpus
 from playmart.operators.joins import lookup_join
+from playmart.operators.sets import unused_name
 from playmart.storage.scratch import materialize
 
 WINDOW_WORDS = 13
@@ -99,14 +100,14 @@ def _windows(benchmark: DataFrame, fields: Sequence[str], window_words: int) ->
 
 def _with_finding(docs: DataFrame, windows: DataFrame) -> tuple[DataFrame, str]:
     """``docs`` with one more column for what was found in each, and that column's name."""
-    name = corpus.unused_name(docs, "finding")
+    name = unused_name(docs, "finding")
     chars = windows.agg(F.sum(F.length(F.concat_ws(" ", "window", "item_id")))).first()[0]
     count = math.ceil((chars or 1) / AUTOMATON_CHARS)
     automaton = F.pmod(F.xxhash64("window", "item_id"), F.lit(count))
     *earlier, last = (windows.where(automaton == number) for number in range(count))
 
     if earlier:
-        digest = corpus.unused_name(docs, "digest")
+        digest = unused_name(docs, "digest")
         known = _findings_by_digest(docs, earlier).toDF(digest, name)
         keyed = docs.withColumn(digest, _digest())
         docs = lookup_join(keyed, known, digest, "left").drop(digest)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from playmart.llm import corpus
 from playmart.llm.text_stats import text_measures, text_statistics
+from playmart.operators.sets import unused_name
 from playmart.storage.scratch import materialize
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
@@ -31,9 +32,12 @@ MAX_REPEAT_PERCENT = 50
 MIN_VOTING_WORDS = 20
 MAX_RULES = 12
 
-# What is believed before any vote is seen, and the share of the corpus that this belief weighs.
-_PRIOR_GOOD, _PRIOR_ON_GOOD, _PRIOR_ON_BAD = 0.8, 0.95, 0.6
+# What is believed before any vote is seen, and the share of the corpus that this belief weighs. A
+# rule seldom faults a good text, but misses most bad ones, since it looks for one kind of fault.
+_PRIOR_GOOD, _PRIOR_ON_GOOD, _PRIOR_ON_BAD = 0.8, 0.99, 0.3
 _PRIOR_SHARE = 0.01
+# Without these bounds, a flood of one kind of junk would make every other kind look good.
+_LEAST_ON_GOOD, _MOST_ON_BAD = 0.95, 0.5
 _MAX_PASSES, _TOLERANCE = 500, 1e-9
 
 Patterns = Mapping[tuple[int, ...], float]
@@ -154,18 +158,18 @@ def _most_probable(patterns: Patterns, good: Patterns, rules: int) -> LabelModel
         wrong = sum(count for votes, count in texts.items() if votes[rule] == -right)
         return (correct + belief * prior) / (correct + wrong + belief)
 
-    on_good = tuple(accuracy(good, rule, GOOD, _PRIOR_ON_GOOD) for rule in range(rules))
+    passed = (accuracy(good, rule, GOOD, _PRIOR_ON_GOOD) for rule in range(rules))
+    on_good = tuple(max(share, _LEAST_ON_GOOD) for share in passed)
+    caught = (min(accuracy(bad, rule, BAD, _PRIOR_ON_BAD), _MOST_ON_BAD) for rule in range(rules))
     # A rule may turn out useless, but its votes are never read the other way round.
-    on_bad = tuple(
-        max(accuracy(bad, rule, BAD, _PRIOR_ON_BAD), 1 - on_good[rule]) for rule in range(rules)
-    )
+    on_bad = tuple(max(share, 1 - other) for share, other in zip(caught, on_good))
     good_share = (sum(good.values()) + belief * _PRIOR_GOOD) / (total + belief)
     return LabelModel(good_share, on_good, on_bad)
 
 
 def _with_statistics(docs: DataFrame, without: Sequence[str] = ()) -> tuple[DataFrame, str]:
     """``docs`` stored with their statistics, which are read twice, and that column's name."""
-    name = corpus.unused_name(docs, "statistics")
+    name = unused_name(docs, "statistics")
     counted = docs.withColumn(name, text_statistics(corpus.whole_text()))
     return materialize(counted.drop(*without)), name
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from playmart.llm import corpus
 from playmart.llm.hamming_join import hamming_components
 from playmart.operators.joins import SkewedRows, lookup_join
+from playmart.operators.sets import unused_name
 from playmart.storage.scratch import materialize
 
 SHINGLE_WORDS = 4
@@ -51,7 +52,7 @@ def drop_near_duplicates(
     text and then by the other columns, so every run keeps the same row.
     """
     prints = _fingerprints(docs, shingle_words)
-    key, own = corpus.unused_name(docs, "key"), _row_key(F.col("text_hash"))
+    key, own = unused_name(docs, "key"), _row_key(F.col("text_hash"))
     # Only the rows that go, and the rare ones that stay but have copies, need to be looked up.
     verdicts = materialize(
         lookup_join(prints, _groups(prints, max_distance), "fingerprint")
