@@ -1,7 +1,7 @@
 """The terms of a text that the toxicity model weighs: its words, and their stems.
 
-A stem is a word's first few characters followed by ``*``. Stems let the model recognise a new
-inflection of a word that it has learned, in any language.
+A stem is the first few characters of a longer word, followed by ``*``. Stems let the model
+recognise a new inflection of a word that it has learned, in any language.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from playmart.llm.batches import text_bytes, texts_from
 from playmart.llm.corpus import ASCII_SEPARATORS
 
-STEM_LENGTHS = (4, 5, 6, 7)
+STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
 
 _SPACED = re.sub(f"[{ASCII_SEPARATORS}]".encode(), b" ", bytes(range(256))).lower()
 _TYPOGRAPHIC_MARKS = "«»‹›“”„‘’‚…–—¡¿"
@@ -61,7 +61,7 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[pa.Array]]:
     kinds = [pc.if_else(pc.greater(lengths, 0), words, None)]
     for length in STEM_LENGTHS:
         stems = pc.utf8_rpad(pc.utf8_slice_codeunits(words, 0, length), length + 1, "*")
-        kinds.append(pc.if_else(pc.greater_equal(lengths, length), stems, None))
+        kinds.append(pc.if_else(pc.greater(lengths, length), stems, None))
     return split.value_parent_indices().to_numpy(), coded.indices.to_numpy(), kinds
 
 

@@ -28,10 +28,10 @@ from playmart.storage.scratch import materialize
 
 THRESHOLD = 0.7
 
-# The likelihood-ratio statistic that chance exceeds for one term in a thousand.
-_SIGNIFICANT = 10.83
-_L1_PENALTY, _L2_PENALTY = 0.1, 0.02
-_STEPS, _STEP_SIZE = 600, 0.3
+# The likelihood-ratio statistic that chance exceeds for one term in a hundred.
+_SIGNIFICANT = 6.63
+_L1_PENALTY, _L2_PENALTY = 0.02, 0.01
+_STEPS, _STEP_SIZE = 400, 0.3
 _PAIRS_PER_BATCH = 2_000
 
 
@@ -217,18 +217,23 @@ def _change_products(
 def _fit(
     features: pa.Table, changes: pa.Table, width: int, pairing: float, prior: float
 ) -> list[float]:
-    """The weights and then the bias, by Adam steps that are projected onto weights of 0 or more."""
+    """The weights and then the bias, by Adam steps that are projected onto weights of 0 or more.
+
+    The more harmless texts a term occurs in, the harder its weight is held down.
+    """
     labels = features["label"].to_numpy()
     lists = features["columns"].combine_chunks()
     rows, columns = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy().astype(int)
     values = features["values"].combine_chunks().flatten().to_numpy()
     i, j, change = (column.to_numpy() for column in changes.columns)
+    flagged = np.bincount(columns, labels[rows], width) + labels.mean()
+    ridge = _L2_PENALTY * ((np.bincount(columns, minlength=width) + 1) / flagged) ** 4
 
     def gradient(weights: np.ndarray, bias: float) -> np.ndarray:
         errors = _sigmoid(bias + np.bincount(rows, weights[columns] * values, len(labels))) - labels
         fit = np.bincount(columns, errors[rows] * values, width)
         fairness = 2 * pairing * len(labels) * np.bincount(i, change * weights[j], width)
-        return np.append(fit + fairness + _L1_PENALTY + _L2_PENALTY * weights, errors.sum())
+        return np.append(fit + fairness + _L1_PENALTY + ridge * weights, errors.sum())
 
     parameters = np.append(np.zeros(width), prior)
     mean, square = np.zeros(width + 1), np.zeros(width + 1)
