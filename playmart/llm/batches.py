@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +10,8 @@ import pyarrow as pa
 # The text that a task works on at once. Its working arrays are about ten times as large.
 SLICE_BYTES = 16 * 1024 * 1024
 
+_WORDS_PER_CALL = 1_000
+
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of non-null texts end to end, and the offsets that part them."""
@@ -56,5 +58,16 @@ def encode_by_word(
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     words = texts_from(data, cuts).dictionary_encode()
-    ids = encode_words(words.dictionary.to_pylist()).take(words.indices)
+    steps = range(0, len(words.dictionary) or 1, _WORDS_PER_CALL)
+    parts = [encode_words(words.dictionary.slice(at, steps.step).to_pylist()) for at in steps]
+    ids = pa.concat_arrays(parts).take(words.indices)
     return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, offsets)), ids.values)
+
+
+def enclosed(rows: pa.ListArray, before: Sequence[int], after: Sequence[int]) -> pa.ListArray:
+    """Each list of ids between the ids ``before`` and those ``after``."""
+    offsets = rows.offsets.to_numpy()
+    places = np.repeat(np.column_stack([offsets[:-1], offsets[1:]]), [len(before), len(after)], 1)
+    values = np.insert(rows.values.to_numpy(), places.ravel(), [*before, *after] * len(rows))
+    shift = np.arange(len(offsets), dtype=np.int32) * (len(before) + len(after))
+    return pa.ListArray.from_arrays(offsets + shift, values)

@@ -17,7 +17,7 @@ from playmart.llm.license_texts import BASE_PHRASES
 from playmart.llm.licenses import scan_licenses
 from playmart.llm.quality_classifier import profile_documents, score_quality, train_quality
 from playmart.llm.quality_rules import judge_quality
-from playmart.llm.sentence_pieces import decode_pieces, encode_pieces
+from playmart.llm.sentence_pieces import encode_pieces
 from playmart.llm.sharding import assign_shards
 from playmart.llm.simhash import near_duplicate_groups
 from playmart.llm.token_store import read_token_store, write_token_store
@@ -61,15 +61,12 @@ def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_and_decoded(docs: DataFrame) -> DataFrame:
     """Each document's ``ids`` with their digests, and whether decoding restores the text."""
     model = vocabulary_path(PIECE_MODEL)
-    encoded = encode_pieces(docs.select("doc_id", "text"), model)
-    narrow = encoded.select("doc_id", "ids", F.sha2(whole_text(), 256).alias("text_sha256"))
-    decoded_sha256 = F.sha2("decoded", 256)
-    return decode_pieces(narrow, model).select(
+    return encode_pieces(docs.select("doc_id", "text"), model, and_decode=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        decoded_sha256.alias("decoded_sha256"),
-        (decoded_sha256 == F.col("text_sha256")).alias("lossless"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        (F.col("decoded") == whole_text()).alias("lossless"),
         "ids",
     )
 

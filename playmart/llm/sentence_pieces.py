@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from playmart.llm import corpus
-from playmart.llm.batches import encode_by_word, text_slices
+from playmart.llm.batches import enclosed, encode_by_word, text_slices
 from playmart.llm.prefix_table import PrefixTable
+from playmart.operators.sets import unused_name
 
 SPACE_MARK = "▁"
 
@@ -25,7 +26,11 @@ _PROBED_PIECES = 2_000
 
 
 def encode_pieces(
-    docs: DataFrame, model_path: str, add_begin: bool = False, add_end: bool = True
+    docs: DataFrame,
+    model_path: str,
+    add_begin: bool = False,
+    add_end: bool = True,
+    and_decode: bool = False,
 ) -> DataFrame:
     """``docs`` with the ``ids`` of each whole text, in place of any column of that name.
 
@@ -33,20 +38,28 @@ def encode_pieces(
     ordinary text, and a character without a piece becomes its bytes, or else the unknown id. Of
     merges with equal scores the leftmost goes first. Every row is kept, repeated or not, and no
     rows give none. A model that the table cannot follow, such as a unigram model, is refused.
+
+    Args:
+        and_decode: Also add what ``decode_pieces`` would, without a second Python worker per task.
     """
     model = corpus.share_vocabulary(docs.sparkSession, model_path)
     PieceEncoder(model.value, add_begin, add_end).check_model()
+    added = ["ids", "decoded"] if and_decode else ["ids"]
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("ids array<int>, decoded string")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = None
         for texts in batches:
             encoder = encoder or PieceEncoder(model.value, add_begin, add_end)
             for rows in text_slices(texts):
-                yield encoder.encode(texts[rows])
+                ids = encoder.encode(texts[rows])
+                back = _decoded(encoder.processor, ids) if and_decode else pa.nulls(len(ids), "str")
+                yield pa.StructArray.from_arrays([ids, back], ["ids", "decoded"])
 
+    name = unused_name(docs, "encoded")
     # The mark only keeps the optimizer from encoding again wherever the ids are used.
-    return corpus.spread(docs).withColumn("ids", encode.asNondeterministic()(corpus.valid_text()))
+    encoded = corpus.spread(docs).withColumn(name, encode.asNondeterministic()(corpus.valid_text()))
+    return encoded.withColumns({column: F.col(name)[column] for column in added}).drop(name)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -57,17 +70,21 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor = SentencePieceProcessor(model_proto=model.value)
         for rows in batches:
-            lists = (row.values.drop_null().to_numpy().tolist() for row in rows.fill_null([]))
-            yield pa.array([processor.decode(ids) for ids in lists], pa.string())
+            yield _decoded(processor, rows.fill_null([]))
 
     return encoded.withColumn("decoded", decode.asNondeterministic()("ids"))
 
 
+def _decoded(processor: SentencePieceProcessor, rows: pa.ListArray) -> pa.Array:
+    texts = (processor.decode(row.values.drop_null().to_numpy().tolist()) for row in rows)
+    return pa.array((text.encode() for text in texts), pa.string())
+
+
 class PieceEncoder:
     """Turns batches of texts into ids inside one task."""
 
     def __init__(self, model: bytes, add_begin: bool = False, add_end: bool = True):
-        self._processor = processor = SentencePieceProcessor(model_proto=model)
+        self.processor = processor = SentencePieceProcessor(model_proto=model)
         self._begin = [processor.bos_id()] * add_begin
         self._end = [processor.eos_id()] * add_end
         self._ids = {
@@ -85,21 +102,19 @@ class PieceEncoder:
             raise ValueError("the model lacks the begin or end id that was asked for")
         pieces = list(self._ids)[:_PROBED_PIECES]
         probe = " ".join([*pieces, "".join(pieces).replace(SPACE_MARK, "")])
-        expected = self._begin + self._processor.encode(probe) + self._end
+        expected = self._begin + self.processor.encode(probe) + self._end
         spans_words = any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in self._ids)
         if spans_words or self.encode(pa.array([probe])).to_pylist() != [expected]:
             raise ValueError("not a merge-type model whose pieces stay within words")
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        normal = pa.array([self._processor.normalize(text.as_py()) for text in texts], pa.string())
-        begin, end = np.array(self._begin, np.int32), np.array(self._end, np.int32)
-        rows = encode_by_word(normal, _word_starts, self._encode_words)
-        marked = [np.concatenate([begin, row.values.to_numpy(), end]) for row in rows]
-        return pa.array(marked, pa.list_(pa.int32()))
+        normal = (self.processor.normalize(text.as_py()) for text in texts.cast(pa.large_binary()))
+        rows = encode_by_word(pa.array(normal, pa.string()), _word_starts, self._encode_words)
+        return enclosed(rows, self._begin, self._end)
 
     def _encode_words(self, words: list[str]) -> pa.ListArray:
         ids, offsets = array("i"), array("i", [0])
-        known, unknown = self._ids, self._processor.unk_id()
+        known, unknown = self._ids, self.processor.unk_id()
         for word in words:
             for piece in self._table.split(word):
                 if piece in known:

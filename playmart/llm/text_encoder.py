@@ -10,8 +10,6 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from playmart.llm.batches import encode_by_word
 
-_WORDS_PER_CALL = 1_000
-
 
 class TextEncoder:
     """Gives the library's ids, while the library sees each distinct word of a batch only once.
@@ -56,13 +54,10 @@ class TextEncoder:
         )
 
     def _encode_words(self, words: list[str]) -> pa.ListArray:
-        parts = [np.empty(0, np.int32)]
-        for at in range(0, len(words), _WORDS_PER_CALL):
-            (encoded,) = self._tokenizer.encode_batch_fast(
-                [words[at : at + _WORDS_PER_CALL]], is_pretokenized=True, add_special_tokens=False
-            )
-            parts.append(np.array(encoded.ids, np.int32))
-        ids = np.concatenate(parts)
+        (encoded,) = self._tokenizer.encode_batch_fast(
+            [words], is_pretokenized=True, add_special_tokens=False
+        )
+        ids = np.array(encoded.ids, np.int32)
         word_ends = np.cumsum([0, *(len(word.encode()) for word in words)])
         offsets = np.searchsorted(self._token_bytes[ids].cumsum(), word_ends, "right")
         return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from playmart.llm import corpus
-from playmart.llm.batches import bounded_ranges, text_slices
+from playmart.llm.batches import bounded_ranges, enclosed, text_slices
 from playmart.llm.plane_files import PlaneLayout, PlaneReader, PlaneWriter
 from playmart.llm.text_encoder import TextEncoder
 from playmart.operators.numbering import sort_across_tasks
@@ -67,7 +67,7 @@ def write_token_store(
             writer = PlaneWriter(stream, layout)
             for batch in chain([first], batches):
                 for rows in text_slices(batch["text"]):
-                    ids = _ending_with(encoder.encode(batch["text"][rows]), end_id)
+                    ids = enclosed(encoder.encode(batch["text"][rows]), [], [end_id])
                     writer.append(batch["doc_id"][rows], ids)
             n_docs, n_tokens = writer.finish()
         row = {"number": number, "file": name, "n_docs": n_docs, "n_tokens": n_tokens}
@@ -111,12 +111,6 @@ def _uri(spark: SparkSession, folder: str) -> str:
     return f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}"
 
 
-def _ending_with(ids: pa.ListArray, end_id: int) -> pa.ListArray:
-    offsets = ids.offsets.to_numpy()
-    values = np.insert(ids.values.to_numpy(), offsets[1:], end_id)
-    return pa.ListArray.from_arrays(offsets + np.arange(len(offsets), dtype=np.int32), values)
-
-
 def _documents(reader: PlaneReader, before: int, packed: bool) -> Iterator[pa.RecordBatch]:
     for first, end in bounded_ranges(reader.starts, _IDS_PER_BATCH):
         starts = reader.starts[first : end + 1]
