@@ -12,8 +12,8 @@ from playmart.operators.joins import lookup_join
 from playmart.operators.sets import not_null
 from playmart.storage.scratch import materialize
 
-MAX_COMMUNITIES = 500
-_RANK_RANGE = (4, 48)
+COMMUNITIES = 10
+RANK = 10
 
 
 def plays_per_user_and_artist(plays: DataFrame) -> DataFrame:
@@ -23,7 +23,11 @@ def plays_per_user_and_artist(plays: DataFrame) -> DataFrame:
 
 
 def assign_communities(
-    listening: DataFrame, communities: int | None = None, seed: int = 0
+    listening: DataFrame,
+    communities: int = COMMUNITIES,
+    rank: int = RANK,
+    blocks: int | None = None,
+    seed: int = 0,
 ) -> DataFrame:
     """Each artist of ``plays_per_user_and_artist``, with its ``listeners`` and ``community``.
 
@@ -31,21 +35,21 @@ def assign_communities(
     directions. No two artists are ever compared directly.
 
     Args:
-        communities: By default the cube root of the number of artists: a larger catalog supports
-            finer genres.
+        communities: How many to find. With no more artists than that, each is its own.
+        rank: The length of the vectors; finer communities need longer ones.
+        blocks: See ``factorize``.
     """
+    if communities < 2 or rank < 1:
+        raise ValueError("ask for two communities or more, and a rank above 0")
     audiences = listening.groupBy("artist_id").agg(F.count("*").alias("listeners"))
     artists = index_of(audiences, "artist_id")
-    size = artists.count()
-    communities = min(communities or round(size ** (1 / 3)), size, MAX_COMMUNITIES)
-    if communities < 2:
-        return artists.select("artist_id", "listeners", F.lit(0).alias("community"))
+    if artists.count() <= communities:
+        return artists.selectExpr("artist_id", "listeners", "index - 1 AS community")
 
     counts = lookup_join(listening, artists, "artist_id").selectExpr(
         "user_id AS row", "index AS column", "count"
     )
-    rank = min(max(communities, _RANK_RANGE[0]), _RANK_RANGE[1])
-    vectors = with_unit_length(factorize(counts, rank, seed).itemFactors, "features")
+    vectors = with_unit_length(factorize(counts, rank, seed, blocks).itemFactors, "features")
     directions = vectors.withColumn("features", array_to_vector("features")).checkpoint()
     grouping = KMeans(k=communities, maxIter=15, seed=seed, predictionCol="community")
     grouped = grouping.fit(directions).transform(directions).withColumnRenamed("id", "index")
@@ -53,21 +57,24 @@ def assign_communities(
 
 
 def describe_communities(
-    plays: DataFrame, dim_artist: DataFrame, communities: int | None = None
+    plays: DataFrame,
+    dim_artist: DataFrame,
+    communities: int = COMMUNITIES,
+    rank: int = RANK,
+    blocks: int | None = None,
 ) -> DataFrame:
     """Each artist that has a listener, with its name, community and that community's outline.
 
     ``lead_artist_id``, the member with most listeners, gives a community a recognisable label.
     """
-    members = assign_communities(plays_per_user_and_artist(plays), communities)
+    members = assign_communities(plays_per_user_and_artist(plays), communities, rank, blocks)
     lead = F.min(F.struct(-F.col("listeners"), "artist_id"))["artist_id"]
     outlines = members.groupBy("community").agg(
         F.count("*").alias("community_size"), lead.alias("lead_artist_id")
     )
     names = dim_artist.groupBy("artist_id").agg(F.min("name").alias("name"))
-    # ``outlines`` has at most MAX_COMMUNITIES rows.
     return (
-        members.join(F.broadcast(outlines), "community")
+        lookup_join(members, materialize(outlines), "community")
         .join(names, "artist_id", "left")
         .select("artist_id", "name", "listeners", "community", "community_size", "lead_artist_id")
     )

@@ -2,7 +2,7 @@
 
 A forecast is a location's level times a weekday factor. One location has too few listens to show
 its own weekly rhythm, so the factors are pooled over all of them. The level is a weighted mean
-that forgets old days, at the pace that best predicts the last days of the history.
+of all days that favours the newest, as strongly as best predicts the last days of the history.
 """
 
 from __future__ import annotations
@@ -15,50 +15,55 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.times import in_calendar, utc_date
+from playmart.operators.calendars import stretches
 from playmart.operators.sets import not_null
 from playmart.star.events import is_listen
 from playmart.storage.scratch import materialize
 
 # Days after which a day's weight in the level has halved.
 HALF_LIVES = (7, 14, 28, 56)
-# Days further back than this would weigh about a hundredth at most, and are left out.
-HISTORY_DAYS = 364
+# If the whole log is silent for longer, those days say nothing about any location's level.
+LONGEST_LULL_DAYS = 7
 # The last days of the history, held out to choose the half-life.
 TRIAL_DAYS = 14
 
 
 @dataclass(frozen=True)
 class _Rhythm:
-    """The length of the history, and the weekday factors by a day's age modulo 7.
+    """The ages of the days on which the log was kept, and the weekday factors by age modulo 7.
 
     A day's age is 1 for the day before the forecast starts, and 0 or less within the forecast.
     """
 
-    days: int
+    ages: list[int]
     factors: list[float]
 
     @classmethod
-    def of(cls, daily: DataFrame) -> _Rhythm:
-        recent = daily.where(F.col("age").between(1, HISTORY_DAYS))
-        totals = dict(recent.groupBy("age").sum("listens").collect())
-        days = max(totals, default=0)
-        if days < 7:
-            return cls(days, [1.0] * 7)
-        ages = range(1, days + 1)
-        means = [fmean(totals.get(age, 0) for age in ages if age % 7 == day) for day in range(7)]
-        return cls(days, [mean / fmean(means) for mean in means])
+    def of(cls, history: DataFrame) -> _Rhythm:
+        totals = dict(history.groupBy("age").sum("listens").collect())
+        # Age 0 draws in the silent days just before the forecast, if they are only a lull.
+        ages = [age for days in stretches([0, *totals], LONGEST_LULL_DAYS) for age in days if age]
+        weights = {age: 0.5 ** ((age - ages[0]) / max(HALF_LIVES)) for age in ages}
+        weekdays = [[age for age in ages if age % 7 == day and weights[age]] for day in range(7)]
+        if not all(weekdays):
+            return cls(ages, [1.0] * 7)
+        means = [
+            fmean([totals.get(age, 0) for age in same], [weights[age] for age in same])
+            for same in weekdays
+        ]
+        return cls(ages, [mean / fmean(means) for mean in means])
 
     def factor(self) -> Column:
         return F.lit(self.factors)[F.pmod("age", F.lit(7))]
 
     def level(self, half_life: int, skipped_days: int = 0) -> Column:
         """An aggregate: weighted listens per average day. Days without a listen count as 0."""
-        ages = range(skipped_days + 1, self.days + 1)
-        exposure = sum(0.5 ** (age / half_life) * self.factors[age % 7] for age in ages)
-        weight = F.when(
-            F.col("age").between(skipped_days + 1, self.days), F.pow(0.5, F.col("age") / half_life)
-        )
-        return F.sum(F.col("listens") * F.coalesce(weight, F.lit(0.0))) / (exposure or 1.0)
+        ages = self.ages[skipped_days:]
+        newest = min(ages, default=float("inf"))
+        exposure = sum(0.5 ** ((age - newest) / half_life) * self.factors[age % 7] for age in ages)
+        older_by = F.col("age") - newest
+        weight = F.when(older_by >= 0, F.pow(0.5, older_by / half_life)).otherwise(0)
+        return F.sum(F.col("listens") * weight) / (exposure or 1.0)
 
 
 def forecast_listens(logs: DataFrame, start: date, days: int = 14) -> DataFrame:
@@ -95,8 +100,9 @@ def _best_half_life(history: DataFrame, rhythm: _Rhythm) -> int:
     The sum of (level * factor - listens) ** 2 is expanded, less the part that all share, so that
     days without listens need no rows.
     """
-    squared_factors = sum(rhythm.factors[age % 7] ** 2 for age in range(1, TRIAL_DAYS + 1))
-    in_trial = (F.col("age") <= TRIAL_DAYS).cast("int")
+    trial = rhythm.ages[:TRIAL_DAYS]
+    squared_factors = sum(rhythm.factors[age % 7] ** 2 for age in trial)
+    in_trial = F.col("age").isin(trial).cast("int")
     agreement = F.sum(in_trial * F.col("listens") * rhythm.factor())
     levels = {f"error_{days}": rhythm.level(days, TRIAL_DAYS) for days in HALF_LIVES}
     errors = (

@@ -9,21 +9,39 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.calendars import main_stretch
 from playmart.star.events import PAID_LEVEL, dated_user_events
 from playmart.storage.scratch import materialize
 
-# The model learns from this many earlier dates, a week apart, whose outcome is already known.
-TRAINING_DATES = 4
 
-
-def lapse_risk(logs: DataFrame, as_of: date, horizon_days: int = 21) -> DataFrame:
+def lapse_risk(
+    logs: DataFrame, as_of: date, horizon_days: int = 21, training_dates: int = 4
+) -> DataFrame:
     """For each user seen before ``as_of``, the ``risk`` of no event in the horizon starting then.
 
     A logistic regression learns from how users looked at earlier dates whose horizon ended before
     ``as_of``. Later events give only ``lapsed``, the true outcome to compare the risk with.
+
+    A history shorter than two horizons is learned from with half its length as the horizon, which
+    still orders the users but overstates their risk. Only if the examples all have one outcome, or
+    there are none, does every user get the same risk: the smoothed share that lapsed.
+
+    Args:
+        training_dates: Bounds the examples to this many per user, at dates a week apart. The
+            features of each cover the user's whole history up to then.
     """
-    setbacks = [0, *(horizon_days + 7 * weeks for weeks in range(TRAINING_DATES))]
-    histories = materialize(_histories(logs, as_of, setbacks, horizon_days))
+    if horizon_days < 1 or training_dates < 1:
+        raise ValueError("the horizon and the number of training dates must be above 0")
+    days = materialize(
+        dated_user_events(logs)
+        .groupBy("user_id", F.date_diff(F.lit(as_of), "event_date").alias("age"))
+        .agg(F.count("*").alias("events"), F.max(F.col("level") == PAID_LEVEL).alias("paid"))
+    )
+    ages = main_stretch(dict(days.where("age > 0").groupBy("age").sum("events").collect()))
+    known_horizon = min(horizon_days, max(len(ages) // 2, 1))
+    latest = max(ages.start - 1, 0) + known_horizon
+    horizons = {0: horizon_days} | {latest + 7 * n: known_horizon for n in range(training_dates)}
+    histories = materialize(_histories(days, horizons))
     histories = histories.withColumns(
         {"features": array_to_vector(F.array(*_features())), "label": F.col("lapsed").cast("int")}
     )
@@ -42,18 +60,14 @@ def lapse_risk(logs: DataFrame, as_of: date, horizon_days: int = 21) -> DataFram
     return regression.fit(training).transform(current).select("user_id", "risk", "lapsed")
 
 
-def _histories(logs: DataFrame, as_of: date, setbacks: list[int], horizon_days: int) -> DataFrame:
-    """Each user's past and outcome, as seen from each ``setback`` in days before ``as_of``."""
-    days = (
-        dated_user_events(logs)
-        .groupBy("user_id", "event_date")
-        .agg(F.count("*").alias("events"), F.max(F.col("level") == PAID_LEVEL).alias("paid"))
-    )
+def _histories(days: DataFrame, horizons: dict[int, int]) -> DataFrame:
+    """Each user's past and outcome, as seen from each ``setback`` in days and with its horizon."""
+    views = F.create_map(*(F.lit(number) for pair in horizons.items() for number in pair))
     age = F.col("age")
     past_age = F.when(age > 0, age)
     return (
-        days.withColumn("setback", F.explode(F.lit(setbacks)))
-        .withColumn("age", F.date_diff(F.lit(as_of), "event_date") - F.col("setback"))
+        days.select("*", F.explode(views).alias("setback", "horizon"))
+        .withColumn("age", age - F.col("setback"))
         .groupBy("user_id", "setback")
         .agg(
             F.min(past_age).alias("days_away"),
@@ -63,7 +77,7 @@ def _histories(logs: DataFrame, as_of: date, setbacks: list[int], horizon_days:
             F.count_if(age.between(1, 28)).alias("active_last_month"),
             F.sum(F.when(age > 0, F.col("events"))).alias("events"),
             F.count_if((age > 0) & F.col("paid")).alias("paid_days"),
-            (F.count_if(age.between(1 - horizon_days, 0)) == 0).alias("lapsed"),
+            (F.count_if(age.between(1 - F.col("horizon"), 0)) == 0).alias("lapsed"),
         )
         .where(F.col("active_days") > 0)
     )

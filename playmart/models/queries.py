@@ -46,22 +46,37 @@ def similar_listeners(
     return affinity.twin_accounts(Star.open(spark, folder).stage_logs, threshold, min_titles)
 
 
-def artist_communities(spark: SparkSession, folder: str, groups: int | None = None) -> DataFrame:
+def artist_communities(
+    spark: SparkSession,
+    folder: str,
+    groups: int = communities.COMMUNITIES,
+    rank: int = communities.RANK,
+    blocks: int | None = None,
+) -> DataFrame:
     """Genre-like groups of artists, found from their shared audiences."""
     star = Star.open(spark, folder)
-    return communities.describe_communities(star.plays, star.dim_artist, groups)
+    return communities.describe_communities(star.plays, star.dim_artist, groups, rank, blocks)
 
 
 def recommend_artists(
-    spark: SparkSession, folder: str, as_of: date = date(2025, 3, 1), places: int = 10
+    spark: SparkSession,
+    folder: str,
+    as_of: date = date(2025, 3, 1),
+    places: int = 10,
+    groups: int = communities.COMMUNITIES,
+    rank: int = communities.RANK,
+    blocks: int | None = None,
 ) -> DataFrame:
     """For each listener, the unplayed artists that they are likeliest to play."""
-    return recommendations.recommend(Star.open(spark, folder).plays, as_of, places)
+    plays = Star.open(spark, folder).plays
+    return recommendations.recommend(plays, as_of, places, groups, rank, blocks)
 
 
-def song_embeddings(spark: SparkSession, folder: str, dimensions: int = 24) -> DataFrame:
+def song_embeddings(
+    spark: SparkSession, folder: str, dimensions: int = 24, blocks: int | None = None
+) -> DataFrame:
     """A vector per song from the order of plays in sessions, for similar-song search."""
-    return embeddings.learn_song_vectors(Star.open(spark, folder), dimensions)
+    return embeddings.learn_song_vectors(Star.open(spark, folder), dimensions, blocks=blocks)
 
 
 def listener_segments(spark: SparkSession, folder: str, groups: int = 5) -> DataFrame:
@@ -70,10 +85,15 @@ def listener_segments(spark: SparkSession, folder: str, groups: int = 5) -> Data
 
 
 def predict_user_lapse(
-    spark: SparkSession, folder: str, as_of: date = date(2025, 3, 1), horizon_days: int = 21
+    spark: SparkSession,
+    folder: str,
+    as_of: date = date(2025, 3, 1),
+    horizon_days: int = 21,
+    training_dates: int = 4,
 ) -> DataFrame:
     """Each known user's risk of staying away for the whole horizon, and whether they did."""
-    return lapse.lapse_risk(Star.open(spark, folder).stage_logs, as_of, horizon_days)
+    logs = Star.open(spark, folder).stage_logs
+    return lapse.lapse_risk(logs, as_of, horizon_days, training_dates)
 
 
 def forecast_location_listens(

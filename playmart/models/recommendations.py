@@ -13,7 +13,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.models.communities import assign_communities, plays_per_user_and_artist
+from playmart.models.communities import (
+    COMMUNITIES,
+    RANK,
+    assign_communities,
+    plays_per_user_and_artist,
+)
 from playmart.operators.joins import lookup_join
 from playmart.operators.numbering import top_per_group, with_dense_key
 from playmart.storage.scratch import materialize
@@ -25,14 +30,21 @@ _OVERALL = -1
 _PAGE = 1024
 
 
-def recommend(plays: DataFrame, before: date, places: int = 10) -> DataFrame:
+def recommend(
+    plays: DataFrame,
+    before: date,
+    places: int = 10,
+    communities: int = COMMUNITIES,
+    rank: int = RANK,
+    blocks: int | None = None,
+) -> DataFrame:
     """For each user with plays before the date, the likeliest artists among their unplayed ones.
 
     ``score`` is the model's probability that the user's next pick is that artist. Later plays
-    take no part, so they can be used to score the result.
+    take no part, so they can be used to score the result. See ``assign_communities`` for the rest.
     """
     listening = plays_per_user_and_artist(plays.where(F.col("start_ts").cast("date") < before))
-    on_charts = assign_communities(listening).withColumn(
+    on_charts = assign_communities(listening, communities, rank, blocks).withColumn(
         "chart", F.explode(F.array("community", F.lit(_OVERALL)))
     )
     # All charts end to end, so that a stretch of one chart is a range of lines.
@@ -47,7 +59,7 @@ def recommend(plays: DataFrame, before: date, places: int = 10) -> DataFrame:
         .agg(F.count("*").alias("played"))
     )
     scored = (
-        lookup_join(_lines_to_read(tastes, charts, places), lines, "line")
+        lookup_join(_lines_to_read(tastes, materialize(charts), places), lines, "line")
         .groupBy("user_id", "artist_id")
         .agg(F.max(F.col("weight") * F.col("listeners")).alias("appeal"))
         .join(listening, ["user_id", "artist_id"], "anti")
@@ -67,9 +79,9 @@ def _lines_to_read(tastes: DataFrame, charts: DataFrame, places: int) -> DataFra
     """
     all_picks = charts.agg(F.max("picks")).first()[0] or 1
     own_share = F.when(F.col("chart") != _OVERALL, F.col("played") / F.col("picks")).otherwise(0)
-    # ``charts`` has a row per community. Going by pages keeps the arrays short for any user.
+    # Going by pages keeps the arrays short for any user.
     return (
-        tastes.join(F.broadcast(charts), "chart")
+        lookup_join(tastes, charts, "chart")
         .withColumn("weight", own_share + PRIOR_ARTISTS / all_picks)
         .withColumn("last", F.least("bottom", F.col("top") + F.col("played") + (places - 1)))
         .withColumn("page", F.explode(F.sequence("top", "last", F.lit(_PAGE))))

@@ -44,12 +44,22 @@ def star_before(spark, folder, day):
 
 
 def test_communities_recover_planted_genres(planted):
-    found = communities.describe_communities(planted.plays, planted.dim_artist).collect()
+    found = communities.describe_communities(planted.plays, planted.dim_artist, 3, 4).collect()
     assert len(found) == 27 and len({row.community for row in found}) == 3
     assert all(row.lead_artist_id[0] == row.artist_id[0] for row in found)
     assert {row.community_size for row in found} == {9}
 
 
+def test_any_number_of_communities_is_honoured(spark):
+    pairs = spark.range(8_000).selectExpr("int(pmod(hash(id), 300))", "string(id % 800)", "1")
+    listening = pairs.toDF("user_id", "artist_id", "count").distinct()
+    for asked, least in [(600, 590), (2_000, 800)]:
+        found = communities.assign_communities(listening, asked).select("community").distinct()
+        assert least <= found.count() <= asked
+    with pytest.raises(ValueError, match="two communities"):
+        communities.assign_communities(listening, 1)
+
+
 def test_song_vectors_put_a_genre_together(planted):
     vectors = embeddings.learn_song_vectors(planted, dimensions=4)
     ids, matrix = zip(*vectors.select("song_id", "vector").collect())
@@ -129,6 +139,19 @@ def test_lapse_risk_separates_the_users_who_leave_without_seeing_them_leave(spar
     assert dict(blind.select("user_id", "risk").collect()) == pytest.approx(risks, rel=1e-6)
 
 
+@pytest.mark.parametrize("training_dates", [1, 4])
+def test_lapse_risk_is_learned_from_a_history_shorter_than_the_horizon(spark, training_dates):
+    last_days = {user: 5 if user % 2 else -3 - user % 11 for user in range(60)}
+    events = [listen("1", "a", 0)] + [
+        listen(str(user), "a", millis(str(MARCH)) + day * DAY_MS)
+        for user, last in last_days.items()
+        for day in range(-14, last + 1)
+    ]
+    found = lapse.lapse_risk(logs_frame(spark, events), MARCH, 21, training_dates).collect()
+    left, stayed = ([row.risk for row in found if row.lapsed == value] for value in (True, False))
+    assert brute_force.share_ranked_higher(left, stayed) == 1
+
+
 def test_lapse_risk_without_a_history_to_learn_from_is_even(spark):
     events = [listen("1", "a", millis("2025-02-28")), listen("2", "a", millis("2025-03-02"))]
     assert rows_of(lapse.lapse_risk(logs_frame(spark, events), MARCH)) == [(1, 0.5, True)]
@@ -183,6 +206,16 @@ def test_the_forecast_continues_a_steady_weekly_rhythm(spark):
     assert [row[2] for row in rows_of(found)] == pytest.approx([*range(7), *[0] * 7])
 
 
+@pytest.mark.parametrize("weeks_ago", [60, 2_000])
+def test_the_forecast_learns_from_listens_however_old(spark, weeks_ago):
+    start, events = date(2025, 3, 10), [listen("1", "a", 0, location="Oslo")]
+    for age in range(7 * weeks_ago, 7 * weeks_ago + 28):
+        time = millis(start.isoformat()) - age * DAY_MS
+        events += [listen("1", "a", time, location="Oslo")] * (1 + -age % 7)
+    found = forecast.forecast_listens(logs_frame(spark, events), start, days=7)
+    assert [row[2] for row in rows_of(found)] == pytest.approx(range(1, 8))
+
+
 @pytest.mark.parametrize(
     "model",
     [
