@@ -31,9 +31,8 @@ def nearest_sets(members: DataFrame, min_shared: int, places: int) -> DataFrame:
     """For each set, the most similar others among those sharing ``min_shared`` items with it.
 
     Returns ``set_id``, ``place``, ``other_id``, ``shared`` and ``jaccard``; ties go to the least
-    ``other_id``. The commonest items are counted by intersecting bit masks. They are needed for
-    pairing only when a pair shares nothing else, and then only the rarest of them: one that has
-    ``min_shared - 1`` commoner ones beside it in both sets.
+    ``other_id``. The commonest items are counted by intersecting bit masks, and sets are paired
+    on the other items only. Partners that share nothing else come from ``_best_by_mask``.
     """
     marked = _with_mask_bits(materialize(members))
     sets = (
@@ -43,23 +42,31 @@ def nearest_sets(members: DataFrame, min_shared: int, places: int) -> DataFrame:
     )
     # Pairs are by far the most rows, so they carry small numbers that sort like the ids.
     sets = materialize(with_dense_key(sets, "number", ["set_id"]))
-    entries = (
-        lookup_join(marked, sets, "set_id")
+    entries = materialize(
+        lookup_join(marked.where("frequency > 1"), sets, "set_id")
         .withColumn("set_id", F.col("number"))
-        .where(F.col("frequency") > 1)
-        .where(f"bit IS NULL OR bit_count(mask & (bit - 1)) >= {min_shared - 1}")
+        .drop("number")
     )
+    unmasked = entries.where("bit IS NULL")
     both_ways = (
-        _meetings(entries, entries, ["size", "mask"])
+        _meetings(unmasked, unmasked, ["size", "mask"])
+        .where("set_id < other_id")
         .withColumn("masked", F.expr("bit_count(mask & other_mask)"))
-        .where(f"set_id < other_id AND (bit IS NULL OR masked >= {min_shared})")
         .groupBy("set_id", "other_id", F.expr("size + other_size AS sizes"), "masked")
-        .agg(F.expr("masked + count_if(bit IS NULL) AS shared"))
+        .agg(F.expr("masked + count(*) AS shared"))
         .where(F.col("shared") >= min_shared)
         .withColumn("jaccard", _jaccard())
         .selectExpr("stack(2, set_id, other_id, other_id, set_id) AS (a, b)", "shared", "jaccard")
     )
-    ranked = materialize(top_per_group(both_ways, ["a"], [F.desc("jaccard"), "b"], places))
+    best_first = [F.desc("jaccard"), "b"]
+    candidates = (
+        top_per_group(both_ways, ["a"], best_first, places)
+        .drop("place")
+        .unionByName(_best_by_mask(entries, min_shared, places))
+        .groupBy("a", "b")
+        .agg(F.max("shared").alias("shared"), F.max("jaccard").alias("jaccard"))
+    )
+    ranked = materialize(top_per_group(candidates, ["a"], best_first, places))
     named = ranked
     for key, name in (("a", "set_id"), ("b", "other_id")):
         ids = sets.select("number", "set_id").toDF(key, name)
@@ -119,6 +126,41 @@ def _jaccard() -> Column:
     return (F.col("shared") / (F.col("sizes") - F.col("shared"))).alias("jaccard")
 
 
+def _best_by_mask(entries: DataFrame, min_shared: int, places: int) -> DataFrame:
+    """For each set ``a``, a few others ``b``, among them its best that share masked items only.
+
+    Take the rarest item that such a pair shares. Their score depends only on their sizes and on
+    which commoner items each has, so sets that are alike in those form a class, and classes meet
+    instead of sets. Only the smallest few of a class can be anyone's best. A pair that also meets
+    on a commoner item is undercounted there, so its greatest count is the true one.
+    """
+    masked = (
+        entries.where("bit IS NOT NULL")
+        .withColumn("mask", F.expr("mask & (bit | (bit - 1))"))
+        .where(F.bit_count("mask") >= min_shared)
+        .select("item", "mask", "size", "set_id")
+    )
+    # One more than the places, since a set may find itself among them.
+    hosts = materialize(top_per_group(masked, ["item", "mask"], ["size", "set_id"], places + 1))
+    # A row for each of the MASKED_ITEMS at most.
+    crowds = F.broadcast(hosts.groupBy("item").agg(F.count("*").alias("frequency")))
+    alike = ["item", "mask", "size"]
+    classes = masked.select(*alike).distinct().join(crowds, "item")
+    scored = (
+        _meetings(classes, hosts.join(crowds, "item"), ["size", "mask"])
+        .withColumn("shared", F.expr("bigint(bit_count(mask & other_mask))"))
+        .where(F.col("shared") >= min_shared)
+        .withColumn("sizes", F.expr("size + other_size"))
+        .select(*alike, "other_id", "shared", _jaccard())
+    )
+    best = materialize(top_per_group(scored, alike, [F.desc("jaccard"), "other_id"], places + 1))
+    return (
+        lookup_join(masked, best, alike)
+        .where("set_id != other_id")
+        .selectExpr("set_id AS a", "other_id AS b", "shared", "jaccard")
+    )
+
+
 def _with_mask_bits(members: DataFrame) -> DataFrame:
     """Add the item's ``frequency`` and, for the commonest, its ``bit``; 1 is the very commonest."""
     frequencies = members.groupBy("item").agg(F.count("*").alias("frequency"))

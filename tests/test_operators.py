@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from playmart.operators import joins
+from playmart.operators import joins, overlaps
 from playmart.operators.edit_distance import edit_distance_join
 from playmart.operators.frequent import heavy_hitters
 from playmart.operators.graphs import connected_components, page_rank
@@ -184,20 +184,32 @@ def overlaps_of(sets):
     return [(i, j, len(a & b), len(a & b) / len(a | b)) for (i, a), (j, b) in pairs]
 
 
-@pytest.mark.usefixtures("either_size")
-@pytest.mark.parametrize("min_shared", [1, 3])
-def test_nearest_sets(spark, sets, min_shared):
+def nearest(sets, min_shared, places):
     partners = defaultdict(list)
     for i, j, shared, jaccard in overlaps_of(sets):
         if shared >= min_shared:
             partners[i].append((-jaccard, j, shared))
             partners[j].append((-jaccard, i, shared))
-    expected = [
+    return [
         (i, place, j, shared, -distance)
         for i, found in partners.items()
-        for place, (distance, j, shared) in enumerate(sorted(found)[:30], start=1)
+        for place, (distance, j, shared) in enumerate(sorted(found)[:places], start=1)
     ]
-    assert_same_rows(nearest_sets(members_of(spark, sets), min_shared, 30).collect(), expected)
+
+
+@pytest.mark.usefixtures("either_size")
+@pytest.mark.parametrize(("min_shared", "places"), [(1, 30), (3, 30), (2, 2)])
+def test_nearest_sets(spark, sets, min_shared, places):
+    found = nearest_sets(members_of(spark, sets), min_shared, places)
+    assert_same_rows(found.collect(), nearest(sets, min_shared, places))
+
+
+def test_three_items_in_every_set_do_not_pair_all_the_sets(spark, monkeypatch):
+    sets = [{-1, -2, -3, n // 2, *range(1000 * n, 1000 * n + n % 5)} for n in range(1, 401)]
+    meet, met = overlaps._meetings, []
+    monkeypatch.setattr(overlaps, "_meetings", lambda *sides: met.append(meet(*sides)) or met[-1])
+    assert_same_rows(nearest_sets(members_of(spark, sets), 3, 10).collect(), nearest(sets, 3, 10))
+    assert sum(pairs.count() for pairs in met) < 5 * len(sets)
 
 
 @pytest.mark.parametrize("threshold", [0.2, 0.5, 0.7])
