@@ -33,7 +33,7 @@ def staging_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     return union_all(inventory.column_profile(t.name, star.table(t)) for t in STAGING_TABLES)
 
 
-def daily_volume_check(spark: SparkSession, folder: str, factor: float = 2.0) -> DataFrame:
+def daily_volume_check(spark: SparkSession, folder: str, factor: float = 1.6) -> DataFrame:
     """Each day's events against the same weekday's, to catch lost and doubled deliveries."""
     return volumes.daily_volumes(Star.open(spark, folder).stage_logs, factor)
 

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.times import utc_date
+from playmart.operators.calendars import main_stretch
 from playmart.operators.sets import not_null, union_all
 from playmart.star.facts import by_title
 from playmart.storage.scratch import materialize
 from playmart.storage.warehouse import Snapshot
 from playmart.tables import STAR_TABLES, Table
 
-# A day is compared with the same weekday of this many weeks before it.
+# A day is compared with the same weekday of this many weeks before and after it.
 WEEKS_COMPARED = 4
 
 
@@ -41,32 +42,37 @@ def resent_events(logs: DataFrame, dim_song: DataFrame) -> DataFrame:
     )
 
 
-def daily_volumes(logs: DataFrame, factor: float = 2.0) -> DataFrame:
-    """Each UTC date's events beside the ``expected``: the mean of that weekday's recent dates.
+def daily_volumes(logs: DataFrame, factor: float = 1.6) -> DataFrame:
+    """Each UTC date's events beside the ``expected``: the median of that weekday's dates nearby.
 
-    ``verdict`` is ``missing``, or ``low`` or ``high`` beyond ``factor``, or else ``normal``; it is
-    null with nothing to compare with. A date without events is listed up to the log's last date,
-    and is left out of later means.
+    Every date of the log's ``main_stretch`` has a row. Its ``verdict`` is ``missing`` without
+    events, ``low`` or ``high`` from ``factor`` on, null with nothing to compare with, or else
+    ``normal``. Dates with events outside that stretch are ``stray``.
     """
-    dated = not_null(logs.select(utc_date(F.col("ts")).alias("day")), "day")
+    dated = not_null(logs.select(F.unix_date(utc_date(F.col("ts"))).alias("day")), "day")
     daily = materialize(dated.groupBy("day").count())
-    last_day = daily.agg(F.max(F.unix_date("day"))).first()[0]
-    events, expected, is_own = F.col("events"), F.col("expected"), F.col("weeks") == 0
+    covered = main_stretch(dict(daily.collect()))
+    spine = logs.sparkSession.range(covered.start, covered.stop, numPartitions=1)
+    shifts = [7 * weeks for weeks in range(-WEEKS_COMPARED, WEEKS_COMPARED + 1) if weeks]
+    usual = (
+        daily.withColumn("shift", F.explode(F.lit(shifts)))
+        .groupBy((F.col("day") + F.col("shift")).alias("day"))
+        .agg(F.median("count").alias("expected"))
+    )
+    events, expected = F.coalesce("count", F.lit(0)), F.col("expected")
     verdict = (
-        F.when(events == 0, "missing")
-        .when(events * factor < expected, "low")
-        .when(events > expected * factor, "high")
+        F.when(~F.col("day").between(covered.start, covered.stop - 1), "stray")
+        .when(events == 0, "missing")
+        .when(events * factor <= expected, "low")
+        .when(events >= expected * factor, "high")
         .when(expected.isNotNull(), "normal")
     )
     return (
-        daily.withColumn("weeks", F.explode(F.sequence(F.lit(0), F.lit(WEEKS_COMPARED))))
-        .groupBy(F.date_add("day", F.col("weeks") * 7).alias("event_date"))
-        .agg(
-            F.sum(F.when(is_own, F.col("count")).otherwise(0)).alias("events"),
-            F.avg(F.when(~is_own, F.col("count"))).alias("expected"),
-        )
-        .where(F.unix_date("event_date") <= F.lit(last_day))
-        .withColumn("verdict", verdict)
+        spine.selectExpr("int(id) AS day")
+        .join(usual, "day", "left")
+        .join(daily, "day", "full")
+        .select(F.date_from_unix_date("day"), events, expected, verdict)
+        .toDF("event_date", "events", "expected", "verdict")
     )
 
 
