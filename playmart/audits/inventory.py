@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +33,7 @@ def star_summary(star: Star) -> DataFrame:
     return union_all(summary(table) for table in STAR_TABLES)
 
 
-def warehouse_summary(snapshot: Snapshot) -> DataFrame:
+def warehouse_summary(snapshot: Snapshot, tables: Iterable[Table] = WAREHOUSE_TABLES) -> DataFrame:
     """Per stored table: its rows, its distinct keys, and the records its load ``rejected``."""
     keys = {STAGE_LOGS: "session_id", STAGE_SONGS: "song_id"}
     quarantines = {STAGE_LOGS: REJECTED_LOGS, STAGE_SONGS: REJECTED_SONGS}
@@ -41,7 +43,29 @@ def warehouse_summary(snapshot: Snapshot) -> DataFrame:
         rejected = F.lit(count).cast("bigint").alias("rejected")
         return _size(table, snapshot.read(table), keys.get(table, table.columns[0]), rejected)
 
-    return union_all(summary(table) for table in WAREHOUSE_TABLES)
+    return union_all(summary(table) for table in tables)
+
+
+def growth(before: Snapshot, after: Snapshot, *summaries: Table) -> DataFrame:
+    """The ``warehouse_summary`` of ``after``, with the rows ``added`` or ``removed`` on balance.
+
+    ``plays`` is the total of a summary that counts them, and null for other tables.
+    """
+
+    def earlier(table: Table) -> DataFrame:
+        return before.read(table).selectExpr(f"'{table.name}' AS table_name", "count(*) AS before")
+
+    tables, plays = [*WAREHOUSE_TABLES, *summaries], F.lit(None).cast("bigint")
+    for table in (table for table in summaries if "plays" in table.columns):
+        total = after.read(table).agg(F.sum("plays")).first()[0] or 0
+        plays = F.when(F.col("table_name") == table.name, total).otherwise(plays)
+    added = F.col("row_count") - F.col("before")
+    return (
+        warehouse_summary(after, tables)
+        .join(union_all(map(earlier, tables)), "table_name")
+        .withColumns({"added": added, "removed": -added, "plays": plays})
+        .drop("before")
+    )
 
 
 def catalog_columns(spark: SparkSession, namespaces: Namespaces) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import lookup_join
+from playmart.operators.joins import lookup_join, lookup_joins
 from playmart.star.model import Star
 from playmart.storage.scratch import materialize
 from playmart.tables import JOIN_KEYS, Table
@@ -46,14 +46,15 @@ def join_effects(star: Star) -> DataFrame:
     ``joined_rows`` is the size that the plain inner join would have. It comes from each key's
     number of dimension rows, so that join is never built; it is null beyond a bigint.
     """
-    plays = star.plays.select(*JOIN_KEYS.values())
-    counted = plays
-    for dimension, key in JOIN_KEYS.items():
-        rows_per_key = star.table(dimension).groupBy(key).agg(F.count("*").alias(dimension.name))
-        counted = lookup_join(counted, rows_per_key, key, "left", counted_in=plays).drop(key)
+    star = star.for_several_passes("start_ts", *JOIN_KEYS.values())
+    rows_per_key = {
+        key: star.table(dimension).groupBy(key).agg(F.count("*").alias(dimension.name))
+        for dimension, key in JOIN_KEYS.items()
+    }
+    counted = lookup_joins(star.plays.select(*rows_per_key), rows_per_key, "left")
     names = [dimension.name for dimension in JOIN_KEYS]
     product = F.expr(" * ".join(["CAST(1 AS decimal(38,0))", *names]))
-    matches = counted.fillna(0).withColumn("all", product)
+    matches = counted.select(*names).fillna(0).withColumn("all", product)
 
     def effect(name: str) -> Column:
         count = F.col(name)

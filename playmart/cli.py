@@ -13,19 +13,20 @@ from pyspark.sql import DataFrame
 from playmart.audits import inventory, sanity, volumes
 from playmart.audits import queries as audit_queries
 from playmart.models import queries as model_queries
-from playmart.plans import building, compaction, deliveries, refresh, staging, summaries, upserts
+from playmart.plans import building, compaction, evolution, refresh, removals, staging
 from playmart.plans import queries as job_queries
+from playmart.plans.derived import DERIVED_TABLES, publish_names
 from playmart.reports import queries as report_queries
 from playmart.session import session_builder
 from playmart.sources import raw
 from playmart.sources.feeds import SONG_FEED, Feed, log_feed, read_path_file
 from playmart.star import queries as star_queries
 from playmart.star.model import Star
-from playmart.storage.catalog import Namespaces, register
+from playmart.storage.catalog import Namespaces
 from playmart.storage.warehouse import Warehouse
 from playmart.streaming import dedupe, hourly, ingest, trending, upgrades, users, visits
 from playmart.streaming.batches import watch_events
-from playmart.tables import REJECTED_LOGS, REJECTED_SONGS, STAGING_TABLES, STAR_TABLES
+from playmart.tables import STAGING_TABLES, STAR_TABLES
 
 QUERIES = {
     name: function
@@ -42,23 +43,16 @@ EVENT_STREAMS = {
     "visits": visits.track_visits,
     "upgrades": upgrades.pair_listens_with_upgrades,
 }
-APPENDED_TABLES = (
-    *map(staging.with_origin, STAGING_TABLES),
-    *STAR_TABLES,
-    REJECTED_LOGS,
-    REJECTED_SONGS,
-    ingest.LOADED_FILES,
-    dedupe.DISTINCT_EVENTS,
-    hourly.HOURLY_LISTENERS,
-    upgrades.LISTENS_AND_UPGRADES,
-    upgrades.LISTENS_BEFORE_UPGRADE,
-)
+ALL_TABLES = (*map(staging.with_origin, STAGING_TABLES), *STAR_TABLES, *DERIVED_TABLES)
 
 _OPTIONS = {
     "logs": {"required": True, "help": "folder of JSON Lines log files"},
     "songs": {"required": True, "help": "folder of one-song JSON files"},
     "paths": {"required": True, "help": 'file with the log\'s {"jsonpaths": [...]}'},
     "events": {"required": True, "help": "folder that receives Parquet files of staged events"},
+    "user": {"required": True, "type": int, "help": "the user's number"},
+    "delivery": {"required": True, "help": "a folder within the loaded one, like 2025/03/29"},
+    "columns": {"required": True, "help": "like 'build int $.client.build; tag string(9) $.tag'"},
     "strict": {"action": "store_true", "help": "fail on bad input instead of reporting it"},
     "dense-ids": {"action": "store_true", "help": "number the plays 1, 2, 3, ... in time order"},
     "since": {"type": int, "help": "a version number; by default the last but one"},
@@ -91,26 +85,35 @@ def _reset(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 def _load_logs(warehouse: Warehouse, args: Namespace) -> None:
     """Replace the staged log."""
-    lines = raw.read_lines(warehouse.spark, args.logs)
-    staging.load_staging(warehouse, _feed(warehouse, args), lines, args.strict)
+    _load(warehouse, _feed(warehouse, args), raw.read_lines(warehouse.spark, args.logs), args)
 
 
 def _load_songs(warehouse: Warehouse, args: Namespace) -> None:
     """Replace the staged catalog."""
-    documents = raw.read_documents(warehouse.spark, args.songs)
-    staging.load_staging(warehouse, SONG_FEED, documents, args.strict)
+    _load(warehouse, SONG_FEED, raw.read_documents(warehouse.spark, args.songs), args)
+
+
+def _load_clean_folders(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Replace staging with the folders that have no bad record, and say which ones failed."""
+    spark = warehouse.spark
+    records = {
+        _feed(warehouse, args): raw.with_empty_files(raw.read_lines(spark, args.logs), args.logs),
+        SONG_FEED: raw.with_empty_files(raw.read_documents(spark, args.songs), args.songs),
+    }
+    return staging.load_clean_folders(warehouse, records)
 
 
 def _pack_songs(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Pack the one-song files into a few large ones."""
     documents = raw.read_documents(warehouse.spark, args.songs)
-    return compaction.pack_song_files(warehouse, documents).selectExpr("count(*) AS packed_files")
+    packed = compaction.pack_song_files(warehouse, documents, _names(args))
+    return packed.selectExpr("count(*) AS packed_files")
 
 
 def _load_packed_songs(warehouse: Warehouse, args: Namespace) -> None:
     """Replace the staged catalog from the packed files."""
     packed = warehouse.current().require(compaction.PACKED_SONG_FILES)
-    staging.load_staging(warehouse, SONG_FEED, compaction.unpack(packed), args.strict)
+    _load(warehouse, SONG_FEED, compaction.unpack(packed), args)
 
 
 def _build(warehouse: Warehouse, args: Namespace) -> DataFrame:
@@ -134,22 +137,33 @@ def _diff(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return volumes.version_changes(warehouse.snapshot(since), current)
 
 
-def _add_logs(warehouse: Warehouse, args: Namespace) -> DataFrame:
-    """Add a log delivery to the star, the current users and the daily summaries."""
-    feed, lines = _feed(warehouse, args), raw.read_lines(warehouse.spark, args.logs)
-    added = deliveries.append_log_delivery(warehouse, feed, lines)
-    upserts.merge_user_delivery(warehouse, feed, lines)
-    summaries.merge_daily_plays(warehouse)
-    summaries.merge_daily_sketches(warehouse)
-    return added.selectExpr("count(*) AS added_plays")
+def _update(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Add the new records of a delivery to staging, the star and the summaries."""
+    logs, songs = vars(args).get("logs"), vars(args).get("songs")
+    paths = read_path_file(warehouse.spark, args.paths) if logs else []
+    records = refresh.read_deliveries(warehouse.spark, logs, songs, paths)
+    before, updated = warehouse.current(), refresh.apply_deliveries(warehouse, records)
+    for load in updated.loads:
+        _print_load(*load)
+    return volumes.version_changes(before, updated.snapshot)
 
 
-def _add_songs(warehouse: Warehouse, args: Namespace) -> DataFrame:
-    """Add a catalog delivery to the star and the current songs, recovering past plays."""
-    documents = raw.read_documents(warehouse.spark, args.songs)
-    added = deliveries.backfill_song_delivery(warehouse, documents)
-    upserts.merge_song_delivery(warehouse, documents)
-    return added.selectExpr("count(*) AS added_plays")
+def _withdraw_logs(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Take a faulty log delivery back out of staging and the star."""
+    before, after = warehouse.current(), removals.withdraw_logs(warehouse, args.delivery)
+    return volumes.version_changes(before, after)
+
+
+def _erase_user(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Remove a user from every table, and list the earlier folders that are to be deleted."""
+    return removals.erase_user(warehouse, args.user).read(removals.FOLDERS_TO_DELETE)
+
+
+def _add_log_columns(warehouse: Warehouse, args: Namespace) -> None:
+    """Adopt further JSON fields as columns of the staged log, which later loads fill."""
+    draft = warehouse.draft()
+    evolution.add_log_columns(draft, evolution.parse_columns(args.columns))
+    draft.publish()
 
 
 def _watch_logs(warehouse: Warehouse, args: Namespace) -> None:
@@ -166,16 +180,25 @@ def _watch_events(warehouse: Warehouse, args: Namespace) -> None:
 
 def _compact(warehouse: Warehouse, _: Namespace) -> None:
     """Gather the small folders that appends have left, and list the folders no longer in use."""
-    compaction.compact_tables(warehouse, APPENDED_TABLES)
+    compaction.compact_tables(warehouse, ALL_TABLES)
     print(*warehouse.unused_paths(), sep="\n")
 
 
 def _sql(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Run a Spark SQL query on the current version, as in: select * from data.dim_user."""
-    register(warehouse.current(), _names(args))
+    publish_names(warehouse.current(), _names(args))
     return warehouse.spark.sql(args.statement)
 
 
+def _load(warehouse: Warehouse, feed: Feed, records: DataFrame, args: Namespace) -> None:
+    loaded = staging.load_staging(warehouse, feed, records, args.strict)
+    _print_load(feed.name, loaded.read(feed.table).count(), loaded.read(feed.quarantine).count())
+
+
+def _print_load(source: str, staged: int, rejected: int) -> None:
+    print(f"{source}: {staged} staged, {rejected} rejected")
+
+
 def _feed(warehouse: Warehouse, args: Namespace) -> Feed:
     return log_feed(read_path_file(warehouse.spark, args.paths))
 
@@ -207,13 +230,18 @@ def build_parser() -> ArgumentParser:
     command("reset", _reset)
     command("load-logs", _load_logs, "logs", "paths", "strict")
     command("load-songs", _load_songs, "songs", "strict")
+    command("load-clean-folders", _load_clean_folders, "logs", "songs", "paths")
     command("pack-songs", _pack_songs, "songs")
     command("load-packed-songs", _load_packed_songs, "strict")
     command("build", _build, "strict", "dense-ids")
     command("check", _check)
     command("diff", _diff, "since")
-    command("add-logs", _add_logs, "logs", "paths")
-    command("add-songs", _add_songs, "songs")
+    command("update", _update, "logs", "songs", "paths")
+    command("add-logs", _update, "logs", "paths")
+    command("add-songs", _update, "songs")
+    command("withdraw-logs", _withdraw_logs, "delivery")
+    command("erase-user", _erase_user, "user")
+    command("add-log-columns", _add_log_columns, "columns")
     watching = command("watch-logs", _watch_logs, "logs", "paths", "every", "files-per-batch")
     watching.add_argument("--into", choices=LINE_STREAMS, required=True)
     watching = command("watch-events", _watch_events, "events", "every", "files-per-batch")
@@ -251,12 +279,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.query:
         _, *parameters = inspect.signature(args.query).parameters
         result = args.query(spark, **{name: getattr(args, name) for name in parameters})
+        if vars(args).get("target") and args.query is not job_queries.delivery_impact:
+            publish_names(Warehouse(spark, args.target).current(), Namespaces())
     else:
         warehouse = Warehouse(spark, args.warehouse)
         before = warehouse.current().version
         result = args.job(warehouse, args)
         if (current := warehouse.current()).version != before:
-            register(current, _names(args))
+            publish_names(current, _names(args))
     if result is not None and args.output:
         result.write.parquet(args.output)
     elif result is not None:

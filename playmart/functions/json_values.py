@@ -75,6 +75,11 @@ def as_text(text: str, raw: str, path: str) -> str:
     return f"IF({starts_like_one} AND NOT schema_of_variant({value}) <=> 'STRING', NULL, {text})"
 
 
+def as_boolean(json_text: str) -> str:
+    """JSON's ``true`` or ``false``; null for any other JSON text, the string "true" included."""
+    return f"CASE {json_text} WHEN 'true' THEN true WHEN 'false' THEN false END"
+
+
 def as_number(text: str, sql_type: str) -> str:
     """The JSON number in ``text`` as ``sql_type``; null for other text and on overflow.
 

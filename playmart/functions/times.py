@@ -64,6 +64,11 @@ def time_key(timestamp: Column) -> Column:
     return F.lpad(digits.cast("string"), 14, "0")
 
 
+def key_date(key: Column) -> Column:
+    """The date of a ``time_key``."""
+    return F.make_date(*(key.substr(*digits).cast("int") for digits in [(1, 4), (5, 2), (7, 2)]))
+
+
 def is_weekend(timestamp: Column) -> Column:
     """True on Saturday and Sunday; false on other days and for null."""
     return F.coalesce(F.weekday(timestamp) >= 5, F.lit(False))

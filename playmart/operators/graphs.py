@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import SkewedRows, lookup_join
-from playmart.storage.scratch import materialize
+from playmart.storage.scratch import Passes, materialize
 
 _WALK_STEPS_PER_PASS = 4
 
@@ -18,15 +18,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     number of passes grows with the logarithm of the graph's size, not with the length of its
     chains. See Kiveris et al., "Connected Components in MapReduce and Beyond", SoCC 2014.
     """
+    passes = Passes(links.sparkSession)
+    edges = passes.run(_high_to_low, links)
+    while not _are_stars(edges):
+        edges = passes.run(_gather_lower, passes.run(_lower_ends, edges))
+    return edges.toDF("node", "component")
+
+
+def _high_to_low(links: DataFrame) -> DataFrame:
     ends = links.columns
-    edges = materialize(
+    return (
         links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
         .where(F.col("high") != F.col("low"))
         .distinct()
     )
-    while not _are_stars(edges):
-        edges = materialize(_gather_lower(materialize(_lower_ends(edges))))
-    return edges.toDF("node", "component")
 
 
 def _least_neighbours(edges: DataFrame, name: str) -> DataFrame:
@@ -84,6 +89,7 @@ def page_rank(
         return degrees.select("node", F.lit(1 / max(size, 1)).alias("score"))
 
     outgoing = SkewedRows(materialize(_links(edges, degrees, damping)), "node")
+    passes = Passes(nodes.sparkSession)
     # Where flows nearly balance, a node's share of them is already close to its score.
     guess = F.col("inflow") * (damping / weight) + (1 - damping) / size
     scores = degrees.withColumns({"score": guess, "before": F.lit(float("inf"))})
@@ -96,7 +102,7 @@ def page_rank(
             return scores.select("node", (F.col("score") / total).alias("score"))
         jump = ((1 - damping) * total + damping * stranded) / size
         start = scores.select("node", "outflow", (F.col("score") / jump).alias("before"))
-        scores = materialize(_walk(start, outgoing).join(start, "node"))
+        scores = passes.run(_walk(start, outgoing).join, start, "node")
     raise RuntimeError(f"PageRank did not settle within {max_passes} passes")
 
 

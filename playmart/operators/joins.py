@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Callable, Mapping, Sequence
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,19 +20,20 @@ MAX_HOT_KEYS = 10_000
 _PROBES_PER_TASK = 100
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def find_hot_keys(rows: DataFrame, *keys: Sequence[str]) -> DataFrame | None:
     """The keys with too many rows for one task, or None if there are none.
 
     Returns at most ``MAX_HOT_KEYS`` stored rows of ``key_hash`` (the keys' ``xxhash64``) and
     ``tasks``. Counts are estimated from a random probe. They only steer where rows go, so an
-    error costs time and never changes a result.
+    error costs time and never changes a result. Each of ``keys`` is the columns of one join, and
+    one scan serves them all.
     """
     if is_small(rows):
         return None
     probes_per_task = min(_PROBES_PER_TASK, ROWS_PER_TASK)
     hot = materialize(
-        rows.select(F.xxhash64(*keys).alias("key_hash"))
-        .sample(probes_per_task / ROWS_PER_TASK, seed=0)
+        rows.sample(probes_per_task / ROWS_PER_TASK, seed=0)
+        .select(F.explode(F.array(*(F.xxhash64(*key) for key in keys))).alias("key_hash"))
         .groupBy("key_hash")
         .agg(F.ceil(F.count("*") / probes_per_task).cast("int").alias("tasks"))
         .where(F.col("tasks") > 1)
@@ -48,18 +49,20 @@ class SkewedRows:
     Args:
         counted_in: A cheaper frame with about the same key counts as ``rows``, such as the scan
             at the start of a chain of joins.
+        hot_keys: Gives the result of ``find_hot_keys``, for joins that share one.
     """
 
     def __init__(
-        self, rows: DataFrame, on: str | Sequence[str], counted_in: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        on: str | Sequence[str],
+        counted_in: DataFrame | None = None,
+        hot_keys: Callable[[], DataFrame | None] | None = None,
     ):
         self._rows = rows
         self._keys = [on] if isinstance(on, str) else list(on)
-        self._counted_in = rows if counted_in is None else counted_in
-
-    @cached_property
-    def _hot(self) -> DataFrame | None:
-        return find_hot_keys(self._counted_in, self._keys)
+        counted = rows if counted_in is None else counted_in
+        self._hot = hot_keys or cache(partial(find_hot_keys, counted, self._keys))
 
     def join(
         self, lookup: DataFrame, how: str = "inner", sized_like: DataFrame | None = None
@@ -78,7 +81,7 @@ class SkewedRows:
 
         rows, copies, keys = self._rows, lookup, self._keys
         tasks, salt = (unused_name(rows, name, lookup) for name in ("_tasks", "_salt"))
-        if self._hot is not None:
+        if self._hot() is not None:
             # The salt is the task that read the row. That parts even identical rows and, unlike
             # a random number, is the same when a lost task runs again.
             own_salt = F.spark_partition_id() % F.col(tasks)
@@ -96,7 +99,7 @@ class SkewedRows:
         key_hash = F.xxhash64(*(F.col(key).cast(types[key].dataType) for key in self._keys))
         return (
             side.withColumn(hashed, key_hash)
-            .join(F.broadcast(self._hot.toDF(hashed, tasks)), hashed, "left")
+            .join(F.broadcast(self._hot().toDF(hashed, tasks)), hashed, "left")
             .withColumn(tasks, F.coalesce(tasks, F.lit(1)))
             .drop(hashed)
         )
@@ -116,3 +119,11 @@ def lookup_join(
     only that key's lookup rows are copied to them.
     """
     return SkewedRows(rows, on, counted_in).join(lookup, how)
+
+
+def lookup_joins(rows: DataFrame, lookups: Mapping[str, DataFrame], how: str) -> DataFrame:
+    """A ``lookup_join`` for each key column and its lookup, with one scan for all the hot keys."""
+    hot_keys = cache(partial(find_hot_keys, rows, *([key] for key in lookups)))
+    for key, lookup in lookups.items():
+        rows = SkewedRows(rows, key, hot_keys=hot_keys).join(lookup, how)
+    return rows

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart.operators.joins import lookup_join
 from playmart.storage.scratch import materialize
 
 # A window that looks ahead runs over this many rows, whatever groups they belong to.
@@ -16,25 +17,27 @@ ROWS_PER_BLOCK = 20_000
 _ROW_BITS = 33
 
 
-def with_unique_key(rows: DataFrame, name: str, after: int = 0) -> DataFrame:
-    """Add a unique key greater than ``after``, unless the rows have that column already.
+def with_unique_key(rows: DataFrame, name: str) -> DataFrame:
+    """Add a unique key above 0, unless the rows have that column already.
 
     The keys have gaps and cost no shuffle. A recomputed task may number its rows differently, so
     add them in the last step before the rows are written.
     """
     if name in rows.columns:
         return rows
-    return rows.select((F.monotonically_increasing_id() + (after + 1)).alias(name), "*")
+    return rows.select((F.monotonically_increasing_id() + 1).alias(name), "*")
 
 
-def sort_across_tasks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def sort_across_tasks(
+    rows: DataFrame, order: Sequence[Column | str], tasks: int | None = None
+) -> DataFrame:
     """Sort ``rows`` so that each task holds one range; neighbours share at most their ends.
 
     Unlike ``orderBy``, it lets a run of equal rows span several tasks.
     """
     return (
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order, "_origin")
+        .repartitionByRange(*([tasks] if tasks else []), *order, "_origin")
         .drop("_origin")
         .sortWithinPartitions(*order)
     )
@@ -43,16 +46,16 @@ def sort_across_tasks(rows: DataFrame, order: Sequence[Column | str]) -> DataFra
 def with_dense_key(
     rows: DataFrame, name: str, order: Sequence[Column | str], seed: int = 1, step: int = 1
 ) -> DataFrame:
-    """Add the gap-free key ``seed``, ``seed + step``, ... in the given order.
+    """Add the gap-free key ``seed``, ``seed + step``, ... in the given order, or in any if none.
 
     Each task numbers its own range of the sorted rows. The sizes of the ranges before it, one
     number per task, turn those into global places.
     """
     if step == 0:
         raise ValueError("step must not be 0")
-    numbered = materialize(
-        sort_across_tasks(rows, order).withColumn("_local", F.monotonically_increasing_id())
-    ).withColumn("_range", F.shiftright("_local", _ROW_BITS))
+    ordered = sort_across_tasks(rows, order) if order else rows
+    numbered = materialize(ordered.withColumn("_local", F.monotonically_increasing_id()))
+    numbered = numbered.withColumn("_range", F.shiftright("_local", _ROW_BITS))
     size = F.col("count")
     offsets = (
         numbered.groupBy("_range")
@@ -65,6 +68,21 @@ def with_dense_key(
     )
 
 
+def without_copies(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """``rows`` less one for each row of ``unwanted`` that equals it in the columns they share.
+
+    Unlike ``exceptAll`` it keeps the other columns, such as an id. Equal rows are numbered across
+    tasks, so there may be any number of them.
+    """
+    key = F.struct(*unwanted.columns).alias("_key")
+    quotas = materialize(unwanted.groupBy(key).agg(F.count("*").alias("_quota")))
+    marked = materialize(lookup_join(rows.select("*", key), quotas, "_key", "left"))
+    numbered = with_dense_key(marked.where("_quota IS NOT NULL"), "_place", ["_key"])
+    firsts = materialize(numbered.groupBy("_key").agg(F.min("_place").alias("_first")))
+    spared = lookup_join(numbered, firsts, "_key").where("_place - _first >= _quota")
+    return marked.where("_quota IS NULL").select(*rows.columns).union(spared.select(*rows.columns))
+
+
 def with_following(
     rows: DataFrame, group: str, order: Sequence[Column | str], column: str, names: Sequence[str]
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -30,15 +30,18 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def unseen(batch: DataFrame, history: DataFrame) -> DataFrame:
+def unseen(batch: DataFrame, history: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """The distinct rows of ``batch`` that ``history`` lacks; nulls equal each other.
 
     Row hashes sift the history where it is read, so that only likely copies are shuffled: the
     hashes of the whole batch if it passes the broadcast check, or else those that both sides have
     if they do. The verdict itself always compares whole rows. It is an aggregation, so any number
     of copies of one row shrinks to one per task before the shuffle.
+
+    Args:
+        carried: Columns of ``batch`` that are not compared; a row gets the least of its copies'.
     """
-    columns = batch.columns
+    columns = [name for name in batch.columns if name not in carried]
     history = history.select(*columns)
     row_hash = F.xxhash64(*columns)
     hashes = batch.select(row_hash.alias("_hash")).distinct()
@@ -50,9 +53,9 @@ def unseen(batch: DataFrame, history: DataFrame) -> DataFrame:
         history = history.join(F.broadcast(hashes), row_hash == F.col("_hash"), "semi")
     return (
         batch.withColumn("_seen", F.lit(False))
-        .unionByName(history.withColumn("_seen", F.lit(True)))
+        .unionByName(history.withColumn("_seen", F.lit(True)), allowMissingColumns=True)
         .groupBy(*columns)
-        .agg(F.max("_seen").alias("_seen"))
+        .agg(F.max("_seen").alias("_seen"), *(F.min(name).alias(name) for name in carried))
         .where(~F.col("_seen"))
         .drop("_seen")
     )

@@ -56,17 +56,24 @@ def write_fact(
         strict: Fail if a play lost its user id.
         dense_ids: Number the plays 1, 2, 3, ... in time order, at the cost of a sort.
     """
-    with_ids = facts.with_dense_play_ids if dense_ids else facts.with_play_ids
 
     def write_plays() -> DataFrame:
-        return draft.replace(FACT_SONGPLAYS, with_ids(facts.plays_by_title(logs, dim_song)))
+        plays = facts.plays_by_title(logs, dim_song)
+        if dense_ids:
+            plays = facts.with_dense_play_ids(plays)
+        return draft.replace(FACT_SONGPLAYS, plays)
 
-    def report_lost_users() -> None:
-        suspects = _unusable(logs).groupBy("song", "user_id").count()
-        lost = suspects.join(facts.by_title(dim_song), "song", "semi")
-        _report(draft, LOST_PLAY_USER_IDS, lost.groupBy("user_id").sum("count"), strict)
+    return run_together(
+        draft.spark, write_plays, lambda: report_lost_users(draft, logs, dim_song, strict)
+    )[0]
 
-    return run_together(draft.spark, write_plays, report_lost_users)[0]
+
+def report_lost_users(
+    draft: Draft, logs: DataFrame, dim_song: DataFrame, strict: bool = False
+) -> None:
+    suspects = _unusable(logs).groupBy("song", "user_id").count()
+    lost = suspects.join(facts.by_title(dim_song), "song", "semi")
+    _report(draft, LOST_PLAY_USER_IDS, lost.groupBy("user_id").sum("count"), strict)
 
 
 def write_star(

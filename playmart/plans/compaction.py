@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.sources.records import is_filled
+from playmart.storage.catalog import Namespaces, register
 from playmart.storage.warehouse import Snapshot, Warehouse
 from playmart.tables import Table, fields
 
@@ -16,16 +17,19 @@ PACKED_SONG_FILES = Table(
 )
 
 
-def pack_song_files(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
-    """Replace the packed catalog: JSON Lines, one line per source file that isn't blank.
+def pack_song_files(
+    warehouse: Warehouse, raw: DataFrame, namespaces: Namespaces = Namespaces()
+) -> DataFrame:
+    """Replace ``data.packed_song_files``: JSON Lines, a line per source file that isn't blank.
 
     Opening a file costs far more than parsing the one song in it, so later loads read the packed
     form. Nothing is validated or deduplicated; only line breaks change, into spaces.
     """
     record = F.translate("raw_text", "\r\n", "  ").alias("record")
-    return warehouse.publish_table(
-        PACKED_SONG_FILES, raw.where(is_filled()).select("file_path", record).hint("rebalance")
-    )
+    lines = raw.where(is_filled()).select("file_path", record).hint("rebalance")
+    packed = warehouse.publish_table(PACKED_SONG_FILES, lines)
+    register(warehouse.current(), namespaces, [PACKED_SONG_FILES])
+    return packed
 
 
 def unpack(packed: DataFrame) -> DataFrame:

@@ -6,20 +6,17 @@ replay harmless: the second time, nothing in the delivery is new.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.times import utc_date
 from playmart.operators.joins import lookup_join
-from playmart.operators.sets import not_null, unseen
-from playmart.plans.staging import accept_delivery
+from playmart.operators.numbering import with_dense_key
+from playmart.operators.sets import not_null, union_all, unseen
+from playmart.plans.staging import RESENT_LOGS, accept_delivery, with_origin
 from playmart.session import run_together
 from playmart.sources.feeds import SONG_FEED, Feed
 from playmart.star import dimensions, facts
-from playmart.storage.warehouse import Draft, Warehouse
+from playmart.storage.warehouse import Draft, Warehouse, days_of
 from playmart.tables import (
     DIM_ARTIST,
     DIM_SONG,
@@ -28,20 +25,17 @@ from playmart.tables import (
     FACT_SONGPLAYS,
     STAGE_LOGS,
     STAGE_SONGS,
+    Table,
 )
 
-_MAX_TIME_RANGES = 32
-
 
 def append_plays(draft: Draft, plays: DataFrame) -> DataFrame:
-    """Add plays to the fact, with ids above all earlier ones, and their time dimension rows.
+    """Add plays to the fact, numbered on from its greatest id, and their time dimension rows.
 
     Returns the added plays as stored.
     """
-    last_id = draft.note(FACT_SONGPLAYS, "last_id")
-    if last_id is None:
-        last_id = greatest_play_id(draft.read(FACT_SONGPLAYS))
-    added = draft.append(FACT_SONGPLAYS, facts.with_play_ids(plays, after=last_id))
+    last_id = last_play_id(draft)
+    added = draft.append(FACT_SONGPLAYS, with_dense_key(plays, "songplay_id", (), last_id + 1))
     newest_id, _ = run_together(
         draft.spark,
         lambda: greatest_play_id(added),
@@ -51,30 +45,72 @@ def append_plays(draft: Draft, plays: DataFrame) -> DataFrame:
     return added
 
 
+def last_play_id(draft: Draft) -> int:
+    """The greatest id given out so far. It is noted, so that removing that play won't free it."""
+    if draft.note(FACT_SONGPLAYS, "last_id") is None:
+        draft.set_note(FACT_SONGPLAYS, "last_id", greatest_play_id(draft.read(FACT_SONGPLAYS)))
+    return draft.note(FACT_SONGPLAYS, "last_id")
+
+
 def greatest_play_id(fact: DataFrame) -> int:
     return fact.agg(F.max("songplay_id")).first()[0] or 0
 
 
-def extend_star(draft: Draft, events: DataFrame) -> DataFrame:
-    """Add the plays, times and users of newly staged events to the star; returns the plays."""
-    users = unseen(dimensions.dim_user(events), draft.read(DIM_USER))
+def extend_star(draft: Draft, events: DataFrame, recovered: DataFrame | None = None) -> DataFrame:
+    """Add the plays, times and users of newly staged events to the star; returns the plays.
+
+    Args:
+        recovered: Further plays, as from ``extend_catalog``, to be added in the same write.
+    """
+    plays = facts.plays_by_title(events, draft.require(DIM_SONG))
     added, _ = run_together(
         draft.spark,
-        lambda: append_plays(draft, facts.plays_by_title(events, draft.require(DIM_SONG))),
-        lambda: draft.append(DIM_USER, users),
+        lambda: append_plays(draft, plays if recovered is None else plays.unionByName(recovered)),
+        lambda: draft.append(DIM_USER, unseen(dimensions.dim_user(events), draft.read(DIM_USER))),
     )
     return added
 
 
-def add_log_delivery(draft: Draft, feed: Feed, raw: DataFrame) -> DataFrame:
-    """Add a log delivery's new events to staging and the star, and return their plays.
+def extend_catalog(draft: Draft, records: DataFrame) -> DataFrame:
+    """Add the new songs and artists of staged records; returns those songs' plays so far.
 
-    An event is new if no staged event equals it in every column, however late it is. Copies
-    within the delivery count once.
+    The title join dropped those events, or matched them to other songs only.
     """
-    delivered = accept_delivery(draft, feed, raw)
-    history = draft.require(STAGE_LOGS).where(_around_times_of(delivered))
-    return extend_star(draft, draft.append(STAGE_LOGS, unseen(delivered, history)))
+
+    def add(table: Table, rows: DataFrame) -> DataFrame:
+        return draft.append(table, unseen(rows, draft.require(table)))
+
+    songs, _ = run_together(
+        draft.spark,
+        lambda: add(DIM_SONG, dimensions.song_records(records)),
+        lambda: add(DIM_ARTIST, dimensions.artist_records(records)),
+    )
+    return facts.plays_by_title(draft.require(STAGE_LOGS), songs)
+
+
+def stage_new_events(draft: Draft, delivered: DataFrame) -> DataFrame:
+    """Stage the delivered events that no staged one equals in every column, and return them.
+
+    Copies within the delivery count once. Copies have the same time, so only the stored days
+    that the delivery has events of are opened, however late those are.
+    """
+    staging, days = with_origin(STAGE_LOGS), days_of(delivered, STAGE_LOGS.day())
+    history = draft.read(staging, days)
+    new = draft.append(staging, unseen(delivered, history, carried=["file_path"]))
+    stored = union_all([history, new, draft.read(RESENT_LOGS, days)])
+    draft.append(RESENT_LOGS, unseen(delivered, stored))
+    return new
+
+
+def stage_new_songs(draft: Draft, delivered: DataFrame) -> DataFrame:
+    """Stage the delivered records that no staged one equals in every column, and return them."""
+    new = unseen(delivered, draft.require(STAGE_SONGS), carried=["file_path"])
+    return draft.append(with_origin(STAGE_SONGS), new)
+
+
+def add_log_delivery(draft: Draft, feed: Feed, raw: DataFrame) -> DataFrame:
+    """Add a log delivery's new events to staging and the star, and return their plays."""
+    return extend_star(draft, stage_new_events(draft, accept_delivery(draft, feed, raw).good))
 
 
 def append_log_delivery(warehouse: Warehouse, feed: Feed, raw: DataFrame) -> DataFrame:
@@ -88,36 +124,12 @@ def append_log_delivery(warehouse: Warehouse, feed: Feed, raw: DataFrame) -> Dat
 def backfill_song_delivery(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """Add a catalog delivery's unknown songs, and return the past plays that they recover.
 
-    The title join dropped those events when the fact was built. Records of songs that are
-    already known are left to ``upserts.merge_song_delivery``.
+    Records of songs that are already known are left to ``upserts.merge_song_delivery``.
     """
     draft = warehouse.draft()
-    delivered = not_null(accept_delivery(draft, SONG_FEED, raw), "song_id")
+    delivered = not_null(accept_delivery(draft, SONG_FEED, raw).good, "song_id")
     late_ids = unseen(delivered.select("song_id"), draft.require(STAGE_SONGS))
-    records = draft.append(STAGE_SONGS, lookup_join(delivered, late_ids, "song_id", "semi"))
-    songs = draft.append(DIM_SONG, dimensions.dim_song(records))
-    artists = unseen(dimensions.artist_records(records), draft.read(DIM_ARTIST))
-    added, _ = run_together(
-        draft.spark,
-        lambda: append_plays(draft, facts.plays_by_title(draft.require(STAGE_LOGS), songs)),
-        lambda: draft.append(DIM_ARTIST, artists),
-    )
+    late = lookup_join(delivered, late_ids, "song_id", "semi")
+    added = append_plays(draft, extend_catalog(draft, draft.append(with_origin(STAGE_SONGS), late)))
     draft.publish()
     return added
-
-
-def _around_times_of(events: DataFrame) -> Column:
-    """A filter on ``ts`` that every one of ``events`` passes, and most of a long history doesn't.
-
-    It is a few ranges, which Parquet statistics can answer without reading the rows. They are cut
-    at the widest gaps between the events' days, so a stray date doesn't widen the rest.
-    """
-    ts = F.col("ts")
-    days = events.where(ts.isNotNull()).groupBy(utc_date(ts), ts < 0)
-    spans = sorted((row[-2], row[-1]) for row in days.agg(F.min(ts), F.max(ts)).collect())
-    if not spans:
-        return ts.isNull()
-    widest_first = sorted(range(1, len(spans)), key=lambda i: spans[i - 1][1] - spans[i][0])
-    cuts = [0, *sorted(widest_first[: _MAX_TIME_RANGES - 1]), len(spans)]
-    ranges = (ts.between(spans[a][0], spans[b - 1][1]) for a, b in zip(cuts, cuts[1:]))
-    return reduce(or_, ranges, ts.isNull())

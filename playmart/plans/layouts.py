@@ -1,8 +1,7 @@
-"""Physical layouts: tables sorted for range reads, and tables bucketed for repeated joins."""
+"""Reading by layout: ranges of a sorted table, and joins of tables in matching buckets."""
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import replace
 from functools import partial
 
@@ -10,88 +9,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import find_hot_keys
-from playmart.operators.numbering import sort_across_tasks, with_unique_key
-from playmart.operators.sizes import gathered_by, input_bytes
 from playmart.session import run_together
 from playmart.star.model import Star
-from playmart.storage.catalog import Namespaces, create_namespaces, drop_table
+from playmart.storage.catalog import Namespaces, register
+from playmart.storage.layout import bucket_count
 from playmart.storage.warehouse import Snapshot, Warehouse
 from playmart.tables import DIM_SONG, FACT_SONGPLAYS, Table
 
-BYTES_PER_BUCKET = 256 * 1024 * 1024
-# The most that Spark allows by default.
-MAX_BUCKETS = 100_000
+SONGS_BY_ID = replace(DIM_SONG, name="dim_song_by_song_id")
+PLAYS_BY_SONG = replace(
+    FACT_SONGPLAYS,
+    name="fact_songplays_by_song_id",
+    distributed_by="song_id",
+    sort_key=None,
+    split_by=None,
+)
 
 
-def sorted_copy(table: Table) -> Table:
-    return replace(table, name=f"{table.name}_sorted")
-
-
-def bucketed_copy(table: Table, key: str) -> Table:
-    return replace(table, name=f"{table.name}_by_{key}")
-
-
-def store_sorted(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
-    """Publish ``rows`` as a copy of ``table`` that is sorted on its sort key, nulls first.
+def read_range(snapshot: Snapshot, table: Table, start: str | int, end: str | int) -> DataFrame:
+    """The rows of a sorted table with a key of at least ``start`` and below ``end``.
 
-    Each file holds one range of keys, so Parquet statistics let a range read skip the others.
+    Other days are not opened, and Parquet statistics skip the other files and row groups.
     """
     if table.sort_key is None:
         raise ValueError(f"{table.name} declares no sort key")
-    in_order = sort_across_tasks(rows, [table.sort_key])
-    return warehouse.publish_table(sorted_copy(table), _complete(table, in_order))
-
-
-def read_range(snapshot: Snapshot, table: Table, start: str | int, end: str | int) -> DataFrame:
-    """The rows of the table's sorted copy with a key of at least ``start`` and below ``end``."""
+    days = None
+    if table.split_by == table.sort_key:
+        days = {day for day in snapshot.days(table) if start[:8] <= day.replace("-", "") < end}
     key = F.col(table.sort_key)
-    return snapshot.read(sorted_copy(table)).where((key >= start) & (key < end))
-
-
-def store_bucketed(
-    warehouse: Warehouse,
-    namespaces: Namespaces,
-    table: Table,
-    rows: DataFrame,
-    key: str,
-    buckets: int,
-) -> DataFrame:
-    """Store ``rows`` as a catalog table, a copy of ``table`` that is hashed on ``key``.
-
-    The catalog records the bucketing, so any later join or grouping on ``key`` needs no shuffle.
-    Gathering rows by bucket number gives one file per ordinary bucket, while several tasks
-    share the writing of a bucket that holds a hot key.
-    """
-    copy = bucketed_copy(table, key)
-    name = namespaces.name_of(copy)
-    create_namespaces(warehouse, namespaces)
-    drop_table(warehouse.spark, namespaces, copy)
-    bucketed = rows.withColumn("_bucket", F.pmod(F.hash(key), F.lit(buckets)))
-    (
-        _complete(table, gathered_by(bucketed, "_bucket"))
-        .write.bucketBy(buckets, key)
-        .sortBy(key)
-        .option("path", warehouse.path(f"bucketed/{copy.name}-{uuid.uuid4().hex[:12]}"))
-        .saveAsTable(name, format="parquet")
-    )
-    return warehouse.spark.table(name)
+    return snapshot.read(table, days).where((key >= start) & (key < end))
 
 
 def colocate_songs_and_plays(
     warehouse: Warehouse, namespaces: Namespaces, star: Star, buckets: int | None = None
 ) -> None:
-    """Store the song dimension and the fact in equally many buckets of ``song_id``.
+    """Publish the song dimension and the fact in equally many buckets of ``song_id``.
 
-    By default there is a bucket per core, or more if the plays' size calls for it.
+    The catalog records the buckets, so a later join or grouping on that key needs no shuffle. By
+    default their number follows the size of the plays.
     """
-    by_size = min(input_bytes(star.plays) // BYTES_PER_BUCKET, MAX_BUCKETS)
-    buckets = buckets or max(by_size, warehouse.spark.sparkContext.defaultParallelism)
-    store = partial(store_bucketed, warehouse, namespaces, key="song_id", buckets=buckets)
-    run_together(
-        warehouse.spark,
-        partial(store, DIM_SONG, star.dim_song),
-        partial(store, FACT_SONGPLAYS, star.plays),
-    )
+    draft, contents = warehouse.draft(), {SONGS_BY_ID: star.dim_song, PLAYS_BY_SONG: star.plays}
+    for table in contents:
+        draft.create(table)
+        draft.set_note(table, "buckets", buckets or bucket_count(star.plays))
+    run_together(warehouse.spark, *(partial(draft.append, *pair) for pair in contents.items()))
+    register(draft.publish(), namespaces, contents)
 
 
 def song_audiences(warehouse: Warehouse, namespaces: Namespaces) -> DataFrame:
@@ -101,8 +63,7 @@ def song_audiences(warehouse: Warehouse, namespaces: Namespaces) -> DataFrame:
     if there are any, are counted from the same files split by size.
     """
     songs, plays = (
-        warehouse.spark.table(namespaces.name_of(bucketed_copy(table, "song_id")))
-        for table in (DIM_SONG, FACT_SONGPLAYS)
+        warehouse.spark.table(namespaces.name_of(table)) for table in (SONGS_BY_ID, PLAYS_BY_SONG)
     )
     hot = find_hot_keys(plays, ["song_id"])
     if hot is None:
@@ -119,11 +80,6 @@ def song_audiences(warehouse: Warehouse, namespaces: Namespaces) -> DataFrame:
     )
 
 
-def _complete(table: Table, rows: DataFrame) -> DataFrame:
-    """``rows`` with the table's columns. Plays that were never stored get their ids here."""
-    return table.conform(with_unique_key(rows, table.primary_key) if table.primary_key else rows)
-
-
 def _with_audience(songs: DataFrame, plays: DataFrame) -> DataFrame:
     audiences = plays.groupBy("song_id").agg(
         F.count("*").alias("plays"), F.count_distinct("user_id").alias("listeners")

@@ -7,17 +7,43 @@ new warehouse in the cluster's scratch space, which makes the call a trial run.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playmart.audits import inventory, sanity, volumes
-from playmart.plans import building, deliveries, layouts, staging, summaries, upserts
+from playmart.audits.layouts import layout_report
+from playmart.operators.sets import union_all
+from playmart.plans import (
+    building,
+    deliveries,
+    evolution,
+    layouts,
+    refresh,
+    removals,
+    staging,
+    summaries,
+    upserts,
+)
+from playmart.session import run_together
 from playmart.sources.folders import LOG_LINES, SONG_FILES, DataFolder
 from playmart.star import facts, joins
 from playmart.star.model import Star
-from playmart.storage.catalog import Namespaces
+from playmart.storage.catalog import Namespaces, register
 from playmart.storage.warehouse import Draft, Warehouse
-from playmart.tables import FACT_SONGPLAYS, STAGE_LOGS, STAGE_SONGS, STAGING_TABLES, STAR_TABLES
+from playmart.tables import (
+    FACT_SONGPLAYS,
+    STAGE_LOGS,
+    STAGE_SONGS,
+    STAGING_TABLES,
+    STAR_TABLES,
+    Table,
+)
+
+NEW_LOG_COLUMNS = (
+    "client_build int $.client.build; first_tag string(255) $.tags[0]; offline boolean $.offline"
+)
 
 
 def build_dim_song(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -73,13 +99,15 @@ def songplays_by_title_and_artist(
     """Write a second fact, in which the artist's name must agree as well as the title."""
     star = Star.open(spark, folder)
     plays = facts.plays_by_title_and_artist(star.stage_logs, star.dim_song, star.dim_artist)
-    return Warehouse(spark, target).publish_table(facts.FACT_BY_ARTIST, facts.with_play_ids(plays))
+    return Warehouse(spark, target).publish_table(facts.FACT_BY_ARTIST, plays)
 
 
 def star_join_export(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Replace the export for reporting tools: one wide row per resolved play."""
-    wide = joins.wide_plays(Star.open(spark, folder))
-    return Warehouse(spark, target).publish_table(joins.WIDE_SONGPLAYS, wide)
+    """Replace ``data.wide_songplays``, for reporting tools: one wide row per resolved play."""
+    warehouse, wide = Warehouse(spark, target), joins.wide_plays(Star.open(spark, folder))
+    stored = warehouse.publish_table(joins.WIDE_SONGPLAYS, wide)
+    register(warehouse.current(), _namespaces(target), [joins.WIDE_SONGPLAYS])
+    return stored
 
 
 def sorted_fact_time_range(
@@ -91,7 +119,7 @@ def sorted_fact_time_range(
 ) -> DataFrame:
     """Store the fact sorted on ``time_id``, and read the plays from ``start`` up to ``end``."""
     warehouse = Warehouse(spark, target)
-    layouts.store_sorted(warehouse, FACT_SONGPLAYS, Star.open(spark, folder).plays)
+    warehouse.publish_table(FACT_SONGPLAYS, Star.open(spark, folder).plays)
     return layouts.read_range(warehouse.current(), FACT_SONGPLAYS, start, end)
 
 
@@ -99,9 +127,7 @@ def distributed_song_tables(
     spark: SparkSession, folder: str, target: str | None = None, buckets: int | None = None
 ) -> DataFrame:
     """Store songs and plays bucketed on ``song_id``; returns each song's plays and listeners."""
-    warehouse = Warehouse(spark, target)
-    # A trial run must not take over the catalog names of the real warehouse.
-    namespaces = Namespaces() if target else Namespaces.unique()
+    warehouse, namespaces = Warehouse(spark, target), _namespaces(target)
     layouts.colocate_songs_and_plays(warehouse, namespaces, Star.open(spark, folder), buckets)
     return layouts.song_audiences(warehouse, namespaces)
 
@@ -128,7 +154,7 @@ def append_new_songplays(spark: SparkSession, folder: str, target: str | None =
 def delivery_impact(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """A dry run of ``append_new_songplays``: the rows that each star table would gain or lose."""
     data = DataFolder(spark, folder)
-    warehouse = _with_star(data, target)
+    warehouse = _with_star(data, Warehouse(spark, target).current().trial().root)
     draft = warehouse.draft()
     deliveries.add_log_delivery(draft, data.log_feed(), data.read(LOG_LINES))
     return volumes.version_changes(warehouse.snapshot(draft.version), draft)
@@ -143,14 +169,15 @@ def backfill_late_songs(spark: SparkSession, folder: str, target: str | None = N
 def upsert_dim_user(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Merge the log delivery into the table of current users."""
     data = DataFolder(spark, folder)
-    warehouse = _with_history(data, target)
+    warehouse = _with_history(data, target, STAGE_LOGS)
     return upserts.merge_user_delivery(warehouse, data.log_feed(), data.read(LOG_LINES))
 
 
 def upsert_dim_song(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Merge the catalog delivery into the table of current songs."""
     data = DataFolder(spark, folder)
-    return upserts.merge_song_delivery(_with_history(data, target), data.read(SONG_FILES))
+    warehouse = _with_history(data, target, STAGE_SONGS)
+    return upserts.merge_song_delivery(warehouse, data.read(SONG_FILES))
 
 
 def merge_daily_artist_plays(
@@ -158,9 +185,7 @@ def merge_daily_artist_plays(
 ) -> DataFrame:
     """Append the log delivery and merge its plays into the counts per day and artist."""
     data = DataFolder(spark, folder)
-    warehouse = _with_star(data, target)
-    # Catching up beforehand leaves only the delivery's plays to be reported as added.
-    summaries.merge_daily_plays(warehouse)
+    warehouse = _with_star(data, target, summaries.DAILY_ARTIST_PLAYS)
     deliveries.append_log_delivery(warehouse, data.log_feed(), data.read(LOG_LINES))
     return summaries.merge_daily_plays(warehouse)
 
@@ -174,6 +199,70 @@ def approx_artist_listeners(
     return summaries.estimate_listeners(stored)
 
 
+def incremental_refresh(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Add both deliveries to staging, the star and the daily plays; returns how each table grew."""
+    data, summary = DataFolder(spark, folder), summaries.DAILY_ARTIST_PLAYS
+    warehouse = _with_star(data, target, summary)
+    before, updated = warehouse.current(), refresh.apply_deliveries(warehouse, data.delivery())
+    grown = inventory.growth(before, updated.snapshot, summary)
+    return grown.select("table_name", "row_count", "added", "distinct_keys", "plays")
+
+
+def star_with_declared_layout(
+    spark: SparkSession, folder: str, target: str | None = None
+) -> DataFrame:
+    """Check on the stored files that the star is sorted and distributed, and stays so when fed."""
+    data = DataFolder(spark, folder)
+    warehouse = _with_star(data, target)
+    built, updated = warehouse.current(), refresh.apply_deliveries(warehouse, data.delivery())
+    return union_all(
+        layout_report(snapshot).select(F.lit(phase).alias("phase"), "*")
+        for phase, snapshot in [("built", built), ("updated", updated.snapshot)]
+    )
+
+
+def erase_user(
+    spark: SparkSession, folder: str, target: str | None = None, user: int = 42
+) -> DataFrame:
+    """Remove a user from staging, the star and the summaries; returns what each table lost."""
+    warehouse = _with_star(DataFolder(spark, folder), target, *summaries.SUMMARIES)
+    before, after = warehouse.current(), removals.erase_user(warehouse, user)
+    shrunk = inventory.growth(before, after, *summaries.SUMMARIES)
+    return shrunk.select("table_name", "row_count", "removed", "plays")
+
+
+def withdraw_log_delivery(
+    spark: SparkSession, folder: str, target: str | None = None, delivery: str = "logs/2025/03/29/"
+) -> DataFrame:
+    """Take one folder of log files back out; returns what each table lost.
+
+    A new warehouse is first built from the raw records.
+    """
+    warehouse = Warehouse(spark, target)
+    if not warehouse.current().has(STAGE_LOGS):
+        refresh.rebuild(warehouse, DataFolder(spark, folder).delivery())
+    shrunk = inventory.growth(warehouse.current(), removals.withdraw_logs(warehouse, delivery))
+    return shrunk.select("table_name", "row_count", "distinct_keys", "rejected", "removed")
+
+
+def evolve_log_schema(
+    spark: SparkSession, folder: str, target: str | None = None, columns: str = NEW_LOG_COLUMNS
+) -> DataFrame:
+    """Add columns to the staged log, append all good lines of the delivery, and return the log."""
+    data = DataFolder(spark, folder)
+    draft = _with_history(data, target, STAGE_LOGS).draft()
+    evolution.add_log_columns(draft, evolution.parse_columns(columns))
+    staged, _ = staging.append_records(draft, data.log_feed(), data.read(LOG_LINES))
+    if draft.has(FACT_SONGPLAYS):
+        deliveries.extend_star(draft, staged)
+    return draft.publish().read(STAGE_LOGS)
+
+
+def _namespaces(target: str | None) -> Namespaces:
+    """The usual catalog names, which a trial run must not take from the real warehouse."""
+    return Namespaces() if target else Namespaces.unique()
+
+
 def _publish(
     spark: SparkSession, target: str | None, write: Callable[[Draft], DataFrame]
 ) -> DataFrame:
@@ -192,21 +281,34 @@ def _published_star(
     return Star.from_snapshot(snapshot)
 
 
-def _with_history(data: DataFolder, target: str | None) -> Warehouse:
-    """The warehouse at ``target``. If it has no staging yet, it adopts the folder's history."""
-    warehouse = Warehouse(data.spark, target)
-    draft = warehouse.draft()
-    if missing := [table for table in STAGING_TABLES if not draft.has(table)]:
-        for table in missing:
-            draft.attach(table, data.path(table))
+def _with_history(data: DataFolder, target: str | None, table: Table) -> Warehouse:
+    """The warehouse at ``target``. If it lacks the staging table, it adopts the folder's."""
+    draft = Warehouse(data.spark, target).draft()
+    if not draft.has(table):
+        _adopt(draft, data, table)
+        draft.publish()
+    return draft.warehouse
+
+
+def _with_star(data: DataFolder, target: str | None, *kept: Table) -> Warehouse:
+    """The warehouse at ``target``, given staging, the star and current summaries if need be."""
+    spark, draft = data.spark, Warehouse(data.spark, target).draft()
+    steps = [partial(_adopt, draft, data, t) for t in STAGING_TABLES if not draft.has(t)]
+    if not all(map(draft.has, STAR_TABLES)):
+        staged = (draft.read(t) if draft.has(t) else data.read(t) for t in STAGING_TABLES)
+        steps.append(partial(building.write_star, draft, *staged))
+    if steps:
+        run_together(spark, *steps)
+        draft = draft.publish().warehouse.draft()
+    if kept:
+        run_together(spark, *(partial(summaries.catch_up, draft, table) for table in kept))
         draft.publish()
-    return warehouse
+    return draft.warehouse
 
 
-def _with_star(data: DataFolder, target: str | None) -> Warehouse:
-    """``_with_history``, with the star built if it never was."""
-    warehouse = _with_history(data, target)
-    current = warehouse.current()
-    if not all(current.has(table) for table in STAR_TABLES):
-        building.publish_star(warehouse, current.read(STAGE_LOGS), current.read(STAGE_SONGS))
-    return warehouse
+def _adopt(draft: Draft, data: DataFolder, table: Table) -> None:
+    """The log is copied once, to be stored by day; the catalog is read where it lies."""
+    if table.split_by:
+        draft.append(table, data.read(table))
+    else:
+        draft.attach(table, data.path(table))

@@ -1,22 +1,28 @@
-"""The whole job: reset the warehouse, load both feeds, build the star and check it."""
+"""The two whole jobs: rebuild the warehouse from raw JSON, or add the next deliveries to it."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from playmart.audits.sanity import sanity_suite
-from playmart.plans.building import LOST_PLAY_USER_IDS, SKIPPED_USER_IDS, write_star
-from playmart.plans.staging import stage_records
+from playmart.plans import deliveries, summaries, upserts
+from playmart.plans.building import write_star
+from playmart.plans.derived import DERIVED_TABLES, STREAMED_TABLES, publish_names
+from playmart.plans.staging import accept_delivery, stage_records
 from playmart.session import run_together
-from playmart.sources.feeds import SONG_FEED, log_feed
+from playmart.sources.feeds import SONG_FEED, Feed, log_feed
 from playmart.sources.raw import read_documents, read_lines
 from playmart.star.model import Star
-from playmart.storage.catalog import Namespaces, register
+from playmart.storage.catalog import Namespaces
+from playmart.storage.progress import restart_streams
+from playmart.storage.scratch import short_lived_intermediates
 from playmart.storage.warehouse import Draft, Snapshot, Warehouse
-from playmart.tables import REJECTED_LOGS, REJECTED_SONGS, WAREHOUSE_TABLES
+from playmart.tables import STAGE_LOGS, STAGE_SONGS, WAREHOUSE_TABLES, Table
 
 
 @dataclass(frozen=True)
@@ -27,17 +33,33 @@ class Refreshed:
     checks: list[Row]
 
 
+class LoadCount(NamedTuple):
+    """The records of a delivery that were new to staging, and those that were bad."""
+
+    source: str
+    staged: int
+    rejected: int
+
+
+@dataclass(frozen=True)
+class Updated:
+    """What an update published, and what became of each delivery."""
+
+    snapshot: Snapshot
+    loads: list[LoadCount]
+
+
 def reset(warehouse: Warehouse, namespaces: Namespaces = Namespaces()) -> Snapshot:
     """Replace the seven tables with empty, typed ones, creating the namespaces if need be.
 
-    Other tables in the namespaces stay. The dropped rows' files belong to no current table any
-    more, and ``Warehouse.unused_paths`` lists them.
+    What was derived from them goes too, and streams start over. Other tables stay. The dropped
+    rows' files belong to no current table any more, and ``Warehouse.unused_paths`` lists them.
     """
     draft = _without_tables(warehouse)
     for table in WAREHOUSE_TABLES:
         draft.create(table)
     snapshot = draft.publish()
-    register(snapshot, namespaces)
+    publish_names(snapshot, namespaces)
     return snapshot
 
 
@@ -63,22 +85,103 @@ def refresh(
         strict: Fail on a bad record or an unusable user id instead of reporting it.
         dense_ids: Number the plays 1, 2, 3, ... in time order, at the cost of a sort.
     """
-    logs = log_feed(json_paths)
-    draft = _without_tables(Warehouse(spark, target))
-    run_together(
+    raw = read_deliveries(spark, log_folder, song_folder, json_paths)
+    snapshot = rebuild(Warehouse(spark, target), raw, strict, dense_ids)
+    _, checks = run_together(
         spark,
-        lambda: stage_records(draft, logs, read_lines(spark, log_folder), strict),
-        lambda: stage_records(draft, SONG_FEED, read_documents(spark, song_folder), strict),
+        lambda: publish_names(snapshot, namespaces),
+        lambda: sanity_suite(Star.from_snapshot(snapshot)).collect(),
     )
-    write_star(draft, draft.read(logs.table), draft.read(SONG_FEED.table), strict, dense_ids)
-    snapshot = draft.publish()
-    register(snapshot, namespaces)
-    return Refreshed(snapshot, sanity_suite(Star.from_snapshot(snapshot)).collect())
+    return Refreshed(snapshot, checks)
+
+
+def update(
+    spark: SparkSession,
+    log_folder: str | None,
+    song_folder: str | None,
+    json_paths: Sequence[str],
+    target: str,
+    namespaces: Namespaces = Namespaces(),
+) -> Updated:
+    """Add a log delivery, a catalog delivery or both to the warehouse at ``target``.
+
+    See ``refresh`` for the arguments and ``apply_deliveries`` for the result.
+    """
+    raw = read_deliveries(spark, log_folder, song_folder, json_paths)
+    updated = apply_deliveries(Warehouse(spark, target), raw)
+    publish_names(updated.snapshot, namespaces)
+    return updated
+
+
+def read_deliveries(
+    spark: SparkSession, log_folder: str | None, song_folder: str | None, json_paths: Sequence[str]
+) -> dict[Feed, DataFrame]:
+    """The raw records of each feed whose folder is given."""
+    logs = {log_feed(json_paths): read_lines(spark, log_folder)} if log_folder else {}
+    return logs | ({SONG_FEED: read_documents(spark, song_folder)} if song_folder else {})
+
+
+def rebuild(
+    warehouse: Warehouse,
+    raw: Mapping[Feed, DataFrame],
+    strict: bool = False,
+    dense_ids: bool = False,
+) -> Snapshot:
+    """Publish staging and the star from the raw records of both feeds, in place of all else."""
+    draft = _without_tables(warehouse)
+    run_together(warehouse.spark, *(partial(stage_records, draft, *f, strict) for f in raw.items()))
+    write_star(draft, draft.require(STAGE_LOGS), draft.require(STAGE_SONGS), strict, dense_ids)
+    return draft.publish()
+
+
+def apply_deliveries(warehouse: Warehouse, raw: Mapping[Feed, DataFrame]) -> Updated:
+    """Stage the records that are new, and publish what a rebuild would give as one version.
+
+    New events match old and new songs, and old events match the new songs. Earlier plays keep
+    their ids, and a replay adds nothing. The daily plays are brought up to date, and so are the
+    listener sketches and the current users and songs if the warehouse keeps them.
+    """
+    spark, draft = warehouse.spark, warehouse.draft()
+    with short_lived_intermediates():
+        accepted = run_together(spark, *(partial(accept_delivery, draft, *f) for f in raw.items()))
+        good = {feed.table: delivery.good for feed, delivery in zip(raw, accepted)}
+        staged = _extend(draft, good)
+        _follow(draft, good)
+        loads = [
+            LoadCount(feed.name, staged[feed.table].count(), delivery.bad.count())
+            for feed, delivery in zip(raw, accepted)
+        ]
+    return Updated(draft.publish(), loads)
+
+
+def _extend(draft: Draft, good: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
+    """Add to staging and the star, and return the rows that each staging table gained."""
+    staged, recovered = {}, None
+    if STAGE_SONGS in good:
+        staged[STAGE_SONGS] = deliveries.stage_new_songs(draft, good[STAGE_SONGS])
+        recovered = deliveries.extend_catalog(draft, staged[STAGE_SONGS])
+    if STAGE_LOGS in good:
+        staged[STAGE_LOGS] = deliveries.stage_new_events(draft, good[STAGE_LOGS])
+        deliveries.extend_star(draft, staged[STAGE_LOGS], recovered)
+    else:
+        deliveries.append_plays(draft, recovered)
+    return staged
+
+
+def _follow(draft: Draft, good: Mapping[Table, DataFrame]) -> None:
+    steps = [partial(summaries.catch_up, draft, summaries.DAILY_ARTIST_PLAYS)]
+    if draft.has(summaries.DAILY_ARTIST_SKETCHES):
+        steps.append(partial(summaries.catch_up, draft, summaries.DAILY_ARTIST_SKETCHES))
+    if draft.has(upserts.CURRENT_USERS) and STAGE_LOGS in good:
+        steps.append(partial(upserts.merge_users, draft, good[STAGE_LOGS]))
+    if draft.has(upserts.CURRENT_SONGS) and STAGE_SONGS in good:
+        steps.append(partial(upserts.merge_songs, draft, good[STAGE_SONGS]))
+    run_together(draft.spark, *steps)
 
 
 def _without_tables(warehouse: Warehouse) -> Draft:
-    """A draft without the seven tables and the reports that their loads left."""
+    """A draft without the seven tables, what was derived from them and the streams' progress."""
     draft = warehouse.draft()
-    draft.drop(REJECTED_LOGS, REJECTED_SONGS, SKIPPED_USER_IDS, LOST_PLAY_USER_IDS)
-    draft.drop(*WAREHOUSE_TABLES)
+    draft.drop(*WAREHOUSE_TABLES, *DERIVED_TABLES)
+    restart_streams(draft, *STREAMED_TABLES)
     return draft

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +14,28 @@ from playmart.operators.joins import lookup_join
 from playmart.operators.sets import union_all
 from playmart.session import run_together
 from playmart.sources.feeds import Feed
+from playmart.sources.raw import source_folder
 from playmart.sources.records import bad_records, check_records, good_records
+from playmart.storage.progress import restart_streams
 from playmart.storage.scratch import materialize
 from playmart.storage.warehouse import Draft, Snapshot, Warehouse
-from playmart.tables import Table
+from playmart.tables import STAGE_LOGS, Table, fields
+
+# The log files whose lines are in staging, which a stream that watches their folder passes over.
+LOADED_FILES = Table(
+    "loaded_files",
+    fields(folder="string", file_path="string", staged_rows="bigint", rejected_rows="bigint"),
+)
+# Delivered events that were not staged because another file had brought them already. They take
+# that copy's place if its file is withdrawn.
+RESENT_LOGS = replace(STAGE_LOGS.extended(file_path="string"), name="resent_logs")
+
+
+class Delivery(NamedTuple):
+    """Validated records: the ``good`` ones as staging rows with their file, and the ``bad``."""
+
+    good: DataFrame
+    bad: DataFrame
 
 
 class BadRecordsError(ValueError):
@@ -27,14 +47,22 @@ def with_origin(table: Table) -> Table:
     return table.extended(file_path="string")
 
 
+def as_evolved(snapshot: Snapshot, feed: Feed) -> Feed:
+    """``feed`` with the columns, and their paths, that were added to its table in the warehouse."""
+    table, paths = snapshot.declared(feed.table), snapshot.note(feed.table, "added_paths", {})
+    added = (paths[name] for name in table.columns[len(feed.paths) :])
+    return replace(feed, table=table, paths=(*feed.paths, *added))
+
+
 def stage_records(draft: Draft, feed: Feed, raw: DataFrame, strict: bool = False) -> None:
     """Replace the feed's staging table and quarantine in ``draft``, parsing each record once.
 
     Raises:
         BadRecordsError: If ``strict`` and any record is bad.
     """
-    draft.drop(feed.table, feed.quarantine)
-    _, rejected = append_records(draft, feed, raw)
+    _empty(draft, feed)
+    staged, rejected = append_records(draft, feed, raw)
+    _list_files(draft, feed, raw, staged, rejected)
     if strict and (example := rejected.first()):
         fault = f"{example.reason} in {example.column_name or 'the record'}"
         raise BadRecordsError(
@@ -44,12 +72,22 @@ def stage_records(draft: Draft, feed: Feed, raw: DataFrame, strict: bool = False
 
 def append_records(draft: Draft, feed: Feed, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Add records to the feed's staging table or quarantine; returns what each received."""
-    checked = check_records(raw, feed)
+    checked = check_records(raw, as_evolved(draft, feed))
     return draft.append_either(
         checked, F.isnull("reason"), with_origin(feed.table), feed.quarantine
     )
 
 
+def rows_per_file(staged: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Each ``file_path`` with its ``staged_rows`` and ``rejected_rows``."""
+    return (
+        staged.selectExpr("file_path", "true AS good")
+        .union(rejected.selectExpr("file_path", "false"))
+        .groupBy("file_path")
+        .agg(F.expr("count_if(good) AS staged_rows"), F.expr("count_if(NOT good) AS rejected_rows"))
+    )
+
+
 def load_staging(
     warehouse: Warehouse, feed: Feed, raw: DataFrame, strict: bool = False
 ) -> Snapshot:
@@ -59,17 +97,18 @@ def load_staging(
     return draft.publish()
 
 
-def accept_delivery(draft: Draft, feed: Feed, raw: DataFrame) -> DataFrame:
-    """Validate a delivery for an incremental job and return its good rows.
+def accept_delivery(draft: Draft, feed: Feed, raw: DataFrame) -> Delivery:
+    """Validate a delivery for an incremental job, parsing each record once.
 
     Bad records join the quarantine unless it has them from the same file already, so replaying
     a delivery, or giving it to several jobs, reports each fault once.
     """
+    feed = as_evolved(draft, feed)
     checked = materialize(check_records(raw, feed))
     identity = ["file_path", "raw_text"]
     known = draft.read(feed.quarantine).select(*identity).distinct()
     draft.append(feed.quarantine, lookup_join(bad_records(checked), known, identity, "anti"))
-    return feed.table.conform(good_records(checked))
+    return Delivery(with_origin(feed.table).conform(good_records(checked)), bad_records(checked))
 
 
 def quarantine_bad_records(warehouse: Warehouse, deliveries: Mapping[Feed, DataFrame]) -> DataFrame:
@@ -97,20 +136,39 @@ def load_clean_folders(warehouse: Warehouse, deliveries: Mapping[Feed, DataFrame
     return union_all(outcomes)
 
 
+def _empty(draft: Draft, feed: Feed) -> None:
+    """Forget all that was loaded from ``feed``, but not the columns that were added for it."""
+    for table in (feed.table, feed.quarantine):
+        draft.truncate(table)
+    if feed.table == STAGE_LOGS:
+        draft.truncate(RESENT_LOGS)
+        restart_streams(draft, LOADED_FILES)
+
+
+def _list_files(
+    draft: Draft, feed: Feed, raw: DataFrame, staged: DataFrame, rejected: DataFrame
+) -> None:
+    if feed.table == STAGE_LOGS:
+        folder = F.lit(source_folder(raw))
+        draft.replace(LOADED_FILES, rows_per_file(staged, rejected).withColumn("folder", folder))
+
+
 def _folder() -> Column:
     return F.regexp_extract("file_path", r"(?s)\A(.*)/", 1).alias("folder")
 
 
 def _load_clean_folders(draft: Draft, feed: Feed, raw: DataFrame) -> DataFrame:
-    checked = materialize(check_records(raw, feed).select("*", _folder()))
+    checked = materialize(check_records(raw, as_evolved(draft, feed)).select("*", _folder()))
     verdicts = materialize(
         checked.groupBy("folder").agg(
             F.count("*").alias("records"), F.count("reason").alias("faults")
         )
     )
     failed = verdicts.where(F.col("faults") > 0).select("folder")
-    draft.replace(feed.quarantine, bad_records(checked))
-    staged = draft.replace(with_origin(feed.table), lookup_join(checked, failed, "folder", "anti"))
+    _empty(draft, feed)
+    rejected = draft.append(feed.quarantine, bad_records(checked))
+    staged = draft.append(with_origin(feed.table), lookup_join(checked, failed, "folder", "anti"))
+    _list_files(draft, feed, raw, staged, rejected.limit(0))
     return (
         raw.groupBy(_folder())
         .agg(F.count_distinct("file_path").alias("files"))

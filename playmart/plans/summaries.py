@@ -6,8 +6,6 @@ last id it has seen. A rebuilt fact has other ids, so the next merge starts the
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +21,7 @@ DAILY_ARTIST_PLAYS = Table(
     split_by="play_date",
 )
 DAILY_ARTIST_SKETCHES = Table(
-    "daily_artist_sketches",
+    "daily_artist_listeners",
     fields(play_date="date", artist_id="string", listeners="binary"),
     split_by="play_date",
 )
@@ -45,22 +43,61 @@ def daily_sketches(plays: DataFrame) -> DataFrame:
     return _per_day_and_artist(not_null(plays, "user_id"), sketch)
 
 
+# How each summary is derived from plays, and the aggregate that merges its rows.
+SUMMARIES = {
+    DAILY_ARTIST_PLAYS: (daily_plays, "sum(plays) AS plays"),
+    DAILY_ARTIST_SKETCHES: (daily_sketches, "hll_union_agg(listeners) AS listeners"),
+}
+
+
 def merge_daily_plays(warehouse: Warehouse) -> DataFrame:
     """Bring ``daily_artist_plays`` up to date; returns it with the part ``added`` just now."""
     draft = warehouse.draft()
-    added = _catch_up(draft, DAILY_ARTIST_PLAYS, daily_plays, F.sum("plays").alias("plays"))
+    added = catch_up(draft, DAILY_ARTIST_PLAYS)
     summary = draft.publish().read(DAILY_ARTIST_PLAYS)
     return summary.join(added.withColumnRenamed("plays", "added"), _GRAIN, "left").fillna(0)
 
 
 def merge_daily_sketches(warehouse: Warehouse) -> DataFrame:
-    """Bring ``daily_artist_sketches`` up to date and return it."""
+    """Bring ``daily_artist_listeners`` up to date and return it."""
     draft = warehouse.draft()
-    united = F.hll_union_agg("listeners").alias("listeners")
-    _catch_up(draft, DAILY_ARTIST_SKETCHES, daily_sketches, united)
+    catch_up(draft, DAILY_ARTIST_SKETCHES)
     return draft.publish().read(DAILY_ARTIST_SKETCHES)
 
 
+def catch_up(draft: Draft, table: Table) -> DataFrame:
+    """Merge the plays that a summary hasn't seen into it, and return the summary of those."""
+    summarise, merged = SUMMARIES[table]
+    seen = draft.note(table, "seen", {})
+    if draft.has(FACT_SONGPLAYS) and seen.get("fact") == draft.identity(FACT_SONGPLAYS):
+        # Folders that were there last time aren't opened. Compaction moves old plays to new ones.
+        last_id, last_version = seen["last_id"], draft.warehouse.snapshot(seen["version"])
+        newer = draft.read_unshared(FACT_SONGPLAYS, _as_merged(table, last_version))
+        plays = newer.where(F.col("songplay_id") > last_id)
+        added = materialize(summarise(plays))
+        reopened = draft.read(table, days_of(added, "play_date")).unionByName(added)
+        draft.replace_days(table, reopened.groupBy(*_GRAIN).agg(F.expr(merged)))
+    else:
+        plays, last_id = draft.require(FACT_SONGPLAYS), 0
+        added = draft.replace(table, summarise(plays))
+    seen = {
+        "fact": draft.identity(FACT_SONGPLAYS),
+        "version": draft.version,
+        "last_id": max(last_id, greatest_play_id(plays)),
+    }
+    draft.set_note(table, "seen", seen)
+    return added
+
+
+def recount(draft: Draft, table: Table, plays: DataFrame, days: set[str]) -> None:
+    """Derive some days of a summary again from all their ``plays``, if the summary is kept."""
+    if draft.has(table):
+        seen = draft.note(table, "seen", {})
+        if seen.get("fact") == draft.identity(FACT_SONGPLAYS):
+            plays = plays.where(F.col("songplay_id") <= seen["last_id"])
+        draft.rewrite(table, SUMMARIES[table][0](plays), days)
+
+
 def estimate_listeners(sketches: DataFrame) -> DataFrame:
     """Each artist's distinct listeners per ``period``, ``YYYY-MM`` or ``all``, from sketches."""
     month = F.substring(F.col("play_date").cast("string"), 1, len("YYYY-MM"))
@@ -76,26 +113,10 @@ def _per_day_and_artist(plays: DataFrame, measure: Column) -> DataFrame:
     return not_null(plays, "start_ts", "artist_id").groupBy(play_date, "artist_id").agg(measure)
 
 
-def _catch_up(
-    draft: Draft, table: Table, summarise: Callable[[DataFrame], DataFrame], combine: Column
-) -> DataFrame:
-    """Merge the plays that ``table`` hasn't seen into it, and return their summary."""
-    plays, last_id = draft.require(FACT_SONGPLAYS), 0
-    seen = draft.note(table, "seen", {})
-    if seen.get("fact") == draft.identity(FACT_SONGPLAYS):
-        # Folders that were there last time aren't opened. Compaction moves old plays to new ones.
-        last_id, last_version = seen["last_id"], draft.warehouse.snapshot(seen["version"])
-        newer = draft.read_unshared(FACT_SONGPLAYS, last_version)
-        plays = newer.where(F.col("songplay_id") > last_id)
-        added = materialize(summarise(plays))
-        reopened = draft.read(table, days_of(added, "play_date"))
-        draft.replace_days(table, reopened.unionByName(added).groupBy(*_GRAIN).agg(combine))
-    else:
-        added = draft.replace(table, summarise(plays))
-    seen = {
-        "fact": draft.identity(FACT_SONGPLAYS),
-        "version": draft.version,
-        "last_id": max(last_id, greatest_play_id(plays)),
-    }
-    draft.set_note(table, "seen", seen)
-    return added
+def _as_merged(table: Table, start: Snapshot) -> Snapshot:
+    """The version published by the merge that began at ``start``, unless another job came first."""
+    if start.version + 1 in start.warehouse.versions():
+        following = start.warehouse.snapshot(start.version + 1)
+        if following.note(table, "seen", {}).get("version") == start.version:
+            return following
+    return start

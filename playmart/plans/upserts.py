@@ -1,52 +1,88 @@
-"""Tables with one current row per user and per song, kept up to date from deliveries."""
+"""Tables with one current row per user and per song, kept up to date from deliveries.
+
+A merge stores only the rows that it changes; see ``Draft.merge``. A table starts from the staged
+history, and does so again whenever staging has been replaced.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from playmart.operators.versions import greatest_per_key, merge_by_key, with_action
+from playmart.operators.sets import unseen
+from playmart.operators.versions import greatest_per_key, with_action
 from playmart.plans.staging import accept_delivery
 from playmart.sources.feeds import SONG_FEED, Feed
 from playmart.star.canonical import USER_RECENCY, latest_users, preferred_songs
+from playmart.storage.scratch import materialize
 from playmart.storage.warehouse import Draft, Warehouse
 from playmart.tables import DIM_SONG, DIM_USER, STAGE_LOGS, STAGE_SONGS, Table, fields
 
 CURRENT_USERS = Table(
-    "current_users", DIM_USER.fields + fields(last_ts="bigint"), primary_key="user_id"
+    "current_users",
+    DIM_USER.fields + fields(last_ts="bigint"),
+    primary_key="user_id",
+    combine=partial(greatest_per_key, key="user_id", order=USER_RECENCY),
+)
+# A row's ``revision`` is the number of the merge that wrote it.
+CURRENT_SONGS = Table(
+    "current_songs",
+    DIM_SONG.fields + fields(revision="bigint"),
+    primary_key="song_id",
+    combine=partial(greatest_per_key, key="song_id", order=["revision", *DIM_SONG.columns[1:]]),
 )
-CURRENT_SONGS = Table("current_songs", DIM_SONG.fields, primary_key="song_id")
 
 
 def merge_user_delivery(warehouse: Warehouse, feed: Feed, raw: DataFrame) -> DataFrame:
     """Merge a log delivery into ``current_users``; returns the table with each row's ``action``.
 
-    The later event wins, whichever arrived first. A newer ``last_ts`` alone is not an update.
+    A newer ``last_ts`` alone is not an update.
     """
     draft = warehouse.draft()
-    before = _stored_or_started(draft, CURRENT_USERS, latest_users(draft.require(STAGE_LOGS)))
-    delivered = CURRENT_USERS.conform(latest_users(accept_delivery(draft, feed, raw)))
-    merged = merge_by_key(
-        before, delivered, "user_id", lambda both: greatest_per_key(both, "user_id", USER_RECENCY)
-    )
-    after = draft.replace(CURRENT_USERS, merged)
-    draft.publish()
+    before = merge_users(draft, accept_delivery(draft, feed, raw).good)
+    after = draft.publish().read(CURRENT_USERS)
     return with_action(after, before, "user_id", DIM_USER.columns[1:])
 
 
 def merge_song_delivery(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
-    """Merge a catalog delivery into ``current_songs``; returns it with each row's ``action``.
-
-    A delivered song replaces the stored one whole, nulls included. Other songs stay.
-    """
+    """Merge a catalog delivery into ``current_songs``; returns it with each row's ``action``."""
     draft = warehouse.draft()
-    before = _stored_or_started(draft, CURRENT_SONGS, preferred_songs(draft.require(STAGE_SONGS)))
-    delivered = preferred_songs(accept_delivery(draft, SONG_FEED, raw))
-    kept = before.join(delivered, "song_id", "anti")
-    after = draft.replace(CURRENT_SONGS, kept.unionByName(delivered))
-    draft.publish()
+    before = merge_songs(draft, accept_delivery(draft, SONG_FEED, raw).good)
+    after = draft.publish().read(CURRENT_SONGS).drop("revision")
     return with_action(after, before, "song_id", DIM_SONG.columns[1:])
 
 
-def _stored_or_started(draft: Draft, table: Table, from_staging: DataFrame) -> DataFrame:
-    """The stored table; the first merge starts it from the staged history."""
-    return draft.read(table) if draft.has(table) else draft.replace(table, from_staging)
+def merge_users(draft: Draft, events: DataFrame) -> DataFrame:
+    """Let each user's latest event win, whichever arrived first. Returns the table as it was."""
+    before = _stored_or_started(draft, CURRENT_USERS, STAGE_LOGS, latest_users)
+    recency = F.struct(*USER_RECENCY)
+    stored = before.select("user_id", recency.alias("stored"))
+    newer = F.isnull("stored") | (recency > F.col("stored"))
+    draft.merge(CURRENT_USERS, latest_users(events).join(stored, "user_id", "left").where(newer))
+    return before
+
+
+def merge_songs(draft: Draft, records: DataFrame) -> DataFrame:
+    """Let each delivered song replace the stored one whole. Returns the table as it was."""
+
+    def revised(songs: DataFrame, revision: int = 0) -> DataFrame:
+        return preferred_songs(songs).withColumn("revision", F.lit(revision))
+
+    before = _stored_or_started(draft, CURRENT_SONGS, STAGE_SONGS, revised)
+    revision = draft.note(CURRENT_SONGS, "revision", 0) + 1
+    draft.set_note(CURRENT_SONGS, "revision", revision)
+    delivered = materialize(revised(records, revision))
+    draft.merge(CURRENT_SONGS, unseen(delivered, before, carried=["revision"]))
+    return before
+
+
+def _stored_or_started(
+    draft: Draft, table: Table, source: Table, derive: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    if not draft.has(source) or draft.note(table, "source") != draft.identity(source):
+        draft.replace(table, derive(draft.require(source)))
+        draft.set_note(table, "source", draft.identity(source))
+    return draft.read(table)

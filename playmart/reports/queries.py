@@ -11,7 +11,7 @@ from playmart.star.model import Star
 
 def top_songs(spark: SparkSession, folder: str, places: int = 100) -> DataFrame:
     """The most played songs, with title, artist and audience."""
-    star = Star.open(spark, folder)
+    star = Star.open(spark, folder).for_several_passes("song_id", "artist_id", "user_id")
     return charts.most_played_songs(star.plays, star.dim_song, star.dim_artist, places)
 
 

@@ -8,14 +8,20 @@ such a name and rename the file when it is complete.
 from __future__ import annotations
 
 import math
+import re
+from collections.abc import Callable, Iterator
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from playmart.storage import files
+from playmart.storage.scratch import temporary_folder
 
 FILES_PER_TASK = 2000
+# Spark keeps the list of a scan's files in one process, so no scan is given more than this.
+FILES_PER_SCAN = 1_000_000
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,14 +33,32 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """One record per UTF-8 file, however many lines it has.
 
     Spark plans a task for every 32 tiny files. Here a task takes up to ``FILES_PER_TASK``, so
-    that the job isn't all scheduling and doesn't write as many tiny files as it read.
+    that the job isn't all scheduling and doesn't write as many tiny files as it read. A folder
+    of over ``FILES_PER_SCAN`` files is packed into scratch space, a part at a time.
     """
-    # The binary reader opens a file several times faster than the whole-text one.
-    documents = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
-    text = documents.select(F.col("content").cast("string").alias("value"), "_metadata")
-    file_count = len(documents._jdf.inputFiles())
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(file_count / FILES_PER_TASK))
-    return _records(text, folder).coalesce(tasks)
+
+    def records(documents: DataFrame, count: int) -> DataFrame:
+        text = documents.select(F.col("content").cast("string").alias("value"), "_metadata")
+        tasks = max(spark.sparkContext.defaultParallelism, math.ceil(count / FILES_PER_TASK))
+        return _records(text, folder).coalesce(tasks)
+
+    return _scan_in_parts(spark, folder, records)
+
+
+def with_empty_files(records: DataFrame, folder: str) -> DataFrame:
+    """The ``records`` of a folder and a blank one for each file, so that empty files count too."""
+    spark = records.sparkSession
+
+    def blanks(documents: DataFrame, _: int) -> DataFrame:
+        uris = spark.createDataFrame(zip(documents.inputFiles()), "uri string")
+        return uris.select(_relative(spark, F.col("uri"), folder), F.lit("").alias("raw_text"))
+
+    return records.unionByName(_scan_in_parts(spark, folder, blanks))
+
+
+def source_folder(records: DataFrame) -> str:
+    """The folder that the records' paths are relative to; empty if they come from a table."""
+    return records.schema["file_path"].metadata.get("folder", "")
 
 
 def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -51,10 +75,47 @@ def folder_watcher(spark: SparkSession, files_per_batch: int | None = None) -> D
     return reader.option("maxFilesPerTrigger", files_per_batch)
 
 
+def _scan_in_parts(
+    spark: SparkSession, folder: str, convert: Callable[[DataFrame, int], DataFrame]
+) -> DataFrame:
+    """The rows that ``convert`` makes of bounded scans, and their file counts, of all the files."""
+
+    def scan(paths: list[str], count: int) -> DataFrame:
+        literal = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
+        # The binary reader opens a file several times faster than the whole-text one.
+        documents = spark.read.format("binaryFile").load(literal, recursiveFileLookup=True)
+        return convert(documents, count)
+
+    parts = _parts(spark, folder)
+    first, second = next(parts), next(parts, None)
+    if second is None:
+        return scan(*first)
+    packed = temporary_folder(spark)
+    for part in chain([first, second], parts):
+        rows = scan(*part)
+        rows.write.mode("append").parquet(packed)
+    return spark.read.schema(rows.schema).parquet(packed)
+
+
+def _parts(spark: SparkSession, folder: str) -> Iterator[tuple[list[str], int]]:
+    paths, total = [], 0
+    for path, count in files.subtrees(spark, folder, FILES_PER_SCAN):
+        if total + count > FILES_PER_SCAN:
+            yield paths, total
+            paths, total = [], 0
+        paths.append(path)
+        total += count
+    yield paths, total
+
+
 def _records(text: DataFrame, folder: str) -> DataFrame:
-    depth = files.depth(text.sparkSession, folder)
-    folder_uri = rf"\A[^:/]+:(?://[^/]*)?(?:/[^/]+){{{depth}}}/"
-    encoded = F.regexp_replace("_metadata.file_path", folder_uri, "")
+    file_path = _relative(text.sparkSession, F.col("_metadata.file_path"), folder)
+    return text.select(file_path, F.col("value").alias("raw_text"))
+
+
+def _relative(spark: SparkSession, uri: Column, folder: str) -> Column:
+    folder_uri = rf"\A[^:/]+:(?://[^/]*)?(?:/[^/]+){{{files.depth(spark, folder)}}}/"
+    encoded = F.regexp_replace(uri, folder_uri, "")
     # In a URI's path a plus is a plus; url_decode alone would make it a space.
     file_path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return text.select(file_path.alias("file_path"), F.col("value").alias("raw_text"))
+    return file_path.alias("file_path", metadata={"folder": files.qualified(spark, folder)})

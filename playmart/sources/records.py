@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from playmart.functions import json_values
 from playmart.operators.sizes import on_all_cores
 from playmart.sources.feeds import Feed, split_path
+from playmart.tables import Field
 
 
 def is_filled() -> Column:
@@ -39,12 +40,7 @@ def check_records(raw: DataFrame, feed: Feed) -> DataFrame:
 
     and ``column_name`` is the first column at fault. Missing fields and JSON nulls are nulls.
     """
-    values = (
-        json_values.as_text(f"`_{field.name}`", "raw_text", path)
-        if field.type == "string"
-        else json_values.as_number(f"`_{field.name}`", field.type)
-        for field, path in zip(feed.table.fields, feed.paths)
-    )
+    values = map(_typed_value, feed.table.fields, feed.paths)
     names = feed.table.columns
     typed = _with_texts(raw, feed).selectExpr(
         "file_path",
@@ -87,12 +83,7 @@ def _with_texts(raw: DataFrame, feed: Feed) -> DataFrame:
     members = dict.fromkeys(feed.mapped_fields, "string")
     members |= {top: "variant" for field, top, rest in mapping if rest or field.type != "string"}
     slots = {top: f"member_{number}" for number, top in enumerate(members)}
-    texts = (
-        f"try_variant_get({slots[top]}, {json_values.literal('$' + rest)}, 'string')"
-        if rest
-        else f"CAST({slots[top]} AS string)"
-        for _, top, rest in mapping
-    )
+    texts = (_text_of(field, slots[top], rest) for field, top, rest in mapping)
     return (
         parse_objects(raw, members)
         .selectExpr("file_path", "raw_text", "object IS NOT NULL", "object.*")
@@ -101,6 +92,23 @@ def _with_texts(raw: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def _text_of(field: Field, member: str, rest: str) -> str:
+    """SQL for the value at the ``rest`` of a path. For a boolean, a string keeps its quotes."""
+    path = json_values.literal("$" + rest)
+    if field.type == "boolean":
+        return f"nullif(to_json(try_variant_get({member}, {path})), 'null')"
+    return f"try_variant_get({member}, {path}, 'string')" if rest else f"CAST({member} AS string)"
+
+
+def _typed_value(field: Field, path: str) -> str:
+    text = f"`_{field.name}`"
+    if field.type == "string":
+        return json_values.as_text(text, "raw_text", path)
+    if field.type == "boolean":
+        return json_values.as_boolean(text)
+    return json_values.as_number(text, field.type)
+
+
 def _first_fault(feed: Feed) -> str:
     """SQL for ``malformed`` or ``<reason>:<column>``; null for a good record."""
     cases = ["WHEN NOT is_object THEN 'malformed'"]

@@ -88,9 +88,9 @@ def with_likeliest_song(logs: DataFrame, dim_song: DataFrame, dim_artist: DataFr
     return lookup_join(events, materialize(choices), "clue").drop("clue")
 
 
-def with_play_ids(plays: DataFrame, after: int = 0) -> DataFrame:
-    """Give plays that lack one a unique ``songplay_id`` above ``after``: free, but with gaps."""
-    return with_unique_key(plays, "songplay_id", after)
+def with_play_ids(plays: DataFrame) -> DataFrame:
+    """Give plays that lack one a unique ``songplay_id`` above 0: free, but with gaps."""
+    return with_unique_key(plays, "songplay_id")
 
 
 def with_dense_play_ids(plays: DataFrame) -> DataFrame:

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.times import calendar_parts, is_weekend
-from playmart.operators.joins import lookup_join
-from playmart.operators.sets import not_null
+from playmart.operators.joins import lookup_joins
+from playmart.operators.sets import not_null, union_all
 from playmart.operators.versions import least_per_key
 from playmart.star.facts import with_play_ids
 from playmart.star.model import Star
+from playmart.storage.scratch import materialize
 from playmart.tables import DIM_ARTIST, DIM_SONG, DIM_USER, JOIN_KEYS, Table, fields
 
 WIDE_SONGPLAYS = Table(
@@ -39,15 +40,37 @@ WIDE_SONGPLAYS = Table(
 def resolved_plays(star: Star) -> DataFrame:
     """The id and four keys of each play whose keys all occur in their dimensions.
 
-    Semi joins give the rows of a ``SELECT DISTINCT`` over the four inner joins without building
-    them: the time dimension alone would square the plays of each second.
+    These are the rows of a ``SELECT DISTINCT`` over the four inner joins, which are never built:
+    the time dimension alone would square the plays of each second. One pass finds the keys that a
+    dimension lacks. They are few or none, so leaving their plays out seldom takes a shuffle.
     """
     keys = list(JOIN_KEYS.values())
-    resolved = plays = not_null(star.plays, *keys)
-    for dimension, key in JOIN_KEYS.items():
-        known = star.table(dimension).select(key).distinct()
-        resolved = lookup_join(resolved, known, key, "semi", counted_in=plays)
-    return with_play_ids(resolved).select("songplay_id", *keys)
+    star = star.for_several_passes("start_ts", *keys)
+    plays = not_null(star.plays, *keys)
+    dangling = materialize(_dangling_keys(star, plays))
+    lookups = {
+        key: dangling.where(F.col("name") == key).select(
+            F.col("value").try_cast(plays.schema[key].dataType).alias(key)
+        )
+        for (key,) in dangling.select("name").distinct().collect()
+    }
+    return with_play_ids(lookup_joins(plays, lookups, "anti")).select("songplay_id", *keys)
+
+
+def _dangling_keys(star: Star, plays: DataFrame) -> DataFrame:
+    """The ``name`` and, as text, the ``value`` of each key of ``plays`` that its dimension lacks."""
+
+    def listed(rows: DataFrame, keys: list[str], known: bool) -> DataFrame:
+        pairs = ", ".join(f"'{key}', string({key})" for key in keys)
+        return rows.selectExpr(f"stack({len(keys)}, {pairs}) AS (name, value)", f"{known} AS known")
+
+    stored = (listed(star.table(table), [key], True) for table, key in JOIN_KEYS.items())
+    return (
+        union_all([listed(plays, list(JOIN_KEYS.values()), False), *stored])
+        .groupBy("name", "value")
+        .agg(F.max("known").alias("known"))
+        .where("NOT known")
+    )
 
 
 def wide_plays(star: Star) -> DataFrame:
@@ -61,11 +84,11 @@ def wide_plays(star: Star) -> DataFrame:
         DIM_SONG: ["title", "duration"],
         DIM_ARTIST: [F.col("name").alias("artist_name")],
     }
-    wide = plays = not_null(star.plays, *JOIN_KEYS.values())
+    lookups = {}
     for dimension, columns in attributes.items():
         key, *others = dimension.columns
-        least = least_per_key(star.table(dimension), key, others).select(key, *columns)
-        wide = lookup_join(wide, least, key, counted_in=plays)
+        lookups[key] = least_per_key(star.table(dimension), key, others).select(key, *columns)
+    wide = lookup_joins(not_null(star.plays, *JOIN_KEYS.values()), lookups, "inner")
     start = F.col("start_ts")
     dated = wide.select("*", *calendar_parts(start), is_weekend(start).alias("weekday"))
     return WIDE_SONGPLAYS.conform(with_play_ids(dated))

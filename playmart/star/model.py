@@ -7,8 +7,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart.operators.sizes import is_small
 from playmart.sources.folders import DataFolder
 from playmart.star import dimensions, facts
+from playmart.storage.scratch import materialize
 from playmart.storage.warehouse import Snapshot, Warehouse
 from playmart.tables import (
     DIM_ARTIST,
@@ -53,6 +55,17 @@ class Star:
     def table(self, table: Table) -> DataFrame:
         return getattr(self, table.name)
 
+    def for_several_passes(self, *columns: str) -> Star:
+        """This star for a job that reads these columns of the plays, and no others, repeatedly.
+
+        Plays that would be derived from a large log each time are stored once instead.
+        """
+        if FACT_SONGPLAYS in self._stored or is_small(self.plays):
+            return self
+        star = Star(self._read, self._stored)
+        star.plays = materialize(self.plays.select(*columns))
+        return star
+
     @cached_property
     def stage_logs(self) -> DataFrame:
         return self._read(STAGE_LOGS)

@@ -1,4 +1,7 @@
-"""Catalog names for the warehouse, so that plain SQL can read ``data.fact_songplays``."""
+"""Catalog names for the warehouse, so that plain SQL can read ``data.fact_songplays``.
+
+Each name is a view, which SQL cannot insert into, of a table over the files of one version.
+"""
 
 from __future__ import annotations
 
@@ -6,14 +9,17 @@ import os
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
 
+from playmart.session import run_together
 from playmart.storage import files
 from playmart.storage.warehouse import Snapshot, Warehouse
 from playmart.tables import STAGING_TABLES, WAREHOUSE_TABLES, Table
 
+_FILES_SUFFIX = "__files"
+
 
 def quoted(*parts: str) -> str:
     """A catalog name that is safe to place in SQL text."""
@@ -33,11 +39,11 @@ class Namespaces:
         suffix = uuid.uuid4().hex[:12]
         return cls(f"stage_{suffix}", f"data_{suffix}")
 
-    def name_of(self, table: Table) -> str:
+    def name_of(self, table: Table, suffix: str = "") -> str:
         """By default ``stage.logs``, ``stage.songs`` and ``data.`` before every other table."""
         if table in STAGING_TABLES:
-            return quoted(self.staging, table.name.removeprefix("stage_"))
-        return quoted(self.star, table.name)
+            return quoted(self.staging, table.name.removeprefix("stage_") + suffix)
+        return quoted(self.star, table.name + suffix)
 
 
 def create_namespaces(warehouse: Warehouse, namespaces: Namespaces) -> None:
@@ -49,10 +55,6 @@ def create_namespaces(warehouse: Warehouse, namespaces: Namespaces) -> None:
         )
 
 
-def drop_table(spark: SparkSession, namespaces: Namespaces, table: Table) -> None:
-    spark.sql(f"DROP TABLE IF EXISTS {namespaces.name_of(table)}")
-
-
 def register(
     snapshot: Snapshot, namespaces: Namespaces, tables: Iterable[Table] = WAREHOUSE_TABLES
 ) -> None:
@@ -61,16 +63,29 @@ def register(
     The names switch one after another. A reader that needs several tables of the same version
     while jobs are running takes them from a snapshot instead.
     """
-    spark = snapshot.spark
     create_namespaces(snapshot.warehouse, namespaces)
+    run_together(snapshot.spark, *(partial(_register, snapshot, namespaces, t) for t in tables))
+
+
+def unregister(spark: SparkSession, namespaces: Namespaces, tables: Iterable[Table]) -> None:
+    """Remove whichever of the tables' names exist. No file is touched."""
     for table in tables:
-        drop_table(spark, namespaces, table)
-        spark.catalog.createTable(
-            namespaces.name_of(table),
-            path=_location(snapshot, table),
-            source=table.format,
-            schema=StructType.fromDDL(table.schema),
-        )
+        if spark.catalog.tableExists(namespaces.name_of(table, _FILES_SUFFIX)):
+            spark.sql(f"DROP VIEW IF EXISTS {namespaces.name_of(table)}")
+            spark.sql(f"DROP TABLE {namespaces.name_of(table, _FILES_SUFFIX)}")
+
+
+def _register(snapshot: Snapshot, namespaces: Namespaces, table: Table) -> None:
+    spark, backing = snapshot.spark, namespaces.name_of(table, _FILES_SUFFIX)
+    buckets, key = snapshot.note(table, "buckets"), table.distributed_by
+    layout = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS" if buckets else ""
+    spark.sql(f"DROP TABLE IF EXISTS {backing}")
+    spark.sql(
+        f"CREATE TABLE {backing} ({snapshot.declared(table).schema})"
+        f" USING {table.format} {layout} LOCATION :location",
+        args={"location": _location(snapshot, table)},
+    )
+    spark.sql(f"CREATE OR REPLACE VIEW {namespaces.name_of(table)} AS SELECT * FROM {backing}")
 
 
 def _location(snapshot: Snapshot, table: Table) -> str:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import threading
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -42,6 +43,25 @@ def total_bytes(spark: SparkSession, folder: str) -> int:
     return system.getContentSummary(resolved).getLength()
 
 
+def subtrees(spark: SparkSession, folder: str, max_files: int) -> Iterator[tuple[str, int]]:
+    """Folders and single files that cover ``folder``, each with its number of files.
+
+    None has over ``max_files``. The entries of a larger folder are walked one by one, less those
+    that Spark would take as hidden, so that no list of them all is kept.
+    """
+    system, resolved = _resolve(spark, folder)
+    count = system.getContentSummary(resolved).getFileCount()
+    if count <= max_files:
+        yield folder, count
+        return
+    entries = system.listStatusIterator(resolved)
+    while entries.hasNext():
+        entry = entries.next()
+        path = entry.getPath().toString()
+        if not path.rpartition("/")[2].startswith(("_", ".")):
+            yield from subtrees(spark, path, max_files) if entry.isDirectory() else [(path, 1)]
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     system, resolved = _resolve(spark, folder)
     system.mkdirs(resolved)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -36,10 +36,7 @@ def temporary_folder(spark: SparkSession) -> str:
 
     It lasts until the application ends, or the enclosing ``short_lived_intermediates`` does.
     """
-    folder = files.TemporaryFolder(spark, f"{shared_folder(spark)}/playmart/steps")
-    if (scope := _SCOPE.get()) is not None:
-        scope.callback(folder.remove)
-    return folder.path
+    return _new_folder(spark).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -50,9 +47,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     a known size, so later steps can prune it and decide whether to broadcast it. It lasts as long
     as any ``temporary_folder``.
     """
-    folder = temporary_folder(rows.sparkSession)
-    rows.write.mode("append").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _stored(rows, temporary_folder(rows.sparkSession))
+
+
+class Passes:
+    """Materializes the passes of an iteration, keeping only the latest."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._latest: files.TemporaryFolder | None = None
+
+    def run(self, step: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+        """Store ``step(*arguments)``, then remove its intermediates and the pass before."""
+        earlier, self._latest = self._latest, _new_folder(self._spark)
+        with short_lived_intermediates():
+            stored = _stored(step(*arguments), self._latest.path)
+        if earlier is not None:
+            earlier.remove()
+        return stored
 
 
 @contextmanager
@@ -61,3 +73,15 @@ def short_lived_intermediates() -> Iterator[None]:
     with ExitStack() as scope:
         scope.callback(_SCOPE.reset, _SCOPE.set(scope))
         yield
+
+
+def _new_folder(spark: SparkSession) -> files.TemporaryFolder:
+    folder = files.TemporaryFolder(spark, f"{shared_folder(spark)}/playmart/steps")
+    if (scope := _SCOPE.get()) is not None:
+        scope.callback(folder.remove)
+    return folder
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -13,18 +13,17 @@ import uuid
 from collections import Counter
 from collections.abc import Collection, Sequence
 from copy import deepcopy
-from functools import partial
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.operators.sizes import gathered_by
+from playmart.operators.numbering import with_unique_key
 from playmart.storage import files
+from playmart.storage.layout import PART, arranged, bucket_count, day_label
 from playmart.storage.scratch import scratch_path
-from playmart.tables import Table
-
-_PART = "part"
+from playmart.tables import Field, Table
 
 # What a version file holds: by table name, the table's "id", "folders" and "notes".
 Listing = dict[str, dict[str, Any]]
@@ -34,21 +33,23 @@ class StaleDraftError(RuntimeError):
     """Another job published a table that this one was changing too."""
 
 
-def _day_label(day: Column) -> Column:
-    return F.coalesce(day.cast("string"), F.lit("undated"))
-
-
 def _part_of(folder: str) -> str:
-    return folder.partition(f"/{_PART}=")[2]
+    return folder.partition(f"/{PART}=")[2]
 
 
 def _differences(before: Listing, after: Listing) -> set[str]:
     return {name for name in before | after if before.get(name) != after.get(name)}
 
 
-def days_of(rows: DataFrame, day: str) -> set[str]:
+def _is_unsplit(table: Table, folder: str) -> bool:
+    """Whether a folder can hold any day of ``table``, as one that was attached does."""
+    return _part_of(folder) in ("", table.name)
+
+
+def days_of(rows: DataFrame, day: Column | str) -> set[str]:
     """Labels of the dates in column ``day``: the parts of a split table that ``rows`` touch."""
-    return {label for (label,) in rows.select(_day_label(F.col(day))).distinct().collect()}
+    label = day_label(F.col(day) if isinstance(day, str) else day)
+    return {row[0] for row in rows.select(label).distinct().collect()}
 
 
 class Snapshot:
@@ -71,13 +72,22 @@ class Snapshot:
         """A value that a job published with ``table``, such as the last batch it applied."""
         return self._tables[table.name]["notes"].get(name, default) if self.has(table) else default
 
+    def declared(self, table: Table) -> Table:
+        """``table`` with the columns that were added to it in this warehouse."""
+        added = (Field(*field) for field in self.note(table, "added_fields", []))
+        new = tuple(field for field in added if field.name not in table.columns)
+        return replace(table, fields=table.fields + new)
+
+    def days(self, table: Table) -> set[str]:
+        """The labels of the stored days of a split table."""
+        return {_part_of(f) for f in self._folders(table) if not _is_unsplit(table, f)}
+
     def paths(self, table: Table, days: Collection[str] | None = None) -> list[str]:
-        """The folders that hold ``table``, or only the given days of it."""
-        folders = self._tables[table.name]["folders"] if self.has(table) else []
-        return [self.warehouse.path(f) for f in folders if days is None or _part_of(f) in days]
+        """The folders that hold ``table``, or only those that can hold the given days of it."""
+        return [self.warehouse.path(folder) for folder in self._folders(table, days)]
 
     def read(self, table: Table, days: Collection[str] | None = None) -> DataFrame:
-        """The rows of ``table``, or only the given days of it; none if it was never written."""
+        """The rows in the ``paths`` of ``table``; none if it was never written."""
         return self._load(table, self.paths(table, days))
 
     def read_unshared(self, table: Table, other: Snapshot) -> DataFrame:
@@ -90,10 +100,28 @@ class Snapshot:
             raise LookupError(f"{self.warehouse.root} has no table {table.name}")
         return self.read(table)
 
+    def trial(self) -> Warehouse:
+        """A warehouse in scratch space that starts as this version, for dry runs.
+
+        It reads this version's files, and writes nothing where they are.
+        """
+        copy = Warehouse(self.spark)
+        tables = deepcopy(self._tables)
+        for entry in tables.values():
+            entry["folders"] = [self.warehouse.path(folder) for folder in entry["folders"]]
+        copy.commit(1, tables)
+        return copy
+
+    def _folders(self, table: Table, days: Collection[str] | None = None) -> list[str]:
+        folders = self._tables[table.name]["folders"] if self.has(table) else []
+        return [f for f in folders if days is None or _part_of(f) in days or _is_unsplit(table, f)]
+
     def _load(self, table: Table, paths: list[str]) -> DataFrame:
+        table = self.declared(table)
         if not paths:
             return table.conform(self.spark.range(0).limit(0).select(), columns=[])
-        return self.spark.read.schema(table.schema).format(table.format).load(paths)
+        rows = self.spark.read.schema(table.schema).format(table.format).load(paths)
+        return table.conform(table.combine(rows)) if table.combine and len(paths) > 1 else rows
 
 
 class Draft(Snapshot):
@@ -106,17 +134,28 @@ class Draft(Snapshot):
     def set_note(self, table: Table, name: str, value: Any) -> None:
         self._entry(table)["notes"][name] = value
 
+    def forget_notes(self, table: Table, *names: str) -> None:
+        for name in names if self.has(table) else ():
+            self._entry(table)["notes"].pop(name, None)
+
+    def add_column(self, table: Table, field: Field) -> None:
+        """Give ``table`` one more column. No file changes: the stored rows read as null in it."""
+        self.set_note(table, "added_fields", [*self.note(table, "added_fields", []), list(field)])
+
     def drop(self, *tables: Table) -> None:
         """Leave the tables, with their rows and notes, out of this version."""
         for table in tables:
             self._tables.pop(table.name, None)
 
+    def truncate(self, table: Table) -> None:
+        """Empty ``table``, if it exists, and give it a new identity. Its notes are kept."""
+        if self.has(table):
+            self._entry(table).update(id=uuid.uuid4().hex, folders=[])
+
     def create(self, table: Table) -> None:
         """Make ``table`` a new, empty one."""
-        folder = self._new_folder(table)
-        files.make_folder(self.spark, self.warehouse.path(folder))
         self.drop(table)
-        self._entry(table)["folders"].append(folder)
+        self._entry(table)
 
     def attach(self, table: Table, path: str) -> None:
         """Add files that already have the table's schema, without copying them."""
@@ -126,7 +165,11 @@ class Draft(Snapshot):
         self, table: Table, rows: DataFrame, columns: Sequence[str] | None = None
     ) -> DataFrame:
         """Add ``rows``, matched to the table as by ``Table.conform``, and return them as stored."""
-        return self._add(table, self._write(table, table.conform(rows, columns)))
+        given = self.declared(table)
+        if table.generated_key and table.primary_key not in (columns or rows.columns):
+            others = (field for field in given.fields if field.name != table.primary_key)
+            given = replace(given, fields=tuple(others))
+        return self._add(table, self._write(table, given.conform(rows, columns)))
 
     def replace(
         self, table: Table, rows: DataFrame, columns: Sequence[str] | None = None
@@ -135,9 +178,11 @@ class Draft(Snapshot):
         self.drop(table)
         return self.append(table, rows, columns)
 
-    def rewrite(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Like ``replace``, but the table carries on: its notes are kept."""
-        self._entry(table)["folders"] = []
+    def rewrite(
+        self, table: Table, rows: DataFrame, days: Collection[str] | None = None
+    ) -> DataFrame:
+        """Put ``rows`` in place of ``read(table, days)``. The table keeps its identity and notes."""
+        self._unlist(table, self._folders(table, days))
         return self.append(table, rows)
 
     def replace_days(self, table: Table, rows: DataFrame) -> None:
@@ -147,17 +192,37 @@ class Draft(Snapshot):
         entry = self._entry(table)
         entry["folders"] = [f for f in entry["folders"] if _part_of(f) not in days] + written
 
+    def delete(self, table: Table, condition: Column) -> set[str]:
+        """Write the days with rows that meet ``condition`` again without them; returns those days.
+
+        All of a table that isn't split counts as undated.
+        """
+        day = table.day() if table.split_by else F.lit(None)
+        days = days_of(self.read(table).where(condition), day) if self.paths(table) else set()
+        if days:
+            self.rewrite(table, self.read(table, days).where(~condition.eqNullSafe(True)), days)
+        return days
+
+    def merge(self, table: Table, changes: DataFrame) -> None:
+        """Store ``changes``, one per key, in a table that combines its rows when it is read.
+
+        The newest folders are folded into the one before them once they are as large. So their
+        number, and how often a row is written, grow with the logarithm of the table's size.
+        """
+        self.append(table, changes)
+        folders = self._folders(table)
+        sizes = [self._size(folder) for folder in folders]
+        outgrown = [n for n in range(len(folders) - 1) if sizes[n] <= sum(sizes[n + 1 :])]
+        if outgrown:
+            self._gather(table, folders[outgrown[0] :])
+
     def compact(self, table: Table, below_bytes: int) -> None:
         """Write the table's small folders again as one, or as one per day. No row changes."""
-        entry = self._entry(table)
-        size = partial(files.total_bytes, self.spark)
-        small = [f for f in entry["folders"] if size(self.warehouse.path(f)) < below_bytes]
+        small = [folder for folder in self._folders(table) if self._size(folder) < below_bytes]
         day_of = _part_of if table.split_by else lambda _: None
         per_day = Counter(map(day_of, small))
-        if merged := {folder for folder in small if per_day[day_of(folder)] > 1}:
-            entry["folders"] = [folder for folder in entry["folders"] if folder not in merged]
-            rows = self._load(table, [self.warehouse.path(folder) for folder in sorted(merged)])
-            self.append(table, rows if table.split_by else rows.hint("rebalance"))
+        if merged := [folder for folder in small if per_day[day_of(folder)] > 1]:
+            self._gather(table, merged)
 
     def append_either(
         self, rows: DataFrame, condition: Column, then: Table, other: Table
@@ -167,10 +232,11 @@ class Draft(Snapshot):
         ``rows`` has the columns of both tables, in their declared types. Returns the rows that
         each table received, as stored.
         """
-        destination = F.when(condition, then.name).otherwise(other.name)
-        written = self._write_parts(then, rows.withColumn(_PART, destination))
+        own_part = day_label(then.day()) if then.split_by else F.lit(then.name)
+        destination = F.when(condition, own_part).otherwise(other.name)
+        written = self._write(then, rows.withColumn(PART, destination))
         return (
-            self._add(then, [f for f in written if _part_of(f) == then.name]),
+            self._add(then, [f for f in written if _part_of(f) != other.name]),
             self._add(other, [f for f in written if _part_of(f) == other.name]),
         )
 
@@ -201,22 +267,33 @@ class Draft(Snapshot):
         self._entry(table)["folders"] += folders
         return self._load(table, [self.warehouse.path(folder) for folder in folders])
 
-    def _new_folder(self, table: Table) -> str:
-        return f"data/{table.name}-{uuid.uuid4().hex}"
+    def _unlist(self, table: Table, folders: Collection[str]) -> None:
+        entry, unlisted = self._entry(table), set(folders)
+        entry["folders"] = [folder for folder in entry["folders"] if folder not in unlisted]
+
+    def _size(self, folder: str) -> int:
+        return files.total_bytes(self.spark, self.warehouse.path(folder))
+
+    def _gather(self, table: Table, folders: list[str]) -> None:
+        rows = self._load(table, [self.warehouse.path(folder) for folder in folders])
+        has_layout = table.split_by or table.sort_key or table.distributed_by
+        self._unlist(table, folders)
+        self.append(table, rows if has_layout else rows.hint("rebalance"))
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
-        if table.split_by:
-            labelled = rows.withColumn(_PART, _day_label(F.col(table.split_by)))
-            return self._write_parts(table, gathered_by(labelled, _PART))
-        folder = self._new_folder(table)
-        self.warehouse.write(table, rows, folder)
-        return [folder]
+        """Write ``rows`` to a new folder in the table's layout; returns it, or its parts."""
+        if table.split_by and PART not in rows.columns:
+            rows = rows.withColumn(PART, day_label(table.day()))
+        if table.distributed_by and not self.note(table, "buckets"):
+            self.set_note(table, "buckets", bucket_count(rows))
+        buckets = self.note(table, "buckets")
+        rows = arranged(table, rows, buckets)
+        if table.generated_key:
+            rows = with_unique_key(rows, table.primary_key)
 
-    def _write_parts(self, table: Table, rows: DataFrame) -> list[str]:
-        folder = self._new_folder(table)
-        self.warehouse.write(table, rows, folder, partition_by=_PART)
-        names = files.list_names(self.spark, self.warehouse.path(folder))
-        return [f"{folder}/{name}" for name in names if name.startswith(f"{_PART}=")]
+        folder = f"data/{table.name}-{uuid.uuid4().hex}"
+        self.warehouse.write(table, rows, folder, buckets)
+        return self.warehouse.parts(folder) if PART in rows.columns else [folder]
 
 
 class Warehouse:
@@ -262,22 +339,35 @@ class Warehouse:
     def unused_paths(self, keep_versions: int = 1) -> list[str]:
         """Data folders that none of the last versions lists, for a retention rule to expire.
 
-        The folders of a job that is still running are among them.
+        A replaced day is listed by itself while other days of its folder are in use. The folders
+        of a job that is still running are among them.
         """
         used = {
-            folder.partition(f"/{_PART}=")[0]
+            folder
             for version in self.versions()[-keep_versions:]
             for entry in self._listing(version).values()
             for folder in entry["folders"]
         }
-        stored = [f"data/{name}" for name in files.list_names(self.spark, self.path("data"))]
-        return [self.path(folder) for folder in stored if folder not in used]
+        partly_used = {folder.partition(f"/{PART}=")[0] for folder in used} - used
+        stored = (f"data/{name}" for name in files.list_names(self.spark, self.path("data")))
+        pieces = (self.parts(folder) if folder in partly_used else [folder] for folder in stored)
+        return [self.path(folder) for found in pieces for folder in found if folder not in used]
+
+    def parts(self, folder: str) -> list[str]:
+        """The folders into which a write was split."""
+        names = files.list_names(self.spark, self.path(folder))
+        return [f"{folder}/{name}" for name in names if name.startswith(f"{PART}=")]
 
-    def write(
-        self, table: Table, rows: DataFrame, folder: str, partition_by: str | None = None
-    ) -> None:
+    def write(self, table: Table, rows: DataFrame, folder: str, buckets: int | None) -> None:
         """Write rows of ``table`` to a folder that doesn't exist yet."""
-        rows.write.save(self.path(folder), format=table.format, partitionBy=partition_by)
+        writer = rows.write.format(table.format).option("path", self.path(folder))
+        if buckets:
+            # Spark writes buckets only for a catalog table. Dropping its name leaves the files.
+            name, key = f"playmart_{uuid.uuid4().hex}", table.distributed_by
+            writer.bucketBy(buckets, key).sortBy(key).saveAsTable(name)
+            self.spark.sql(f"DROP TABLE {name}")
+        else:
+            writer.save(partitionBy=PART if PART in rows.columns else None)
 
     def commit(self, version: int, tables: Listing) -> Snapshot:
         """Create the file that makes ``version`` the current one, unless it exists already."""

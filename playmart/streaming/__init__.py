@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep warehouse tables current, each event exactly once.
 
 Events arrive days late and must still count, so no watermark can bound what these jobs remember.
-Most of them therefore keep their memory in warehouse tables split by day, not in executors: a
-batch reopens only the days it touches, and the rest of history costs storage alone.
+They therefore keep their memory in warehouse tables, not in executors: a batch reopens only the
+days it touches, and the rest of history costs storage alone.
 """

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.sources.raw import folder_watcher
+from playmart.storage.progress import checkpoint_path
 from playmart.storage.scratch import short_lived_intermediates
 from playmart.storage.warehouse import Draft, Warehouse
 from playmart.tables import STAGE_LOGS, Table
 
 
 class LostCheckpointError(RuntimeError):
-    """A stream would start from the beginning on a table that already holds its batches."""
+    """A stream's checkpoint does not belong to the rows that its table holds now."""
 
 
 def watch_events(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -28,7 +29,6 @@ def publish_batches(
     table: Table,
     apply: Callable[[Draft, DataFrame], object],
     every: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start a query that maintains ``table`` by calling ``apply`` on a draft for each batch.
 
@@ -39,15 +39,16 @@ def publish_batches(
         every: How often to look for input, like ``"5 minutes"``. Without it the query takes what
             has arrived and ends, which suits a scheduled job.
     """
+    checkpoint = checkpoint_path(warehouse.current(), table)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         draft = warehouse.draft()
+        if checkpoint_path(draft, table) != checkpoint:
+            raise LostCheckpointError(f"{table.name} was reset; start its stream again")
         query_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         if draft.note(table, "stream_id", query_id) != query_id:
             raise LostCheckpointError(f"{table.name} was written under another checkpoint")
         if batch_id <= draft.note(table, "last_batch", -1):
-            # Stateful operators upstream must still see the batch to bring their state up to date.
-            batch.write.format("noop").mode("append").save()
             return
         with short_lived_intermediates():
             apply(draft, batch)
@@ -58,8 +59,7 @@ def publish_batches(
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     return (
         stream.writeStream.foreachBatch(publish)
-        .outputMode(output_mode)
-        .option("checkpointLocation", warehouse.path(f"checkpoints/{table.name}"))
+        .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()
     )

@@ -1,6 +1,7 @@
 """Loading raw log files as they arrive. ``lines`` comes from ``sources.raw.watch_lines``.
 
-Both jobs add to ``stage_logs``, so a folder is watched by one of them, not by both.
+Both jobs list what they load in ``loaded_files`` and share its checkpoint, so only one of them can
+run on a warehouse. They pass over files that a load has already taken from the same folder.
 """
 
 from __future__ import annotations
@@ -9,18 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from playmart.operators.joins import lookup_join
 from playmart.plans.deliveries import extend_star
-from playmart.plans.staging import append_records, with_origin
+from playmart.plans.staging import LOADED_FILES, append_records, rows_per_file, with_origin
 from playmart.sources.feeds import Feed
+from playmart.sources.raw import source_folder
 from playmart.sources.records import is_filled
+from playmart.storage.scratch import materialize
 from playmart.storage.warehouse import Draft, Snapshot, Warehouse
 from playmart.streaming.batches import publish_batches
-from playmart.tables import FACT_SONGPLAYS, Table, fields
-
-LOADED_FILES = Table(
-    "loaded_files",
-    fields(file_path="string", records="bigint", staged_rows="bigint", rejected_rows="bigint"),
-)
 
 
 class IncompleteLoadError(RuntimeError):
@@ -37,22 +35,18 @@ def stage_log_files(
     """
 
     def stage(draft: Draft, batch: DataFrame) -> None:
-        staged, rejected = append_records(draft, feed, batch)
-        files = batch.groupBy("file_path").agg(F.count_if(is_filled()).alias("records"))
-        listed = draft.append(LOADED_FILES, _with_stored_rows(files, staged, rejected))
-        if short := listed.where("records != staged_rows + rejected_rows").first():
-            raise IncompleteLoadError(f"lines and stored rows differ: {short.asDict()}")
+        _stage_new_files(draft, feed, batch, source_folder(lines))
 
     return publish_batches(lines, warehouse, LOADED_FILES, stage, every)
 
 
 def loaded_file_report(snapshot: Snapshot, feed: Feed) -> DataFrame:
     """Per loaded file, counted anew: its rows in staging and quarantine, and their time span."""
-    return _with_stored_rows(
-        snapshot.read(LOADED_FILES).select("file_path"),
-        snapshot.read(with_origin(feed.table)),
-        snapshot.read(feed.quarantine),
-    )
+    staged = snapshot.read(with_origin(feed.table))
+    files = snapshot.read(LOADED_FILES).select("file_path").distinct()
+    spans = staged.groupBy("file_path").agg(F.expr("min(ts) min_ts"), F.expr("max(ts) max_ts"))
+    counted = _with_stored_rows(files, staged, snapshot.read(feed.quarantine))
+    return counted.join(spans, "file_path", "left")
 
 
 def append_plays_from_files(
@@ -64,20 +58,26 @@ def append_plays_from_files(
     """
 
     def add(draft: Draft, batch: DataFrame) -> None:
-        staged, _ = append_records(draft, feed, batch)
-        extend_star(draft, staged)
+        extend_star(draft, _stage_new_files(draft, feed, batch, source_folder(lines)))
+
+    return publish_batches(lines, warehouse, LOADED_FILES, add, every)
+
+
+def _stage_new_files(draft: Draft, feed: Feed, batch: DataFrame, folder: str) -> DataFrame:
+    files = materialize(batch.groupBy("file_path").agg(F.count_if(is_filled()).alias("records")))
+    loaded = draft.read(LOADED_FILES).where(F.col("folder") == folder).select("file_path")
+    known = loaded.join(files, "file_path", "semi")
+    if not known.isEmpty():
+        known = materialize(known)
+        files, batch = (lookup_join(rows, known, "file_path", "anti") for rows in (files, batch))
 
-    return publish_batches(lines, warehouse, FACT_SONGPLAYS, add, every)
+    staged, rejected = append_records(draft, feed, batch)
+    counted = materialize(_with_stored_rows(files, staged, rejected))
+    if short := counted.where("records != staged_rows + rejected_rows").first():
+        raise IncompleteLoadError(f"lines and stored rows differ: {short.asDict()}")
+    draft.append(LOADED_FILES, counted.withColumn("folder", F.lit(folder)))
+    return staged
 
 
 def _with_stored_rows(files: DataFrame, staged: DataFrame, rejected: DataFrame) -> DataFrame:
-    good = staged.groupBy("file_path").agg(
-        F.count("*").alias("staged_rows"), F.min("ts").alias("min_ts"), F.max("ts").alias("max_ts")
-    )
-    bad = rejected.groupBy("file_path").agg(F.count("*").alias("rejected_rows"))
-    return (
-        files.join(good, "file_path", "left")
-        .join(bad, "file_path", "left")
-        .fillna(0, ["staged_rows", "rejected_rows"])
-        .select(*files.columns, "staged_rows", "rejected_rows", "min_ts", "max_ts")
-    )
+    return files.join(rows_per_file(staged, rejected), "file_path", "left").fillna(0)

@@ -6,17 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playmart.functions.times import in_calendar, whole_second
+from playmart.functions.times import HOUR_MS, in_calendar, period_number, whole_second
 from playmart.operators.numbering import top_per_group
 from playmart.operators.sets import not_null
 from playmart.star.events import is_listen
-from playmart.storage.warehouse import Draft, Warehouse
+from playmart.storage.layout import day_label
+from playmart.storage.warehouse import Draft, Warehouse, days_of
 from playmart.streaming.batches import publish_batches
 from playmart.tables import Table, fields
 
 TRENDING_TITLES = Table(
     "trending_titles",
     fields(window_start="timestamp_ntz", place="int", song="string", listens="bigint"),
+    split_by="window_start",
+)
+# What each batch added to a title's listens in the step of the window that starts at ``ts``.
+TITLE_LISTENS = Table(
+    "title_listens", fields(ts="bigint", song="string", listens="bigint"), split_by="ts"
 )
 
 
@@ -24,46 +30,50 @@ def rank_trending_titles(
     warehouse: Warehouse,
     events: DataFrame,
     every: str | None = None,
-    window: str = "24 hours",
-    slide: str = "6 hours",
+    window_hours: int = 24,
+    step_hours: int = 6,
     places: int = 10,
-    max_lateness: str | None = None,
 ) -> StreamingQuery:
     """Keep the top titles of every window in ``trending_titles``; windows start from UTC midnight.
 
-    Spark's state store holds the count per window and title, and hands on those that a batch
-    changed. Counts only grow, so the new chart lies among the old chart and the changed titles,
-    and a batch costs no more than its own size.
-
-    Args:
-        max_lateness: Like ``"7 days"``: forget older windows and ignore events that late. By
-            default every event counts and the state keeps growing, so hold it in RocksDB, as
-            ``session.RECOMMENDED_SETTINGS`` does.
+    A batch appends its own counts to ``title_listens`` and ranks again only the days on which its
+    windows start. So every event counts however late it is, and no executor keeps any state.
     """
-    listens = (
-        not_null(events, "song")
-        .where(is_listen() & in_calendar(F.col("ts")))
-        .select("song", F.timestamp_millis("ts").alias("time"))
-    )
-    if max_lateness is not None:
-        listens = listens.withWatermark("time", max_lateness)
-    counts = (
-        listens.groupBy(F.window("time", window, slide), "song")
-        .agg(F.count("*").alias("listens"))
-        .withColumn("window_start", whole_second(F.unix_millis("window.start")))
-        .drop("window")
-    )
+    if step_hours < 1 or 24 % step_hours or window_hours < step_hours or window_hours % step_hours:
+        raise ValueError("the step must divide both a day and the window")
+    step = step_hours * HOUR_MS
+    offsets = range(0, window_hours * HOUR_MS, step)
 
-    def top(rows: DataFrame) -> DataFrame:
-        return top_per_group(rows, ["window_start"], [F.desc("listens"), "song"], places)
+    def shifted(rows: DataFrame, shifts: range) -> DataFrame:
+        return rows.withColumn("ts", F.explode(F.array(*(F.col("ts") + shift for shift in shifts))))
 
-    def update_charts(draft: Draft, changed: DataFrame) -> None:
-        contenders = (
-            draft.read(TRENDING_TITLES)
-            .unionByName(top(changed))
-            .groupBy("window_start", "song")
-            .agg(F.max("listens").alias("listens"))
+    def to_windows(counts: DataFrame) -> DataFrame:
+        return shifted(counts, range(0, -offsets.stop, -step))
+
+    def add(draft: Draft, batch: DataFrame) -> None:
+        added = draft.append(TITLE_LISTENS, _listens_per_step(batch, step))
+        starts = to_windows(added.select("ts").distinct())
+        days = days_of(starts, TITLE_LISTENS.day())
+        # A window that starts on one of those days ends at most this many days later.
+        reach = range(0, (window_hours + 24) * HOUR_MS, 24 * HOUR_MS)
+        counts = draft.read(TITLE_LISTENS, days_of(shifted(starts, reach), TITLE_LISTENS.day()))
+        totals = (
+            to_windows(counts)
+            .where(day_label(TITLE_LISTENS.day()).isin(days))
+            .groupBy(whole_second(F.col("ts")).alias("window_start"), "song")
+            .agg(F.sum("listens").alias("listens"))
         )
-        draft.rewrite(TRENDING_TITLES, top(contenders))
+        charts = top_per_group(totals, ["window_start"], [F.desc("listens"), "song"], places)
+        draft.rewrite(TRENDING_TITLES, charts, days)
+
+    return publish_batches(events, warehouse, TRENDING_TITLES, add, every)
+
 
-    return publish_batches(counts, warehouse, TRENDING_TITLES, update_charts, every, "update")
+def _listens_per_step(events: DataFrame, step: int) -> DataFrame:
+    ts = F.col("ts")
+    return (
+        not_null(events, "song")
+        .where(is_listen() & in_calendar(ts))
+        .groupBy((period_number(ts, step) * step).alias("ts"), "song")
+        .agg(F.count("*").alias("listens"))
+    )

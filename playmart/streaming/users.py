@@ -6,15 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playmart.operators.versions import greatest_per_key, merge_by_key
+from playmart.operators.versions import greatest_per_key
 from playmart.star.canonical import USER_RECENCY, latest_users
-from playmart.storage.scratch import materialize
 from playmart.storage.warehouse import Draft, Warehouse
 from playmart.streaming.batches import publish_batches
 from playmart.tables import DIM_USER, Table, fields
 
+
+def _combine(rows: DataFrame) -> DataFrame:
+    return greatest_per_key(rows, "user_id", USER_RECENCY, F.sum("events").alias("events"))
+
+
 LIVE_USERS = Table(
-    "live_users", DIM_USER.fields + fields(last_ts="bigint", events="bigint"), primary_key="user_id"
+    "live_users",
+    DIM_USER.fields + fields(last_ts="bigint", events="bigint"),
+    primary_key="user_id",
+    combine=_combine,
 )
 
 
@@ -23,15 +30,11 @@ def track_users(
 ) -> StreamingQuery:
     """Keep each user's latest attributes and number of events in ``live_users``.
 
-    Event time decides what is latest, so a late event is counted but overwrites nothing.
+    Event time decides what is latest, so a late event is counted but overwrites nothing. A batch
+    stores a row for each of its own users only.
     """
     return publish_batches(events, warehouse, LIVE_USERS, _upsert, every)
 
 
 def _upsert(draft: Draft, batch: DataFrame) -> None:
-    changes = materialize(latest_users(batch))
-    draft.rewrite(LIVE_USERS, merge_by_key(draft.read(LIVE_USERS), changes, "user_id", _combine))
-
-
-def _combine(rows: DataFrame) -> DataFrame:
-    return greatest_per_key(rows, "user_id", USER_RECENCY, F.sum("events").alias("events"))
+    draft.merge(LIVE_USERS, latest_users(batch))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from playmart.functions.times import key_date, utc_date
 
 
 class Field(NamedTuple):
@@ -28,15 +31,22 @@ class Table:
 
     Attributes:
         primary_key: Declared but not enforced; the key audit reports where it is broken.
-        sort_key: The column that a sorted copy is ordered on.
-        split_by: A date column. Each day is stored apart, so it can be read or replaced alone.
+        generated_key: Rows that are written without the primary key get a unique one.
+        sort_key: Each file is sorted on this column, and one write's files hold separate ranges.
+        distributed_by: A hash of this column decides a row's bucket, which the catalog knows.
+        split_by: A date, timestamp, time key or epoch milliseconds. Each of its UTC days is stored
+            apart, so that it can be read or replaced alone.
+        combine: For a table that stores changes: reduces any of them to one row per key.
     """
 
     name: str
     fields: tuple[Field, ...]
     primary_key: str | None = None
+    generated_key: bool = False
     sort_key: str | None = None
+    distributed_by: str | None = None
     split_by: str | None = None
+    combine: Callable[[DataFrame], DataFrame] | None = None
     format: str = "parquet"
 
     @property
@@ -47,6 +57,14 @@ class Table:
     def schema(self) -> str:
         return ", ".join(f"`{field.name}` {field.type}" for field in self.fields)
 
+    def type_of(self, column: str) -> str:
+        return self.fields[self.columns.index(column)].type
+
+    def day(self) -> Column:
+        """The date under which a row of a split table is stored; null if it has none."""
+        convert = {"bigint": utc_date, "string": key_date}.get(self.type_of(self.split_by))
+        return convert(F.col(self.split_by)) if convert else F.col(self.split_by).cast("date")
+
     def extended(self, **types: str) -> Table:
         """The same table, read or written with further columns."""
         return replace(self, fields=self.fields + fields(**types))
@@ -92,6 +110,7 @@ STAGE_LOGS = Table(
         Field("user_agent", "string", 2048),
         Field("user_id", "string", 60),
     ),
+    split_by="ts",
 )
 
 STAGE_SONGS = Table(
@@ -125,7 +144,9 @@ FACT_SONGPLAYS = Table(
         user_agent="string",
     ),
     primary_key="songplay_id",
+    generated_key=True,
     sort_key="time_id",
+    split_by="time_id",
 )
 
 DIM_USER = Table(
@@ -141,6 +162,7 @@ DIM_SONG = Table(
         song_id="string", title="string", artist_id="string", year="int", duration="decimal(18,0)"
     ),
     primary_key="song_id",
+    distributed_by="song_id",
 )
 
 DIM_ARTIST = Table(
@@ -149,6 +171,7 @@ DIM_ARTIST = Table(
         artist_id="string", name="string", location="string", latitude="double", longitude="double"
     ),
     primary_key="artist_id",
+    distributed_by="artist_id",
 )
 
 DIM_TIME = Table(
@@ -163,6 +186,7 @@ DIM_TIME = Table(
         weekday="boolean",
     ),
     sort_key="time_id",
+    split_by="time_id",
 )
 
 _REJECT_FIELDS = fields(

@@ -13,7 +13,9 @@ import pytest
 from pyspark.sql import DataFrame
 
 from playmart.sources.folders import LOG_LINES, LOG_PATHS, SONG_FILES
-from playmart.tables import STAGING_TABLES
+from playmart.star.model import Star
+from playmart.storage.warehouse import Snapshot
+from playmart.tables import STAGING_TABLES, STAR_TABLES
 
 SPARK_TYPES = {
     "VARCHAR": "string",
@@ -78,6 +80,14 @@ def assert_matches_sql(result: DataFrame, folder: str | Path, sql: str) -> None:
     assert_same_rows(rows, expected)
 
 
+def assert_star_equals_a_rebuild(snapshot: Snapshot) -> None:
+    """Apart from the play ids, the stored star is the one that its staging gives."""
+    rebuilt = Star.from_staging(*map(snapshot.read, STAGING_TABLES))
+    for table in STAR_TABLES:
+        columns = [name for name in table.columns if name != "songplay_id"]
+        assert rows_of(snapshot.read(table), *columns) == rows_of(rebuilt.table(table), *columns)
+
+
 def physical_plan(frame: DataFrame) -> str:
     with redirect_stdout(StringIO()) as printed:
         frame.explain("formatted")

@@ -35,22 +35,30 @@ def test_refresh_then_deliveries_then_reports(spark, tmp_path, warehouse, playma
 
     delivered = [listen("9", "Beta", 0)], [song("S5", "Gamma")]
     logs, songs = write_raw_folders(tmp_path / "next", *delivered)
-    assert "|1|" in playmart("add-logs", "--logs", logs, "--paths", PATHS)
-    assert "|1|" in playmart("add-songs", "--songs", songs)
+    assert "logs:1staged,0rejected" in playmart("add-logs", "--logs", logs, "--paths", PATHS)
+    assert "|fact_songplays|1|0|" in playmart("add-songs", "--songs", songs)
     assert "|fact_songplays|2|0|" in playmart("diff", "--since", "1")
     playmart("compact")
-    assert len(warehouse.current().paths(FACT_SONGPLAYS)) == 1
+    compacted = warehouse.current()
+    assert len(compacted.paths(FACT_SONGPLAYS)) == len(compacted.days(FACT_SONGPLAYS)) == 5
     assert "|count|dim_time|8|" in playmart("check")
 
     main(["run", "top_songs", warehouse.root, "--places", "1", "--output", str(tmp_path / "top")])
     assert rows_of(spark.read.parquet(str(tmp_path / "top")), "song_id", "plays") == [("S3", 4)]
 
+    playmart("add-log-columns", "--columns", "offline boolean $.offline")
+    assert "/data/stage_logs-" in playmart("erase-user", "--user", "9")
+    assert "|fact_songplays|0|3|" in playmart("withdraw-logs", "--delivery", "2018/1")
+    assert rows_of(spark.table(f"{NAMES.staging}.logs"), "offline") == [(None,)] * 4
+
 
 def test_step_by_step(tmp_path, playmart):
     logs, songs = write_raw_folders(tmp_path)
     assert "|stage_logs|0|0|0|" in playmart("reset")
     playmart("load-logs", "--logs", logs, "--paths", PATHS, "--strict")
-    playmart("load-songs", "--songs", songs)
+    assert "songs:6staged,0rejected" in playmart("load-songs", "--songs", songs)
+    both = ["--logs", logs, "--songs", songs, "--paths", PATHS]
+    assert "|songs|A/0|3|3|loaded|3|" in playmart("load-clean-folders", *both)
     assert "|fact_songplays|6|6|" in playmart("build")
     assert "|6|" in playmart("pack-songs", "--songs", songs)
     playmart("reset")

@@ -2,22 +2,21 @@
 
 import json
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from playmart.audits.volumes import version_changes
 from playmart.functions.times import DAY_MS
-from playmart.plans import building, compaction, deliveries, summaries, upserts
-from playmart.star.model import Star
-from playmart.tables import (
-    FACT_SONGPLAYS,
-    REJECTED_LOGS,
-    STAGE_LOGS,
-    STAGE_SONGS,
-    STAR_TABLES,
-)
-from tests.compare import rows_of
+from playmart.plans import building, compaction, deliveries, queries, summaries, upserts
+from playmart.plans.refresh import apply_deliveries, update
+from playmart.sources.feeds import SONG_FEED
+from playmart.storage.catalog import Namespaces
+from playmart.storage.warehouse import Snapshot
+from playmart.tables import FACT_SONGPLAYS, REJECTED_LOGS, STAGE_LOGS, STAGE_SONGS, WAREHOUSE_TABLES
+from tests.compare import assert_star_equals_a_rebuild, rows_of
 from tests.samples import (
+    JSON_PATHS,
     LOG_FEED,
     Stopped,
     StopsBeforePublishing,
@@ -27,6 +26,7 @@ from tests.samples import (
     raw_frame,
     song,
     songs_frame,
+    write_raw_folders,
 )
 
 HISTORY = [listen("1", "a", 0), listen("1", "a", DAY_MS), listen("1", "late", DAY_MS + 1)]
@@ -49,13 +49,6 @@ def log_delivery(spark):
     return raw_frame(spark, [*map(log_line, [HISTORY[0], LATE, LATE, UNTIMED]), '{"ts'])
 
 
-def assert_star_equals_a_rebuild(snapshot):
-    rebuilt = Star.from_staging(snapshot.read(STAGE_LOGS), snapshot.read(STAGE_SONGS))
-    for table in STAR_TABLES:
-        columns = [name for name in table.columns if name != "songplay_id"]
-        assert rows_of(snapshot.read(table), *columns) == rows_of(rebuilt.table(table), *columns)
-
-
 def test_a_log_delivery_is_added_once_despite_a_stop_and_a_replay(spark, built, log_delivery):
     earlier = rows_of(built.current().read(FACT_SONGPLAYS))
     with pytest.raises(Stopped):
@@ -70,7 +63,7 @@ def test_a_log_delivery_is_added_once_despite_a_stop_and_a_replay(spark, built,
     assert_star_equals_a_rebuild(built.current())
 
 
-def test_copies_are_recognised_across_more_days_than_the_scan_has_ranges(spark, built):
+def test_copies_are_recognised_on_scattered_days_and_outside_the_calendar(spark, built):
     scattered = [listen("1", "a", day * day * DAY_MS + 7) for day in range(50)]
     scattered += [listen("1", "a", -(2**63)), listen("1", "a", 2**63 - 1), listen("1", "a", -1)]
     delivery = raw_frame(spark, map(log_line, scattered))
@@ -147,3 +140,74 @@ def test_listener_sketches_merge_without_counting_a_user_twice(spark, built):
         ("A1", "1970-02", 1),
         ("A1", "all", 3),
     ]
+
+
+def test_both_deliveries_give_what_a_rebuild_would_in_one_version(spark, tmp_path, built):
+    events = [HISTORY[0], LATE, LATE, listen("3", "late", 7), {"status": "not a number"}]
+    songs = [song("S1", "a", year=2000), song("S1", "a", year=2001), song("S2", "late", "A2")]
+    folders = write_raw_folders(tmp_path, events, songs)
+    before = built.current()
+    first, again = (
+        update(spark, *folders, JSON_PATHS, built.root, Namespaces.unique()) for _ in range(2)
+    )
+    assert first.loads == [("logs", 2, 1), ("songs", 2, 0)]
+    assert again.loads == [("logs", 0, 1), ("songs", 0, 0)]
+    assert first.snapshot.version == before.version + 1
+    assert_star_equals_a_rebuild(first.snapshot)
+
+    plays, summary = first.snapshot.read(FACT_SONGPLAYS), summaries.DAILY_ARTIST_PLAYS
+    assert rows_of(plays)[:2] == rows_of(before.read(FACT_SONGPLAYS)) and plays.count() == 8
+    assert rows_of(first.snapshot.read(summary)) == rows_of(summaries.daily_plays(plays))
+    for table in (*WAREHOUSE_TABLES, REJECTED_LOGS, summary):
+        assert rows_of(again.snapshot.read(table)) == rows_of(first.snapshot.read(table))
+
+
+def test_a_song_delivery_alone_brings_everything_that_is_kept_up_to_date(spark, built):
+    upserts.merge_song_delivery(built, raw_frame(spark, []))
+    summaries.merge_daily_sketches(built)
+    delivery = {SONG_FEED: raw_frame(spark, [json.dumps(song("S2", "late", "A2"))])}
+    updated = apply_deliveries(built, delivery).snapshot
+    for table in (*summaries.SUMMARIES, upserts.CURRENT_SONGS):
+        assert ("A2",) in rows_of(updated.read(table), "artist_id")
+
+
+def test_a_delivery_opens_only_its_own_days_and_the_undated_part(spark, built, monkeypatch):
+    def deliver(*times):
+        lines = raw_frame(spark, (log_line(listen("5", "a", time)) for time in times))
+        apply_deliveries(built, {LOG_FEED: lines})
+
+    def watched_load(snapshot, table, paths):
+        rows = load(snapshot, table, paths)
+        opened.update(Path(file).parent.name for file in rows.inputFiles() if table.split_by)
+        return rows
+
+    deliver(None, 1_741_500_000, 20_000 * DAY_MS, 20_001 * DAY_MS)
+    load, opened = Snapshot._load, set()
+    monkeypatch.setattr(Snapshot, "_load", watched_load)
+    deliver(None, 1_741_500_001, 20_001 * DAY_MS + 5)
+    assert opened == {"part=undated", "part=1970-01-21", "part=2024-10-05"}
+
+
+@pytest.mark.usefixtures("many_tasks")
+def test_appended_plays_use_up_one_id_each(spark, built):
+    (last,) = rows_of(built.current().read(FACT_SONGPLAYS), "songplay_id")[-1]
+    lines = raw_frame(spark, (log_line(listen("5", "a", n)) for n in range(20)))
+    added = deliveries.append_log_delivery(built, LOG_FEED, lines)
+    assert rows_of(added, "songplay_id") == [(last + n,) for n in range(1, 21)]
+
+
+def test_a_merge_stores_only_the_rows_that_it_changes(spark, warehouse):
+    history = logs_frame(spark, (listen(str(n), "a", n * n) for n in range(9_000)))
+    warehouse.publish_table(STAGE_LOGS, history)
+    lines = raw_frame(spark, map(log_line, [listen("1", "a", 5), listen("2", "a", 0)]))
+    assert upserts.merge_user_delivery(warehouse, LOG_FEED, lines).count() == 9_000
+    _, changes = warehouse.current().paths(upserts.CURRENT_USERS)
+    assert rows_of(spark.read.parquet(changes), "user_id", "last_ts") == [(1, 5)]
+
+
+def test_a_dry_run_leaves_its_target_as_it_was(spark, awkward_folder, tmp_path, built):
+    before = sorted(tmp_path.rglob("*"))
+    for target in (built.root, str(tmp_path / "new")):
+        impact = queries.delivery_impact(spark, awkward_folder, target)
+        assert impact.where("table_name = 'dim_user'").first().added > 0
+    assert sorted(tmp_path.rglob("*")) == before

@@ -1,15 +1,18 @@
-"""Sorted and bucketed copies really have their layout."""
+"""Stored tables really have their declared layout, and readers gain from it."""
 
 import re
+from dataclasses import replace
 from itertools import pairwise
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from playmart.audits.layouts import layout_report
 from playmart.plans import layouts
 from playmart.star.model import Star
-from playmart.storage.catalog import Namespaces
-from playmart.tables import DIM_SONG, DIM_TIME, DIM_USER, FACT_SONGPLAYS
+from playmart.storage.catalog import Namespaces, register
+from playmart.tables import DIM_ARTIST, DIM_SONG, DIM_TIME, DIM_USER, FACT_SONGPLAYS
 from tests.compare import physical_plan, rows_of
 
 
@@ -19,23 +22,51 @@ def test_sorted_files_hold_ranges_that_share_at_most_their_ends(
     spark, awkward_folder, warehouse, table
 ):
     rows = Star.open(spark, awkward_folder).table(table)
-    stored = layouts.store_sorted(warehouse, table, rows)
-    files = sorted(stored.inputFiles())
+    files = sorted(warehouse.publish_table(table, rows).inputFiles())
     keys = [key for path in files for key in pq.read_table(path)[table.sort_key].to_pylist()]
     assert len(files) > 1 and len(keys) == rows.count()
-    assert all(a is None or a <= b for a, b in pairwise(keys))
+    assert all(a <= b for a, b in pairwise(key for key in keys if key is not None))
 
 
 def test_a_range_read_reaches_the_scan(spark, awkward_folder, warehouse):
-    layouts.store_sorted(warehouse, DIM_USER, Star.open(spark, awkward_folder).dim_user)
+    warehouse.publish_table(DIM_USER, Star.open(spark, awkward_folder).dim_user)
     users = layouts.read_range(warehouse.current(), DIM_USER, 3, 5)
     assert rows_of(users.select("user_id").distinct()) == [(3,), (4,)]
     assert "GreaterThanOrEqual(user_id,3), LessThan(user_id,5)" in physical_plan(users)
 
 
-def test_a_table_without_a_sort_key_is_refused(spark, warehouse):
+def test_a_time_range_opens_only_its_own_days(spark, awkward_folder, warehouse):
+    warehouse.publish_table(FACT_SONGPLAYS, Star.open(spark, awkward_folder).plays)
+    times = "20250104003000", "20250105010000"
+    plays = layouts.read_range(warehouse.current(), FACT_SONGPLAYS, *times)
+    opened = {Path(file).parent.name for file in plays.inputFiles()}
+    assert opened == {"part=2025-01-04", "part=2025-01-05"}
+
+
+def test_a_table_without_a_sort_key_is_refused(warehouse):
     with pytest.raises(ValueError, match="no sort key"):
-        layouts.store_sorted(warehouse, DIM_SONG, spark.range(1))
+        layouts.read_range(warehouse.current(), DIM_SONG, "a", "b")
+
+
+@pytest.mark.parametrize("table", [DIM_SONG, DIM_ARTIST], ids=lambda t: t.name)
+def test_sql_groups_a_distributed_table_without_a_shuffle_even_after_appends(
+    spark, warehouse, table
+):
+    draft, names, key = warehouse.draft(), Namespaces.unique(), table.distributed_by
+    for _ in range(2):
+        draft.append(table, spark.range(50), [key])
+    register(draft.publish(), names, [table])
+    counts = spark.sql(f"SELECT count(*) FROM {names.name_of(table)} GROUP BY {key}")
+    assert "Exchange" not in physical_plan(counts) and rows_of(counts) == [(2,)] * 50
+
+
+def test_the_audit_counts_rows_that_were_written_out_of_place(spark, warehouse):
+    draft, unsorted = warehouse.draft(), replace(DIM_USER, sort_key=None)
+    draft.append(unsorted, spark.range(3, 0, -1, numPartitions=1), ["user_id"])
+    draft.append(unsorted, spark.range(8, numPartitions=2).selectExpr("id % 4"), ["user_id"])
+    draft.append(replace(DIM_SONG, distributed_by=None), spark.range(5), ["song_id"])
+    found = layout_report(draft).where("misplaced_rows > 0")
+    assert rows_of(found, "table_name", "misplaced_rows") == [("dim_song", 5), ("dim_user", 2 + 4)]
 
 
 def test_bucketed_tables_join_without_a_shuffle_whatever_the_buckets(

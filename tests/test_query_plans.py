@@ -5,13 +5,18 @@ import re
 import pytest
 
 from playmart.audits import queries as audits
+from playmart.audits.keys import join_effects
 from playmart.cli import QUERIES
+from playmart.operators import joins
 from playmart.operators.numbering import top_per_group
+from playmart.plans.building import write_star
 from playmart.reports import queries as reports
 from playmart.sources.folders import LOG_LINES, DataFolder
 from playmart.sources.records import check_records, good_records
 from playmart.star.events import user_events
+from playmart.star.joins import resolved_plays, wide_plays
 from playmart.star.model import Star
+from playmart.tables import JOIN_KEYS
 from tests.compare import physical_plan, rows_of
 from tests.samples import LOG_FEED
 
@@ -62,3 +67,26 @@ def test_totals_exist_even_without_input(spark, empty_folder):
     assert rows_of(effects) == [(0, 0, 0, 0)] * 5
     profile = audits.staging_column_profile(spark, empty_folder)
     assert rows_of(profile, "row_count", "distinct_count", "max_bytes") == [(0, 0, None)] * 28
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_star_join_probes_for_hot_keys_at_most_once(
+    spark, awkward_folder, warehouse, monkeypatch
+):
+    staged, draft = Star.open(spark, awkward_folder), warehouse.draft()
+    write_star(draft, staged.stage_logs, staged.stage_songs)
+    find, scans = joins.find_hot_keys, []
+    monkeypatch.setattr(joins, "find_hot_keys", lambda *given: scans.append(1) or find(*given))
+    assert "Exchange" not in physical_plan(resolved_plays(Star.from_snapshot(draft))) and not scans
+
+    for table, key in JOIN_KEYS.items():
+        draft.rewrite(table, draft.read(table).where(f"xxhash64({key}) % 4 != 0"))
+    star = Star.from_snapshot(draft)
+    expected = star.plays
+    for table, key in JOIN_KEYS.items():
+        expected = expected.join(star.table(table), key, "semi")
+    resolved = resolved_plays(star)
+    assert rows_of(resolved) == rows_of(expected, *resolved.columns) != []
+    join_effects(star)
+    wide_plays(star)
+    assert len(scans) == 3

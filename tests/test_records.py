@@ -8,6 +8,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from playmart.sources import raw
 from playmart.sources.feeds import SONG_FEED, Feed, log_feed, read_path_file
 from playmart.sources.raw import read_documents, read_lines
 from playmart.sources.records import check_records
@@ -141,3 +142,18 @@ def test_folders_are_read_at_any_depth_with_relative_paths(spark, tmp_path):
         ("x=1/y/b c+%41é.json", "3\r"),
         ("z.json.gz", "5"),
     ]
+
+
+def test_a_large_catalog_is_read_whole_in_scans_of_bounded_size(spark, tmp_path, monkeypatch):
+    texts = {f"flat/{n}": "a" for n in range(7)} | {f"[x]/{n % 3}/{{{n}}}*": "b" for n in range(6)}
+    folder = write_files(tmp_path, texts | {"_upload/1": "c", "flat/.partial": "c"})
+    records, scanned = raw._records, []
+
+    def counted_records(text, root):
+        scanned.append(len(text.inputFiles()))
+        return records(text, root)
+
+    monkeypatch.setattr(raw, "FILES_PER_SCAN", 4)
+    monkeypatch.setattr(raw, "_records", counted_records)
+    assert rows_of(read_documents(spark, folder)) == sorted(texts.items())
+    assert sum(scanned) == len(texts) and max(scanned) <= 4

@@ -4,6 +4,7 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from playmart.audits.inventory import catalog_columns, warehouse_summary
 from playmart.audits.keys import key_violations
@@ -13,7 +14,7 @@ from playmart.plans.refresh import refresh, reset
 from playmart.plans.staging import BadRecordsError, load_clean_folders, load_staging
 from playmart.reports.queries import top_songs
 from playmart.sources.feeds import SONG_FEED
-from playmart.sources.raw import read_documents, read_lines
+from playmart.sources.raw import read_documents, read_lines, with_empty_files
 from playmart.star.queries import dense_songplay_keys, resolved_songplays
 from playmart.storage.catalog import Namespaces
 from playmart.storage.warehouse import Warehouse
@@ -173,8 +174,9 @@ def test_reset_empties_the_seven_tables_and_no_other(spark, warehouse):
     load_staging(warehouse, LOG_FEED, raw_frame(spark, ["{}"]))
     reset(warehouse, names)
     spark.range(3).write.saveAsTable(f"{names.star}.bystander")
-    spark.sql(f"INSERT INTO {names.star}.dim_time (year, hour) VALUES (2018, 21)")
-    assert rows_of(warehouse.current().read(DIM_TIME), "hour", "year") == [(21, 2018)]
+    with pytest.raises(AnalysisException, match="view"):
+        spark.sql(f"INSERT INTO {names.star}.dim_time (year, hour) VALUES (2018, 21)")
+    assert warehouse.current().read(DIM_TIME).isEmpty()
     reset(warehouse, names)
     assert rows_of(catalog_columns(spark, names)) == sorted(
         (table.name, ordinal, field.name, field.type, 0)
@@ -220,11 +222,13 @@ def test_a_load_quarantines_bad_lines_or_in_strict_mode_stages_nothing(spark, wa
 def test_one_bad_record_fails_only_its_own_folder(spark, tmp_path, warehouse):
     texts = {"a/1": "{}\n{}\n", "a/2": "\n", "3": "{}"}
     texts |= {"b/1": "{}\n", "b/2": '{"method": "toolong"}'}
-    lines = read_lines(spark, write_files(tmp_path / "logs", texts))
+    folder = write_files(tmp_path / "logs", texts | {"b/empty": "", "c d/empty": ""})
+    lines = with_empty_files(read_lines(spark, folder), folder)
     assert rows_of(load_clean_folders(warehouse, {LOG_FEED: lines})) == [
         ("logs", "", 1, 1, "loaded", 1),
         ("logs", "a", 2, 2, "loaded", 2),
-        ("logs", "b", 2, 2, "failed", 0),
+        ("logs", "b", 3, 2, "failed", 0),
+        ("logs", "c d", 1, 0, "loaded", 0),
     ]
 
 
@@ -234,11 +238,20 @@ def test_packed_song_files_load_like_the_originals(spark, tmp_path, warehouse, r
     pack_song_files(warehouse, read_documents(spark, folder))
     packed = pack_song_files(warehouse, read_documents(spark, folder))
     assert (packed.count(), len(packed.inputFiles())) == (7, 1)
+    assert rows_of(spark.table("data.packed_song_files")) == rows_of(packed)
     assert ("odd.json", " not  json\\n") in rows_of(packed)
     staged = load_staging(warehouse, SONG_FEED, unpack(packed)).read(STAGE_SONGS)
     assert rows_of(staged) == rows_of(refreshed.snapshot.read(STAGE_SONGS))
 
 
+def test_the_export_has_one_name_with_one_copy_until_a_reset(spark, refreshed, warehouse):
+    for _ in range(2):
+        queries.star_join_export(spark, refreshed.snapshot.warehouse.root, warehouse.root)
+    assert spark.table("data.wide_songplays").count() == 4 and len(warehouse.unused_paths()) == 1
+    reset(warehouse)
+    assert not spark.catalog.tableExists("data.wide_songplays")
+
+
 def test_unusable_user_ids_are_reported_and_fail_only_a_strict_build(spark, warehouse):
     draft = warehouse.draft()
     songs = building.write_dim_song(draft, songs_frame(spark, [song("S1", "a")]))

@@ -8,7 +8,7 @@ import pytest
 from playmart.plans.compaction import compact_tables
 from playmart.session import run_together
 from playmart.storage.catalog import Namespaces, register
-from playmart.storage.scratch import materialize, shared_folder, short_lived_intermediates
+from playmart.storage.scratch import Passes, materialize, shared_folder, short_lived_intermediates
 from playmart.storage.warehouse import StaleDraftError, days_of
 from playmart.tables import Table, fields
 from tests.compare import rows_of
@@ -20,6 +20,10 @@ PAIRS = Table("pairs", fields(hour="int", year="int", note="string"))
 DAILY = Table("daily", fields(day="date", value="int"), split_by="day")
 
 
+def exists(rows):
+    return Path(rows.inputFiles()[0].removeprefix("file://")).exists()
+
+
 def test_a_draft_is_invisible_until_all_of_it_is_published(spark, warehouse):
     draft = warehouse.draft()
     draft.append(NUMBERS, spark.range(2))
@@ -80,6 +84,9 @@ def test_days_are_read_and_replaced_on_their_own(warehouse, rows):
     draft.replace_days(DAILY, changes)
     assert rows_of(draft.read(DAILY), "value") == [(1,), (20,), (30,)]
     assert draft.paths(DAILY, ["2025-01-01"]) == untouched
+    draft.publish()
+    replaced = [Path(path).name for path in warehouse.unused_paths()]
+    assert replaced == ["part=2025-01-02", "part=undated"]
 
 
 def test_a_catalog_name_covers_every_append_and_no_unpublished_one(spark, warehouse):
@@ -124,14 +131,20 @@ def test_intermediate_results_go_to_the_sessions_shared_folder(spark):
 
 
 def test_short_lived_intermediates_are_removed_and_no_others(spark):
-    def exists(rows):
-        return Path(rows.inputFiles()[0].removeprefix("file://")).exists()
-
     before = materialize(spark.range(1))
     with short_lived_intermediates():
         during = materialize(spark.range(1))
+        (in_a_thread,) = run_together(spark, lambda: materialize(spark.range(1)))
     after = materialize(spark.range(1))
     assert [exists(before), exists(during), exists(after)] == [True, False, True]
+    assert not exists(in_a_thread)
+
+
+def test_an_iteration_keeps_only_its_latest_pass(spark):
+    passes = Passes(spark)
+    first = passes.run(spark.range, 3)
+    second = passes.run(first.selectExpr, "id + 1 AS id")
+    assert not exists(first) and rows_of(second) == [(1,), (2,), (3,)]
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from playmart.functions.times import EARLIEST_MS, HOUR_MS, LATEST_MS, MINUTE_MS
 from playmart.plans.building import write_dim_song
 from playmart.sources.raw import watch_lines
+from playmart.storage.scratch import shared_folder
 from playmart.storage.warehouse import Warehouse
 from playmart.streaming import dedupe, hourly, ingest, trending, upgrades, users, visits
 from playmart.streaming.batches import watch_events
@@ -212,14 +214,35 @@ def test_running_streams_share_a_warehouse(spark, tmp_path, warehouse):
     assert rows_of(visits.read_visits(warehouse.current())) == [(1, 0, 20 * MINUTE_MS, 2, 2)]
 
 
-def test_trending_titles_can_forget_old_windows(spark, tmp_path, warehouse):
-    for number, (title, day) in enumerate([("new", 30), ("new", 30), ("too late", 1)]):
+def test_a_late_listen_counts_and_only_its_own_days_are_written(spark, tmp_path, warehouse):
+    for number, (title, day) in enumerate([("new", 30), ("new", 30), ("late", 1)]):
         path = tmp_path / "inbox" / f"{number}.parquet"
         write_parquet(path, STAGE_LOGS, [listen("1", title, day * 24 * HOUR_MS)])
-        events = watch_events(spark, str(path.parent))
-        trending.rank_trending_titles(warehouse, events, max_lateness="7 days").awaitTermination()
-    charts = warehouse.current().read(trending.TRENDING_TITLES)
-    assert rows_of(charts, "song", "listens") == [("new", 2)] * 4
+        before, events = warehouse.current(), watch_events(spark, str(path.parent))
+        trending.rank_trending_titles(warehouse, events).awaitTermination()
+    after = warehouse.current()
+    charts = after.read(trending.TRENDING_TITLES)
+    assert rows_of(charts, "song", "listens") == [("late", 1)] * 4 + [("new", 2)] * 4
+    for table in (trending.TRENDING_TITLES, trending.TITLE_LISTENS):
+        assert set(rows_of(after.read_unshared(table, before), "song")) == {("late",)}
+
+
+def test_small_batches_leave_the_bulk_of_the_users_alone(spark, tmp_path, warehouse):
+    batches = [[listen(str(n), "a", n * n) for n in range(9_000)], *[[listen("1", "a", 0)]] * 4]
+    for number, events in enumerate(batches):
+        path = tmp_path / "inbox" / f"{number}.parquet"
+        write_parquet(path, STAGE_LOGS, events)
+        users.track_users(warehouse, watch_events(spark, str(path.parent))).awaitTermination()
+    later = warehouse.current().read_unshared(users.LIVE_USERS, warehouse.snapshot(1))
+    assert rows_of(later, "user_id", "events") == [(1, 4)] and len(later.inputFiles()) <= 2
+
+
+@pytest.mark.usefixtures("hit_songs", "as_if_large")
+def test_no_scratch_folder_outlives_its_batch(spark, warehouse, log_lines):
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.glob("playmart/steps/*"))
+    ingest.append_plays_from_files(warehouse, LOG_FEED, log_lines).awaitTermination()
+    assert set(shared.glob("playmart/steps/*")) == before
 
 
 def test_a_batch_whose_stored_rows_fall_short_is_not_published(spark, warehouse, log_lines):
