@@ -17,6 +17,7 @@ WITH daily AS (
     FROM daily WHERE known > 0
 )
 SELECT table_name, before - removed AS row_count, removed,
-    if(table_name = 'daily_artist_plays', (SELECT coalesce(sum(others), 0) FROM daily), NULL)::BIGINT
-        AS plays
+    CASE table_name
+        WHEN 'daily_artist_plays' THEN (SELECT coalesce(sum(others), 0)::BIGINT FROM daily)
+    END AS plays
 FROM sizes

@@ -58,7 +58,7 @@ def resolved_plays(star: Star) -> DataFrame:
 
 
 def _dangling_keys(star: Star, plays: DataFrame) -> DataFrame:
-    """The ``name`` and, as text, the ``value`` of each key of ``plays`` that its dimension lacks."""
+    """The ``name`` and ``value``, as text, of each key of ``plays`` that its dimension lacks."""
 
     def listed(rows: DataFrame, keys: list[str], known: bool) -> DataFrame:
         pairs = ", ".join(f"'{key}', string({key})" for key in keys)

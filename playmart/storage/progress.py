@@ -1,4 +1,4 @@
-"""Where a stream keeps its checkpoint, and how a job that replaces its table makes it start over."""
+"""Where a stream keeps its checkpoint, and how a job that replaces its table restarts it."""
 
 from __future__ import annotations
 

@@ -181,7 +181,7 @@ class Draft(Snapshot):
     def rewrite(
         self, table: Table, rows: DataFrame, days: Collection[str] | None = None
     ) -> DataFrame:
-        """Put ``rows`` in place of ``read(table, days)``. The table keeps its identity and notes."""
+        """Put ``rows`` in place of ``read(table, days)``. Identity and notes are kept."""
         self._unlist(table, self._folders(table, days))
         return self.append(table, rows)
 

@@ -46,7 +46,8 @@ def test_each_kind_of_value_in_the_new_fields(spark, warehouse):
 
 def test_later_jobs_and_readers_see_one_table_until_a_reset(spark, warehouse):
     old, new = '{"ts": 1, "userId": 1}', '{"ts": 2, "userId": 2, "offline": true}'
-    before = rebuild(warehouse, {LOG_FEED: raw_frame(spark, [old]), SONG_FEED: raw_frame(spark, [])})
+    records = {LOG_FEED: raw_frame(spark, [old]), SONG_FEED: raw_frame(spark, [])}
+    before = rebuild(warehouse, records)
     assert evolve(warehouse).paths(STAGE_LOGS) == before.paths(STAGE_LOGS)
     evolve(warehouse)
     for _ in range(2):

@@ -53,7 +53,8 @@ def assert_consistent(before, after):
     assert_star_equals_a_rebuild(after)
     plays = after.read(FACT_SONGPLAYS)
     assert set(rows_of(plays)) < set(rows_of(before.read(FACT_SONGPLAYS)))
-    assert rows_of(after.read(summaries.DAILY_ARTIST_PLAYS)) == rows_of(summaries.daily_plays(plays))
+    daily = after.read(summaries.DAILY_ARTIST_PLAYS)
+    assert rows_of(daily) == rows_of(summaries.daily_plays(plays))
     assert rows_of(layout_report(after), "misplaced_rows") == [(0,)] * 5
     for table in (STAGE_LOGS, FACT_SONGPLAYS, summaries.DAILY_ARTIST_PLAYS):
         assert after.paths(table, [QUIET_DAY]) == before.paths(table, [QUIET_DAY]) != []
