@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -72,20 +75,20 @@ def text_measures(stats: Column) -> dict[str, Column]:
 def _repeat_words(words: Column) -> Column:
     """Sorting the windows brings equal ones together, so a long text costs n log n, not n * n."""
     count = F.size(words) - (REPEAT_WINDOW - 1)
-    shifted = [F.slice(words, n + 1, count).alias(f"word_{n}") for n in range(REPEAT_WINDOW)]
-    windows = F.arrays_zip(
-        F.arrays_zip(*shifted).alias("words"), F.sequence(F.lit(1), count).alias("start")
-    )
+    parts = [f"word_{n}" for n in range(REPEAT_WINDOW)]
+    shifted = [F.slice(words, n + 1, count).alias(part) for n, part in enumerate(parts)]
+    # Spark sorts flat structs many times faster than nested ones.
+    windows = F.arrays_zip(*shifted, F.sequence(F.lit(1), count).alias("start"))
 
     def covered(ordered: Column) -> Column:
+        def equals_previous(at: Column) -> Column:
+            return reduce(and_, (ordered[at][part] == ordered[at - 1][part] for part in parts))
+
         def pair(at: Column) -> Column:
             starts = ordered[at - 1]["start"], ordered[at]["start"]
             return F.array(*(start + n for start in starts for n in range(REPEAT_WINDOW)))
 
-        repeats = F.filter(
-            F.sequence(F.lit(1), count - 1),
-            lambda at: ordered[at]["words"] == ordered[at - 1]["words"],
-        )
+        repeats = F.filter(F.sequence(F.lit(1), count - 1), equals_previous)
         return F.size(F.array_distinct(F.flatten(F.transform(repeats, pair))))
 
     return F.when(count > 1, let(F.sort_array(windows), covered)).otherwise(0)
