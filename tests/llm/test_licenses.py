@@ -62,7 +62,8 @@ def test_a_phrase_counts_wherever_its_words_stand_together_and_only_there(spark)
 @pytest.mark.usefixtures("as_if_large")
 def test_odd_rows_and_templates(spark, no_docs):
     rows = [*ODD_ROWS, *[(7, "x x x x")] * 2, (None, "X x x")]
-    templates = [("x", "ex", "x x x", 1.0)] * 2 + [("s", "short", "one", 1.0), ("n", "n", None, 1.0)]
+    templates = [("x", "ex", "x x x", 1.0)] * 2
+    templates += [("s", "short", "one", 1.0), ("n", "n", None, 1.0)]
     own = frame(
         spark, templates, template="string", label="string", text="string", min_score="double"
     )

@@ -64,7 +64,8 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(name, texts):
     st.data(),
 )
 def test_any_range_of_a_file_reads_back(documents, plane_bits, block_ids, data):
-    reader = PlaneReader(pa.BufferReader(written(documents, PlaneLayout(18, plane_bits, block_ids))))
+    file = written(documents, PlaneLayout(18, plane_bits, block_ids))
+    reader = PlaneReader(pa.BufferReader(file))
     ids = [token for document in documents for token in document]
     start, end = sorted(data.draw(st.integers(0, len(ids))) for _ in range(2))
     assert reader.starts.tolist() == [0, *accumulate(map(len, documents))]
