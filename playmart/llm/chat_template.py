@@ -65,9 +65,9 @@ def format_conversations(
     ``conv_id`` are one conversation, and no turns give no rows.
 
     Returns:
-        ``conv_id``, ``part``, ``text`` and ``loss_spans``, the ``start`` (from 0) and ``length`` in
-        code points of each text of the ``loss_roles``. A conversation of over ``turns_per_part``
-        turns comes in parts 0, 1, ..., so that no task has to hold all of it.
+        ``conv_id``, ``part``, ``n_parts``, ``text`` and ``loss_spans``, the ``start`` (from 0) and
+        ``length`` in code points of each text of the ``loss_roles``. A conversation of over
+        ``turns_per_part`` turns comes in parts 0, 1, ..., so that no task has to hold all of it.
     """
     rows = turns.select(
         # As text, a null id is a key like any other in a join.
@@ -91,11 +91,12 @@ def format_conversations(
     texts = F.transform("pieces", lambda p: F.concat(p["head"], p["body"], F.lit(template.closing)))
     return (
         _with_parts(rows, turns_per_part)
-        .groupBy("conv_id", "part")
+        .groupBy("conv_id", "part", "n_parts")
         .agg(pieces.alias("pieces"))
         .select(
             "conv_id",
             "part",
+            "n_parts",
             F.array_join(texts, "").alias("text"),
             _loss_spans(F.col("pieces"), len(template.closing)).alias("loss_spans"),
         )
@@ -128,18 +129,19 @@ def _literally(text: str) -> str:
 
 
 def _with_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
-    """Add each turn's ``part``. Only the turns of long conversations are sorted and numbered."""
+    """Add ``part`` and ``n_parts``. Only long conversations are sorted and numbered for that."""
     long = materialize(rows.groupBy("key").count().where(F.col("count") > turns_per_part))
-    whole = F.lit(0).cast("long")
+    whole = {"part": F.lit(0).cast("long"), "n_parts": F.lit(1).cast("long")}
     if long.isEmpty():
-        return rows.withColumn("part", whole)
+        return rows.withColumns(whole)
     by_key, long = SkewedRows(rows, "key"), long.select("key")
     numbered = with_dense_key(materialize(by_key.join(long, "semi")), "place", ["key", *_ORDER])
-    firsts = materialize(numbered.groupBy("key").agg(F.min("place").alias("first")))
+    n_parts = F.ceil(F.count("*") / turns_per_part).alias("n_parts")
+    firsts = materialize(numbered.groupBy("key").agg(F.min("place").alias("first"), n_parts))
     parted = lookup_join(numbered, firsts, "key").select(
-        *rows.columns, F.expr(f"(place - first) div {turns_per_part} AS part")
+        *rows.columns, F.expr(f"(place - first) div {turns_per_part} AS part"), "n_parts"
     )
-    return by_key.join(long, "anti").withColumn("part", whole).unionByName(parted)
+    return by_key.join(long, "anti").withColumns(whole).unionByName(parted)
 
 
 def _loss_spans(pieces: Column, closing_length: int) -> Column:

@@ -117,30 +117,36 @@ def conversation_digests(records: DataFrame) -> DataFrame:
     """
     text, turns = F.col("text"), F.col("turns")
     lines = F.transform(turns, lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
-    part = F.struct(
-        "part",
-        F.array_join(lines, "").alias("said"),
-        masked_text(text, F.col("loss_spans")).alias("learned"),
-    )
-    said, learned = (F.array_join(F.col(f"parts.{name}"), "") for name in ("said", "learned"))
-    return (
+    parts = (
         format_conversations(canonical_turns(records))
         .withColumn("turns", parse_turns(text))
-        .groupBy("conv_id")
-        .agg(
-            F.sum(F.size(turns)).alias("n_turns"),
-            F.sum(F.length(text)).alias("formatted_chars"),
-            F.sort_array(F.collect_list(part)).alias("parts"),
-        )
         .select(
             "conv_id",
-            "n_turns",
-            F.sha2(said, 256).alias("turns_sha256"),
-            F.length(learned).cast("long").alias("loss_chars"),
-            F.sha2(learned, 256).alias("loss_sha256"),
-            "formatted_chars",
+            "part",
+            "n_parts",
+            F.size(turns).cast("long").alias("n_turns"),
+            F.length(text).cast("long").alias("formatted_chars"),
+            F.array_join(lines, "").alias("said"),
+            masked_text(text, F.col("loss_spans")).alias("learned"),
         )
     )
+    in_order = F.sort_array(F.collect_list(F.struct("part", "said", "learned")))
+    joined = (
+        parts.where("n_parts > 1")
+        .groupBy("conv_id")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("n_turns", "formatted_chars")),
+            *(F.array_join(in_order[name], "").alias(name) for name in ("said", "learned")),
+        )
+    )
+    return joined.union(parts.where("n_parts = 1").select(*joined.columns)).select(
+        "conv_id",
+        "n_turns",
+        F.sha2("said", 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
 
 
 def license_findings(spark: SparkSession, folder: str) -> DataFrame:
