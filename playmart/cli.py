@@ -141,8 +141,8 @@ def _update(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Add the new records of a delivery to staging, the star and the summaries."""
     logs, songs = vars(args).get("logs"), vars(args).get("songs")
     paths = read_path_file(warehouse.spark, args.paths) if logs else []
-    records = refresh.read_deliveries(warehouse.spark, logs, songs, paths)
-    before, updated = warehouse.current(), refresh.apply_deliveries(warehouse, records)
+    before = warehouse.current()
+    updated = refresh.update(warehouse.spark, logs, songs, paths, warehouse.root, _names(args))
     for load in updated.loads:
         _print_load(*load)
     return volumes.version_changes(before, updated.snapshot)

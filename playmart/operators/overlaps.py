@@ -101,15 +101,15 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
         _meetings(rarest(as_smaller), rarest(as_larger), ["size"])
         .where("size < other_size OR (size = other_size AND set_id < other_id)")
         .where(F.col("size") >= F.col("other_size") * threshold - _EPSILON)
-        .groupBy("set_id", "other_id", F.expr("size + other_size AS sizes"), "meetings")
+        .groupBy("set_id", "other_id", "size", F.expr("size + other_size AS sizes"), "meetings")
         .count()
         .where(F.col("count") >= F.col("meetings"))
-        .select("set_id", "other_id", "sizes")
+        .select("set_id", "other_id", "size", "sizes")
     )
-    own_items = lookup_join(members, candidates, "set_id")
     others = members.withColumnRenamed("set_id", "other_id")
     return (
-        own_items.join(others, ["other_id", "item"])
+        _with_items(candidates, members)
+        .join(others, ["other_id", "item"])
         .groupBy("set_id", "other_id", "sizes")
         .agg(F.count("*").alias("shared"))
         .select(
@@ -197,6 +197,24 @@ def _by_rarity(members: DataFrame) -> DataFrame:
     return lookup_join(rated, levels, ["set_id", "frequency"])
 
 
+def _with_items(candidates: DataFrame, members: DataFrame) -> DataFrame:
+    """Each candidate pair with every item of its ``set_id``.
+
+    That is the set's size times its candidates, so its items are cut into as many tiles as keep
+    each one's share to that of a tile of ``_meetings``.
+    """
+    needed = F.least(F.ceil(F.sum("size") / TILE_SIZE**2), F.max("size")).alias("tiles")
+    tiles = materialize(candidates.groupBy("set_id").agg(needed))
+    items = lookup_join(members, tiles, "set_id").selectExpr(
+        "set_id", "item", "pmod(xxhash64(item), tiles) AS tile"
+    )
+    pairs = lookup_join(candidates, tiles, "set_id").selectExpr(
+        "set_id", "other_id", "sizes", "explode(sequence(0, tiles - 1)) AS tile"
+    )
+    tasks = shuffle_partitions(members.sparkSession)
+    return items.repartition(tasks, "set_id", "tile").join(pairs, ["set_id", "tile"])
+
+
 def _meetings(left: DataFrame, right: DataFrame, carried: list[str]) -> DataFrame:
     """Join entries on their item, adding ``other_id`` and ``other_`` before ``carried`` columns.
 

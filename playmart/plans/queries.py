@@ -214,7 +214,8 @@ def star_with_declared_layout(
     """Check on the stored files that the star is sorted and distributed, and stays so when fed."""
     data = DataFolder(spark, folder)
     warehouse = _with_star(data, target)
-    built, updated = warehouse.current(), refresh.apply_deliveries(warehouse, data.delivery())
+    built = warehouse.current()
+    updated = refresh.apply_deliveries(warehouse, data.delivery(), started=())
     return union_all(
         layout_report(snapshot).select(F.lit(phase).alias("phase"), "*")
         for phase, snapshot in [("built", built), ("updated", updated.snapshot)]

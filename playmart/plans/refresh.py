@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -24,6 +24,9 @@ from playmart.storage.scratch import short_lived_intermediates
 from playmart.storage.warehouse import Draft, Snapshot, Warehouse
 from playmart.tables import STAGE_LOGS, STAGE_SONGS, WAREHOUSE_TABLES, Table
 
+# The tables that an update can keep in step with the star.
+FOLLOWERS = (*summaries.SUMMARIES, upserts.CURRENT_USERS, upserts.CURRENT_SONGS)
+
 
 @dataclass(frozen=True)
 class Refreshed:
@@ -108,7 +111,7 @@ def update(
     See ``refresh`` for the arguments and ``apply_deliveries`` for the result.
     """
     raw = read_deliveries(spark, log_folder, song_folder, json_paths)
-    updated = apply_deliveries(Warehouse(spark, target), raw)
+    updated = apply_deliveries(Warehouse(spark, target), raw, FOLLOWERS)
     publish_names(updated.snapshot, namespaces)
     return updated
 
@@ -134,19 +137,25 @@ def rebuild(
     return draft.publish()
 
 
-def apply_deliveries(warehouse: Warehouse, raw: Mapping[Feed, DataFrame]) -> Updated:
+def apply_deliveries(
+    warehouse: Warehouse,
+    raw: Mapping[Feed, DataFrame],
+    started: Collection[Table] = (summaries.DAILY_ARTIST_PLAYS,),
+) -> Updated:
     """Stage the records that are new, and publish what a rebuild would give as one version.
 
     New events match old and new songs, and old events match the new songs. Earlier plays keep
-    their ids, and a replay adds nothing. The daily plays are brought up to date, and so are the
-    listener sketches and the current users and songs if the warehouse keeps them.
+    their ids, and a replay adds nothing. Those of the ``FOLLOWERS`` that the warehouse has, or
+    that are to be ``started``, are brought up to date in the same version.
     """
+    if not raw:
+        raise ValueError("give a log delivery, a catalog delivery or both")
     spark, draft = warehouse.spark, warehouse.draft()
     with short_lived_intermediates():
         accepted = run_together(spark, *(partial(accept_delivery, draft, *f) for f in raw.items()))
         good = {feed.table: delivery.good for feed, delivery in zip(raw, accepted)}
         staged = _extend(draft, good)
-        _follow(draft, good)
+        _follow(draft, good, started)
         loads = [
             LoadCount(feed.name, staged[feed.table].count(), delivery.bad.count())
             for feed, delivery in zip(raw, accepted)
@@ -168,15 +177,13 @@ def _extend(draft: Draft, good: Mapping[Table, DataFrame]) -> dict[Table, DataFr
     return staged
 
 
-def _follow(draft: Draft, good: Mapping[Table, DataFrame]) -> None:
-    steps = [partial(summaries.catch_up, draft, summaries.DAILY_ARTIST_PLAYS)]
-    if draft.has(summaries.DAILY_ARTIST_SKETCHES):
-        steps.append(partial(summaries.catch_up, draft, summaries.DAILY_ARTIST_SKETCHES))
-    if draft.has(upserts.CURRENT_USERS) and STAGE_LOGS in good:
-        steps.append(partial(upserts.merge_users, draft, good[STAGE_LOGS]))
-    if draft.has(upserts.CURRENT_SONGS) and STAGE_SONGS in good:
-        steps.append(partial(upserts.merge_songs, draft, good[STAGE_SONGS]))
-    run_together(draft.spark, *steps)
+def _follow(draft: Draft, good: Mapping[Table, DataFrame], started: Collection[Table]) -> None:
+    steps = {table: partial(summaries.catch_up, draft, table) for table in summaries.SUMMARIES}
+    if STAGE_LOGS in good:
+        steps[upserts.CURRENT_USERS] = partial(upserts.merge_users, draft, good[STAGE_LOGS])
+    if STAGE_SONGS in good:
+        steps[upserts.CURRENT_SONGS] = partial(upserts.merge_songs, draft, good[STAGE_SONGS])
+    run_together(draft.spark, *(steps[t] for t in steps if draft.has(t) or t in started))
 
 
 def _without_tables(warehouse: Warehouse) -> Draft:

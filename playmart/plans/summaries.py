@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from playmart.operators.sets import not_null
 from playmart.plans.deliveries import greatest_play_id
 from playmart.storage.scratch import materialize
-from playmart.storage.warehouse import Draft, Warehouse, days_of
+from playmart.storage.warehouse import Draft, Snapshot, Warehouse, days_of
 from playmart.tables import FACT_SONGPLAYS, Table, fields
 
 DAILY_ARTIST_PLAYS = Table(
@@ -71,8 +71,8 @@ def catch_up(draft: Draft, table: Table) -> DataFrame:
     seen = draft.note(table, "seen", {})
     if draft.has(FACT_SONGPLAYS) and seen.get("fact") == draft.identity(FACT_SONGPLAYS):
         # Folders that were there last time aren't opened. Compaction moves old plays to new ones.
-        last_id, last_version = seen["last_id"], draft.warehouse.snapshot(seen["version"])
-        newer = draft.read_unshared(FACT_SONGPLAYS, _as_merged(table, last_version))
+        last_id = seen["last_id"]
+        newer = draft.read_unshared(FACT_SONGPLAYS, _as_merged(draft.warehouse, table, seen))
         plays = newer.where(F.col("songplay_id") > last_id)
         added = materialize(summarise(plays))
         reopened = draft.read(table, days_of(added, "play_date")).unionByName(added)
@@ -113,10 +113,12 @@ def _per_day_and_artist(plays: DataFrame, measure: Column) -> DataFrame:
     return not_null(plays, "start_ts", "artist_id").groupBy(play_date, "artist_id").agg(measure)
 
 
-def _as_merged(table: Table, start: Snapshot) -> Snapshot:
-    """The version published by the merge that began at ``start``, unless another job came first."""
-    if start.version + 1 in start.warehouse.versions():
-        following = start.warehouse.snapshot(start.version + 1)
-        if following.note(table, "seen", {}).get("version") == start.version:
-            return following
-    return start
+def _as_merged(warehouse: Warehouse, table: Table, seen: dict) -> Snapshot:
+    """The newest version known to hold only plays that the summary has ``seen``.
+
+    That is the one its last merge published or, if another job came first, the one it began at.
+    """
+    began, kept = seen["version"], warehouse.versions()
+    if began + 1 in kept and warehouse.snapshot(began + 1).note(table, "seen") == seen:
+        return warehouse.snapshot(began + 1)
+    return warehouse.snapshot(began if began in kept else 0)

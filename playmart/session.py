@@ -10,12 +10,13 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Speed only: every job gives the same result in a session without these.
+# Speed and tidiness only: every job gives the same result in a session without these.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Above 2,000 partitions Spark averages block sizes, which hides skew unless this is set.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Tables are stored by day, and a task for each day costs more than listing it does.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # These two only add to the fixed cost of every step.
@@ -41,6 +42,6 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     step runs in a copy of the caller's context, and so within its scope for intermediates.
     """
     targets = [inheritable_thread_target(spark)(step) for step in steps]
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(len(steps) or 1) as pool:
         running = [pool.submit(copy_context().run, target) for target in targets]
     return [step.result() for step in running]

@@ -85,7 +85,11 @@ def _register(snapshot: Snapshot, namespaces: Namespaces, table: Table) -> None:
         f" USING {table.format} {layout} LOCATION :location",
         args={"location": _location(snapshot, table)},
     )
-    spark.sql(f"CREATE OR REPLACE VIEW {namespaces.name_of(table)} AS SELECT * FROM {backing}")
+    name = namespaces.name_of(table)
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "EXTERNAL":
+        # Such a table gives up its name but keeps its files. A managed one is refused below.
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {backing}")
 
 
 def _location(snapshot: Snapshot, table: Table) -> str:
