@@ -132,7 +132,11 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
 
 
 def _telling_terms(examples: DataFrame, total: int, toxic: int, max_terms: int) -> list[str]:
-    """The terms that toxic texts hold more often than chance explains, by a G-test."""
+    """The terms that toxic texts hold more often than chance explains, by a G-test.
+
+    Among many examples, even the common words of a dialect in which abuse is a little likelier
+    pass that test. So the share of toxic texts must also rise from p to the square root of p.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -151,7 +155,7 @@ def _telling_terms(examples: DataFrame, total: int, toxic: int, max_terms: int)
         examples.mapInArrow(count, "term string, texts long, flagged long")
         .groupBy("term")
         .agg(F.sum("texts").alias("texts"), F.sum("flagged").alias("flagged"))
-        .where((flagged > texts * rate) & (statistic >= _SIGNIFICANT))
+        .where((flagged > texts * math.sqrt(rate)) & (statistic >= _SIGNIFICANT))
         .orderBy(statistic.desc(), "term")
         .limit(max_terms)
     )
