@@ -6,12 +6,14 @@ import os
 import string
 from collections.abc import Callable
 from pathlib import Path
+from urllib.parse import quote
 
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators.sizes import input_bytes
+from playmart.storage import files
 
 # The contents of two regular-expression classes, valid in Java and in Python.
 WHITE_SPACE = r"\x20\x09-\x0D"
@@ -84,6 +86,12 @@ def binary_labels(labels: DataFrame, column: str) -> DataFrame:
     )
 
 
+def arrow_uri(spark: SparkSession, folder: str) -> str:
+    """The address under which ``pyarrow.fs`` finds a folder of Spark's from within a task."""
+    scheme, rest = files.qualified(spark, folder).split(":", 1)
+    return f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}"
+
+
 def vocabulary_path(name: str) -> str:
     """The named file in the folder of tokenizer files that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from playmart.llm import corpus
 from playmart.llm.hamming_join import hamming_components
-from playmart.operators.joins import SkewedRows, lookup_join
+from playmart.llm.row_lists import is_listed, with_blocks
+from playmart.operators.joins import lookup_join
 from playmart.operators.sets import unused_name
 from playmart.storage.scratch import materialize
 
@@ -49,32 +50,36 @@ def drop_near_duplicates(
     """Exactly one row of each of the ``near_duplicate_groups``, with all its columns.
 
     The row of least ``doc_id`` stays, null ids counting as the greatest. Ties go by a hash of the
-    text and then by the other columns, so every run keeps the same row.
+    text and then by the other columns, so every run keeps the same row. The texts are read twice,
+    and none is shuffled unless a row is repeated with its id; see ``row_lists``.
     """
-    prints = _fingerprints(docs, shingle_words)
-    key, own = unused_name(docs, "key"), _row_key(F.col("text_hash"))
-    # Only the rows that go, and the rare ones that stay but have copies, need to be looked up.
-    verdicts = materialize(
+    block, key = unused_name(docs, "block"), unused_name(docs, "key")
+    docs = with_blocks(docs, block)
+    prints = _fingerprints(docs, shingle_words, F.col(block).alias("block"))
+    own = _row_key(F.col("text_hash"))
+    members = materialize(
         lookup_join(prints, _groups(prints, max_distance), "fingerprint")
-        .groupBy(F.to_json(own).alias(key), (own == F.col("first")).alias("stays"))
+        .groupBy(F.to_json(own).alias("key"), (own == F.col("first")).alias("stays"), "block")
         .count()
-        .where("NOT stays OR count > 1")
-        .drop("count")
     )
-    keyed = docs.withColumn(key, F.to_json(_row_key(F.xxhash64(corpus.whole_text()))))
-    rows = SkewedRows(keyed, key, counted_in=prints.select(F.to_json(own).alias(key)))
-    kept = rows.join(verdicts.select(key), "anti").drop(key)
+    copies = members.where("stays").groupBy("key").agg(F.sum("count").alias("count"))
+    repeated = materialize(copies.where("count > 1").select("key"))
+    # A row that stays but has copies is taken out with them, and one of them is put back.
+    taken = materialize(members.where("NOT stays").union(lookup_join(members, repeated, "key")))
 
-    repeated = verdicts.where("stays").select(key)
+    keyed = docs.withColumn(key, F.to_json(_row_key(F.xxhash64(corpus.whole_text()))))
+    is_taken = is_listed(F.col(block), F.col(key), taken)
+    kept = keyed.where(~is_taken).drop(block, key)
     if repeated.isEmpty():
         return kept
+    counted = prints.select(F.to_json(own).alias(key))
     one_each = (
-        rows.join(repeated, "semi")
+        lookup_join(keyed.where(is_taken), repeated.toDF(key), key, counted_in=counted)
         .select(F.col(key).alias("key"), F.struct("*").alias("row"))
         .groupBy("key")
         .agg(F.min_by("row", F.to_json("row")).alias("row"))
     )
-    return kept.union(one_each.select("row.*").drop(key))
+    return kept.union(one_each.select("row.*").drop(block, key))
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -93,7 +98,7 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     return int.from_bytes(np.packbits(2 * votes > len(hashes)).tobytes(), "little", signed=True)
 
 
-def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
+def _fingerprints(docs: DataFrame, shingle_words: int, *carried: Column) -> DataFrame:
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
 
@@ -102,13 +107,9 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
         return pa.array([fingerprint(text.as_py(), shingle_words) for text in texts], pa.int64())
 
     text = corpus.whole_text()
-    return materialize(
-        corpus.texts_of(docs).select(
-            "doc_id",
-            F.xxhash64(text).alias("text_hash"),
-            fingerprints(text.cast("binary")).alias("fingerprint"),
-        )
-    )
+    texts = corpus.spread(docs.select(F.col("doc_id").cast("long"), "text", *carried))
+    hashes = {"text_hash": F.xxhash64(text), "fingerprint": fingerprints(text.cast("binary"))}
+    return materialize(texts.withColumns(hashes).drop("text"))
 
 
 def _row_key(text_hash: Column) -> Column:

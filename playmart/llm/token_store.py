@@ -10,7 +10,6 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from itertools import chain
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -54,7 +53,7 @@ def write_token_store(
     vocabulary = corpus.share_vocabulary(spark, tokenizer_path)
     highest = max(end_id, *Tokenizer.from_buffer(vocabulary.value).get_vocab().values())
     layout = PlaneLayout(highest.bit_length(), plane_bits, block_ids)
-    uri = _uri(spark, folder)
+    uri = corpus.arrow_uri(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
@@ -93,7 +92,7 @@ def read_token_store(spark: SparkSession, folder: str, packed: bool = False) ->
         packed: Give ``ids`` as little-endian unsigned 32-bit integers in one binary value,
             instead of as an array.
     """
-    uri = _uri(spark, folder)
+    uri = corpus.arrow_uri(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = FileSystem.from_uri(uri)
@@ -106,11 +105,6 @@ def read_token_store(spark: SparkSession, folder: str, packed: bool = False) ->
     return listing.repartition(max(listing.count(), 1)).mapInArrow(read, schema)
 
 
-def _uri(spark: SparkSession, folder: str) -> str:
-    scheme, rest = files.qualified(spark, folder).split(":", 1)
-    return f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}"
-
-
 def _documents(reader: PlaneReader, before: int, packed: bool) -> Iterator[pa.RecordBatch]:
     for first, end in bounded_ranges(reader.starts, _IDS_PER_BATCH):
         starts = reader.starts[first : end + 1]

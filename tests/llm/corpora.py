@@ -19,7 +19,7 @@ WORDS = ["".join(parts) for size in (2, 3) for parts in product(_SYLLABLES, repe
 
 # Names that the operators use for their results and working columns.
 CLASHING = """finding statistics score key stays digest fingerprint ids size count words row first
-    hash label rank _salt _tasks _hash""".split()
+    hash label rank block list _metadata _salt _tasks _hash""".split()
 
 
 def prose(seed: int, words: int = 120) -> str:

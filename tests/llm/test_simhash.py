@@ -12,11 +12,12 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from playmart.llm import hamming_join, queries
+from playmart.llm import hamming_join, queries, row_lists
+from playmart.llm.corpus import read_table
 from playmart.llm.gray_index import GrayIndex
 from playmart.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from playmart.storage.scratch import materialize
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, physical_plan, rows_of
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, corpus, kept_rows, table_rows, with_clashes
 from tests.samples import frame
 
@@ -74,12 +75,25 @@ def test_odd_rows_equal_brute_force(spark):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_one_row_of_each_group_stays_even_if_it_has_many_copies(spark):
+def test_one_row_of_each_group_stays_even_if_it_has_many_copies(spark, monkeypatch):
+    monkeypatch.setattr(row_lists, "ROWS_PER_BLOCK", 7)
+    monkeypatch.setattr(row_lists, "KEYS_PER_LIST", 5)
     docs = with_clashes(corpus(spark, ROWS + [(4, "One")] * 200))
     kept = [doc_id for doc_id, _ in kept_rows(drop_near_duplicates(docs), docs)]
     assert_same_rows(zip(kept), zip([None, -(2**63), 1, 4, 5, 6, 8, 2**63 - 1]))
 
 
+def test_the_filter_shuffles_no_text_however_many_lists_it_needs(spark, sample_folder, monkeypatch):
+    monkeypatch.setattr(row_lists, "ROWS_PER_BLOCK", 30)
+    monkeypatch.setattr(row_lists, "KEYS_PER_LIST", 3)
+    docs = read_table(spark, sample_folder, "documents")
+    kept = drop_near_duplicates(docs)
+    assert "Exchange" not in physical_plan(kept) and kept.inputFiles() == docs.inputFiles()
+    firsts = near_duplicate_groups(docs).selectExpr("component_id AS doc_id")
+    assert rows_of(kept) == rows_of(docs.join(firsts, "doc_id", "semi"))
+    assert rows_of(drop_near_duplicates(docs.union(docs).repartition(3))) == rows_of(kept)
+
+
 def test_no_documents_give_no_rows(no_docs):
     assert drop_near_duplicates(no_docs).collect() == []
 
