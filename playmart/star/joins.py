@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.times import calendar_parts, is_weekend
 from playmart.operators.joins import lookup_joins
 from playmart.operators.sets import not_null, union_all
+from playmart.operators.sizes import fits_broadcast, is_small
 from playmart.operators.versions import least_per_key
 from playmart.star.facts import with_play_ids
 from playmart.star.model import Star
@@ -41,36 +44,41 @@ def resolved_plays(star: Star) -> DataFrame:
     """The id and four keys of each play whose keys all occur in their dimensions.
 
     These are the rows of a ``SELECT DISTINCT`` over the four inner joins, which are never built:
-    the time dimension alone would square the plays of each second. One pass finds the keys that a
-    dimension lacks. They are few or none, so leaving their plays out seldom takes a shuffle.
+    the time dimension alone would square the plays of each second. Small dimensions are semi
+    joined. For the others one pass finds the keys that they lack. Those are few or none, so
+    leaving their plays out seldom takes a shuffle.
     """
     keys = list(JOIN_KEYS.values())
     star = star.for_several_passes("start_ts", *keys)
     plays = not_null(star.plays, *keys)
-    dangling = materialize(_dangling_keys(star, plays))
-    lookups = {
-        key: dangling.where(F.col("name") == key).select(
-            F.col("value").try_cast(plays.schema[key].dataType).alias(key)
-        )
-        for (key,) in dangling.select("name").distinct().collect()
-    }
-    return with_play_ids(lookup_joins(plays, lookups, "anti")).select("songplay_id", *keys)
+    known = {key: star.table(dimension).select(key) for dimension, key in JOIN_KEYS.items()}
+    large = {} if is_small(plays) else {k: v for k, v in known.items() if not fits_broadcast(v)}
+    small = {key: values.distinct() for key, values in known.items() if key not in large}
+    if large:
+        plays = lookup_joins(plays, _dangling_keys(plays, large), "anti")
+    return with_play_ids(lookup_joins(plays, small, "semi")).select("songplay_id", *keys)
 
 
-def _dangling_keys(star: Star, plays: DataFrame) -> DataFrame:
-    """The ``name`` and ``value``, as text, of each key of ``plays`` that its dimension lacks."""
+def _dangling_keys(plays: DataFrame, known: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """For each key that has any, its values in ``plays`` that are not among the ``known``."""
 
-    def listed(rows: DataFrame, keys: list[str], known: bool) -> DataFrame:
-        pairs = ", ".join(f"'{key}', string({key})" for key in keys)
-        return rows.selectExpr(f"stack({len(keys)}, {pairs}) AS (name, value)", f"{known} AS known")
+    def listed(rows: DataFrame, is_known: bool) -> DataFrame:
+        pairs = ", ".join(f"'{key}', string({key})" for key in rows.columns)
+        stacked = f"stack({len(rows.columns)}, {pairs}) AS (name, value)"
+        return rows.selectExpr(stacked, f"{is_known} AS known")
 
-    stored = (listed(star.table(table), [key], True) for table, key in JOIN_KEYS.items())
-    return (
-        union_all([listed(plays, list(JOIN_KEYS.values()), False), *stored])
+    dangling = materialize(
+        union_all([listed(plays.select(*known), False), *(listed(v, True) for v in known.values())])
         .groupBy("name", "value")
         .agg(F.max("known").alias("known"))
         .where("NOT known")
     )
+    return {
+        key: dangling.where(F.col("name") == key).select(
+            F.col("value").try_cast(plays.schema[key].dataType).alias(key)
+        )
+        for (key,) in dangling.select("name").distinct().collect()
+    }
 
 
 def wide_plays(star: Star) -> DataFrame:
