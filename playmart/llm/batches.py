@@ -6,9 +6,12 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # The text that a task works on at once. Its working arrays are about ten times as large.
-SLICE_BYTES = 16 * 1024 * 1024
+SLICE_BYTES = 4 * 1024 * 1024
+# The words and ids that a task remembers; it starts afresh beyond this.
+WORD_CACHE_BYTES = 32 * 1024 * 1024
 
 _WORDS_PER_CALL = 1_000
 
@@ -40,28 +43,53 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
     """Runs of whole texts with at most ``SLICE_BYTES`` together; a longer text is alone."""
     for first, end in bounded_ranges(text_bytes(texts)[1], SLICE_BYTES):
         yield slice(first, end)
+        # Spark keeps idle workers, each of which would otherwise hold on to its peak memory.
+        pa.default_memory_pool().release_unused()
 
 
-def encode_by_word(
-    texts: pa.Array,
-    word_starts: Callable[[np.ndarray], np.ndarray],
-    encode_words: Callable[[list[str]], pa.ListArray],
-) -> pa.ListArray:
-    """The ids of each text, encoding every distinct word of the batch only once.
+class WordCache:
+    """Encodes batches of texts word by word, and each distinct word only once.
 
     Args:
         word_starts: Marks the bytes before which a text can be cut without changing its ids.
-        encode_words: Gives the ids of each of the pieces.
     """
-    data, offsets = text_bytes(texts)
-    is_cut = np.append(word_starts(data), True)
-    is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    words = texts_from(data, cuts).dictionary_encode()
-    steps = range(0, len(words.dictionary) or 1, _WORDS_PER_CALL)
-    parts = [encode_words(words.dictionary.slice(at, steps.step).to_pylist()) for at in steps]
-    ids = pa.concat_arrays(parts).take(words.indices)
-    return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, offsets)), ids.values)
+
+    def __init__(self, word_starts: Callable[[np.ndarray], np.ndarray]):
+        self._word_starts = word_starts
+        self._forget()
+
+    def encode(
+        self, texts: pa.Array, encode_words: Callable[[list[str]], pa.ListArray]
+    ) -> pa.ListArray:
+        """The ids of each text, asking ``encode_words`` for those of the words that are new."""
+        if self._words.nbytes + self._ids.nbytes > WORD_CACHE_BYTES:
+            self._forget()
+        data, offsets = text_bytes(texts)
+        is_cut = np.append(self._word_starts(data), True)
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        words = texts_from(data, cuts).dictionary_encode()
+        numbers = self._numbers(words.dictionary)
+        steps = range(len(self._ids), len(self._words), _WORDS_PER_CALL)
+        new = (encode_words(self._words.slice(at, steps.step).to_pylist()) for at in steps)
+        self._ids = pa.concat_arrays([self._ids, *new])
+
+        ids = self._ids.take(numbers[words.indices.to_numpy()])
+        text_offsets = ids.offsets.take(np.searchsorted(cuts, offsets))
+        return pa.ListArray.from_arrays(text_offsets, ids.values)
+
+    def _numbers(self, distinct: pa.Array) -> np.ndarray:
+        """The place of each word among the known ones, to which the new are added."""
+        found = pc.index_in(self._words, distinct)
+        numbers = np.full(len(distinct), -1, np.int32)
+        numbers[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
+        new = np.flatnonzero(numbers < 0)
+        numbers[new] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, distinct.take(new)])
+        return numbers
+
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
 
 
 def enclosed(rows: pa.ListArray, before: Sequence[int], after: Sequence[int]) -> pa.ListArray:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from playmart.llm import corpus
-from playmart.llm.batches import enclosed, encode_by_word, text_slices
+from playmart.llm.batches import WordCache, enclosed, text_slices
 from playmart.llm.prefix_table import PrefixTable
 from playmart.operators.sets import unused_name
 
@@ -94,6 +94,7 @@ class PieceEncoder:
         }
         self._byte_ids = [processor.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         self._has_bytes = processor.is_byte(self._byte_ids[0])
+        self._words = WordCache(_word_starts)
         self._table = PrefixTable({piece: processor.get_score(n) for piece, n in self._ids.items()})
 
     def check_model(self) -> None:
@@ -109,7 +110,7 @@ class PieceEncoder:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         normal = (self.processor.normalize(text.as_py()) for text in texts.cast(pa.large_binary()))
-        rows = encode_by_word(pa.array(normal, pa.string()), _word_starts, self._encode_words)
+        rows = self._words.encode(pa.array(normal, pa.string()), self._encode_words)
         return enclosed(rows, self._begin, self._end)
 
     def _encode_words(self, words: list[str]) -> pa.ListArray:

@@ -8,11 +8,11 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from playmart.llm.batches import encode_by_word
+from playmart.llm.batches import WordCache
 
 
 class TextEncoder:
-    """Gives the library's ids, while the library sees each distinct word of a batch only once.
+    """Gives the library's ids, while the library sees each distinct word only once.
 
     A byte-level tokenizer that splits by its usual pattern never merges across the cuts made
     here, so the ids are those of the whole text. Any other tokenizer is given whole texts.
@@ -24,14 +24,14 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         tokens = self._tokenizer.get_vocab()
-        self._by_word = self._splits_words(tokens)
+        self._words = WordCache(_word_starts) if self._splits_words(tokens) else None
         # A byte-level token is spelt with one character for each of its bytes.
         self._token_bytes = np.zeros(max(tokens.values()) + 1, np.int32)
         self._token_bytes[list(tokens.values())] = list(map(len, tokens))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        if self._by_word:
-            return encode_by_word(texts, _word_starts, self._encode_words)
+        if self._words is not None:
+            return self._words.encode(texts, self._encode_words)
         ids = [self._tokenizer.encode(text.as_py(), add_special_tokens=False).ids for text in texts]
         return pa.array(ids, pa.list_(pa.int32()))
 

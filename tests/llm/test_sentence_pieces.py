@@ -11,12 +11,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from playmart.llm import prefix_table, queries
+from playmart.llm import batches, prefix_table, queries
 from playmart.llm.corpus import vocabulary_path
 from playmart.llm.prefix_table import PrefixTable
 from playmart.llm.sentence_pieces import PieceEncoder, decode_pieces, encode_pieces
 from tests.compare import assert_same_rows, physical_plan, rows_of
-from tests.llm.corpora import ODD_ROWS, table_rows
+from tests.llm.corpora import ODD_ROWS, prose, table_rows
 
 FRAGMENTS = [*" ▁\n\r\t\x00.=a7é中😀\ufffd", "   ", "</s>", "<s>", "<unk>", "<0x41>", "the", "ing"]
 
@@ -74,6 +74,14 @@ def test_every_piece_and_long_runs_get_the_librarys_ids():
     assert encoder().encode(pa.array(texts)).to_pylist() == library().encode(texts, add_eos=True)
 
 
+def test_small_slices_and_a_forgetful_cache_change_nothing(monkeypatch):
+    monkeypatch.setattr(batches, "SLICE_BYTES", 2_000)
+    monkeypatch.setattr(batches, "WORD_CACHE_BYTES", 10_000)
+    texts = pa.array(prose(seed, 10 * seed) for seed in range(40))
+    parts = [encoder().encode(texts[rows]) for rows in batches.text_slices(texts)]
+    assert pa.concat_arrays(parts).to_pylist() == library().encode(texts.to_pylist(), add_eos=True)
+
+
 def test_a_model_that_splits_otherwise_is_refused(monkeypatch):
     monkeypatch.setattr(SentencePieceProcessor, "encode", lambda self, text: [5, 6, 7])
     with pytest.raises(ValueError, match="not a merge-type model"):
