@@ -8,7 +8,7 @@ nodes accumulate, and once they pass the limit no pair beneath them is looked at
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +17,7 @@ ALL_BITS = np.uint64(2**64 - 1)
 
 _FAN_OUT = 4
 # Node pairs that are expanded at once, which bounds memory however dense the patterns lie.
-_PAIRS_PER_STEP = 16_384
+_PAIRS_PER_STEP = 2_048
 
 Pairs = tuple[np.ndarray, np.ndarray]
 
@@ -36,6 +36,25 @@ class _Level:
         return np.bitwise_count((self.patterns[a] ^ self.patterns[b]) & known)
 
 
+class Forest:
+    """Which of the nodes 0, 1, ... are connected: each has the least of its group as its root."""
+
+    def __init__(self, size: int):
+        self.roots = np.arange(size)
+
+    def connect(self, a: np.ndarray, b: np.ndarray) -> None:
+        while (apart := self.roots[a] != self.roots[b]).any():
+            a, b = self.roots[a[apart]], self.roots[b[apart]]
+            np.minimum.at(self.roots, np.maximum(a, b), np.minimum(a, b))
+            while not np.array_equal(above := self.roots[self.roots], self.roots):
+                self.roots = above
+
+    def links(self) -> Pairs:
+        """Each node that is not a root, and its root."""
+        nodes = np.flatnonzero(self.roots != np.arange(len(self.roots)))
+        return nodes, self.roots[nodes]
+
+
 def shared_bits(masks: np.ndarray, patterns: np.ndarray, starts: np.ndarray) -> Pairs:
     """The mask and pattern of the bits on which each run, from one start to the next, agrees."""
     ones = np.bitwise_and.reduceat(masks & patterns, starts)
@@ -68,35 +87,47 @@ class GrayIndex:
             self._levels.append(_Level(masks, patterns, np.append(starts, len(buckets))))
             buckets = buckets[starts]
 
-    def close_pairs(self, max_distance: int) -> Iterator[Pairs]:
+    def groups(self, max_distance: int) -> Forest:
+        """The leaves that chains of ``close_pairs`` connect.
+
+        Two nodes whose leaves are all connected already are skipped too. So a crowd of near
+        copies, in which distance rules out little, is not compared pair by pair.
+        """
+        forest = Forest(len(self._levels[0].masks))
+        for a, b in self.close_pairs(max_distance, forest):
+            forest.connect(a, b)
+        return forest
+
+    def close_pairs(self, max_distance: int, known: Forest | None = None) -> Iterator[Pairs]:
         """Batches of the leaves ``a < b`` of one bucket that differ in at most so many bits."""
-        roots = np.arange(len(self._levels[-1].masks))
-        return self._descend(len(self._levels) - 1, roots, roots, max_distance)
-
-    def _descend(self, depth: int, a: np.ndarray, b: np.ndarray, limit: int) -> Iterator[Pairs]:
-        if depth == 0:
-            yield a[a < b], b[a < b]
-            return
-        children, below = self._levels[depth].children, self._levels[depth - 1]
         left_step, right_step = np.divmod(np.arange(_FAN_OUT**2), _FAN_OUT)
-        for at in range(0, len(a), _PAIRS_PER_STEP):
-            one, other = a[at : at + _PAIRS_PER_STEP, None], b[at : at + _PAIRS_PER_STEP, None]
-            left, right = children[one] + left_step, children[other] + right_step
-            exist = (left < children[one + 1]) & (right < children[other + 1]) & (left <= right)
-            left, right = left[exist], right[exist]
-            self.comparisons += len(left)
-            close = below.differences(left, right) <= limit
-            yield from self._descend(depth - 1, left[close], right[close], limit)
-
-
-def spanning_links(size: int, batches: Iterable[Pairs]) -> Pairs:
-    """Fewer than ``size`` links that connect nodes 0, 1, ... just as all the given pairs do."""
-    nodes = np.arange(size)
-    roots = nodes.copy()
-    for a, b in batches:
-        while (apart := roots[a] != roots[b]).any():
-            a, b = roots[a[apart]], roots[b[apart]]
-            np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
-            while not np.array_equal(above := roots[roots], roots):
-                roots = above
-    return nodes[roots != nodes], roots[roots != nodes]
+
+        def descend(depth: int, a: np.ndarray, b: np.ndarray) -> Iterator[Pairs]:
+            if depth == 0:
+                yield a[a < b], b[a < b]
+                return
+            children, below = self._levels[depth].children, self._levels[depth - 1]
+            # Every step takes pairs from all over, so that the first ones connect the most.
+            steps = -(-len(a) // _PAIRS_PER_STEP)
+            for step in range(steps):
+                one, other = self._unconnected(depth, a[step::steps], b[step::steps], known)
+                one, other = one[:, None], other[:, None]
+                left, right = children[one] + left_step, children[other] + right_step
+                exist = (left < children[one + 1]) & (right < children[other + 1]) & (left <= right)
+                left, right = left[exist], right[exist]
+                self.comparisons += len(left)
+                close = below.differences(left, right) <= max_distance
+                yield from descend(depth - 1, left[close], right[close])
+
+        tops = np.arange(len(self._levels[-1].masks))
+        return descend(len(self._levels) - 1, tops, tops)
+
+    def _unconnected(self, depth: int, a: np.ndarray, b: np.ndarray, known: Forest | None) -> Pairs:
+        if known is None:
+            return a, b
+        least = greatest = known.roots
+        for level in self._levels[1 : depth + 1]:
+            least = np.minimum.reduceat(least, level.children[:-1])
+            greatest = np.maximum.reduceat(greatest, level.children[:-1])
+        apart = np.minimum(least[a], least[b]) < np.maximum(greatest[a], greatest[b])
+        return a[apart], b[apart]

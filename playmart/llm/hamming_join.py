@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.gray_index import ALL_BITS, GrayIndex, shared_bits, spanning_links
+from playmart.llm.gray_index import ALL_BITS, Forest, GrayIndex, shared_bits
 from playmart.operators.graphs import connected_components
 from playmart.session import shuffle_partitions
 from playmart.storage.scratch import materialize
@@ -48,7 +48,7 @@ def hamming_components(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     links = found.where("members IS NULL").select("low", "high")
     segments = found.where("members IS NOT NULL")
     links = materialize(links.union(_links_between(segments, max_distance)))
-    return connected_components(_contracted(links)).toDF("fingerprint", "component")
+    return connected_components(_as_stars(links)).toDF("fingerprint", "component")
 
 
 def gray_rank(code: Column) -> Column:
@@ -97,8 +97,7 @@ def _index_slices(entries: DataFrame, max_distance: int) -> DataFrame:
 
 
 def _links(values: np.ndarray, buckets: np.ndarray | None, max_distance: int) -> pa.Table:
-    pairs = GrayIndex(values.view(np.uint64), buckets).close_pairs(max_distance)
-    nodes, roots = spanning_links(len(values), pairs)
+    nodes, roots = GrayIndex(values.view(np.uint64), buckets).groups(max_distance).links()
     return pa.table({"low": values[roots], "high": values[nodes]})
 
 
@@ -157,15 +156,17 @@ def _links_between(segments: DataFrame, max_distance: int) -> DataFrame:
     )
 
 
-def _contracted(links: DataFrame) -> DataFrame:
-    """Turn each task's bounded share of the links into stars, which saves passes over them all."""
+def _as_stars(links: DataFrame) -> DataFrame:
+    """Turn each task's bounded range of the links into stars, which saves passes over them all."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         share = [np.stack([batch["low"].to_numpy(), batch["high"].to_numpy()]) for batch in batches]
         if share:
             values, ends = np.unique(np.hstack(share), return_inverse=True)
-            nodes, roots = spanning_links(len(values), [ends.reshape(2, -1)])
+            forest = Forest(len(values))
+            forest.connect(*ends.reshape(2, -1))
+            nodes, roots = forest.links()
             yield pa.record_batch({"low": values[roots], "high": values[nodes]})
 
     tasks = max(1, math.ceil(links.count() / LINKS_PER_TASK))
-    return links.repartition(tasks).mapInArrow(contract, _LINK)
+    return links.repartitionByRange(tasks, "low", "high").mapInArrow(gather, _LINK)

@@ -131,3 +131,11 @@ def test_the_index_prunes_most_pairs_and_misses_none():
     found = sorted(pair for batch in index.close_pairs(1) for pair in zip(*batch))
     assert found == sorted(zip(*np.triu(np.bitwise_count(values[:, None] ^ values) == 1).nonzero()))
     assert index.comparisons < len(values) ** 2 / 10
+
+
+def test_a_crowd_is_connected_without_looking_at_most_of_its_close_pairs():
+    ranks = np.arange(4_096, dtype=np.uint64)
+    listing, grouping = (GrayIndex(ranks ^ (ranks >> 1)) for _ in range(2))
+    assert sum(len(a) for a, _ in listing.close_pairs(4)) > 1_000_000
+    assert not grouping.groups(4).roots.any()
+    assert grouping.comparisons < listing.comparisons / 10
