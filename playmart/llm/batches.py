@@ -59,7 +59,7 @@ class WordCache:
         self._forget()
 
     def encode(
-        self, texts: pa.Array, encode_words: Callable[[list[str]], pa.ListArray]
+        self, texts: pa.Array, encode_words: Callable[[pa.Array], pa.ListArray]
     ) -> pa.ListArray:
         """The ids of each text, asking ``encode_words`` for those of the words that are new."""
         if self._words.nbytes + self._ids.nbytes > WORD_CACHE_BYTES:
@@ -71,7 +71,7 @@ class WordCache:
         words = texts_from(data, cuts).dictionary_encode()
         numbers = self._numbers(words.dictionary)
         steps = range(len(self._ids), len(self._words), _WORDS_PER_CALL)
-        new = (encode_words(self._words.slice(at, steps.step).to_pylist()) for at in steps)
+        new = (encode_words(self._words.slice(at, steps.step)) for at in steps)
         self._ids = pa.concat_arrays([self._ids, *new])
 
         ids = self._ids.take(numbers[words.indices.to_numpy()])

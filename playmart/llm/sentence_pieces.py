@@ -113,10 +113,10 @@ class PieceEncoder:
         rows = self._words.encode(pa.array(normal, pa.string()), self._encode_words)
         return enclosed(rows, self._begin, self._end)
 
-    def _encode_words(self, words: list[str]) -> pa.ListArray:
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
         ids, offsets = array("i"), array("i", [0])
         known, unknown = self._ids, self.processor.unk_id()
-        for word in words:
+        for word in words.to_numpy(zero_copy_only=False):
             for piece in self._table.split(word):
                 if piece in known:
                     ids.append(known[piece])

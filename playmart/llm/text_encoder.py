@@ -8,7 +8,9 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from playmart.llm.batches import WordCache
+from playmart.llm.batches import WordCache, text_bytes, texts_from
+
+_WORDS_PER_RUN = 64
 
 
 class TextEncoder:
@@ -53,13 +55,18 @@ class TextEncoder:
             )
         )
 
-    def _encode_words(self, words: list[str]) -> pa.ListArray:
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Words go to the library joined in short runs, wherever they could be cut apart again."""
+        data, ends = text_bytes(words)
+        joined = np.append(_word_starts(data), False)[ends]
+        joined[::_WORDS_PER_RUN] = False
         (encoded,) = self._tokenizer.encode_batch_fast(
-            [words], is_pretokenized=True, add_special_tokens=False
+            [texts_from(data, ends[~joined]).to_pylist()],
+            is_pretokenized=True,
+            add_special_tokens=False,
         )
         ids = np.array(encoded.ids, np.int32)
-        word_ends = np.cumsum([0, *(len(word.encode()) for word in words)])
-        offsets = np.searchsorted(self._token_bytes[ids].cumsum(), word_ends, "right")
+        offsets = np.searchsorted(self._token_bytes[ids].cumsum(), ends, "right")
         return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
 
 
