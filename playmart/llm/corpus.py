@@ -21,6 +21,7 @@ ASCII_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 
 MAX_VOCABULARY_BYTES = 64 * 1024 * 1024
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FEWEST_BYTES_PER_TASK = 256 * 1024
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
@@ -69,6 +70,15 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python a few megabytes at a time, unless it sets that size itself.
+
+    Each batch of texts is held several times over outside the heap, and the default is 64 MB.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "7m")
+
+
 def texts_of(docs: DataFrame) -> DataFrame:
     """Just ``doc_id`` and ``text``, ready for costly work on every row."""
     return spread(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")))

@@ -100,6 +100,7 @@ def _windows(benchmark: DataFrame, fields: Sequence[str], window_words: int) ->
 
 def _with_finding(docs: DataFrame, windows: DataFrame) -> tuple[DataFrame, str]:
     """``docs`` with one more column for what was found in each, and that column's name."""
+    corpus.use_small_batches(docs.sparkSession)
     name = unused_name(docs, "finding")
     chars = windows.agg(F.sum(F.length(F.concat_ws(" ", "window", "item_id")))).first()[0]
     count = math.ceil((chars or 1) / AUTOMATON_CHARS)

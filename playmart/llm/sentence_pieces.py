@@ -56,6 +56,7 @@ def encode_pieces(
                 back = _decoded(encoder.processor, ids) if and_decode else pa.nulls(len(ids), "str")
                 yield pa.StructArray.from_arrays([ids, back], ["ids", "decoded"])
 
+    corpus.use_small_batches(docs.sparkSession)
     name = unused_name(docs, "encoded")
     # The mark only keeps the optimizer from encoding again wherever the ids are used.
     encoded = corpus.spread(docs).withColumn(name, encode.asNondeterministic()(corpus.valid_text()))

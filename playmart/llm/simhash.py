@@ -106,6 +106,7 @@ def _fingerprints(docs: DataFrame, shingle_words: int, *carried: Column) -> Data
     def fingerprints(texts: pa.Array) -> pa.Array:
         return pa.array([fingerprint(text.as_py(), shingle_words) for text in texts], pa.int64())
 
+    corpus.use_small_batches(docs.sparkSession)
     text = corpus.whole_text()
     texts = corpus.spread(docs.select(F.col("doc_id").cast("long"), "text", *carried))
     hashes = {"text_hash": F.xxhash64(text), "fingerprint": fingerprints(text.cast("binary"))}

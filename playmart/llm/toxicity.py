@@ -74,6 +74,7 @@ def train_toxicity(
         identity_terms: Sets of lower-case words that can stand in for each other.
         swaps: The counterfactuals made of each sentence that has an identity term.
     """
+    corpus.use_small_batches(docs.sparkSession)
     examples = _examples(docs, corpus.binary_labels(labels, label_column), max_examples)
     total, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     prior = math.log((toxic + 1) / (total - toxic + 1))
@@ -96,12 +97,14 @@ def score_toxicity(
     A score equal to the threshold is toxic. Repeated rows and null ids each get their row, other
     columns are ignored, and no documents give no rows.
     """
+    corpus.use_small_batches(docs.sparkSession)
     scored = corpus.texts_of(docs).select("doc_id", _score(model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that ``score_toxicity`` scores below the threshold, with all their columns."""
+    corpus.use_small_batches(docs.sparkSession)
     return corpus.spread(docs).where(_score(model) < threshold)
 
 
