@@ -42,6 +42,14 @@ class Forest:
     def __init__(self, size: int):
         self.roots = np.arange(size)
 
+    @classmethod
+    def of(cls, labels: np.ndarray) -> Forest:
+        """A forest in which the nodes with equal ``labels`` are connected."""
+        forest = cls(len(labels))
+        _, firsts, kinds = np.unique(labels, return_index=True, return_inverse=True)
+        forest.roots = firsts[kinds]
+        return forest
+
     def connect(self, a: np.ndarray, b: np.ndarray) -> None:
         while (apart := self.roots[a] != self.roots[b]).any():
             a, b = self.roots[a[apart]], self.roots[b[apart]]
@@ -87,24 +95,33 @@ class GrayIndex:
             self._levels.append(_Level(masks, patterns, np.append(starts, len(buckets))))
             buckets = buckets[starts]
 
-    def groups(self, max_distance: int) -> Forest:
-        """The leaves that chains of ``close_pairs`` connect.
+    def groups(
+        self, max_distance: int, known: Forest | None = None, across: bool = False
+    ) -> Forest:
+        """The leaves that chains of ``close_pairs`` connect, added to the ``known`` forest.
 
         Two nodes whose leaves are all connected already are skipped too. So a crowd of near
         copies, in which distance rules out little, is not compared pair by pair.
         """
-        forest = Forest(len(self._levels[0].masks))
-        for a, b in self.close_pairs(max_distance, forest):
+        forest = known or Forest(len(self._levels[0].masks))
+        for a, b in self.close_pairs(max_distance, forest, across):
             forest.connect(a, b)
         return forest
 
-    def close_pairs(self, max_distance: int, known: Forest | None = None) -> Iterator[Pairs]:
-        """Batches of the leaves ``a < b`` of one bucket that differ in at most so many bits."""
+    def close_pairs(
+        self, max_distance: int, known: Forest | None = None, across: bool = False
+    ) -> Iterator[Pairs]:
+        """Batches of the leaves ``a < b`` of one tree that differ in at most so many bits.
+
+        Args:
+            known: Leave out the pairs that this forest connects.
+            across: Pair each tree with the next one instead of with itself.
+        """
         left_step, right_step = np.divmod(np.arange(_FAN_OUT**2), _FAN_OUT)
 
         def descend(depth: int, a: np.ndarray, b: np.ndarray) -> Iterator[Pairs]:
             if depth == 0:
-                yield a[a < b], b[a < b]
+                yield self._unconnected(depth, a[a < b], b[a < b], known)
                 return
             children, below = self._levels[depth].children, self._levels[depth - 1]
             # Every step takes pairs from all over, so that the first ones connect the most.
@@ -120,7 +137,9 @@ class GrayIndex:
                 yield from descend(depth - 1, left[close], right[close])
 
         tops = np.arange(len(self._levels[-1].masks))
-        return descend(len(self._levels) - 1, tops, tops)
+        a, b = (tops[:-1], tops[1:]) if across else (tops, tops)
+        close = self._levels[-1].differences(a, b) <= max_distance
+        return descend(len(self._levels) - 1, a[close], b[close])
 
     def _unconnected(self, depth: int, a: np.ndarray, b: np.ndarray, known: Forest | None) -> Pairs:
         if known is None:

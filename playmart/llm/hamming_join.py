@@ -8,7 +8,10 @@ in two tiers, so that no task holds a whole bucket however crowded it is:
 2. A bucket that goes on beyond a slice leaves a segment there. The segments' shared bits are the
    leaves of an upper index, and only the segments that it cannot prune meet in a task.
 
-Tasks emit a spanning forest of what they find, never all the pairs of a group.
+Distance prunes little in a crowd of near copies, but the first tier connects nearly all of it. So
+crowded buckets are sorted once more, with each large component together, and its segments meet
+only those that hold something else. Tasks emit a spanning forest of what they find, never all the
+pairs of a group.
 """
 
 from __future__ import annotations
@@ -24,16 +27,22 @@ from pyspark.sql import functions as F
 
 from playmart.llm.gray_index import ALL_BITS, Forest, GrayIndex, shared_bits
 from playmart.operators.graphs import connected_components
+from playmart.operators.joins import lookup_join
 from playmart.session import shuffle_partitions
 from playmart.storage.scratch import materialize
 
 # More blocks must agree once an average bucket would exceed this. Results don't depend on it.
 BUCKET_SIZE = 1_024
 SLICE_SIZE = 10_000
+# A bucket that fills more slices than this is worth the second sort. Results don't depend on it.
+CROWDED_SLICES = 4
 LINKS_PER_TASK = 2_000_000
 
 _LINK = "low long, high long"
-_SEGMENT = "bucket long, head long, rank long, mask long, pattern long, members array<long>"
+_SEGMENT = (
+    "bucket long, head long, rank long, mask long, pattern long,"
+    " members array<long>, labels array<long>"
+)
 
 
 def hamming_components(fingerprints: DataFrame, max_distance: int) -> DataFrame:
@@ -44,11 +53,14 @@ def hamming_components(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """
     if not 0 <= max_distance < 32:
         raise ValueError("max_distance must be from 0 to 31")
-    found = materialize(_index_slices(_sorted_entries(fingerprints, max_distance), max_distance))
-    links = found.where("members IS NULL").select("low", "high")
-    segments = found.where("members IS NOT NULL")
-    links = materialize(links.union(_links_between(segments, max_distance)))
-    return connected_components(_as_stars(links)).toDF("fingerprint", "component")
+    links, segments = _index_slices(_sorted_entries(fingerprints, max_distance), max_distance)
+    crowded = _crowded_buckets(segments)
+    if not crowded.isEmpty():
+        known = _components(links)
+        within, others = (lookup_join(segments, crowded, "bucket", how) for how in ("semi", "anti"))
+        links, segments = _index_slices(_sorted_by_crowd(within, known), max_distance)
+        links, segments = links.union(known), segments.unionByName(others)
+    return _components(materialize(links.union(_links_between(segments, max_distance))))
 
 
 def gray_rank(code: Column) -> Column:
@@ -69,41 +81,74 @@ def bucket_masks(count: int, max_distance: int) -> list[int]:
 
 
 def _sorted_entries(fingerprints: DataFrame, max_distance: int) -> DataFrame:
+    """Each fingerprint in each of its buckets. Its ``label`` names one that it is connected to."""
     fingerprint = F.col("fingerprint")
     buckets = [
         F.xxhash64(F.lit(number), fingerprint.bitwiseAND(F.lit(mask).cast("long")))
         for number, mask in enumerate(bucket_masks(fingerprints.count(), max_distance))
     ]
-    return (
-        fingerprints.select("fingerprint", gray_rank(fingerprint).alias("rank"))
-        .withColumn("bucket", F.explode(F.array(*buckets)))
-        .repartitionByRange("bucket", "rank")
-        .sortWithinPartitions("bucket", "rank")
+    entries = fingerprints.select("fingerprint", F.explode(F.array(*buckets)).alias("bucket"))
+    return _in_gray_order(entries).withColumn("label", fingerprint)
+
+
+def _sorted_by_crowd(segments: DataFrame, known: DataFrame) -> DataFrame:
+    """The segments' entries with their ``known`` components as labels, each large one together."""
+    label = F.col("component").alias("label")
+    sizes = known.groupBy(label).count().where(F.col("count") >= SLICE_SIZE)
+    crowds = materialize(sizes.select("label", F.col("label").alias("crowd")))
+    entries = materialize(
+        segments.select("bucket", F.explode("members").alias("fingerprint"))
+        .join(known, "fingerprint", "left")
+        .select("bucket", "fingerprint", F.coalesce("component", "fingerprint").alias("label"))
     )
+    marked = lookup_join(entries, crowds, "label", "left")
+    return _in_gray_order(marked, F.asc_nulls_last("crowd"))
+
+
+def _in_gray_order(entries: DataFrame, *within: Column) -> DataFrame:
+    order = ["bucket", *within, "rank"]
+    ranked = entries.withColumn("rank", gray_rank(F.col("fingerprint")))
+    return ranked.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
-def _index_slices(entries: DataFrame, max_distance: int) -> DataFrame:
-    """Two kinds of rows: the links within each slice, and the segments at its two ends."""
+def _index_slices(entries: DataFrame, max_distance: int) -> tuple[DataFrame, DataFrame]:
+    """The links within each slice of the sorted ``entries``, and the segments at its two ends."""
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), SLICE_SIZE):
                 part = batch.slice(at, SLICE_SIZE)
-                values, buckets = part["fingerprint"].to_numpy(), part["bucket"].to_numpy()
-                both = [_links(values, buckets, max_distance), _end_segments(part)]
+                values, buckets, labels = _arrays(part, "fingerprint", "bucket", "label")
+                merged = _merged_labels(values, buckets, labels, max_distance)
+                both = [_links(labels, merged), _end_segments(part, merged)]
                 yield from pa.concat_tables(both, promote_options="default").to_batches()
 
-    return entries.mapInArrow(index, f"{_LINK}, {_SEGMENT}")
+    found = materialize(entries.mapInArrow(index, f"{_LINK}, {_SEGMENT}"))
+    return found.where("head IS NULL").select("low", "high"), found.where("head IS NOT NULL")
+
+
+def _arrays(batch: pa.RecordBatch, *names: str) -> list[np.ndarray]:
+    return [batch[name].to_numpy() for name in names]
+
 
+def _merged_labels(
+    values: np.ndarray, trees: np.ndarray, labels: np.ndarray, distance: int, across: bool = False
+) -> np.ndarray:
+    """The ``labels`` of the fingerprints, with one label for all that the index connects."""
+    index = GrayIndex(values.view(np.uint64), trees)
+    return labels[index.groups(distance, Forest.of(labels), across).roots]
 
-def _links(values: np.ndarray, buckets: np.ndarray | None, max_distance: int) -> pa.Table:
-    nodes, roots = GrayIndex(values.view(np.uint64), buckets).groups(max_distance).links()
-    return pa.table({"low": values[roots], "high": values[nodes]})
 
+def _links(labels: np.ndarray, merged: np.ndarray) -> pa.Table:
+    """One link for each label that gave way to another."""
+    changed = labels != merged
+    given_up, firsts = np.unique(labels[changed], return_index=True)
+    return pa.table({"low": merged[changed][firsts], "high": given_up})
 
-def _end_segments(part: pa.RecordBatch) -> pa.Table:
+
+def _end_segments(part: pa.RecordBatch, labels: np.ndarray) -> pa.Table:
     """The slice's share of its first and last bucket, which other slices may hold more of."""
-    values, ranks, buckets = (part[name].to_numpy() for name in ("fingerprint", "rank", "bucket"))
+    values, ranks, buckets = _arrays(part, "fingerprint", "rank", "bucket")
     at_end = (buckets == buckets[0]) | (buckets == buckets[-1])
     values, ranks, buckets = values[at_end], ranks[at_end], buckets[at_end]
     starts = np.unique(buckets, return_index=True)[1]
@@ -117,45 +162,73 @@ def _end_segments(part: pa.RecordBatch) -> pa.Table:
             "mask": masks.view(np.int64),
             "pattern": patterns.view(np.int64),
             "members": pa.ListArray.from_arrays(offsets, values),
+            "labels": pa.ListArray.from_arrays(offsets, labels[at_end]),
         }
     )
 
 
-def _links_between(segments: DataFrame, max_distance: int) -> DataFrame:
-    """The links between segments of one bucket."""
+def _crowded_buckets(segments: DataFrame) -> DataFrame:
+    sizes = segments.groupBy("bucket").agg(F.sum(F.size("members")).alias("size"))
+    return materialize(sizes.where(F.col("size") > CROWDED_SLICES * SLICE_SIZE).select("bucket"))
+
+
+def _segment_pairs(segments: DataFrame, max_distance: int) -> DataFrame:
+    """The ``head`` and ``other`` head of each two segments that may hold a new link."""
 
     def pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for bucket, leaves in zip(batch["bucket"].to_numpy(), batch["leaves"]):
-                _, heads, masks, patterns = (field.to_numpy() for field in leaves.values.flatten())
+                mixed, labels, _, heads, masks, patterns = map(np.asarray, leaves.values.flatten())
+                known = Forest.of(labels)
+                known.roots[mixed] = np.flatnonzero(mixed)
                 upper = GrayIndex(patterns.view(np.uint64), masks=masks.view(np.uint64))
-                for a, b in upper.close_pairs(max_distance):
+                for a, b in upper.close_pairs(max_distance, known):
                     yield pa.record_batch(
                         {"bucket": np.full(len(a), bucket), "head": heads[a], "other": heads[b]}
                     )
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for members in batch["members"]:
-                yield from _links(members.values.to_numpy(), None, max_distance).to_batches()
-
-    leaves = F.sort_array(F.collect_list(F.struct("rank", "head", "mask", "pattern")))
-    pairs = materialize(
+    # Segments with several labels sort last, so that none becomes the root of those with one.
+    mixed = F.array_min("labels") < F.array_max("labels")
+    label = F.when(mixed, 0).otherwise(F.col("labels")[0]).alias("label")
+    leaf = F.struct(mixed.alias("mixed"), label, "rank", "head", "mask", "pattern")
+    return materialize(
         segments.groupBy("bucket")
-        .agg(leaves.alias("leaves"))
+        .agg(F.sort_array(F.collect_list(leaf)).alias("leaves"))
         .where(F.size("leaves") > 1)
         .mapInArrow(pair_up, "bucket long, head long, other long")
     )
-    members = segments.select("bucket", "head", "members")
+
+
+def _links_between(segments: DataFrame, max_distance: int) -> DataFrame:
+    """The links between segments of one bucket."""
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for cut, *lists in zip(batch["cut"].to_numpy(), batch["members"], batch["labels"]):
+                values, labels = (both.values.to_numpy() for both in lists)
+                sides = np.arange(len(values)) >= cut
+                merged = _merged_labels(values, sides, labels, max_distance, across=True)
+                yield from _links(labels, merged).to_batches()
+
+    pairs = _segment_pairs(segments, max_distance)
+    members = segments.select("bucket", "head", "members", "labels")
     return (
         pairs.join(members, ["bucket", "head"])
-        .join(members.toDF("bucket", "other", "others"), ["bucket", "other"])
-        .select(F.concat("members", "others").alias("members"))
+        .join(members.toDF("bucket", "other", "others", "other_labels"), ["bucket", "other"])
+        .select(
+            F.size("members").alias("cut"),
+            F.concat("members", "others").alias("members"),
+            F.concat("labels", "other_labels").alias("labels"),
+        )
         .repartition(max(1, min(pairs.count(), shuffle_partitions(segments.sparkSession))))
         .mapInArrow(link, _LINK)
     )
 
 
+def _components(links: DataFrame) -> DataFrame:
+    return connected_components(_as_stars(links)).toDF("fingerprint", "component")
+
+
 def _as_stars(links: DataFrame) -> DataFrame:
     """Turn each task's bounded range of the links into stars, which saves passes over them all."""
 

@@ -111,6 +111,34 @@ def test_buckets_cut_over_many_slices_lose_no_link(spark, monkeypatch, max_dista
     assert_same_rows(hamming_join.hamming_components(stored, max_distance).collect(), expected)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_the_segments_of_a_crowd_meet_only_those_with_outsiders(spark, monkeypatch):
+    monkeypatch.setattr(hamming_join, "SLICE_SIZE", 32)
+    met, segment_pairs = [], hamming_join._segment_pairs
+
+    def recorded(*arguments):
+        met.append(segment_pairs(*arguments))
+        return met[-1]
+
+    monkeypatch.setattr(hamming_join, "_segment_pairs", recorded)
+    # Each fringe value is close to a single member of the crowd, and the loner to none.
+    crowd, fringe, loner = range(2_048), [15 << 20 | 700, 15 << 40 | 1_300], 31 << 30
+    stored = materialize(frame(spark, zip([*crowd, *fringe, loner]), fingerprint="bigint"))
+    found = hamming_join.hamming_components(stored, 4).collect()
+    assert_same_rows(found, [(value, 0) for value in [*crowd[1:], *fringe]])
+    segments = 4 * len(crowd) // hamming_join.SLICE_SIZE
+    assert met[0].count() < 2 * segments
+
+
+@given(*[st.lists(st.integers(0, 2**9), min_size=1, max_size=40)] * 2)
+def test_a_search_across_two_trees_finds_just_the_close_pairs_between_them(left, right):
+    values = np.array(left + right, np.uint64)
+    sides = np.arange(len(values)) >= len(left)
+    batches = GrayIndex(values, sides).close_pairs(2, across=True)
+    close = (np.bitwise_count(values[:, None] ^ values) <= 2) & (sides[:, None] < sides)
+    assert sorted(pair for batch in batches for pair in zip(*batch)) == list(zip(*close.nonzero()))
+
+
 @given(st.integers(1, 10**12), st.sets(st.integers(0, 63), max_size=6))
 def test_close_fingerprints_share_a_bucket_at_any_corpus_size(count, bits):
     difference = sum(1 << bit for bit in bits)
