@@ -14,8 +14,8 @@ from playmart.storage.scratch import materialize
 
 # A key with more rows than this is spread over several join tasks.
 ROWS_PER_TASK = 500_000
-# Bounds the broadcast list of hot keys. A key beyond it has under 0.01% of the rows.
-MAX_HOT_KEYS = 10_000
+# Bounds the broadcast list of hot keys, at 12 bytes each. A trillion rows cannot have more.
+MAX_HOT_KEYS = 2_000_000
 
 _PROBES_PER_TASK = 100
 
@@ -37,10 +37,10 @@ def find_hot_keys(rows: DataFrame, *keys: Sequence[str]) -> DataFrame | None:
         .groupBy("key_hash")
         .agg(F.ceil(F.count("*") / probes_per_task).cast("int").alias("tasks"))
         .where(F.col("tasks") > 1)
-        .orderBy(F.desc("tasks"))
-        .limit(MAX_HOT_KEYS)
     )
-    return None if hot.isEmpty() else hot
+    if (count := hot.count()) > MAX_HOT_KEYS:
+        return materialize(hot.orderBy(F.desc("tasks")).limit(MAX_HOT_KEYS))
+    return hot if count else None
 
 
 class SkewedRows:

@@ -50,6 +50,14 @@ def test_identical_rows_of_a_hot_key_are_joined_by_several_tasks(spark):
     assert max(rows_per_task(joined).values()) <= 1600 / 3
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_the_hottest_keys_are_listed_if_not_all_fit(spark, monkeypatch):
+    rows = frame(spark, zip([1] * 100 + [2] * 60 + [3] * 40 + [4]), key="int")
+    assert rows_of(joins.find_hot_keys(rows, ["key"]), "tasks") == [(2,), (3,), (5,)]
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 2)
+    assert rows_of(joins.find_hot_keys(rows, ["key"]), "tasks") == [(3,), (5,)]
+
+
 def test_a_lookup_is_broadcast_only_if_its_size_allows(spark):
     rows = spark.range(10**9).selectExpr("id % 10 AS key")
     small, large = (spark.range(size).toDF("key") for size in (10, 10**9))
