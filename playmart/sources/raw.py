@@ -12,7 +12,7 @@ import re
 from collections.abc import Callable, Iterator
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -25,8 +25,12 @@ FILES_PER_SCAN = 1_000_000
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """One record per line. Large files are split among tasks; compressed ones are unpacked."""
-    return _records(spark.read.text(folder, lineSep="\n", recursiveFileLookup=True), folder)
+    """One record per line. Large files are split among tasks; compressed ones are unpacked.
+
+    A folder of over ``FILES_PER_SCAN`` files is packed into scratch space, a part at a time.
+    """
+    reader = spark.read.format("text").option("lineSep", "\n")
+    return _scan_in_parts(spark, folder, reader, lambda lines, _: _records(lines, folder))
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,7 +46,8 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
         tasks = max(spark.sparkContext.defaultParallelism, math.ceil(count / FILES_PER_TASK))
         return _records(text, folder).coalesce(tasks)
 
-    return _scan_in_parts(spark, folder, records)
+    # The binary reader opens a file several times faster than the whole-text one.
+    return _scan_in_parts(spark, folder, spark.read.format("binaryFile"), records)
 
 
 def with_empty_files(records: DataFrame, folder: str) -> DataFrame:
@@ -53,7 +58,8 @@ def with_empty_files(records: DataFrame, folder: str) -> DataFrame:
         uris = spark.createDataFrame(zip(documents.inputFiles()), "uri string")
         return uris.select(_relative(spark, F.col("uri"), folder), F.lit("").alias("raw_text"))
 
-    return records.unionByName(_scan_in_parts(spark, folder, blanks))
+    listed = _scan_in_parts(spark, folder, spark.read.format("binaryFile"), blanks)
+    return records.unionByName(listed)
 
 
 def source_folder(records: DataFrame) -> str:
@@ -76,15 +82,16 @@ def folder_watcher(spark: SparkSession, files_per_batch: int | None = None) -> D
 
 
 def _scan_in_parts(
-    spark: SparkSession, folder: str, convert: Callable[[DataFrame, int], DataFrame]
+    spark: SparkSession,
+    folder: str,
+    reader: DataFrameReader,
+    convert: Callable[[DataFrame, int], DataFrame],
 ) -> DataFrame:
     """The rows that ``convert`` makes of bounded scans, and their file counts, of all the files."""
 
     def scan(paths: list[str], count: int) -> DataFrame:
         literal = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
-        # The binary reader opens a file several times faster than the whole-text one.
-        documents = spark.read.format("binaryFile").load(literal, recursiveFileLookup=True)
-        return convert(documents, count)
+        return convert(reader.load(literal, recursiveFileLookup=True), count)
 
     parts = _parts(spark, folder)
     first, second = next(parts), next(parts, None)

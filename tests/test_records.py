@@ -144,7 +144,8 @@ def test_folders_are_read_at_any_depth_with_relative_paths(spark, tmp_path):
     ]
 
 
-def test_a_large_catalog_is_read_whole_in_scans_of_bounded_size(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("read", [read_documents, read_lines])
+def test_a_large_folder_is_read_whole_in_scans_of_bounded_size(spark, tmp_path, monkeypatch, read):
     texts = {f"flat/{n}": "a" for n in range(7)} | {f"[x]/{n % 3}/{{{n}}}*": "b" for n in range(6)}
     folder = write_files(tmp_path, texts | {"_upload/1": "c", "flat/.partial": "c"})
     records, scanned = raw._records, []
@@ -155,5 +156,5 @@ def test_a_large_catalog_is_read_whole_in_scans_of_bounded_size(spark, tmp_path,
 
     monkeypatch.setattr(raw, "FILES_PER_SCAN", 4)
     monkeypatch.setattr(raw, "_records", counted_records)
-    assert rows_of(read_documents(spark, folder)) == sorted(texts.items())
+    assert rows_of(read(spark, folder)) == sorted(texts.items())
     assert sum(scanned) == len(texts) and max(scanned) <= 4
