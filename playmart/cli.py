@@ -154,6 +154,12 @@ def _withdraw_logs(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return volumes.version_changes(before, after)
 
 
+def _withdraw_songs(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Take a faulty catalog delivery, and the plays that it gave, back out."""
+    before, after = warehouse.current(), removals.withdraw_songs(warehouse, args.delivery)
+    return volumes.version_changes(before, after)
+
+
 def _erase_user(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Remove a user from every table, and list the earlier folders that are to be deleted."""
     return removals.erase_user(warehouse, args.user).read(removals.FOLDERS_TO_DELETE)
@@ -240,6 +246,7 @@ def build_parser() -> ArgumentParser:
     command("add-logs", _update, "logs", "paths")
     command("add-songs", _update, "songs")
     command("withdraw-logs", _withdraw_logs, "delivery")
+    command("withdraw-songs", _withdraw_songs, "delivery")
     command("erase-user", _erase_user, "user")
     command("add-log-columns", _add_log_columns, "columns")
     watching = command("watch-logs", _watch_logs, "logs", "paths", "every", "files-per-batch")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from playmart.operators.joins import lookup_join
 from playmart.operators.numbering import with_dense_key
 from playmart.operators.sets import not_null, union_all, unseen
-from playmart.plans.staging import RESENT_LOGS, accept_delivery, with_origin
+from playmart.plans.staging import RESENT, accept_delivery, list_delivered_files, with_origin
 from playmart.session import run_together
 from playmart.sources.feeds import SONG_FEED, Feed
 from playmart.star import dimensions, facts
@@ -94,23 +94,20 @@ def stage_new_events(draft: Draft, delivered: DataFrame) -> DataFrame:
     Copies within the delivery count once. Copies have the same time, so only the stored days
     that the delivery has events of are opened, however late those are.
     """
-    staging, days = with_origin(STAGE_LOGS), days_of(delivered, STAGE_LOGS.day())
-    history = draft.read(staging, days)
-    new = draft.append(staging, unseen(delivered, history, carried=["file_path"]))
-    stored = union_all([history, new, draft.read(RESENT_LOGS, days)])
-    draft.append(RESENT_LOGS, unseen(delivered, stored))
-    return new
+    return _stage_new(draft, STAGE_LOGS, delivered, days_of(delivered, STAGE_LOGS.day()))
 
 
 def stage_new_songs(draft: Draft, delivered: DataFrame) -> DataFrame:
     """Stage the delivered records that no staged one equals in every column, and return them."""
-    new = unseen(delivered, draft.require(STAGE_SONGS), carried=["file_path"])
-    return draft.append(with_origin(STAGE_SONGS), new)
+    return _stage_new(draft, STAGE_SONGS, delivered)
 
 
 def add_log_delivery(draft: Draft, feed: Feed, raw: DataFrame) -> DataFrame:
     """Add a log delivery's new events to staging and the star, and return their plays."""
-    return extend_star(draft, stage_new_events(draft, accept_delivery(draft, feed, raw).good))
+    delivery = accept_delivery(draft, feed, raw)
+    events = stage_new_events(draft, delivery.good)
+    list_delivered_files(draft, delivery, events)
+    return extend_star(draft, events)
 
 
 def append_log_delivery(warehouse: Warehouse, feed: Feed, raw: DataFrame) -> DataFrame:
@@ -133,3 +130,15 @@ def backfill_song_delivery(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     added = append_plays(draft, extend_catalog(draft, draft.append(with_origin(STAGE_SONGS), late)))
     draft.publish()
     return added
+
+
+def _stage_new(
+    draft: Draft, table: Table, delivered: DataFrame, days: set[str] | None = None
+) -> DataFrame:
+    """Stage and return the new records, and set aside those that another file brought first."""
+    staging = with_origin(table)
+    history = draft.read(staging, days)
+    new = draft.append(staging, unseen(delivered, history, carried=["file_path"]))
+    stored = union_all([history, new, draft.read(RESENT[table], days)])
+    draft.append(RESENT[table], unseen(delivered, stored))
+    return new

@@ -37,6 +37,7 @@ DERIVED_TABLES = (
     REJECTED_LOGS,
     REJECTED_SONGS,
     staging.RESENT_LOGS,
+    staging.RESENT_SONGS,
     building.LOST_PLAY_USER_IDS,
     building.SKIPPED_USER_IDS,
     summaries.DAILY_ARTIST_SKETCHES,

@@ -31,7 +31,7 @@ from playmart.sources.folders import LOG_LINES, SONG_FILES, DataFolder
 from playmart.star import facts, joins
 from playmart.star.model import Star
 from playmart.storage.catalog import Namespaces, register
-from playmart.storage.warehouse import Draft, Warehouse
+from playmart.storage.warehouse import Draft, Snapshot, Warehouse
 from playmart.tables import (
     FACT_SONGPLAYS,
     STAGE_LOGS,
@@ -239,11 +239,17 @@ def withdraw_log_delivery(
 
     A new warehouse is first built from the raw records.
     """
-    warehouse = Warehouse(spark, target)
-    if not warehouse.current().has(STAGE_LOGS):
-        refresh.rebuild(warehouse, DataFolder(spark, folder).delivery())
-    shrunk = inventory.growth(warehouse.current(), removals.withdraw_logs(warehouse, delivery))
-    return shrunk.select("table_name", "row_count", "distinct_keys", "rejected", "removed")
+    return _withdrawn(DataFolder(spark, folder), target, removals.withdraw_logs, delivery)
+
+
+def withdraw_song_delivery(
+    spark: SparkSession, folder: str, target: str | None = None, delivery: str = "songs/D/"
+) -> DataFrame:
+    """Take one folder of song files back out, with the plays they gave; returns each table's loss.
+
+    A new warehouse is first built from the raw records.
+    """
+    return _withdrawn(DataFolder(spark, folder), target, removals.withdraw_songs, delivery)
 
 
 def evolve_log_schema(
@@ -282,6 +288,16 @@ def _published_star(
     return Star.from_snapshot(snapshot)
 
 
+def _withdrawn(
+    data: DataFolder, target: str | None, withdraw: Callable[..., Snapshot], delivery: str
+) -> DataFrame:
+    warehouse = Warehouse(data.spark, target)
+    if not any(map(warehouse.current().has, STAGING_TABLES)):
+        refresh.rebuild(warehouse, data.delivery())
+    shrunk = inventory.growth(warehouse.current(), withdraw(warehouse, delivery))
+    return shrunk.select("table_name", "row_count", "distinct_keys", "rejected", "removed")
+
+
 def _with_history(data: DataFolder, target: str | None, table: Table) -> Warehouse:
     """The warehouse at ``target``. If it lacks the staging table, it adopts the folder's."""
     draft = Warehouse(data.spark, target).draft()

@@ -13,7 +13,7 @@ from playmart.audits.sanity import sanity_suite
 from playmart.plans import deliveries, summaries, upserts
 from playmart.plans.building import write_star
 from playmart.plans.derived import DERIVED_TABLES, STREAMED_TABLES, publish_names
-from playmart.plans.staging import accept_delivery, stage_records
+from playmart.plans.staging import accept_delivery, list_delivered_files, stage_records
 from playmart.session import run_together
 from playmart.sources.feeds import SONG_FEED, Feed, log_feed
 from playmart.sources.raw import read_documents, read_lines
@@ -156,6 +156,9 @@ def apply_deliveries(
         good = {feed.table: delivery.good for feed, delivery in zip(raw, accepted)}
         staged = _extend(draft, good)
         _follow(draft, good, started)
+        for feed, delivery in zip(raw, accepted):
+            if feed.table == STAGE_LOGS:
+                list_delivered_files(draft, delivery, staged[STAGE_LOGS])
         loads = [
             LoadCount(feed.name, staged[feed.table].count(), delivery.bad.count())
             for feed, delivery in zip(raw, accepted)

@@ -1,4 +1,4 @@
-"""Taking rows back out of the warehouse: all of one user's, or all of one faulty log delivery's.
+"""Taking rows back out of the warehouse: all of one user's, or all of one faulty delivery's.
 
 Only the days that hold such rows are written again, the remaining plays keep their ids, and every
 table changes in one version.
@@ -17,8 +17,8 @@ from playmart.operators.sets import unseen
 from playmart.plans import building, summaries
 from playmart.plans.deliveries import last_play_id
 from playmart.plans.derived import DERIVED_TABLES
-from playmart.plans.staging import LOADED_FILES, RESENT_LOGS, with_origin
-from playmart.plans.upserts import CURRENT_USERS
+from playmart.plans.staging import LOADED_FILES, RESENT, RESENT_LOGS, RESENT_SONGS, with_origin
+from playmart.plans.upserts import CURRENT_SONGS, CURRENT_USERS
 from playmart.session import run_together
 from playmart.star import dimensions, facts
 from playmart.storage.progress import restart_streams
@@ -30,7 +30,9 @@ from playmart.tables import (
     DIM_USER,
     FACT_SONGPLAYS,
     REJECTED_LOGS,
+    REJECTED_SONGS,
     STAGE_LOGS,
+    STAGE_SONGS,
     Table,
     fields,
 )
@@ -79,10 +81,7 @@ def withdraw_logs(warehouse: Warehouse, folder: str) -> Snapshot:
     time, and an event that another file delivered too stays. Corrected files can then be loaded
     under the same names. Exports keep their rows until they are made again.
     """
-    if not folder.strip("/"):
-        raise ValueError("name the folder of the delivery to withdraw")
-    withdrawn = F.col("file_path").startswith(folder.rstrip("/") + "/")
-    draft = warehouse.draft()
+    withdrawn, draft = _comes_from(folder), warehouse.draft()
     with short_lived_intermediates():
         gone = materialize(draft.require(_STAGED).where(withdrawn).drop("file_path"))
         tables = _STAGED, RESENT_LOGS, REJECTED_LOGS, LOADED_FILES
@@ -93,43 +92,85 @@ def withdraw_logs(warehouse: Warehouse, folder: str) -> Snapshot:
         if days:
             # The next merge starts it again from staging, which now lacks the faulty values.
             draft.drop(CURRENT_USERS)
-            _withdraw_from_star(draft, _less_resent(draft, gone, days))
+            if (back := _stage_resent(draft, STAGE_LOGS, days)) is not None:
+                gone = gone.exceptAll(back.select(*gone.columns))
+            _withdraw_from_star(draft, gone)
+    return draft.publish()
+
+
+def withdraw_songs(warehouse: Warehouse, folder: str) -> Snapshot:
+    """Publish the warehouse as it would be had no song file under ``folder`` been loaded.
+
+    The song and artist rows that only those files gave are removed, and with them the plays that
+    those song rows matched, old and new. A record that another file delivered too stays, and so
+    do all events. Otherwise it works as ``withdraw_logs`` does.
+    """
+    withdrawn, draft = _comes_from(folder), warehouse.draft()
+    draft.require(STAGE_SONGS)
+    with short_lived_intermediates():
+        tables = with_origin(STAGE_SONGS), RESENT_SONGS, REJECTED_SONGS
+        deletions = (partial(draft.delete, table, withdrawn) for table in tables)
+        unstaged, _, _ = run_together(warehouse.spark, *deletions)
+        if unstaged:
+            draft.drop(CURRENT_SONGS)
+            _stage_resent(draft, STAGE_SONGS)
+            _withdraw_from_catalog(draft)
     return draft.publish()
 
 
+def _comes_from(folder: str) -> Column:
+    if not folder.strip("/"):
+        raise ValueError("name the folder of the delivery to withdraw")
+    return F.col("file_path").startswith(folder.rstrip("/") + "/")
+
+
 def _belongs_to(table: Table, user: int) -> Column:
     user_id = F.col("user_id")
     return (user_number(user_id) if table.type_of("user_id") == "string" else user_id) == user
 
 
-def _less_resent(draft: Draft, gone: DataFrame, days: set[str]) -> DataFrame:
-    """Stage the copies that later deliveries brought of events now gone; return the others."""
-    if not draft.paths(RESENT_LOGS, days):
-        return gone
-    copies = unseen(draft.read(RESENT_LOGS, days), draft.read(STAGE_LOGS, days), ["file_path"])
-    return gone.exceptAll(draft.append(_STAGED, copies).select(*gone.columns))
+def _stage_resent(draft: Draft, table: Table, days: set[str] | None = None) -> DataFrame | None:
+    """Stage and return the copies that later deliveries, if any, brought of records now gone."""
+    if not draft.paths(RESENT[table], days):
+        return None
+    copies = unseen(draft.read(RESENT[table], days), draft.read(table, days), ["file_path"])
+    return draft.append(with_origin(table), copies)
 
 
 def _withdraw_from_star(draft: Draft, events: DataFrame) -> None:
     if not draft.has(FACT_SONGPLAYS):
         return
     logs, songs = draft.read(STAGE_LOGS), draft.require(DIM_SONG)
+    run_together(
+        draft.spark,
+        lambda: _withdraw_plays(draft, events, songs),
+        lambda: building.write_dim_user(draft, logs),
+        lambda: building.report_lost_users(draft, logs, songs),
+    )
 
-    def withdraw_plays() -> None:
-        last_play_id(draft)
-        lost = materialize(facts.plays_by_title(events, songs))
-        days = days_of(lost, FACT_SONGPLAYS.day())
-        draft.rewrite(FACT_SONGPLAYS, without_copies(draft.read(FACT_SONGPLAYS, days), lost), days)
-        _follow_fact(draft, days)
 
+def _withdraw_from_catalog(draft: Draft) -> None:
+    if not draft.has(FACT_SONGPLAYS):
+        return
+    logs, records, before = draft.read(STAGE_LOGS), draft.read(STAGE_SONGS), draft.require(DIM_SONG)
+    songs = building.write_dim_song(draft, records)
     run_together(
         draft.spark,
-        withdraw_plays,
-        lambda: building.write_dim_user(draft, logs),
+        lambda: _withdraw_plays(draft, logs, materialize(unseen(before, songs))),
+        lambda: building.write_dim_artist(draft, records),
         lambda: building.report_lost_users(draft, logs, songs),
     )
 
 
+def _withdraw_plays(draft: Draft, events: DataFrame, songs: DataFrame) -> None:
+    """Remove one play for each match of these events and songs; equal plays of others stay."""
+    last_play_id(draft)
+    lost = materialize(facts.plays_by_title(events, songs))
+    if days := days_of(lost, FACT_SONGPLAYS.day()):
+        draft.rewrite(FACT_SONGPLAYS, without_copies(draft.read(FACT_SONGPLAYS, days), lost), days)
+        _follow_fact(draft, days)
+
+
 def _follow_fact(draft: Draft, days: set[str]) -> None:
     """Derive the given days of the time dimension and of the summaries again from the fact."""
     if days:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup_join
-from playmart.operators.sets import union_all
+from playmart.operators.sets import union_all, unseen
 from playmart.session import run_together
 from playmart.sources.feeds import Feed
 from playmart.sources.raw import source_folder
@@ -19,23 +19,26 @@ from playmart.sources.records import bad_records, check_records, good_records
 from playmart.storage.progress import restart_streams
 from playmart.storage.scratch import materialize
 from playmart.storage.warehouse import Draft, Snapshot, Warehouse
-from playmart.tables import STAGE_LOGS, Table, fields
+from playmart.tables import STAGE_LOGS, STAGE_SONGS, Table, fields
 
 # The log files whose lines are in staging, which a stream that watches their folder passes over.
 LOADED_FILES = Table(
     "loaded_files",
     fields(folder="string", file_path="string", staged_rows="bigint", rejected_rows="bigint"),
 )
-# Delivered events that were not staged because another file had brought them already. They take
+# Delivered records that were not staged because another file had brought them already. They take
 # that copy's place if its file is withdrawn.
 RESENT_LOGS = replace(STAGE_LOGS.extended(file_path="string"), name="resent_logs")
+RESENT_SONGS = replace(STAGE_SONGS.extended(file_path="string"), name="resent_songs")
+RESENT = {STAGE_LOGS: RESENT_LOGS, STAGE_SONGS: RESENT_SONGS}
 
 
 class Delivery(NamedTuple):
-    """Validated records: the ``good`` ones as staging rows with their file, and the ``bad``."""
+    """A ``folder``'s records: the ``good`` as staging rows with their file, and the ``bad``."""
 
     good: DataFrame
     bad: DataFrame
+    folder: str
 
 
 class BadRecordsError(ValueError):
@@ -108,7 +111,21 @@ def accept_delivery(draft: Draft, feed: Feed, raw: DataFrame) -> Delivery:
     identity = ["file_path", "raw_text"]
     known = draft.read(feed.quarantine).select(*identity).distinct()
     draft.append(feed.quarantine, lookup_join(bad_records(checked), known, identity, "anti"))
-    return Delivery(with_origin(feed.table).conform(good_records(checked)), bad_records(checked))
+    good = with_origin(feed.table).conform(good_records(checked))
+    return Delivery(good, bad_records(checked), source_folder(raw))
+
+
+def list_delivered_files(draft: Draft, logs: Delivery, staged: DataFrame) -> None:
+    """Add a delivery's files to ``loaded_files``, so that a stream won't stage them again.
+
+    A file counts even if none of its events was new. Records from a table have no folder that a
+    stream could watch, and are not listed.
+    """
+    if logs.folder:
+        known = draft.read(LOADED_FILES).where(F.col("folder") == logs.folder)
+        files = unseen(union_all(rows.select("file_path") for rows in (logs.good, logs.bad)), known)
+        counted = files.join(rows_per_file(staged, logs.bad), "file_path", "left").fillna(0)
+        draft.append(LOADED_FILES, counted.withColumn("folder", F.lit(logs.folder)))
 
 
 def quarantine_bad_records(warehouse: Warehouse, deliveries: Mapping[Feed, DataFrame]) -> DataFrame:
@@ -138,10 +155,9 @@ def load_clean_folders(warehouse: Warehouse, deliveries: Mapping[Feed, DataFrame
 
 def _empty(draft: Draft, feed: Feed) -> None:
     """Forget all that was loaded from ``feed``, but not the columns that were added for it."""
-    for table in (feed.table, feed.quarantine):
+    for table in (feed.table, feed.quarantine, RESENT[feed.table]):
         draft.truncate(table)
     if feed.table == STAGE_LOGS:
-        draft.truncate(RESENT_LOGS)
         restart_streams(draft, LOADED_FILES)
 
 

@@ -1,7 +1,7 @@
 """Loading raw log files as they arrive. ``lines`` comes from ``sources.raw.watch_lines``.
 
 Both jobs list what they load in ``loaded_files`` and share its checkpoint, so only one of them can
-run on a warehouse. They pass over files that a load has already taken from the same folder.
+run on a warehouse. They pass over files that a load or update took from the same folder.
 """
 
 from __future__ import annotations

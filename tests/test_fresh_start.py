@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from playmart import plans, streaming
 from playmart.plans import upserts
 from playmart.plans.derived import DERIVED_TABLES
-from playmart.plans.refresh import read_deliveries, rebuild, reset
+from playmart.plans.refresh import apply_deliveries, read_deliveries, rebuild, reset
 from playmart.plans.staging import LOADED_FILES, load_staging
 from playmart.sources.feeds import SONG_FEED
 from playmart.sources.raw import watch_lines
@@ -71,6 +71,17 @@ def test_watching_after_a_refresh_adds_only_other_files(spark, tmp_path, warehou
     assert warehouse.current().read(FACT_SONGPLAYS).count() == plays
 
 
+def test_watching_after_an_update_passes_over_its_files_new_or_not(spark, tmp_path, warehouse):
+    rebuild(warehouse, read_deliveries(spark, *write_raw_folders(tmp_path / "first"), JSON_PATHS))
+    logs, _ = write_raw_folders(tmp_path / "next", [listen("9", "Beta", 0), EVENTS[1]])
+    apply_deliveries(warehouse, read_deliveries(spark, logs, None, JSON_PATHS), started=())
+    lines = watch_lines(spark, logs)
+    ingest.append_plays_from_files(warehouse, LOG_FEED, lines).awaitTermination()
+    assert warehouse.current().read(FACT_SONGPLAYS).count() == 7
+    listed = warehouse.current().read(LOADED_FILES).where("folder LIKE '%/next/logs'")
+    assert rows_of(listed, "staged_rows") == [(0,), (1,)]
+
+
 def test_a_running_stream_stops_at_a_reset_and_then_starts_over(spark, tmp_path, warehouse):
     inbox = tmp_path / "inbox"
     for name in ("0.parquet", "_upload"):

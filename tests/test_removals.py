@@ -11,11 +11,18 @@ from playmart.functions.times import DAY_MS
 from playmart.plans import queries, summaries, upserts
 from playmart.plans.derived import DERIVED_TABLES
 from playmart.plans.refresh import apply_deliveries, rebuild
-from playmart.plans.removals import FOLDERS_TO_DELETE, erase_user, withdraw_logs
+from playmart.plans.removals import FOLDERS_TO_DELETE, erase_user, withdraw_logs, withdraw_songs
 from playmart.sources.feeds import SONG_FEED
 from playmart.sources.raw import read_lines, watch_lines
 from playmart.streaming.ingest import append_plays_from_files
-from playmart.tables import FACT_SONGPLAYS, REJECTED_LOGS, STAGE_LOGS, WAREHOUSE_TABLES
+from playmart.tables import (
+    DIM_SONG,
+    FACT_SONGPLAYS,
+    REJECTED_LOGS,
+    REJECTED_SONGS,
+    STAGE_LOGS,
+    WAREHOUSE_TABLES,
+)
 from tests.compare import assert_star_equals_a_rebuild, rows_of
 from tests.samples import LOG_FEED, listen, log_line, raw_frame, song, write_files
 
@@ -110,3 +117,18 @@ def test_corrected_files_of_the_same_names_are_loaded_and_reuse_no_id(spark, tmp
     write_files(tmp_path / "logs", {"2/a.json": log_line(listen("9", "a", 0)), "2/b.json": ""})
     plays = rows_of(watch(), "songplay_id", "user_id")
     assert len(plays) == 4 and plays[-1] == (last_id + 1, 9)
+
+
+def test_withdrawn_songs_take_their_plays_unless_another_file_sent_them(spark, built):
+    records = [song("S3", "b", "A3"), song("S4", "b", "A4"), song("S2", "b", "A2", year=1999)]
+    # The last record is cut short for the test.
+    faulty = [*map(json.dumps, records), '{"song_id": "S5", "tit']
+    for path, texts in [("bad/a.json", faulty), ("bad2/a.json", faulty[:1])]:
+        apply_deliveries(built, {SONG_FEED: raw_frame(spark, texts, path)})
+    before, after = built.current(), withdraw_songs(built, "bad")
+
+    assert_consistent(before, after)
+    assert rows_of(after.read(DIM_SONG), "song_id") == [("S1",), ("S2",), ("S3",)]
+    assert after.read(REJECTED_SONGS).isEmpty() and not before.read(REJECTED_SONGS).isEmpty()
+    assert after.paths(STAGE_LOGS) == before.paths(STAGE_LOGS)
+    assert all_paths(withdraw_songs(built, "bad/")) == all_paths(after)
