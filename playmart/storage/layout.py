@@ -41,9 +41,9 @@ def arranged(table: Table, rows: DataFrame, buckets: int | None) -> DataFrame:
     if table.distributed_by:
         bucketed = rows.withColumn("_bucket", bucket_of(table, buckets))
         return gathered_by(bucketed, "_bucket").drop("_bucket")
+    if table.sort_key and parts and is_small(rows):
+        # Whole days need no ranges, and choosing those would compute the rows a second time.
+        return gathered_by(rows, PART).sortWithinPartitions(PART, table.sort_key)
     if table.sort_key:
-        # Left to itself, Spark would have one task write all the days of a small table.
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        tasks = cores if parts and is_small(rows) else None
-        return sort_across_tasks(rows, [*parts, table.sort_key], tasks)
+        return sort_across_tasks(rows, [*parts, table.sort_key])
     return gathered_by(rows, PART) if table.split_by else rows
