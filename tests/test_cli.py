@@ -50,6 +50,7 @@ def test_refresh_then_deliveries_then_reports(spark, tmp_path, warehouse, playma
     assert "/data/stage_logs-" in playmart("erase-user", "--user", "9")
     assert "|fact_songplays|0|3|" in playmart("withdraw-logs", "--delivery", "2018/1")
     assert rows_of(spark.table(f"{NAMES.staging}.logs"), "offline") == [(None,)] * 4
+    assert "|dim_song|0|2|" in playmart("withdraw-songs", "--delivery", "A/1")
 
 
 def test_step_by_step(tmp_path, playmart):
