@@ -24,6 +24,7 @@ from playmart.llm import corpus
 from playmart.llm.batches import text_slices
 from playmart.llm.identities import IDENTITY_TERMS, counterfactual_pairs
 from playmart.llm.terms import count_terms, term_features
+from playmart.operators.joins import lookup_join
 from playmart.storage.scratch import materialize
 
 THRESHOLD = 0.7
@@ -53,22 +54,21 @@ def train_toxicity(
     labels: DataFrame,
     label_column: str = "toxic",
     max_examples: int = 50_000,
-    max_terms: int = 4_000,
     pairing: float = 5.0,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     swaps: int = 4,
 ) -> ToxicityModel:
     """Fit a model to the whole texts of labelled documents.
 
-    Null ids, null labels and ids whose labels disagree are not learned from, and of several texts
-    under one id only the greatest is. Without examples of both kinds, every text gets the same
-    score, the smoothed share of toxic ones, or 0.5 if that is less.
+    Null ids, null labels and ids whose labels disagree are not learned from. Each distinct text
+    counts once, with the label that most of its copies have; an even split teaches nothing.
+    Without examples of both kinds, every text gets the same score, the smoothed share of toxic
+    ones, or 0.5 if that is less.
 
     Args:
         labels: ``doc_id`` and ``label_column``, which is 1 for toxic and 0 for harmless.
-        max_examples: Bounds the labelled documents that are learned from, chosen by a hash of
-            their ids. Only their counts of the chosen terms leave the executors.
-        max_terms: The model chooses among this many terms, those most tied to toxic texts.
+        max_examples: Bounds the distinct texts that are learned from, chosen by their digests.
+            Only the terms tied to toxic texts, and their counts, leave the executors.
         pairing: The weight of the mean squared change in logit between a sentence and its
             counterfactuals, beside the mean log loss. 0 gives a plain classifier.
         identity_terms: Sets of lower-case words that can stand in for each other.
@@ -78,7 +78,7 @@ def train_toxicity(
     examples = _examples(docs, corpus.binary_labels(labels, label_column), max_examples)
     total, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     prior = math.log((toxic + 1) / (total - toxic + 1))
-    terms = _telling_terms(examples, total, toxic, max_terms) if 0 < toxic < total else []
+    terms = _telling_terms(examples, total, toxic) if 0 < toxic < total else []
     if not terms:
         return ToxicityModel({}, min(prior, 0.0))
 
@@ -124,18 +124,27 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """The ``doc_id``, ``label`` and ``text`` of the sample; the rest of the corpus stays put."""
-    chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    """The ``digest``, ``label`` and ``text`` of the sample; the other texts stay put."""
+    texts = docs.select(F.col("doc_id").cast("long"), corpus.valid_text().alias("text"))
+    digest = F.unhex(F.sha2("text", 256))
+    chosen = (
+        lookup_join(texts.select("doc_id", digest.alias("digest")), labels, "doc_id")
+        .groupBy("digest")
+        .agg(F.min("doc_id").alias("doc_id"), F.avg("label").alias("share"))
+        .where("share != 0.5")
+        .orderBy("digest")
+        .limit(max_examples)
+    )
     return materialize(
-        docs.select(F.col("doc_id").cast("long"), "text")
-        .join(F.broadcast(chosen), "doc_id")
-        .groupBy("doc_id", "label")
-        .agg(F.max(corpus.valid_text()).alias("text"))
+        texts.join(F.broadcast(chosen), "doc_id")
+        .where(digest == F.col("digest"))
+        .groupBy("digest", (F.col("share") > 0.5).cast("int").alias("label"))
+        .agg(F.first("text").alias("text"))
     )
 
 
-def _telling_terms(examples: DataFrame, total: int, toxic: int, max_terms: int) -> list[str]:
-    """The terms that toxic texts hold more often than chance explains, by a G-test.
+def _telling_terms(examples: DataFrame, total: int, toxic: int) -> list[str]:
+    """All terms that toxic texts hold more often than chance explains, by a G-test.
 
     Among many examples, even the common words of a dialect in which abuse is a little likelier
     pass that test. So the share of toxic texts must also rise from p to the square root of p.
@@ -154,15 +163,14 @@ def _telling_terms(examples: DataFrame, total: int, toxic: int, max_terms: int)
         surprise(bad, size * rate) + surprise(size - bad, size * (1 - rate))
         for size, bad in [(texts, flagged), (total - texts, toxic - flagged)]
     )
-    best = (
+    telling = (
         examples.mapInArrow(count, "term string, texts long, flagged long")
         .groupBy("term")
         .agg(F.sum("texts").alias("texts"), F.sum("flagged").alias("flagged"))
         .where((flagged > texts * math.sqrt(rate)) & (statistic >= _SIGNIFICANT))
-        .orderBy(statistic.desc(), "term")
-        .limit(max_terms)
+        .select("term")
     )
-    return [row.term for row in best.collect()]
+    return sorted(row.term for row in telling.collect())
 
 
 def _features(examples: DataFrame, vocabulary: pa.Array) -> pa.Table:
@@ -176,11 +184,11 @@ def _features(examples: DataFrame, vocabulary: pa.Array) -> pa.Table:
                 offsets = np.searchsorted(rows[order], np.arange(len(part) + 1)).astype(np.int32)
                 cells = columns[order].astype(np.int32), values[order].astype(np.float32)
                 lists = [pa.ListArray.from_arrays(offsets, cell) for cell in cells]
-                names = ["doc_id", "label", "columns", "values"]
-                yield pa.record_batch([part["doc_id"], part["label"], *lists], names=names)
+                names = ["digest", "label", "columns", "values"]
+                yield pa.record_batch([part["digest"], part["label"], *lists], names=names)
 
-    schema = "doc_id long, label int, columns array<int>, values array<float>"
-    return examples.mapInArrow(extract, schema).toArrow().sort_by("doc_id")
+    schema = "digest binary, label int, columns array<int>, values array<float>"
+    return examples.mapInArrow(extract, schema).toArrow().sort_by("digest")
 
 
 def _counterfactual_changes(

@@ -1,5 +1,8 @@
 """The classifier finds abuse in held-out texts and spares neutral mentions of groups."""
 
+from random import Random
+from string import ascii_lowercase
+
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -28,6 +31,15 @@ def biased(spark):
     return corpus(spark, enumerate(rude + polite)), labels_of(spark, labels)
 
 
+def with_rants(spark, examples, endings):
+    """``examples`` and, for each ending, one long toxic text that is made up of random words."""
+    random = Random(0)
+    rant = " ".join("".join(random.choices(ascii_lowercase, k=10)) for _ in range(800))
+    rows = [(n, f"{rant} {ending}") for n, ending in enumerate(endings, start=1_000)]
+    (docs, labels), toxic = examples, labels_of(spark, [(n, 1) for n, _ in rows])
+    return docs.union(corpus(spark, rows)), labels.union(toxic)
+
+
 def test_held_out_texts_are_told_apart_without_their_labels(spark, sample_folder, tmp_path):
     labels = dict(table_rows(sample_folder, "labels", "doc_id", "toxic"))
     found = queries.toxicity_scores(spark, sample_folder).collect()
@@ -55,6 +67,21 @@ def test_pairing_removes_the_false_alarm_on_a_neutral_mention(biased):
     assert fair[0] < 0.05 and min(fair[1:]) > 0.9
 
 
+@pytest.mark.parametrize("endings", [[""] * 150, range(150)], ids=["copies", "near copies"])
+def test_a_long_toxic_text_in_a_third_of_the_rows_hides_no_other_insult(spark, biased, endings):
+    model = train_toxicity(*with_rants(spark, biased, endings))
+    # Made-up texts that were not learned from.
+    words = ["dimwits", "numbskulls", "blockheads", "nincompoops", "kind"]
+    texts = [f"{prose(n, 30)} They are {word}." for n, word in enumerate(words, start=2_000)]
+    assert (model.score_texts(pa.array(texts)) >= 0.7).tolist() == [True] * 4 + [False]
+
+
+def test_copies_count_once_and_take_one_place_in_the_sample(spark, biased):
+    once = train_toxicity(*with_rants(spark, biased, [""]))
+    copied = train_toxicity(*with_rants(spark, biased, [""] * 150), max_examples=301)
+    assert copied.weights == pytest.approx(once.weights) and copied.bias == pytest.approx(once.bias)
+
+
 def test_counterfactuals_change_only_whole_identity_terms_and_repeat_exactly():
     texts = ["Nothing here. Two Women met at the blackboard! Nor here"]
     pairs = list(counterfactual_pairs(texts, IDENTITY_TERMS, swaps=3))
