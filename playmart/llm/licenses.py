@@ -20,8 +20,6 @@ from playmart.storage.scratch import materialize
 
 GRAM_WORDS = 3
 NOTICE_SCORE = 0.7
-# The most words that may be added or left out at one place of a copy.
-MAX_DRIFT = 12
 
 # These tell one input row from all others, even from a copy of it.
 _ROW = ("doc_id", "origin", "row", "n_words")
@@ -58,7 +56,7 @@ def scan_licenses(
     """
     templates = standard_templates(docs.sparkSession) if templates is None else templates
     hits = _hits(corpus.texts_of(docs), _template_grams(templates, gram_words), gram_words)
-    spans = _verified(_merged(_diagonals(hits, gram_words)), gram_words)
+    spans = _verified(_merged(_diagonals(hits, gram_words)))
     match = F.struct("first_word", "last_word", "template", "label", "score")
     return (
         _with_winners(spans)
@@ -115,47 +113,80 @@ def _hits(docs: DataFrame, template_grams: DataFrame, gram_words: int) -> DataFr
 
 
 def _diagonals(hits: DataFrame, gram_words: int) -> DataFrame:
-    """The ``hits`` on each ``diagonal``. A lone vote is chance, unless it is a whole template."""
-    votes = F.size("hits")
+    """The ``runs`` on each ``diagonal``. A lone vote is chance, unless it is a whole template.
+
+    A run is hits in a row: the ``words`` they cover, and the ``place`` and ``at`` of the last word.
+    """
+
+    def run(first: Column, last: Column) -> Column:
+        place = last + (gram_words - 1)
+        at, words = place - F.col("diagonal"), place - first + 1
+        return F.struct(place.alias("place"), at.alias("at"), words.alias("words"))
+
+    places = F.col("places")
+    firsts = F.sort_array(F.array_except(places, F.transform(places, lambda place: place + 1)))
+    lasts = F.sort_array(F.array_except(places, F.transform(places, lambda place: place - 1)))
     return (
         hits.groupBy(*_ROW, *_TEMPLATE, (F.col("place") - F.col("at")).alias("diagonal"))
-        .agg(F.collect_list(F.struct("place", "at")).alias("hits"))
-        .where(F.col("template").isNull() | (votes > 1) | (F.col("size") == gram_words))
+        .agg(F.collect_list("place").alias("places"))
+        .where(F.col("template").isNull() | (F.size(places) > 1) | (F.col("size") == gram_words))
+        .select(*_ROW, *_TEMPLATE, "diagonal", F.zip_with(firsts, lasts, run).alias("runs"))
     )
 
 
 def _merged(diagonals: DataFrame) -> DataFrame:
-    """The sorted ``hits`` of each band of diagonals that lie as near as the template allows."""
-    along = Window.partitionBy(*_ROW, *_TEMPLATE).orderBy("diagonal")
-    drift = F.least(F.floor(F.col("size") * (1 - F.col("min_score"))), F.lit(MAX_DRIFT))
+    """Each band's own runs, as ``starts``, and the sorted ``runs`` of it and both its neighbours.
+
+    A span of more than size / min_score words cannot match, and words left out cost more than
+    added ones. That bounds a copy's drift, and a band is wider, so no copy leaves the three.
+    """
+    size, min_score = F.col("size"), F.col("min_score")
+    allowed = F.when(min_score > 0, F.ceil(size / min_score) - size)
+    drift = F.greatest(F.coalesce(allowed, F.col("n_words") + size), F.lit(0))
+    sides = F.when(drift > 0, F.lit([-1, 0, 1])).otherwise(F.lit([0]))
+    band = F.floor(F.col("diagonal") / (drift + 1)) + F.col("side")
     return (
-        diagonals.withColumn("apart", F.col("diagonal") - F.lag("diagonal").over(along) > drift)
-        .withColumn("band", F.count_if("apart").over(along))
-        .groupBy(*_ROW, *_TEMPLATE, "band")
-        .agg(F.sort_array(F.flatten(F.collect_list("hits"))).alias("hits"))
+        diagonals.withColumn("side", F.explode_outer(sides))
+        .groupBy(*_ROW, *_TEMPLATE, band.alias("band"))
+        .agg(
+            F.flatten(F.collect_list(F.when(F.col("side") == 0, F.col("runs")))).alias("starts"),
+            F.sort_array(F.flatten(F.collect_list("runs"))).alias("runs"),
+        )
     )
 
 
-def _verified(bands: DataFrame, gram_words: int) -> DataFrame:
-    """The spans in which enough words match, following hits that advance in both texts."""
+def _verified(bands: DataFrame) -> DataFrame:
+    """The spans in which enough words match, following runs that advance in both texts.
+
+    Each start gets its best chain, so a stray quote in or beside a copy cannot lead it astray.
+    """
+
+    def extend(chains: Column, run: Column) -> Column:
+        def words_after(chain: Column) -> Column:
+            step = F.least(run["place"] - chain["place"], run["at"] - chain["at"], run["words"])
+            return F.when(step > 0, chain["words"] + step)
+
+        def added(words: Column) -> Column:
+            longer = F.array_append(chains, run.withField("words", words))
+            return F.when(words.isNotNull(), longer).otherwise(chains)
 
-    def chain(hit: Column, words: Column) -> Column:
-        return F.struct(hit["place"].alias("place"), hit["at"].alias("at"), words.alias("words"))
+        return corpus.let(F.array_max(F.transform(chains, words_after)), added)
 
-    def extend(so_far: Column, hit: Column) -> Column:
-        step = F.least(hit["place"] - so_far["place"], hit["at"] - so_far["at"], F.lit(gram_words))
-        return F.when(step > 0, chain(hit, so_far["words"] + step)).otherwise(so_far)
+    def scored(chain: Column) -> Column:
+        span = chain["place"] - start["place"] + start["words"]
+        score = chain["words"] / F.greatest("size", span)
+        return F.struct(score.alias("score"), chain["words"].alias("words"), span.alias("span"))
 
-    first = F.col("hits")[0]
-    length = F.greatest("size", F.col("last_word") - F.col("first_word") + 1)
-    followed = F.aggregate("hits", chain(first, F.lit(gram_words)), extend)
+    start = F.col("start")
+    best = F.array_max(F.transform(F.aggregate("runs", F.array(start), extend), scored))
     return (
-        bands.withColumn("chain", corpus.computed_once(followed))
-        .withColumn("first_word", first["place"].cast("long"))
-        .withColumn("last_word", F.col("chain.place").cast("long") + (gram_words - 1))
-        .withColumn("score", F.col("chain.words") / length)
+        bands.withColumn("start", F.explode_outer("starts"))
+        .withColumn("chain", corpus.computed_once(best))
+        .withColumn("first_word", (start["place"] - start["words"] + 1).cast("long"))
+        .withColumn("last_word", F.col("first_word") + F.col("chain.span") - 1)
+        .withColumn("score", F.col("chain.score"))
         .where("template IS NULL OR score >= min_score")
-        .drop("hits")
+        .drop("starts", "start", "runs")
     )
 
 

@@ -52,6 +52,28 @@ def test_edits_shift_diagonals_that_are_merged_into_one_span(spark):
     ]
 
 
+def test_one_long_edit_counts_as_far_as_the_score_allows(spark):
+    size, edits = len(MIT), range(1, 35)
+    added = [[*MIT[:30], *["filler"] * n, *MIT[30:]] for n in edits]
+    left_out = [[*MIT[:25], *MIT[25 + n :]] for n in edits]
+    found = matches_of(spark, [" ".join(words) for words in added + left_out])
+    for words, matches in zip(added + left_out, found):
+        score = min(len(words), size) / max(len(words), size)
+        expected = [("mit", 0, len(words) - 1, score)] if score >= 0.7 else []
+        assert [(m.label, m.first_word, m.last_word, m.score) for m in matches] == expected
+
+
+def test_neither_a_stray_quote_nor_a_close_copy_hides_a_notice(spark):
+    size, short = len(MIT), [*MIT[:25], *MIT[45:]]
+    texts = [MIT[18:23] + MIT, MIT[:5] + MIT[26:30] + MIT[5:], short + short]
+    found = matches_of(spark, [" ".join(words) for words in texts])
+    assert [[(m.first_word, m.score) for m in matches] for matches in found] == [
+        [(5, 1.0)],
+        [(0, size / (size + 4))],
+        [(0, len(short) / size), (len(short), len(short) / size)],
+    ]
+
+
 def test_a_phrase_counts_wherever_its_words_stand_together_and_only_there(spark):
     texts = ["CC-BY-NC cc by nc", "cc cc by by nc", "under the mit the mit license", "écc by nc"]
     texts += ["under the MİT license", f"{LONG_TEXT} Under the\nMIT_License", "cc by nc " * 3_000]
