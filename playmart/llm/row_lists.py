@@ -1,77 +1,100 @@
 """Picking listed rows out of a corpus without shuffling its texts, however long the list is.
 
-A join would move every text once the list outgrows a broadcast. Instead each listed key is filed
-in shared storage under the block of the Parquet file that its row came from, and the task that
-scans a block again looks up only the keys filed with it.
+One join would move every text once the list outgrows a broadcast. So each listed key names the
+block of the Parquet file that its row came from, and a long list is joined in groups: a stretch
+of the files at a time, with a broadcast of just the keys of that stretch.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
 from contextlib import suppress
-from functools import lru_cache
+from itertools import pairwise
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from playmart.llm.corpus import arrow_uri
-from playmart.storage import files
+from playmart.operators.sets import union_all
+from playmart.operators.sizes import fits_broadcast
 from playmart.storage.scratch import materialize, temporary_folder
 
 ROWS_PER_BLOCK = 100_000
 KEYS_PER_LIST = 100_000
+# A job holds the broadcasts of all its groups at once.
+LISTS_PER_JOB = 8
 
 
 def with_blocks(docs: DataFrame, name: str) -> DataFrame:
-    """``docs`` with a number for each row's block, the same however often it is read.
+    """``docs`` with each row's block, a ``file`` and ``stretch``, the same whenever it is read.
 
     Rows that don't come straight from Parquet files are stored first.
     """
 
     def marked(rows: DataFrame) -> DataFrame:
         source = rows.metadataColumn("_metadata")
-        stretch = F.floor(source["row_index"] / ROWS_PER_BLOCK)
-        return rows.withColumn(name, F.xxhash64(source["file_path"], stretch))
+        stretch = F.floor(source["row_index"] / ROWS_PER_BLOCK).alias("stretch")
+        return rows.withColumn(name, F.struct(source["file_path"].alias("file"), stretch))
 
-    if "Exchange" not in docs._jdf.queryExecution().executedPlan().toString():
+    if _is_plain_scan(docs):
         with suppress(AnalysisException):
             return marked(docs)
     return marked(materialize(docs))
 
 
-def is_listed(block: Column, key: Column, listed: DataFrame) -> Column:
-    """Whether a row is among the ``listed``: a stored frame of ``block`` and ``key``, a string.
+def join_listed(rows: DataFrame, block: str, key: str, listed: DataFrame, how: str) -> DataFrame:
+    """A ``semi`` or ``anti`` join to the ``listed``: a stored frame of ``block`` and ``key``.
 
-    A key that is listed at all must be listed with every block that has it.
+    A key that is listed at all must be listed, once, with every block that has it. If the groups
+    need several jobs, each job's rows are stored before the next begins.
     """
-    spark = listed.sparkSession
-    count, folder = F.lit(math.ceil(listed.count() / KEYS_PER_LIST) or 1), temporary_folder(spark)
-    filed = listed.select("key", F.pmod("block", count).alias("list")).hint("rebalance", "list")
-    filed.write.parquet(folder, mode="append", partitionBy="list")
-    uri, written = arrow_uri(spark, folder), set(files.list_names(spark, folder))
-
-    @F.arrow_udf("boolean")
-    def look_up(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        system, path = FileSystem.from_uri(uri)
-
-        @lru_cache(maxsize=2)
-        def keys_in(name: str) -> pa.ChunkedArray:
-            return pq.read_table(f"{path}/{name}", columns=["key"], filesystem=system)["key"]
-
-        for lists, keys in batches:
-            found, numbers = np.zeros(len(keys), bool), lists.to_numpy()
-            for number in np.unique(numbers):
-                if (name := f"list={number}") in written:
-                    own = numbers == number
-                    found[own] = pc.is_in(keys.filter(own), keys_in(name))
-            yield pa.array(found)
-
-    # The mark keeps the optimizer from moving a filter on the result below joins of the input.
-    return look_up.asNondeterministic()(F.pmod(block, count), key)
+
+    def joined(part: DataFrame, keys: DataFrame) -> DataFrame:
+        return part.join(F.broadcast(keys.select(F.col("key").alias(key))), key, how)
+
+    if fits_broadcast(listed):
+        return joined(rows, listed)
+    # In this order, each group reads only its own part of the list.
+    ordered = materialize(listed.orderBy("block.file", "block.stretch"))
+    groups = list(pairwise([None, *_group_starts(listed), None]))
+    jobs = (
+        union_all(
+            joined(rows.where(_within(block, *ends)), ordered.where(_within("block", *ends)))
+            for ends in groups[at : at + LISTS_PER_JOB]
+        )
+        for at in range(0, len(groups), LISTS_PER_JOB)
+    )
+    if len(groups) <= LISTS_PER_JOB:
+        return next(jobs)
+    folder = temporary_folder(rows.sparkSession)
+    for job in jobs:
+        job.write.parquet(folder, mode="append")
+    return rows.sparkSession.read.schema(job.schema).parquet(folder)
+
+
+def _is_plain_scan(rows: DataFrame) -> bool:
+    """Whether ``rows`` only selects from and filters one set of files, the same way every time."""
+    node = rows._jdf.queryExecution().analyzed()
+    while node.deterministic() and node.nodeName() in ("Project", "Filter", "SubqueryAlias"):
+        node = node.child()
+    return node.nodeName() == "LogicalRelation"
+
+
+def _group_starts(listed: DataFrame) -> list[Row]:
+    """The blocks at which a new group begins, because the list of the one before is full."""
+    starts, keys = [], 0
+    for block, count in listed.groupBy("block").count().orderBy("block").collect():
+        if keys and keys + count > KEYS_PER_LIST:
+            starts.append(block)
+            keys = 0
+        keys += count
+    return starts
+
+
+def _within(block: str, start: Row | None, end: Row | None) -> Column:
+    """From block ``start`` to before ``end``. The terms on the file alone let Spark skip files."""
+    file, stretch, inside = F.col(block)["file"], F.col(block)["stretch"], F.lit(True)
+    if start is not None:
+        inside &= (file >= start.file) & ((file > start.file) | (stretch >= start.stretch))
+    if end is not None:
+        inside &= (file <= end.file) & ((file < end.file) | (stretch < end.stretch))
+    return inside

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from playmart.llm import corpus
 from playmart.llm.hamming_join import hamming_components
-from playmart.llm.row_lists import is_listed, with_blocks
+from playmart.llm.row_lists import join_listed, with_blocks
 from playmart.operators.joins import lookup_join
 from playmart.operators.sets import unused_name
 from playmart.storage.scratch import materialize
@@ -65,16 +65,15 @@ def drop_near_duplicates(
     copies = members.where("stays").groupBy("key").agg(F.sum("count").alias("count"))
     repeated = materialize(copies.where("count > 1").select("key"))
     # A row that stays but has copies is taken out with them, and one of them is put back.
-    taken = materialize(members.where("NOT stays").union(lookup_join(members, repeated, "key")))
+    copied = lookup_join(members, repeated, "key")
+    taken = materialize(members.where("NOT stays").union(copied))
 
     keyed = docs.withColumn(key, F.to_json(_row_key(F.xxhash64(corpus.whole_text()))))
-    is_taken = is_listed(F.col(block), F.col(key), taken)
-    kept = keyed.where(~is_taken).drop(block, key)
+    kept = join_listed(keyed, block, key, taken, "anti").drop(block, key)
     if repeated.isEmpty():
         return kept
-    counted = prints.select(F.to_json(own).alias(key))
     one_each = (
-        lookup_join(keyed.where(is_taken), repeated.toDF(key), key, counted_in=counted)
+        join_listed(keyed, block, key, materialize(copied), "semi")
         .select(F.col(key).alias("key"), F.struct("*").alias("row"))
         .groupBy("key")
         .agg(F.min_by("row", F.to_json("row")).alias("row"))

@@ -88,12 +88,31 @@ def test_the_filter_shuffles_no_text_however_many_lists_it_needs(spark, sample_f
     monkeypatch.setattr(row_lists, "KEYS_PER_LIST", 3)
     docs = read_table(spark, sample_folder, "documents")
     kept = drop_near_duplicates(docs)
-    assert "Exchange" not in physical_plan(kept) and kept.inputFiles() == docs.inputFiles()
+    assert not re.search(r"\bExchange|Python", physical_plan(kept))
+    with_texts = [path for path in kept.inputFiles() if "text" in spark.read.parquet(path).columns]
+    assert "LeftAnti" in physical_plan(kept) and with_texts == docs.inputFiles()
     firsts = near_duplicate_groups(docs).selectExpr("component_id AS doc_id")
     assert rows_of(kept) == rows_of(docs.join(firsts, "doc_id", "semi"))
     assert rows_of(drop_near_duplicates(docs.union(docs).repartition(3))) == rows_of(kept)
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("lists_per_job", [2, 8])
+def test_a_long_list_is_joined_by_groups_of_files(spark, tmp_path, monkeypatch, lists_per_job):
+    monkeypatch.setattr(row_lists, "ROWS_PER_BLOCK", 10)
+    monkeypatch.setattr(row_lists, "KEYS_PER_LIST", 10)
+    monkeypatch.setattr(row_lists, "LISTS_PER_JOB", lists_per_job)
+    folder = str(tmp_path / "two words")
+    spark.range(120, numPartitions=4).toDF("key").write.parquet(folder)
+    rows = row_lists.with_blocks(spark.read.parquet(folder), "block")
+    listed = materialize(rows.where("key % 2 = 0 AND key BETWEEN 10 AND 89"))
+    kept = row_lists.join_listed(rows, "block", "key", listed, "anti")
+    plan = physical_plan(kept)
+    assert not re.search(r"\bExchange|Python", plan)
+    assert plan.count("Join type: LeftAnti") == (4 if lists_per_job == 8 else 0)
+    assert_same_rows(kept.select("key").collect(), zip(set(range(120)) - set(range(10, 90, 2))))
+
+
 def test_no_documents_give_no_rows(no_docs):
     assert drop_near_duplicates(no_docs).collect() == []
 
