@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import SkewedRows, lookup_join
+from playmart.operators.joins import SkewedRows, lookup_join, lookup_joins
+from playmart.operators.numbering import with_unique_key
 from playmart.storage.scratch import Passes, materialize
 
 _WALK_STEPS_PER_PASS = 4
@@ -76,6 +77,7 @@ def page_rank(
 
     It stops once a pass moves no score by more than a set fraction of what the random jump alone
     gives a node. That fraction then bounds every node's relative error, hubs and leaves alike.
+    The passes work on numbers in place of the nodes, so long names are not shuffled at each step.
 
     Args:
         nodes: One column of distinct nodes, including every end of an edge.
@@ -83,7 +85,7 @@ def page_rank(
             edges the walk always jumps.
         tolerance: The greatest relative error of any score.
     """
-    degrees = materialize(_degrees(nodes, edges))
+    degrees = materialize(with_unique_key(_degrees(nodes, edges), "number"))
     size, weight = degrees.agg(F.count("*"), F.sum("inflow")).first()
     if not weight:
         return degrees.select("node", F.lit(1 / max(size, 1)).alias("score"))
@@ -92,14 +94,17 @@ def page_rank(
     passes = Passes(nodes.sparkSession)
     # Where flows nearly balance, a node's share of them is already close to its score.
     guess = F.col("inflow") * (damping / weight) + (1 - damping) / size
-    scores = degrees.withColumns({"score": guess, "before": F.lit(float("inf"))})
+    scores = degrees.withColumns(
+        {"node": F.col("number"), "score": guess, "before": F.lit(float("inf"))}
+    )
     for _ in range(max_passes):
         total, stranded, change = scores.selectExpr(
             "sum(score)", "sum(IF(outflow = 0, score, 0))", "max(abs(score - before))"
         ).first()
         # A pass measures scores in units of the jump, so ``change`` is already that fraction.
         if change <= tolerance / (2 + tolerance):
-            return scores.select("node", (F.col("score") / total).alias("score"))
+            shares = scores.select("node", F.col("score") / total).toDF("number", "score")
+            return degrees.join(shares, "number").select("node", "score")
         jump = ((1 - damping) * total + damping * stranded) / size
         start = scores.select("node", "outflow", (F.col("score") / jump).alias("before"))
         scores = passes.run(_walk(start, outgoing).join, start, "node")
@@ -119,14 +124,18 @@ def _degrees(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _links(edges: DataFrame, degrees: DataFrame, damping: float) -> DataFrame:
-    """The ``share`` of a ``node``'s score that one step passes to a ``target``.
+    """The ``share`` of a ``node``'s score that one step passes to a ``target``, both by number.
 
-    Each node also passes nothing to itself, which keeps it in the result of every step.
+    Each node also passes nothing to itself, which keeps it in the result of every step. A node's
+    links lie together, so that they compress well when they are shuffled.
     """
-    weighted = lookup_join(edges.withColumnRenamed("source", "node"), degrees, "node")
+    targets = degrees.selectExpr("node AS target", "number AS target_number")
+    sources = degrees.selectExpr("node AS source", "number AS node", "outflow")
+    weighted = lookup_joins(edges, {"target": targets, "source": sources}, "inner")
     share = (F.col("weight") / F.col("outflow") * damping).alias("share")
-    stays = degrees.selectExpr("node", "node AS target", "0D AS share")
-    return weighted.select("node", "target", share).unionByName(stays)
+    moves = weighted.select("node", F.col("target_number").alias("target"), share)
+    stays = degrees.selectExpr("number AS node", "number AS target", "0D AS share")
+    return moves.unionByName(stays).sortWithinPartitions("node", "share", "target")
 
 
 def _walk(start: DataFrame, outgoing: SkewedRows) -> DataFrame:

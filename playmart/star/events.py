@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.text import user_number
 from playmart.functions.times import in_calendar, whole_second
+from playmart.operators.joins import find_hot_keys
 from playmart.operators.numbering import with_following
 from playmart.operators.sets import not_null
 
@@ -43,19 +44,35 @@ def dated_user_events(logs: DataFrame) -> DataFrame:
     )
 
 
-def listens_in_sequence(logs: DataFrame, column: str, *following: str) -> DataFrame:
+def listens_in_sequence(
+    logs: DataFrame, column: str, *following: str, counted_in: DataFrame | None = None
+) -> DataFrame:
     """Each listen's ``column``, and that of its session's next listens under the names given.
 
     A session's listens are ordered by time, item number and value, and those without a value are
-    passed over. Listens that tie on all three count once.
+    passed over. Listens that tie on all three count once. It takes one shuffle, unless a session
+    is too long for one task.
+
+    Args:
+        counted_in: A cheaper frame than ``logs`` whose sessions are at least as long.
     """
-    order = ["ts", "item_in_session", column]
+    names = ["ts", "item_in_session", column]
+    order = [F.asc_nulls_last(name) for name in names]
     listens = not_null(logs, "session_id", "ts", column).where(is_listen())
-    once = listens.select("session_id", *order).distinct()
-    sequenced = with_following(
-        once, "session_id", [F.asc_nulls_last(name) for name in order], column, following
+    listens = listens.select("session_id", *names)
+    sessions = listens if counted_in is None else not_null(counted_in, "session_id")
+    if find_hot_keys(sessions.select("session_id"), ["session_id"]) is not None:
+        sequenced = with_following(listens.distinct(), "session_id", order, column, following)
+        return sequenced.select(column, *following)
+
+    session = Window.partitionBy("session_id").orderBy(*order)
+    previous = F.struct(*(F.lag(name).over(session).alias(name) for name in names))
+    ahead = (F.lead(column, n).over(session).alias(name) for n, name in enumerate(following, 1))
+    return (
+        listens.withColumn("_repeat", F.struct(*names).eqNullSafe(previous))
+        .where(~F.col("_repeat"))
+        .select(column, *ahead)
     )
-    return sequenced.select(column, *following)
 
 
 def transitions(logs: DataFrame, column: str) -> DataFrame:
