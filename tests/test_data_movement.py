@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from playmart.models import embeddings
 from playmart.operators import graphs
 from playmart.star.events import listens_in_sequence
 from playmart.storage.scratch import materialize
@@ -69,3 +70,12 @@ def test_page_rank_walks_over_numbers_and_returns_names(spark, monkeypatch):
     scores = dict(graphs.page_rank(frame(spark, zip("ab"), node="string"), edges).collect())
     assert scores == pytest.approx({"a": 1 / 2.85, "b": 1.85 / 2.85}, rel=0.001)
     assert types == {("node", "bigint")}
+
+
+def test_a_pair_of_songs_is_stored_in_one_order_and_learned_in_both(spark):
+    heard = [("a", "b"), ("b", "a"), ("a", None), *[("c", None)] * 7]
+    pairs = embeddings._co_occurrences(frame(spark, heard, song_id="string", next="string"))
+    assert_same_rows(pairs.collect(), [("a", "a", 4), ("a", "b", 2), ("b", "b", 2), ("c", "c", 14)])
+    songs = frame(spark, zip("abc", range(3)), song_id="string", index="int")
+    expected = [(0, 0, 4.0), (0, 1, 1.0), (1, 0, 1.0), (1, 1, 2.0), (2, 2, 14.0)]
+    assert_same_rows(embeddings._beyond_chance(pairs, songs).collect(), expected)
