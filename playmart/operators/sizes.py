@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from playmart.session import shuffle_partitions
 
@@ -10,6 +10,8 @@ from playmart.session import shuffle_partitions
 SMALL_INPUT_BYTES = 32 * 1024 * 1024
 # Less compressed input than this isn't worth a task of its own, even for costly rows.
 _FEWEST_BYTES_PER_TASK = 192 * 1024
+# Rows take some twenty times their stored size in memory, so a task sorts no more input than this.
+SORTED_SPLIT_BYTES = 48 * 1024 * 1024
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -51,6 +53,17 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if 1 < tasks and rows.rdd.getNumPartitions() < tasks else rows
 
 
+def with_sortable_splits(spark: SparkSession) -> SparkSession:
+    """A copy of the session, whose scans give each task no more than it can sort in memory."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            session.conf.set(name, value)
+    usual = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    session.conf.set("spark.sql.files.maxPartitionBytes", min(usual, SORTED_SPLIT_BYTES))
+    return session
+
+
 def gathered_by(rows: DataFrame, column: str) -> DataFrame:
     """Bring equal values of ``column`` together, ahead of a write that gives each its own files.
 

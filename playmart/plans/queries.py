@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from playmart.audits import inventory, sanity, volumes
 from playmart.audits.layouts import layout_report
 from playmart.operators.sets import union_all
+from playmart.operators.sizes import with_sortable_splits
 from playmart.plans import (
     building,
     deliveries,
@@ -326,6 +327,7 @@ def _with_star(data: DataFolder, target: str | None, *kept: Table) -> Warehouse:
 def _adopt(draft: Draft, data: DataFolder, table: Table) -> None:
     """The log is copied once, to be stored by day; the catalog is read where it lies."""
     if table.split_by:
-        draft.append(table, data.read(table))
+        rows = DataFolder(with_sortable_splits(data.spark), data.root).read(table)
+        draft.append(table, rows, from_files=True)
     else:
         draft.attach(table, data.path(table))

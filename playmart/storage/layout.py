@@ -15,6 +15,8 @@ PART = "part"
 
 FEWEST_BUCKETS = 8
 BYTES_PER_BUCKET = 256 * 1024 * 1024
+# Files with fewer rows than this, on average, cost more than the shuffle that would gather them.
+FEWEST_ROWS_PER_FILE = 1_000
 
 
 def day_label(day: Column) -> Column:
@@ -32,10 +34,16 @@ def bucket_of(table: Table, buckets: int) -> Column:
     return F.pmod(F.hash(table.distributed_by), F.lit(buckets))
 
 
-def arranged(table: Table, rows: DataFrame, buckets: int | None) -> DataFrame:
+def arranged(
+    table: Table, rows: DataFrame, buckets: int | None, from_files: bool = False
+) -> DataFrame:
     """``rows`` dealt out and ordered so that writing them gives few files, in the table's layout.
 
     A day or bucket too large for one task is shared by several.
+
+    Args:
+        from_files: The rows are a scan, and so cheap to count. If each task holds enough of its
+            days for files of their own, an unsorted table is written without a shuffle.
     """
     parts = [PART] if PART in rows.columns else []
     if table.distributed_by:
@@ -46,4 +54,13 @@ def arranged(table: Table, rows: DataFrame, buckets: int | None) -> DataFrame:
         return gathered_by(rows, PART).sortWithinPartitions(PART, table.sort_key)
     if table.sort_key:
         return sort_across_tasks(rows, [*parts, table.sort_key])
-    return gathered_by(rows, PART) if table.split_by else rows
+    if not table.split_by or (from_files and _fills_files(rows)):
+        return rows
+    return gathered_by(rows, PART)
+
+
+def _fills_files(rows: DataFrame) -> bool:
+    if is_small(rows):
+        return False
+    files = rows.select(F.spark_partition_id().alias("task"), PART).groupBy("task", PART).count()
+    return (files.agg(F.avg("count")).first()[0] or 0) >= FEWEST_ROWS_PER_FILE

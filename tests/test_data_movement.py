@@ -5,10 +5,13 @@ import re
 import pytest
 from playmart.models import embeddings
 from playmart.operators import graphs
+from playmart.plans import queries
+from playmart.sources.folders import DataFolder
 from playmart.star.events import listens_in_sequence
 from playmart.storage.scratch import materialize
-from tests.compare import assert_same_rows
-from tests.samples import frame, listen, logs_frame
+from playmart.tables import STAGE_LOGS
+from tests.compare import assert_same_rows, rows_of
+from tests.samples import frame, listen, logs_frame, write_parquet
 
 
 def plan_of(rows, mode):
@@ -79,3 +82,16 @@ def test_a_pair_of_songs_is_stored_in_one_order_and_learned_in_both(spark):
     songs = frame(spark, zip("abc", range(3)), song_id="string", index="int")
     expected = [(0, 0, 4.0), (0, 1, 1.0), (1, 0, 1.0), (1, 1, 2.0), (2, 2, 14.0)]
     assert_same_rows(embeddings._beyond_chance(pairs, songs).collect(), expected)
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(("count", "gathered"), [(1500, 0), (60, 1)])
+def test_a_log_is_stored_by_day_unshuffled_if_that_fills_the_files(
+    spark, tmp_path, shuffles, count, gathered
+):
+    write_parquet(tmp_path / "stage_logs.parquet", STAGE_LOGS, made_up_events(count))
+    data = DataFolder(spark, str(tmp_path))
+    stored = queries._with_history(data, None, STAGE_LOGS).current()
+    assert len(carrying(shuffles, "user_agent")) == gathered
+    assert rows_of(stored.read(STAGE_LOGS)) == rows_of(data.read(STAGE_LOGS))
+    assert stored.days(STAGE_LOGS) == {"1970-01-01"}
