@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators.numbering import with_unique_key
+from playmart.operators.sizes import is_small, with_sortable_splits
 from playmart.storage import files
 from playmart.storage.layout import PART, arranged, bucket_count, day_label
 from playmart.storage.scratch import scratch_path
@@ -207,7 +208,12 @@ class Draft(Snapshot):
         day = table.day() if table.split_by else F.lit(None)
         days = days_of(self.read(table).where(condition), day) if self.paths(table) else set()
         if days:
-            self.rewrite(table, self.read(table, days).where(~condition.eqNullSafe(True)), days)
+            rows = self.read(table, days)
+            if table.split_by and not table.sort_key and not is_small(rows):
+                reader = Warehouse(with_sortable_splits(self.spark), self.warehouse.root)
+                rows = Snapshot(reader, self.version, self._tables).read(table, days)
+            self._unlist(table, self._folders(table, days))
+            self.append(table, rows.where(~condition.eqNullSafe(True)), from_files=True)
         return days
 
     def merge(self, table: Table, changes: DataFrame) -> None:
@@ -368,6 +374,9 @@ class Warehouse:
     def write(self, table: Table, rows: DataFrame, folder: str, buckets: int | None) -> None:
         """Write rows of ``table`` to a folder that doesn't exist yet."""
         writer = rows.write.format(table.format).option("path", self.path(folder))
+        if table.split_by:
+            # These tables grow with the log, and a removal writes their days a second time.
+            writer = writer.option("compression", "zstd")
         if buckets:
             # Spark writes buckets only for a catalog table. Dropping its name leaves the files.
             name, key = f"playmart_{uuid.uuid4().hex}", table.distributed_by

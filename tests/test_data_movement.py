@@ -3,6 +3,8 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
+
 from playmart.models import embeddings
 from playmart.operators import graphs
 from playmart.plans import queries
@@ -95,3 +97,14 @@ def test_a_log_is_stored_by_day_unshuffled_if_that_fills_the_files(
     assert len(carrying(shuffles, "user_agent")) == gathered
     assert rows_of(stored.read(STAGE_LOGS)) == rows_of(data.read(STAGE_LOGS))
     assert stored.days(STAGE_LOGS) == {"1970-01-01"}
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_removing_events_does_not_shuffle_those_that_stay(spark, warehouse, shuffles):
+    logs, draft = stored_logs(spark, made_up_events(1800)), warehouse.draft()
+    draft.append(STAGE_LOGS, logs)
+    shuffles.clear()
+    draft.delete(STAGE_LOGS, F.col("user_id") == "1")
+    assert not carrying(shuffles, "user_agent")
+    assert rows_of(draft.read(STAGE_LOGS)) == rows_of(logs.where("user_id != '1'"))
+    assert all(".zstd." in name for name in draft.read(STAGE_LOGS).inputFiles())
