@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart.operators.joins import lookup_join
+from playmart.operators.numbering import with_unique_key
 from playmart.operators.sets import union_all
 from playmart.storage.layout import bucket_of
+from playmart.storage.scratch import materialize
 from playmart.storage.warehouse import Snapshot
 from playmart.tables import STAR_TABLES, Table
 
@@ -54,7 +57,11 @@ def _sorted_files(rows: DataFrame, key: str) -> DataFrame:
     in_write = Window.partitionBy(write).orderBy("least", "greatest")
     reached = F.max("greatest").over(in_write.rowsBetween(Window.unboundedPreceding, -1))
     misplaced = F.when(F.col("least") < reached, F.col("row_count"))
-    files = _per_file(rows, key, F.col(key) < F.max(key).over(in_file))
+    # A path is far longer than a key, so the rows are sorted under their file's number.
+    numbers = materialize(with_unique_key(rows.select("file").distinct(), "number"))
+    numbered = lookup_join(rows, numbers, "file").selectExpr(key, "number AS file", "row")
+    checked = _per_file(numbered, key, F.col(key) < F.max(key).over(in_file))
+    files = checked.withColumnRenamed("file", "number").join(numbers, "number")
     return files.withColumn("misplaced_rows", F.coalesce(misplaced, "misplaced_rows"))
 
 

@@ -5,13 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from playmart.audits import layouts
 from playmart.models import embeddings
 from playmart.operators import graphs
 from playmart.plans import queries
 from playmart.sources.folders import DataFolder
+from playmart.star.dimensions import dim_user
 from playmart.star.events import listens_in_sequence
 from playmart.storage.scratch import materialize
-from playmart.tables import STAGE_LOGS
+from playmart.tables import DIM_USER, STAGE_LOGS
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import frame, listen, logs_frame, write_parquet
 
@@ -108,3 +110,17 @@ def test_removing_events_does_not_shuffle_those_that_stay(spark, warehouse, shuf
     assert not carrying(shuffles, "user_agent")
     assert rows_of(draft.read(STAGE_LOGS)) == rows_of(logs.where("user_id != '1'"))
     assert all(".zstd." in name for name in draft.read(STAGE_LOGS).inputFiles())
+
+
+def test_the_layout_audit_sorts_rows_without_their_paths(spark, warehouse, monkeypatch):
+    warehouse.publish_table(DIM_USER, dim_user(stored_logs(spark, made_up_events())))
+    check, types = layouts._per_file, {}
+
+    def per_file(rows, key, is_misplaced):
+        types[key] = dict(rows.dtypes)["file"]
+        return check(rows, key, is_misplaced)
+
+    monkeypatch.setattr(layouts, "_per_file", per_file)
+    report = layouts.layout_report(warehouse.current()).where("row_count > 0")
+    assert rows_of(report, "table_name", "row_count", "misplaced_rows") == [("dim_user", 3, 0)]
+    assert types["user_id"] == types["time_id"] == "bigint"
