@@ -18,6 +18,8 @@ ROWS_PER_TASK = 500_000
 MAX_HOT_KEYS = 2_000_000
 
 _PROBES_PER_TASK = 100
+# Bounds the broadcast marks of a lookup's keys, at 64 to a row.
+_KEY_MARKS = 2**25
 
 
 def find_hot_keys(rows: DataFrame, *keys: Sequence[str]) -> DataFrame | None:
@@ -121,6 +123,22 @@ def lookup_join(
     return SkewedRows(rows, on, counted_in).join(lookup, how)
 
 
+def likely_matches(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """``rows`` less most of those whose ``key`` is not in ``lookup``, ahead of a join by shuffle.
+
+    Each key of the lookup marks one of a fixed number of hash values. Every row that has a match
+    is kept; the join itself removes the others that share a mark. Both keys have the same type.
+    """
+    if is_small(rows) or fits_broadcast(lookup):
+        return rows
+    word, bits = (unused_name(rows, name) for name in ("_word", "_bits"))
+    mark = f"pmod(xxhash64(`{key}`), {_KEY_MARKS})"
+    own_word, own_bit = F.expr(f"{mark} div 64"), F.expr(f"shiftleft(1L, int({mark} % 64))")
+    marks = materialize(lookup.groupBy(own_word.alias(word)).agg(F.bit_or(own_bit).alias(bits)))
+    is_marked = (own_word == F.col(word)) & (own_bit.bitwiseAND(F.col(bits)) != 0)
+    return rows.join(F.broadcast(marks), is_marked, "semi")
+
+
 def lookup_joins(rows: DataFrame, lookups: Mapping[str, DataFrame], how: str) -> DataFrame:
     """A ``lookup_join`` for each key column and its lookup, with one scan for all the hot keys."""
     hot_keys = cache(partial(find_hot_keys, rows, *([key] for key in lookups)))

@@ -28,17 +28,18 @@ def with_unique_key(rows: DataFrame, name: str) -> DataFrame:
     return rows.select((F.monotonically_increasing_id() + 1).alias(name), "*")
 
 
+def deal_in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Give each task one range of ``rows``, unsorted; neighbours share at most their ends."""
+    marked = rows.withColumn("_origin", F.spark_partition_id())
+    return marked.repartitionByRange(*order, "_origin").drop("_origin")
+
+
 def sort_across_tasks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort ``rows`` so that each task holds one range; neighbours share at most their ends.
 
     Unlike ``orderBy``, it lets a run of equal rows span several tasks.
     """
-    return (
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order, "_origin")
-        .drop("_origin")
-        .sortWithinPartitions(*order)
-    )
+    return deal_in_ranges(rows, order).sortWithinPartitions(*order)
 
 
 def with_dense_key(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.text import user_number
+from playmart.operators.sizes import is_small
 from playmart.session import run_together
 from playmart.star import dimensions, facts
 from playmart.storage.warehouse import Draft, Snapshot, Warehouse
@@ -58,6 +59,10 @@ def write_fact(
     """
 
     def write_plays() -> DataFrame:
+        if not dense_ids and not is_small(logs):
+            dealt = facts.plays_in_time_ranges(logs, dim_song)
+            draft.drop(FACT_SONGPLAYS)
+            return draft.append(FACT_SONGPLAYS, dealt, in_ranges=True)
         plays = facts.plays_by_title(logs, dim_song)
         if dense_ids:
             plays = facts.with_dense_play_ids(plays)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from playmart.functions.text import user_number
 from playmart.functions.times import time_key, whole_second
-from playmart.operators.joins import lookup_join
-from playmart.operators.numbering import with_dense_key, with_unique_key
+from playmart.operators.codes import Codebook
+from playmart.operators.joins import likely_matches, lookup_join
+from playmart.operators.numbering import deal_in_ranges, with_dense_key, with_unique_key
 from playmart.operators.sets import not_null
 from playmart.operators.versions import least_per_key
 from playmart.storage.scratch import materialize
@@ -48,6 +49,21 @@ def plays_by_title(logs: DataFrame, dim_song: DataFrame) -> DataFrame:
     return _as_plays(lookup_join(events, by_title(dim_song, "song_id", "artist_id"), "song"))
 
 
+def plays_in_time_ranges(logs: DataFrame, dim_song: DataFrame) -> DataFrame:
+    """The ``plays_by_title`` of a large log, with one range of time in each task.
+
+    That takes up to two shuffles, so the rows are kept narrow until after the last: locations
+    and user agents travel as codes, and the time key is added at the end.
+    """
+    events = not_null(logs, "song").select("song", *_EVENT_COLUMNS)
+    songs = by_title(dim_song, "song_id", "artist_id")
+    codes = Codebook(events, "location", "user_agent")
+    narrow = codes.encode(likely_matches(events, songs, "song"))
+    plays = _as_plays(lookup_join(narrow, songs, "song", counted_in=events))
+    dealt = codes.decode(deal_in_ranges(plays.drop("time_id"), ["start_ts"]))
+    return dealt.select(time_key(F.col("start_ts")).alias("time_id"), "*")
+
+
 def plays_by_title_and_artist(
     logs: DataFrame, dim_song: DataFrame, dim_artist: DataFrame
 ) -> DataFrame:

@@ -35,7 +35,11 @@ def bucket_of(table: Table, buckets: int) -> Column:
 
 
 def arranged(
-    table: Table, rows: DataFrame, buckets: int | None, from_files: bool = False
+    table: Table,
+    rows: DataFrame,
+    buckets: int | None,
+    from_files: bool = False,
+    in_ranges: bool = False,
 ) -> DataFrame:
     """``rows`` dealt out and ordered so that writing them gives few files, in the table's layout.
 
@@ -44,11 +48,14 @@ def arranged(
     Args:
         from_files: The rows are a scan, and so cheap to count. If each task holds enough of its
             days for files of their own, an unsorted table is written without a shuffle.
+        in_ranges: Each task holds one range of the sort key already.
     """
     parts = [PART] if PART in rows.columns else []
     if table.distributed_by:
         bucketed = rows.withColumn("_bucket", bucket_of(table, buckets))
         return gathered_by(bucketed, "_bucket").drop("_bucket")
+    if in_ranges:
+        return rows.sortWithinPartitions(*parts, table.sort_key)
     if table.sort_key and parts and is_small(rows):
         # Whole days need no ranges, and choosing those would compute the rows a second time.
         return gathered_by(rows, PART).sortWithinPartitions(PART, table.sort_key)

@@ -168,16 +168,18 @@ class Draft(Snapshot):
         rows: DataFrame,
         columns: Sequence[str] | None = None,
         from_files: bool = False,
+        in_ranges: bool = False,
     ) -> DataFrame:
         """Add ``rows``, matched to the table as by ``Table.conform``, and return them as stored.
 
-        See ``arranged`` for ``from_files``.
+        See ``arranged`` for ``from_files`` and ``in_ranges``.
         """
         given = self.declared(table)
         if table.generated_key and table.primary_key not in (columns or rows.columns):
             others = (field for field in given.fields if field.name != table.primary_key)
             given = replace(given, fields=tuple(others))
-        return self._add(table, self._write(table, given.conform(rows, columns), from_files))
+        written = self._write(table, given.conform(rows, columns), from_files, in_ranges)
+        return self._add(table, written)
 
     def replace(
         self, table: Table, rows: DataFrame, columns: Sequence[str] | None = None
@@ -293,14 +295,16 @@ class Draft(Snapshot):
         self._unlist(table, folders)
         self.append(table, rows if has_layout else rows.hint("rebalance"))
 
-    def _write(self, table: Table, rows: DataFrame, from_files: bool = False) -> list[str]:
+    def _write(
+        self, table: Table, rows: DataFrame, from_files: bool = False, in_ranges: bool = False
+    ) -> list[str]:
         """Write ``rows`` to a new folder in the table's layout; returns it, or its parts."""
         if table.split_by and PART not in rows.columns:
             rows = rows.withColumn(PART, day_label(table.day()))
         if table.distributed_by and not self.note(table, "buckets"):
             self.set_note(table, "buckets", bucket_count(rows))
         buckets = self.note(table, "buckets")
-        rows = arranged(table, rows, buckets, from_files)
+        rows = arranged(table, rows, buckets, from_files, in_ranges)
         if table.generated_key:
             rows = with_unique_key(rows, table.primary_key)
 

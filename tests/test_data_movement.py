@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from playmart.audits import layouts
 from playmart.models import embeddings
-from playmart.operators import graphs
-from playmart.plans import queries
+from playmart.operators import codes, graphs
+from playmart.plans import building, queries
 from playmart.sources.folders import DataFolder
+from playmart.star import facts
 from playmart.star.dimensions import dim_user
 from playmart.star.events import listens_in_sequence
 from playmart.storage.scratch import materialize
 from playmart.tables import DIM_USER, STAGE_LOGS
 from tests.compare import assert_same_rows, rows_of
-from tests.samples import frame, listen, logs_frame, write_parquet
+from tests.samples import frame, listen, logs_frame, song, songs_frame, write_parquet
 
 
 def plan_of(rows, mode):
@@ -124,3 +125,36 @@ def test_the_layout_audit_sorts_rows_without_their_paths(spark, warehouse, monke
     report = layouts.layout_report(warehouse.current()).where("row_count > 0")
     assert rows_of(report, "table_name", "row_count", "misplaced_rows") == [("dim_user", 3, 0)]
     assert types["user_id"] == types["time_id"] == "bigint"
+
+
+@pytest.fixture
+def joined_events(monkeypatch):
+    """The number of events that reach each title join."""
+    join, counts = facts.lookup_join, []
+
+    def counting(events, *given, **named):
+        counts.append(events.count())
+        return join(events, *given, **named)
+
+    monkeypatch.setattr(facts, "lookup_join", counting)
+    return counts
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_build_leaves_unmatched_events_out_of_the_title_join(spark, warehouse, joined_events):
+    logs = stored_logs(spark, [listen("1", f"T{n}", n) for n in range(600)])
+    songs = songs_frame(spark, [song(f"S{n}", f"T{n}") for n in range(400)])
+    assert building.write_fact(warehouse.draft(), logs, songs).count() == 400
+    assert joined_events == [400]
+
+
+@pytest.mark.parametrize(("limit", "longest"), [(1000, 1), (10, 50)])
+def test_codes_are_short_if_the_book_is_and_always_give_the_texts_back(
+    spark, monkeypatch, limit, longest
+):
+    monkeypatch.setattr(codes, "MAX_BOOK_BYTES", limit)
+    texts = [("x" * 50, "0"), ("", None), (None, "x" * 50), ("1", ""), ("1", "")]
+    rows = frame(spark, texts, a="string", b="string")
+    book = codes.Codebook(rows, "a", "b")
+    assert max(len(code or "") for row in book.encode(rows).collect() for code in row) == longest
+    assert rows_of(book.decode(book.encode(rows))) == rows_of(rows)
