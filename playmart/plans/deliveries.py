@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from playmart.operators.joins import lookup_join
 from playmart.operators.numbering import with_dense_key
 from playmart.operators.sets import not_null, union_all, unseen
-from playmart.plans.staging import RESENT, accept_delivery, list_delivered_files, with_origin
+from playmart.plans.staging import (
+    RESENT,
+    accept_delivery,
+    append_unseen,
+    list_delivered_files,
+    with_origin,
+)
 from playmart.session import run_together
 from playmart.sources.feeds import SONG_FEED, Feed
 from playmart.star import dimensions, facts
@@ -138,7 +144,7 @@ def _stage_new(
     """Stage and return the new records, and set aside those that another file brought first."""
     staging = with_origin(table)
     history = draft.read(staging, days)
-    new = draft.append(staging, unseen(delivered, history, carried=["file_path"]))
+    new, _ = append_unseen(draft, staging, delivered, history, carried=["file_path"])
     stored = union_all([history, new, draft.read(RESENT[table], days)])
     draft.append(RESENT[table], unseen(delivered, stored))
     return new

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup_join
-from playmart.operators.sets import union_all, unseen
+from playmart.operators.sets import split_off_new, union_all, unseen
 from playmart.session import run_together
 from playmart.sources.feeds import Feed
 from playmart.sources.raw import source_folder
@@ -81,6 +81,20 @@ def append_records(draft: Draft, feed: Feed, raw: DataFrame) -> tuple[DataFrame,
     )
 
 
+def append_unseen(
+    draft: Draft, table: Table, batch: DataFrame, history: DataFrame, carried: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """Add the ``unseen`` rows of a stored batch, shuffling only those that may be copies.
+
+    Returns the added rows as stored, and rows of the batch among which are all that had a copy.
+    """
+    new, doubtful = split_off_new(batch, history, carried)
+    added = draft.append(table, unseen(doubtful, history, carried))
+    if new is not None:
+        added = added.unionByName(draft.append(table, new, from_files=True))
+    return added, doubtful
+
+
 def rows_per_file(staged: DataFrame, rejected: DataFrame) -> DataFrame:
     """Each ``file_path`` with its ``staged_rows`` and ``rejected_rows``."""
     return (

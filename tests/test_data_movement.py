@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from playmart.audits import layouts
 from playmart.models import embeddings
-from playmart.operators import codes, graphs
-from playmart.plans import building, queries
+from playmart.operators import codes, graphs, sets
+from playmart.plans import building, deliveries, queries, staging
 from playmart.sources.folders import DataFolder
 from playmart.star import facts
 from playmart.star.dimensions import dim_user
@@ -158,3 +158,45 @@ def test_codes_are_short_if_the_book_is_and_always_give_the_texts_back(
     book = codes.Codebook(rows, "a", "b")
     assert max(len(code or "") for row in book.encode(rows).collect() for code in row) == longest
     assert rows_of(book.decode(book.encode(rows))) == rows_of(rows)
+
+
+@pytest.fixture
+def only_hashes_fit_broadcasts(monkeypatch):
+    monkeypatch.setattr(sets, "fits_broadcast", lambda rows: rows.columns == ["_hash"])
+
+
+def compared_rows(monkeypatch, module):
+    """The number of rows in each batch that ``module`` compares in every column."""
+    counts = []
+
+    def counting(batch, *given):
+        counts.append(batch.count())
+        return sets.unseen(batch, *given)
+
+    monkeypatch.setattr(module, "unseen", counting)
+    return counts
+
+
+def stage_delivery_with_copies(spark, draft):
+    """Of 60 delivered events, five are staged already and a second file repeats two."""
+    events = made_up_events()
+    draft.append(STAGE_LOGS, logs_frame(spark, events[:5]))
+    files = {"a": events, "b": events[-2:]}
+    parts = (logs_frame(spark, files[name]).withColumn("file_path", F.lit(name)) for name in files)
+    return deliveries.stage_new_events(draft, materialize(sets.union_all(parts)))
+
+
+@pytest.mark.usefixtures("only_hashes_fit_broadcasts")
+def test_staging_compares_only_events_that_may_be_copies(spark, warehouse, monkeypatch):
+    compared = compared_rows(monkeypatch, staging)
+    new = stage_delivery_with_copies(spark, warehouse.draft())
+    assert_same_rows(rows_of(new, "ts", "file_path"), [(n * 1000, "a") for n in range(5, 60)])
+    assert compared == [5 + 2 * 2]
+
+
+@pytest.mark.usefixtures("only_hashes_fit_broadcasts")
+def test_an_event_that_only_shares_a_hash_is_still_new(spark, warehouse):
+    # Spark's hash skips nulls, so these two events have the same one.
+    batch, history = (stored_logs(spark, [{name: "x"}]) for name in ("artist", "song"))
+    added, doubtful = staging.append_unseen(warehouse.draft(), STAGE_LOGS, batch, history)
+    assert rows_of(added) == rows_of(doubtful) == rows_of(batch)
