@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import lookup_join
+from playmart.operators.joins import likely_matches, lookup_join
 from playmart.operators.numbering import with_dense_key
 from playmart.operators.sets import not_null, union_all, unseen
 from playmart.plans.staging import (
@@ -91,7 +91,9 @@ def extend_catalog(draft: Draft, records: DataFrame) -> DataFrame:
         lambda: add(DIM_SONG, dimensions.song_records(records)),
         lambda: add(DIM_ARTIST, dimensions.artist_records(records)),
     )
-    return facts.plays_by_title(draft.require(STAGE_LOGS), songs)
+    titles = facts.by_title(songs, "song_id", "artist_id")
+    events = likely_matches(draft.require(STAGE_LOGS), titles, "song")
+    return facts.plays_by_title(events, songs)
 
 
 def stage_new_events(draft: Draft, delivered: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from playmart.star import facts
 from playmart.star.dimensions import dim_user
 from playmart.star.events import listens_in_sequence
 from playmart.storage.scratch import materialize
-from playmart.tables import DIM_USER, STAGE_LOGS
+from playmart.tables import DIM_ARTIST, DIM_SONG, DIM_USER, STAGE_LOGS
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import frame, listen, logs_frame, song, songs_frame, write_parquet
 
@@ -200,3 +200,13 @@ def test_an_event_that_only_shares_a_hash_is_still_new(spark, warehouse):
     batch, history = (stored_logs(spark, [{name: "x"}]) for name in ("artist", "song"))
     added, doubtful = staging.append_unseen(warehouse.draft(), STAGE_LOGS, batch, history)
     assert rows_of(added) == rows_of(doubtful) == rows_of(batch)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_late_songs_are_joined_only_to_events_of_their_titles(spark, warehouse, joined_events):
+    draft = warehouse.draft()
+    draft.append(STAGE_LOGS, stored_logs(spark, made_up_events(70)))
+    for table in (DIM_SONG, DIM_ARTIST):
+        draft.create(table)
+    assert deliveries.extend_catalog(draft, songs_frame(spark, [song("S1", "T1")])).count() == 10
+    assert joined_events == [10]
