@@ -87,15 +87,15 @@ def version_changes(before: Snapshot, after: Snapshot) -> DataFrame:
         columns = [name for name in table.columns if name != "songplay_id"]
         gained = after.read_unshared(table, before).withColumn("change", F.lit(1))
         lost = before.read_unshared(table, after).withColumn("change", F.lit(-1))
-        return (
-            gained.unionByName(lost)
-            .groupBy(*columns)
-            .agg(F.sum("change").alias("change"))
-            .selectExpr(
-                f"'{table.name}' AS table_name",
-                "coalesce(sum(greatest(change, 0)), 0) AS added",
-                "coalesce(sum(greatest(-change, 0)), 0) AS removed",
-            )
+        changed = gained.unionByName(lost)
+        was, now = set(before.paths(table)), set(after.paths(table))
+        # Rows can cancel out only if each version has files of its own.
+        if was - now and now - was:
+            changed = changed.groupBy(*columns).agg(F.sum("change").alias("change"))
+        return changed.selectExpr(
+            f"'{table.name}' AS table_name",
+            "coalesce(sum(greatest(change, 0)), 0) AS added",
+            "coalesce(sum(greatest(-change, 0)), 0) AS removed",
         )
 
     return union_all(changes(table) for table in STAR_TABLES)

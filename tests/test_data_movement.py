@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from playmart.audits import layouts
+from playmart.audits import layouts, volumes
 from playmart.models import embeddings
 from playmart.operators import codes, graphs, sets
 from playmart.plans import building, deliveries, queries, staging
@@ -210,3 +210,14 @@ def test_late_songs_are_joined_only_to_events_of_their_titles(spark, warehouse,
         draft.create(table)
     assert deliveries.extend_catalog(draft, songs_frame(spark, [song("S1", "T1")])).count() == 10
     assert joined_events == [10]
+
+
+def test_an_append_is_counted_without_comparing_its_rows(spark, warehouse, shuffles):
+    users = dim_user(stored_logs(spark, made_up_events()))
+    warehouse.publish_table(DIM_USER, users)
+    draft = warehouse.draft()
+    draft.append(DIM_USER, users.union(users))
+    shuffles.clear()
+    changes = materialize(volumes.version_changes(warehouse.current(), draft))
+    assert rows_of(changes.where("added + removed > 0")) == [("dim_user", 6, 0)]
+    assert not carrying(shuffles, "first_name")
