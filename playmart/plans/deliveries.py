@@ -146,7 +146,7 @@ def _stage_new(
     """Stage and return the new records, and set aside those that another file brought first."""
     staging = with_origin(table)
     history = draft.read(staging, days)
-    new, _ = append_unseen(draft, staging, delivered, history, carried=["file_path"])
+    new, doubtful = append_unseen(draft, staging, delivered, history, carried=["file_path"])
     stored = union_all([history, new, draft.read(RESENT[table], days)])
-    draft.append(RESENT[table], unseen(delivered, stored))
+    draft.append(RESENT[table], unseen(doubtful, stored))
     return new

@@ -221,3 +221,12 @@ def test_an_append_is_counted_without_comparing_its_rows(spark, warehouse, shuff
     changes = materialize(volumes.version_changes(warehouse.current(), draft))
     assert rows_of(changes.where("added + removed > 0")) == [("dim_user", 6, 0)]
     assert not carrying(shuffles, "first_name")
+
+
+@pytest.mark.usefixtures("only_hashes_fit_broadcasts")
+def test_resent_events_are_sought_only_among_possible_copies(spark, warehouse, monkeypatch):
+    compared, draft = compared_rows(monkeypatch, deliveries), warehouse.draft()
+    stage_delivery_with_copies(spark, draft)
+    expected = [(n * 1000, "a") for n in range(5)] + [(58_000, "b"), (59_000, "b")]
+    assert_same_rows(rows_of(draft.read(staging.RESENT_LOGS), "ts", "file_path"), expected)
+    assert compared == [5 + 2 * 2]
