@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.text import user_number
 from playmart.functions.times import in_calendar, utc_date, week_start
+from playmart.operators.copies import counted_once
 from playmart.operators.joins import lookup_join
 from playmart.operators.numbering import top_per_group
 from playmart.operators.sets import not_null
@@ -29,13 +30,12 @@ def summaries(logs: DataFrame) -> DataFrame:
     item = F.when(F.col("item_in_session") >= 0, F.col("item_in_session"))
     expected_items = F.coalesce(F.max(item).cast("bigint") + 1, F.lit(0))
     return (
-        not_null(logs, "session_id", "ts")
-        .distinct()
+        counted_once(not_null(logs, "session_id", "ts"))
         .groupBy("session_id")
         .agg(
             F.min(user_number(F.col("user_id"))).alias("user_id"),
-            F.count("*").alias("events"),
-            F.count_if(is_listen()).alias("listens"),
+            F.sum("weight").alias("events"),
+            _weight_if(is_listen()).alias("listens"),
             F.min("ts").alias("first_ts"),
             F.try_subtract(F.max("ts"), F.min("ts")).alias("duration_ms"),
             F.max(F.struct("ts", "item_in_session", "page"))["page"].alias("exit_page"),
@@ -99,3 +99,7 @@ def likeliest_next_songs(logs: DataFrame, places: int = 5) -> DataFrame:
         .join(totals, "song")
         .select("song", "place", "next_song", "transitions", probability)
     )
+
+
+def _weight_if(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("weight")).otherwise(0))

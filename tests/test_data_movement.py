@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from playmart.audits import layouts, volumes
 from playmart.models import embeddings
-from playmart.operators import codes, graphs, sets
+from playmart.operators import codes, graphs, sets, sizes
 from playmart.plans import building, deliveries, queries, staging
+from playmart.reports import sessions
 from playmart.sources.folders import DataFolder
 from playmart.star import facts
 from playmart.star.dimensions import dim_user
@@ -230,3 +231,24 @@ def test_resent_events_are_sought_only_among_possible_copies(spark, warehouse, m
     expected = [(n * 1000, "a") for n in range(5)] + [(58_000, "b"), (59_000, "b")]
     assert_same_rows(rows_of(draft.read(staging.RESENT_LOGS), "ts", "file_path"), expected)
     assert compared == [5 + 2 * 2]
+
+
+@pytest.fixture
+def logs_with_copies(spark, monkeypatch):
+    """A listen sent three times, two that differ but share a hash, and a session's last."""
+    monkeypatch.setattr(sizes, "SMALL_INPUT_BYTES", 0)
+    first, second, last = (listen("1", "T", ts, session_id=1, length=9) for ts in (0, 1000, 9000))
+    twins = [second | {name: "x"} for name in ("auth", "first_name")]
+    return stored_logs(spark, [first] * 3 + twins + [last])
+
+
+def groups_only_suspects(result):
+    """Whether whole events are grouped only after a join has picked those with a shared hash."""
+    grouping = r"keys=\[artist#\d+, auth#.*\n(.*Project.*\n)?.*_hash.*LeftSemi"
+    return re.search(grouping, plan_of(result, "simple"))
+
+
+def test_session_summaries_group_only_possible_copies_whole(logs_with_copies):
+    summary = sessions.summaries(logs_with_copies)
+    assert groups_only_suspects(summary)
+    assert rows_of(summary) == [(1, 1, 4, 4, 0, 9000, "NextSong", 0)]
