@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.functions.times import utc_date
-from playmart.operators.sets import unseen
+from playmart.plans.staging import append_unseen
 from playmart.storage.warehouse import Draft, Snapshot, Warehouse, days_of
 from playmart.streaming.batches import publish_batches
 from playmart.tables import STAGE_LOGS, Table, fields
@@ -36,4 +36,4 @@ def read_distinct_events(snapshot: Snapshot) -> DataFrame:
 def _append_unseen(draft: Draft, batch: DataFrame) -> None:
     dated = batch.withColumn("event_date", utc_date(F.col("ts")))
     history = draft.read(DISTINCT_EVENTS, days_of(dated, "event_date"))
-    draft.append(DISTINCT_EVENTS, unseen(dated, history))
+    append_unseen(draft, DISTINCT_EVENTS, dated, history)

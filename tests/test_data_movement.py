@@ -15,6 +15,8 @@ from playmart.star import facts
 from playmart.star.dimensions import dim_user
 from playmart.star.events import listens_in_sequence
 from playmart.storage.scratch import materialize
+from playmart.streaming import dedupe
+from playmart.streaming.batches import watch_events
 from playmart.tables import DIM_ARTIST, DIM_SONG, DIM_USER, STAGE_LOGS
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import frame, listen, logs_frame, song, songs_frame, write_parquet
@@ -252,3 +254,14 @@ def test_session_summaries_group_only_possible_copies_whole(logs_with_copies):
     summary = sessions.summaries(logs_with_copies)
     assert groups_only_suspects(summary)
     assert rows_of(summary) == [(1, 1, 4, 4, 0, 9000, "NextSong", 0)]
+
+
+@pytest.mark.usefixtures("only_hashes_fit_broadcasts")
+def test_a_stream_compares_only_events_that_may_be_copies(spark, warehouse, tmp_path, monkeypatch):
+    compared, events = compared_rows(monkeypatch, staging), made_up_events()
+    for number, batch in enumerate([events[:30] + events[:1], events[27:]]):
+        write_parquet(tmp_path / "in" / f"{number}.parquet", STAGE_LOGS, batch)
+        stream = watch_events(spark, str(tmp_path / "in"))
+        dedupe.keep_first_copies(warehouse, stream).awaitTermination()
+    kept = dedupe.read_distinct_events(warehouse.current())
+    assert rows_of(kept) == rows_of(logs_frame(spark, events)) and compared == [2, 3]
