@@ -25,6 +25,9 @@ TITLE_LISTENS = Table(
     "title_listens", fields(ts="bigint", song="string", listens="bigint"), split_by="ts"
 )
 
+# About the most totals, one for each window and title, that a task adds up.
+TOTALS_PER_TASK = 500_000
+
 
 def rank_trending_titles(
     warehouse: Warehouse,
@@ -57,8 +60,11 @@ def rank_trending_titles(
         # A window that starts on one of those days ends at most this many days later.
         reach = range(0, (window_hours + 24) * HOUR_MS, 24 * HOUR_MS)
         counts = draft.read(TITLE_LISTENS, days_of(shifted(starts, reach), TITLE_LISTENS.day()))
+        # Titles are dealt out before each count is repeated for its windows.
+        needed = counts.count() * len(offsets) // TOTALS_PER_TASK + 1
+        tasks = max(needed, draft.spark.sparkContext.defaultParallelism)
         totals = (
-            to_windows(counts)
+            to_windows(counts.repartition(tasks, "song"))
             .where(day_label(TITLE_LISTENS.day()).isin(days))
             .groupBy(whole_second(F.col("ts")).alias("window_start"), "song")
             .agg(F.sum("listens").alias("listens"))

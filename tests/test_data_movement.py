@@ -15,7 +15,7 @@ from playmart.star import facts
 from playmart.star.dimensions import dim_user
 from playmart.star.events import listens_in_sequence
 from playmart.storage.scratch import materialize
-from playmart.streaming import dedupe
+from playmart.streaming import dedupe, trending
 from playmart.streaming.batches import watch_events
 from playmart.tables import DIM_ARTIST, DIM_SONG, DIM_USER, STAGE_LOGS
 from tests.compare import assert_same_rows, rows_of
@@ -265,3 +265,17 @@ def test_a_stream_compares_only_events_that_may_be_copies(spark, warehouse, tmp_
         dedupe.keep_first_copies(warehouse, stream).awaitTermination()
     kept = dedupe.read_distinct_events(warehouse.current())
     assert rows_of(kept) == rows_of(logs_frame(spark, events)) and compared == [2, 3]
+
+
+def test_more_title_counts_are_ranked_by_more_tasks(
+    spark, warehouse, tmp_path, shuffles, monkeypatch
+):
+    tasks = spark.sparkContext.defaultParallelism + 10
+    monkeypatch.setattr(trending, "TOTALS_PER_TASK", 4)
+    events = [listen("1", f"T{n:04d}", 0) for n in range(tasks - 1)]
+    write_parquet(tmp_path / "in" / "0.parquet", STAGE_LOGS, events)
+    stream = watch_events(spark, str(tmp_path / "in"))
+    trending.rank_trending_titles(warehouse, stream, places=1).awaitTermination()
+    assert any(re.match(rf"hashpartitioning\(song#\d+, {tasks}\)", how) for _, how in shuffles)
+    charts = warehouse.current().read(trending.TRENDING_TITLES)
+    assert rows_of(charts, "place", "song", "listens") == [(1, "T0000", 1)] * 4
