@@ -72,19 +72,15 @@ def skip_rates(logs: DataFrame) -> DataFrame:
 
     The log has no skip event. A listen can be judged only if a later one follows in its session.
     """
-    listens = materialize(
-        not_null(logs, "session_id", "ts")
-        .where(is_listen())
-        .distinct()
-        .select("session_id", "ts", "artist", "song", "length")
-    )
+    weighted = counted_once(not_null(logs, "session_id", "ts").where(is_listen()))
+    listens = materialize(weighted.select("session_id", "ts", "artist", "song", "length", "weight"))
     starts = listens.select("session_id", "ts").distinct()
     followed = not_null(Timeline(["session_id"], "ts").with_next(starts, "ts", "next"), "next")
     cut_short = F.try_subtract("next", "ts") < F.col("length").cast("double") * (1000 * SKIP_SHARE)
     return (
         lookup_join(not_null(listens, "song").where(has_length()), followed, ["session_id", "ts"])
         .groupBy("artist", "song")
-        .agg(F.count("*").alias("judged"), F.count_if(cut_short).alias("skipped"))
+        .agg(F.sum("weight").alias("judged"), _weight_if(cut_short).alias("skipped"))
         .withColumn("skip_rate", F.col("skipped") / F.col("judged"))
     )
 

@@ -279,3 +279,10 @@ def test_more_title_counts_are_ranked_by_more_tasks(
     assert any(re.match(rf"hashpartitioning\(song#\d+, {tasks}\)", how) for _, how in shuffles)
     charts = warehouse.current().read(trending.TRENDING_TITLES)
     assert rows_of(charts, "place", "song", "listens") == [(1, "T0000", 1)] * 4
+
+
+def test_skip_rates_group_only_possible_copies_whole(logs_with_copies, monkeypatch):
+    steps = []
+    monkeypatch.setattr(sessions, "materialize", lambda x: steps.append(x) or materialize(x))
+    assert rows_of(sessions.skip_rates(logs_with_copies)) == [(None, "T", 3, 1, 1 / 3)]
+    assert groups_only_suspects(steps[0])
