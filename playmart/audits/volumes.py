@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.times import utc_date
 from playmart.operators.calendars import main_stretch
+from playmart.operators.copies import repeated_rows
 from playmart.operators.sets import not_null, union_all
 from playmart.star.facts import by_title
 from playmart.storage.scratch import materialize
@@ -23,9 +24,7 @@ def resent_events(logs: DataFrame, dim_song: DataFrame) -> DataFrame:
     A full build plays every copy, so this is how far a day's plays are inflated by resending.
     """
     resent = (
-        logs.groupBy(*logs.columns)
-        .agg((F.count("*") - 1).alias("extra"))
-        .where(F.col("extra") > 0)
+        repeated_rows(logs)
         .groupBy(utc_date(F.col("ts")).alias("event_date"), "song")
         .agg(F.count("*").alias("events"), F.sum("extra").alias("extra"))
     )

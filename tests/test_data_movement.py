@@ -286,3 +286,9 @@ def test_skip_rates_group_only_possible_copies_whole(logs_with_copies, monkeypat
     monkeypatch.setattr(sessions, "materialize", lambda x: steps.append(x) or materialize(x))
     assert rows_of(sessions.skip_rates(logs_with_copies)) == [(None, "T", 3, 1, 1 / 3)]
     assert groups_only_suspects(steps[0])
+
+
+def test_the_resend_audit_groups_only_possible_copies_whole(spark, logs_with_copies):
+    audit = volumes.resent_events(logs_with_copies, songs_frame(spark, [song("S1", "T")]))
+    assert groups_only_suspects(audit)
+    assert rows_of(audit.drop("event_date")) == [(1, 2, 2)]
